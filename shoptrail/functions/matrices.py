@@ -1,5 +1,6 @@
 """Array columns as NumPy matrices, and sums of matrices over a whole DataFrame."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +27,41 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_binary(items: np.ndarray, counts: np.ndarray | None = None) -> pa.Array:
+    """A binary column whose values hold ``counts`` consecutive items each, by default one.
+
+    Spark moves a binary value in one copy, but converts an array element by element.
+    """
+    items = np.ascontiguousarray(items)
+    counts = np.ones(len(items), dtype=int) if counts is None else counts
+    item_bytes = items.itemsize * math.prod(items.shape[1:])
+    offsets = np.concatenate([[0], np.cumsum(counts) * item_bytes])
+    column = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(items)])
+    return column.cast(pa.binary())
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray, item: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The items and counts that ``to_binary`` was given."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    _, offsets, content = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(content[offsets[0] : offsets[-1]], item), np.diff(offsets) // item.itemsize
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Cut batches that are sorted by ``key`` anew, so that no key spans two pieces."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if last_begins := int(np.searchsorted(keys, keys[-1])):
+            yield pa.Table.from_batches([*waiting, batch[:last_begins]])
+            waiting = []
+        waiting.append(batch[last_begins:])
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def slices(length: int, size: int) -> Iterator[slice]:
     """Consecutive slices of at most ``size`` items that cover ``length`` items."""
     size = max(size, 1)

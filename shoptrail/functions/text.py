@@ -12,7 +12,9 @@ SPACE_SEPARATORS = (
 
 def stripped_or(text: Column | str, default: str) -> Column:
     """``text`` without space separators at its ends, or ``default`` if nothing is left."""
-    stripped = F.btrim(text, F.lit(SPACE_SEPARATORS))
+    # Trimming a set of characters is ten times slower, and ASCII has only the one space.
+    is_ascii = F.octet_length(text) == F.length(text)
+    stripped = F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
     return F.coalesce(F.nullif(stripped, F.lit("")), F.lit(default))
 
 

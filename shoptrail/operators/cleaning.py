@@ -6,7 +6,8 @@ therefore has at most ``max_events`` clean events, which bounds every per-user g
 further down.
 """
 
-from collections.abc import Sequence
+import operator
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from shoptrail.sources.schemas import EVENT
 MAX_BROADCAST_BOTS = 100_000
 
 
-def _requirements(event_types: Sequence[str]) -> dict[str, Column]:
+def _requirements(event_types: tuple[str, ...]) -> dict[str, Column]:
     """What a valid row must satisfy, by the name of the fault, in order of precedence."""
     price, event_type = F.col("price"), F.col("event_type")
     return {
@@ -34,20 +35,18 @@ def _requirements(event_types: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def is_valid(event_types: Sequence[str] = EVENT_TYPES) -> Column:
+@cache
+def is_valid(event_types: tuple[str, ...] = EVENT_TYPES) -> Column:
     """Whether a row has a user, a product, a time, a positive price and a known type."""
-    first, *others = _requirements(event_types).values()
-    for requirement in others:
-        first &= requirement
-    return first
+    return reduce(operator.and_, _requirements(event_types).values())
 
 
-def first_fault(event_types: Sequence[str] = EVENT_TYPES) -> Column:
+def first_fault(event_types: tuple[str, ...] = EVENT_TYPES) -> Column:
     """The name of the first requirement that a row breaks; null for a valid row."""
     return F.coalesce(*(F.when(~met, fault) for fault, met in _requirements(event_types).items()))
 
 
-def filter_valid_events(raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
+def filter_valid_events(raw: DataFrame, event_types: tuple[str, ...] = EVENT_TYPES) -> DataFrame:
     """The valid rows. A missing session, category or brand is no fault."""
     return raw.where(is_valid(event_types))
 
@@ -97,33 +96,22 @@ def dedup_events(events: DataFrame) -> DataFrame:
 
 def add_time_parts(events: DataFrame) -> DataFrame:
     """Add the UTC date, month, hour and weekday of each event, and a weekend flag."""
-    return events.withColumn("event_date", dates.utc_date("event_time")).withColumns(
-        {
-            "event_month": dates.month_start("event_date"),
-            "event_hour": dates.utc_hour("event_time"),
-            "event_dow": dates.day_of_week("event_date"),
-            "is_weekend": dates.is_weekend("event_date"),
-        }
-    )
+    return events.withColumns(_time_parts())
 
 
 def split_category(rows: DataFrame) -> DataFrame:
     """Add the first two levels of the category path."""
-    return rows.withColumns(
-        {f"category_level{level}": path_level("category_code", level) for level in (1, 2)}
-    )
+    return rows.withColumns(_category_levels())
 
 
 def add_event_flags(events: DataFrame) -> DataFrame:
     """Add is_view, is_cart and is_purchase as 0 or 1, ready to be summed."""
-    return events.withColumns(
-        {f"is_{kind}": F.when(F.col("event_type") == kind, 1).otherwise(0) for kind in EVENT_TYPES}
-    )
+    return events.withColumns(_event_flags())
 
 
 def add_derived_columns(events: DataFrame) -> DataFrame:
     """Add everything that a clean event has beyond the nine columns of a raw one."""
-    return events.transform(add_time_parts).transform(split_category).transform(add_event_flags)
+    return events.withColumns(_time_parts() | _category_levels() | _event_flags())
 
 
 def human_events(raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER) -> DataFrame:
@@ -187,3 +175,25 @@ def cleaning_audit(raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER) -> Dat
             for name in ("clean_rows", "unknown_brand_rows", "unknown_category_rows")
         ),
     )
+
+
+@cache
+def _time_parts() -> dict[str, Column]:
+    day = dates.utc_date("event_time")
+    return {
+        "event_date": day,
+        "event_month": dates.month_start(day),
+        "event_hour": dates.utc_hour("event_time"),
+        "event_dow": dates.day_of_week(day),
+        "is_weekend": dates.is_weekend(day),
+    }
+
+
+@cache
+def _category_levels() -> dict[str, Column]:
+    return {f"category_level{level}": path_level("category_code", level) for level in (1, 2)}
+
+
+@cache
+def _event_flags() -> dict[str, Column]:
+    return {f"is_{kind}": F.when(F.col("event_type") == kind, 1).otherwise(0) for kind in EVENT_TYPES}

@@ -1,9 +1,17 @@
-"""Stacking and subtracting sets of rows."""
+"""Stacking, subtracting and joining sets of rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A lookup table is broadcast up to this many rows.
+MAX_BROADCAST_ROWS = 200_000
+
+# Beyond that, a key is salted so that no task gets many more of its rows than this.
+ROWS_PER_SALT = 1_000_000
+_MAX_SALTED_KEYS = 100_000
 
 
 def stack(frames: Iterable[DataFrame], where: Column | None = None) -> DataFrame:
@@ -17,6 +25,25 @@ def stack(frames: Iterable[DataFrame], where: Column | None = None) -> DataFrame
 
 def not_in(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that equal no row of ``others`` in ``columns``, nulls being equal."""
-    others = others.select([others[name].alias(f"other_{name}") for name in columns])
-    same = [rows[name].eqNullSafe(others[f"other_{name}"]) for name in columns]
-    return rows.join(others, same, "left_anti")
+    others = others.selectExpr(*(f"`{name}` AS `other_{name}`" for name in columns))
+    return rows.join(others, F.expr(" AND ".join(f"`{name}` <=> `other_{name}`" for name in columns)), "left_anti")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may hold most, to a stored or materialized ``table``.
+
+    The table is counted, and broadcast if it is small. Otherwise ``rows`` are read twice:
+    each crowded key is split by a hash of ``spread_by`` into as many parts as its size
+    calls for, and the table's rows for it are copied to each part.
+
+    Args:
+        how: 'inner', 'left' or 'left_semi'.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+    crowded = F.broadcast(sizes.where(F.col("salts") > 1).orderBy(F.desc("salts"), key).limit(_MAX_SALTED_KEYS))
+    salts = F.coalesce("salts", F.lit(1))
+    split = rows.join(crowded, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = table.join(crowded, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return split.drop("salts").join(copied.drop("salts").hint("merge"), [key, "salt"], how).drop("salt")

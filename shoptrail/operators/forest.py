@@ -40,7 +40,8 @@ class Forest:
         if self.model is None:
             return self.buyers.withColumn("probabilities", array_literal([], "double"))
         scored = self.model.transform(self.buyers.withColumn("features", array_to_vector("point")))
-        return scored.select(*self.buyers.columns, vector_to_array("probability").alias("probabilities"))
+        probabilities = F.slice(vector_to_array("probability"), 1, len(self.clusters))
+        return scored.select(*self.buyers.columns, probabilities.alias("probabilities"))
 
     def predictions(self) -> DataFrame:
         """Each buyer's given cluster, the most probable one and its probability."""
@@ -56,7 +57,8 @@ class Forest:
     def nodes(self) -> list[Row]:
         """Every node of every tree; their number is bounded by the depth limit.
 
-        The Python API does not expose nodes, but a saved model lists them in Parquet.
+        The Python API does not expose nodes, but a saved model lists them in Parquet. A
+        tree whose bootstrap sample came out empty has no vote, and is left out.
         """
         if self.model is None:
             return []
@@ -70,9 +72,9 @@ class Forest:
             "nodeData.rightChild AS right",
             "nodeData.split.featureIndex AS feature",
             "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-            "nodeData.impurityStats AS class_weights",
+            f"slice(nodeData.impurityStats, 1, {len(self.clusters)}) AS class_weights",
         )
-        return nodes.collect()
+        return nodes.where(F.array_max("class_weights") > 0).collect()
 
 
 def fit_forest(labeled: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> Forest:
@@ -81,7 +83,11 @@ def fit_forest(labeled: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPT
     clusters = sorted(row.cluster_no for row in buyers.select("cluster_no").distinct().collect())
     if not clusters:
         return Forest(None, clusters, buyers)
-    class_index = F.array_position(array_literal(clusters, "int"), F.col("cluster_no")) - 1
-    training = buyers.select(array_to_vector("point").alias("features"), class_index.alias("label"))
+    # A two-class model drags its session into every task, which fails once the session has
+    # used an Observation. A third class that never occurs avoids that and changes nothing.
+    classes = max(len(clusters), 3)
+    class_index = F.array_position(array_literal(clusters, "int"), F.col("cluster_no")) - 1.0
+    label = class_index.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
+    training = buyers.select(array_to_vector("point").alias("features"), label)
     classifier = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=_BINS, seed=seed)
     return Forest(classifier.fit(training), clusters, buyers)

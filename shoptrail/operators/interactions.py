@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ordering import Numbered, number_rows, sample_rows
+from shoptrail.operators.combining import look_up
+from shoptrail.operators.ordering import number_rows, sample_rows
 from shoptrail.session import run_together
 from shoptrail.settings import SEED
 
@@ -30,27 +31,16 @@ def sample_users(interactions: DataFrame, n: int, seed: int | str = SEED) -> Dat
     return sample_rows(interactions.select("user_id").distinct(), "user_id", n, seed)
 
 
-class MatrixIndex:
-    """Dense indexes from 0, in id order, for the users and products of stored interactions.
+def index_interactions(interactions: DataFrame) -> DataFrame:
+    """Add user_idx and product_idx, dense from 0 in id order, to stored or materialized interactions.
 
-    Both mappings are DataFrames. MLlib's StringIndexer would hold all ids in one process.
+    Both mappings stay DataFrames. MLlib's StringIndexer would hold all ids in one process.
     """
 
-    def __init__(self, interactions: DataFrame) -> None:
-        def index(side: str) -> Numbered:
-            ids = interactions.select(f"{side}_id").distinct()
-            return number_rows(ids, ids.columns, f"{side}_idx", first=0)
-
-        self.users, self.products = run_together(
-            interactions.sparkSession, lambda: index("user"), lambda: index("product")
-        )
-
-    def encode(self, interactions: DataFrame) -> DataFrame:
-        """Add user_idx and product_idx."""
-        indexed = interactions.join(self.products.rows, "product_id").join(self.users.rows, "user_id")
-        return indexed.select(*interactions.columns, "user_idx", "product_idx")
+    def index(side: str) -> DataFrame:
+        ids = interactions.select(f"{side}_id").distinct()
+        return number_rows(ids, ids.columns, f"{side}_idx", first=0).rows
 
-
-def index_interactions(interactions: DataFrame) -> DataFrame:
-    """Stored or materialized interactions with their coordinates in the user-product matrix."""
-    return MatrixIndex(interactions).encode(interactions)
+    users, products = run_together(interactions.sparkSession, lambda: index("user"), lambda: index("product"))
+    indexed = look_up(interactions, products, "product_id", spread_by="user_id").join(users, "user_id")
+    return indexed.select(*interactions.columns, "user_idx", "product_idx")

@@ -15,7 +15,7 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id holds the partition above this many bits and the row below.
 _ROW_BITS = 33
-_SALTS = 1024
+_MAX_SALTS = 1024
 
 
 class Numbered(NamedTuple):
@@ -57,8 +57,10 @@ def top_rows(
     """
     if not by:
         return rank_rows(rows.orderBy(*order).limit(n), order, name=name)
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salted = rows.withColumn("salt", bucket(_SALTS, *rows.columns))
+    conf = rows.sparkSession.conf
+    if n > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salts = min(int(conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+        salted = rows.withColumn("salt", bucket(salts, *rows.columns))
         rows = rank_rows(salted, order, [*by, "salt"], name).where(F.col(name) <= n).drop("salt")
     return rank_rows(rows, order, by, name).where(F.col(name) <= n)
 

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.literals import array_literal
 from shoptrail.functions.matrices import from_matrix, slices, to_matrix
+from shoptrail.operators.combining import look_up
 from shoptrail.operators.forest import Forest
 from shoptrail.operators.scaling import FEATURES
+from shoptrail.session import materialize
 
 _CELLS_AT_ONCE = 64
 
@@ -95,8 +97,8 @@ def _attribute(forest: Forest, buyers: DataFrame) -> tuple[DataFrame, list[float
     # Cells are few bytes but much work, so they are spread over all cores explicitly.
     cores = buyers.sparkSession.sparkContext.defaultParallelism
     cells = placed.select("cell").distinct().repartition(cores)
-    attributed = cells.mapInArrow(attribute_cells, "cell array<int>, shap array<double>")
-    return placed.join(attributed, "cell"), base_values.tolist()
+    attributed = materialize(cells.mapInArrow(attribute_cells, "cell array<int>, shap array<double>"))
+    return look_up(placed, attributed, "cell", spread_by="user_id"), base_values.tolist()
 
 
 def _grid_step(axis: int, thresholds: Sequence[float]) -> Column:

@@ -26,6 +26,14 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
 
+    def require_setup(self, setup: str) -> None:
+        """Record how the job is set up, or raise ValueError if it began with another setup."""
+        recorded = files.list_names(self._spark, f"{self._folder}/setup")
+        if not recorded:
+            files.touch(self._spark, f"{self._folder}/setup/{setup}")
+        elif recorded != [setup]:
+            raise ValueError(f"this job was started with {recorded[0]} and cannot go on with {setup}")
+
     def run_once(self, batch: str, work: Callable[[Step], None]) -> int:
         """Do ``work`` for a batch unless it is done already, and return its step number.
 
@@ -75,12 +83,10 @@ class Tally:
         """What one step added."""
         return self._differences.partition(step).read()
 
-    def totals(self, step: int, among: DataFrame | None = None) -> DataFrame:
-        """The counts up to and including a step, only of the keys in ``among`` if given."""
+    def totals(self, step: int) -> DataFrame:
+        """The counts up to and including a step. Spark pushes a semi join with few keys into the scan."""
         first = step - step % self._subtotal_every
         rows = self._differences.read(range(first, step + 1))
         if first:
             rows = rows.union(self._subtotals.partition(first).read())
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
         return rows.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in self._counts))

@@ -17,6 +17,7 @@ from shoptrail.operators.quality import Rule, accepted_values, not_null, primary
 from shoptrail.operators.reports import additive_measures, roll_up
 from shoptrail.session import materialize, run_together
 from shoptrail.settings import EVENT_TYPES, Settings
+from shoptrail.sources import files
 from shoptrail.sources.warehouse import TABLES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,6 +63,8 @@ def build_warehouse(warehouse: Warehouse, bronze: DataFrame, settings: Settings)
 
 def build_tables(warehouse: Warehouse, bronze: DataFrame, settings: Settings) -> dict[str, DataFrame]:
     """Write the three silver and six gold tables. Returns them, and the input, by name."""
+    if files.exists(warehouse.spark, warehouse.state_path("silver_events")):
+        raise ValueError(f"the warehouse at {warehouse.root} is kept batch by batch; rebuild in another location")
     tables = {"bronze_events_raw": bronze}
 
     def publish(name: str, rows: DataFrame) -> DataFrame:

@@ -13,11 +13,23 @@ from shoptrail.sources import schemas
 from shoptrail.sources.warehouse import Warehouse
 
 
-class _PerUser(ABC):
-    """One row per user. Distinct days and sessions do not add up, so changed users are recomputed."""
+class Follower(ABC):
+    """A table that is kept in step with the clean events."""
 
     name: str
 
+    @abstractmethod
+    def start(self, events: DataFrame) -> None:
+        """Build the table from the clean events of the first batch."""
+
+    @abstractmethod
+    def update(self, step: int, changes: DataFrame, events: DataFrame) -> None:
+        """Apply a change set, which ``events`` already reflect. Repeating a step is harmless."""
+
+
+class _PerUser(Follower):
+    """One row per user. Distinct days and sessions do not add up, so changed users are recomputed."""
+
     def __init__(self, warehouse: Warehouse, settings: Settings) -> None:
         self._settings = settings
         self._table = warehouse.table(self.name).bucketed("user_id", settings.buckets)
@@ -53,7 +65,7 @@ class CustomerFeatures(_PerUser):
         return entities.customer_features(users, self._settings.last_day)
 
 
-class ProductDimension:
+class ProductDimension(Follower):
     """Inserts, updates and deletes the rows of dim_product that a batch affects.
 
     Every batch touches the best sellers, and their events are most of the log. So
@@ -71,16 +83,18 @@ class ProductDimension:
         self._table.replace(self._describe(self._offers.add(0, entities.offer_counts(events))))
 
     def update(self, step: int, changes: DataFrame, events: DataFrame) -> None:
-        products = self._offers.add(step, entities.offer_counts(changes, F.col("sign"))).select("product_id")
-        offers = self._offers.totals(step, among=products).where(F.greatest(*entities.TYPE_TOTALS) > 0)
-        self._table.merge(step, self._table.partitions_of(products), remove=products, add=self._describe(offers))
+        changed = self._offers.add(step, entities.offer_counts(changes, F.col("sign")))
+        products = changed.select("product_id").distinct()
+        offers = self._offers.totals(step).where(F.greatest(*entities.TYPE_TOTALS) > 0)
+        rows = self._describe(offers).join(products, "product_id", "left_semi")
+        self._table.merge(step, self._table.partitions_of(changed), remove=products, add=rows)
 
     @staticmethod
     def _describe(offers: DataFrame) -> DataFrame:
         return star.dim_product(entities.products_from_offers(offers))
 
 
-class PurchaseFacts:
+class PurchaseFacts(Follower):
     """Appends new purchases to fact_purchases and deletes those of new bots.
 
     A key, once given, never changes and is never given again, even after a deletion.
@@ -111,7 +125,7 @@ class PurchaseFacts:
         self._given.add(step, events.agg(F.count_if(F.col("event_type") == "purchase").alias("keys_given")))
 
 
-class DailyRevenue:
+class DailyRevenue(Follower):
     """Upserts the days of daily_revenue that a batch changes, and deletes a day left without events."""
 
     name = "daily_revenue"

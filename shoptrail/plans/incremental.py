@@ -9,12 +9,9 @@ or -1. The event table and its followers are then updated from that, so a batch
 applied again after a stop makes the very same changes.
 """
 
-from __future__ import annotations
-
 import logging
 from collections.abc import Sequence
 from functools import partial
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +22,7 @@ from shoptrail.operators import cleaning
 from shoptrail.operators.combining import not_in, stack
 from shoptrail.operators.reports import roll_up
 from shoptrail.plans.bookkeeping import BY_STEP, Journal, Step, Tally
+from shoptrail.plans.followers import FOLLOWERS
 from shoptrail.session import materialize, run_together
 from shoptrail.settings import Settings
 from shoptrail.sources import files, schemas
@@ -37,30 +35,28 @@ _CHANGE = {**schemas.EVENT, "sign": "int"}
 _DAY_FIGURES = {"event_date": "date", "events": "bigint", "revenue": "double"}
 
 
-class Follower(Protocol):
-    """A table that is kept in step with the clean events."""
-
-    def start(self, events: DataFrame) -> None:
-        """Build the table from the clean events of the first batch."""
-
-    def update(self, step: int, changes: DataFrame, events: DataFrame) -> None:
-        """Apply a change set, which ``events`` already reflect. Repeating a step must be harmless."""
-
-
 class IncrementalSilver:
     """The silver_events table of a warehouse, and its followers, maintained batch by batch.
 
-    The first batch builds the tables. From then on the warehouse must be opened with the
-    same settings and followers, and must not be rebuilt by other means.
+    The first batch builds the tables. From then on the warehouse can only be opened with
+    the same settings and followers, and refuses a full rebuild.
+
+    Args:
+        follow: Names of the gold tables to keep in step; see ``followers.FOLLOWERS``.
     """
 
-    def __init__(self, warehouse: Warehouse, settings: Settings, followers: Sequence[Follower] = ()) -> None:
-        self._spark, self._settings, self._followers = warehouse.spark, settings, followers
+    def __init__(self, warehouse: Warehouse, settings: Settings, follow: Sequence[str] = ()) -> None:
+        self._spark, self._settings = warehouse.spark, settings
+        self._followers = [FOLLOWERS[name](warehouse, settings) for name in follow]
         self._table = warehouse.table("silver_events")
         self._state = state = warehouse.state_path("silver_events")
         self._journal = Journal(self._spark, f"{state}/journal")
         self._counts = Tally(self._spark, f"{state}/user_counts", {"user_id": "bigint"}, ["valid_events"])
         self._changes = Table(self._spark, f"{state}/changes", _CHANGE, BY_STEP)
+        self._journal.require_setup(
+            f"max_events={settings.max_events},buckets={settings.buckets},"
+            f"last_day={settings.last_day},follow={'+'.join(sorted(follow))}"
+        )
 
     def apply(self, batch: str, raw: DataFrame, *, rewrite: bool = True) -> int:
         """Take in a named batch of raw events, once, and return its step number.
@@ -83,14 +79,15 @@ class IncrementalSilver:
         """Rewrite only the days that a batch of late events changes, and report every day's figures."""
         figures = Table(self._spark, f"{self._state}/before_backfill", _DAY_FIGURES, Partitioning("batch", "string"))
         before = figures.partition(files.plain_name(batch)).write_once(lambda: roll_up(self.events(), ["event_date"]))
-        changes = self._read_changes([self.apply(batch, raw)])
-        return _restated_days(before, roll_up(self.events(), ["event_date"]), changes)
+        step, events = self.apply(batch, raw), self.events()
+        changes = self._read_changes([step]) if step else events.withColumn("sign", F.lit(1))
+        return _restated_days(before, roll_up(events, ["event_date"]), changes)
 
     def events(self) -> DataFrame:
         """The clean events: the stored rows, less those that were withdrawn since the last rewrite."""
         last_step = max(map(int, self._changes.partition_names()), default=0)
         withdrawn = self._awaiting_rewrite(last_step).select("user_id").distinct()
-        return self._table.read().join(withdrawn, "user_id", "left_anti").select(*schemas.CLEAN_EVENT)
+        return self._table.read_or_empty().join(withdrawn, "user_id", "left_anti").select(*schemas.CLEAN_EVENT)
 
     def _take(self, step: Step, raw: DataFrame, rewrite: bool) -> None:
         if step.number == 0:
@@ -99,13 +96,16 @@ class IncrementalSilver:
         valid = cleaning.filter_valid_events(raw.select(*schemas.EVENT))
         self._changes.partition(step.number).write_once(lambda: self._find_changes(step.number, valid))
         changes = self._read_changes([step.number])
-        added = changes.where(F.col("sign") > 0)
+        added = changes.where("sign > 0")
+        if step.resumed:
+            added = not_in(added, self._stored_like(added), list(schemas.EVENT))
         if rewrite or step.number in self._rewrites():
-            self._rewrite_days(step, added)
+            self._rewrite_days(step.number, added)
         else:
-            self._table.append(self._not_stored(added) if step.resumed else added)
-        events = self.events()
-        run_together(self._spark, *(partial(table.update, step.number, changes, events) for table in self._followers))
+            self._table.append(added)
+        if self._followers:
+            events = self.events()
+            run_together(self._spark, *(partial(one.update, step.number, changes, events) for one in self._followers))
         log.info("applied step %d", step.number)
 
     def _start(self, raw: DataFrame) -> None:
@@ -115,38 +115,39 @@ class IncrementalSilver:
             lambda: self._counts.add(0, cleaning.count_by_user(cleaning.filter_valid_events(raw))),
         )
         events = self._table.read()
-        run_together(self._spark, *(partial(table.start, events) for table in self._followers))
+        run_together(self._spark, *(partial(one.start, events) for one in self._followers))
 
     def _find_changes(self, step: int, valid: DataFrame) -> DataFrame:
+        (bots, new_bots), similar = run_together(
+            self._spark, lambda: self._count_bots(step, valid), lambda: self._stored_like(valid)
+        )
+        accepted = cleaning.dedup_events(cleaning.normalize_attributes(cleaning.remove_bots(valid, bots)))
+        added = not_in(accepted, similar, list(schemas.EVENT)).withColumn("sign", F.lit(1))
+        if new_bots is None:
+            return added
+        withdrawn = self._table.read().join(new_bots, "user_id", "left_semi")
+        return added.unionByName(withdrawn.select(*schemas.EVENT, F.lit(-1).alias("sign")))
+
+    def _count_bots(self, step: int, valid: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Add a batch to the counts. Returns its bots, and those of them that it made bots, if any."""
         limit = self._settings.max_events
         arrived = self._counts.add(step, cleaning.count_by_user(valid)).withColumnRenamed("valid_events", "arrived")
-        totals = self._counts.totals(step, among=arrived.select("user_id"))
+        totals = self._counts.totals(step).join(arrived, "user_id", "left_semi")
         bots = materialize(totals.where(F.col("valid_events") > limit).join(arrived, "user_id"))
-        accepted = cleaning.normalize_attributes(cleaning.remove_bots(valid, bots))
-        changes = self._not_stored(materialize(cleaning.dedup_events(accepted))).withColumn("sign", F.lit(1))
         new_bots = bots.where(F.col("valid_events") - F.col("arrived") <= limit)
-        if new_bots.isEmpty():
-            return changes
-        withdrawn = self._table.read().join(new_bots, "user_id", "left_semi")
-        return changes.unionByName(withdrawn.select(*schemas.EVENT, F.lit(-1).alias("sign")))
+        return bots, None if new_bots.isEmpty() else new_bots
 
-    def _not_stored(self, events: DataFrame) -> DataFrame:
-        """The given events that the table lacks. Only their own days are read."""
+    def _stored_like(self, events: DataFrame) -> DataFrame:
+        """The stored events that could be copies of the given ones. Only their days are read."""
         days = self._table.partitions_of(events.withColumn("event_date", utc_date("event_time")))
-        # An anti join cannot broadcast its left side. This semi join can, when the batch is small.
-        moments = events.select("user_id", "event_time")
-        similar = self._table.read(days).join(moments, moments.columns, "left_semi")
-        return not_in(events, similar, list(schemas.EVENT))
-
-    def _rewrite_days(self, step: Step, added: DataFrame) -> None:
-        files.touch(self._spark, f"{self._state}/rewrites/{step.number}")
-        withdrawn = self._awaiting_rewrite(step.number)
-        self._table.merge(
-            step.number,
-            self._table.partitions_of(withdrawn.union(added)),
-            remove=withdrawn.select("user_id").distinct(),
-            add=self._not_stored(added) if step.resumed else added,
-        )
+        moments = events.select("user_id", "event_time").distinct()
+        return self._table.read(days).join(moments, moments.columns, "left_semi")
+
+    def _rewrite_days(self, step: int, added: DataFrame) -> None:
+        files.touch(self._spark, f"{self._state}/rewrites/{step}")
+        withdrawn = self._awaiting_rewrite(step)
+        days = self._table.partitions_of(withdrawn.union(added))
+        self._table.merge(step, days, remove=withdrawn.select("user_id").distinct(), add=added)
 
     def _rewrites(self) -> list[int]:
         return [int(name) for name in files.list_names(self._spark, f"{self._state}/rewrites")]

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from shoptrail.operators import clusters, entities, lookups, rfm, segments
-from shoptrail.operators.als import Factors, fit_als
+from shoptrail.operators.als import fit_als
 from shoptrail.operators.evaluation import training_fit
+from shoptrail.operators.factors import Factors
 from shoptrail.operators.forest import fit_forest
 from shoptrail.operators.interactions import interaction_scores, sample_users
 from shoptrail.operators.scaling import FEATURES
@@ -89,10 +90,7 @@ def recommend_products(
     factors = fit_als(interactions, seed=seed)
 
     def for_sample(size: int | None, purpose: str) -> Factors:
-        if size is None:
-            return factors
-        drawn = sample_users(interactions, size, f"{purpose}:{seed}")
-        return Factors(factors.users.join(drawn, "user_id", "left_semi"), factors.products)
+        return factors if size is None else factors.of_users(sample_users(interactions, size, f"{purpose}:{seed}"))
 
     lists = recommend_top_n(for_sample(users, "recommend"), exclude=interactions)
     stored = warehouse.publish("product_recommendations", lists)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import star
-from shoptrail.plans.followers import FOLLOWERS
 from shoptrail.plans.incremental import IncrementalSilver
 from shoptrail.queries.shop import LOG_PERIOD, Shop, open_warehouse
 from shoptrail.sources.tables import Table
@@ -39,7 +38,7 @@ def dim_product_upsert(spark: SparkSession, data_dir: str, location: str | None
 def fact_purchases_append(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Append each batch's new purchases to the fact table without changing any key."""
     shop, warehouse = Shop(spark, data_dir), open_warehouse(spark, location)
-    silver = IncrementalSilver(warehouse, LOG_PERIOD, [FOLLOWERS["fact_purchases"](warehouse, LOG_PERIOD)])
+    silver = IncrementalSilver(warehouse, LOG_PERIOD, follow=["fact_purchases"])
     silver.apply("log", shop.bronze)
     silver.apply_feed(shop.read("event_feed"), rewrite=False)
     return warehouse.read("fact_purchases")
@@ -49,7 +48,7 @@ def _follow_feed(spark: SparkSession, data_dir: str, location: str | None, name:
     """A gold table as built from the log, and as it is after the feed."""
     shop, warehouse = Shop(spark, data_dir), open_warehouse(spark, location)
     table = warehouse.table(name)
-    silver = IncrementalSilver(warehouse, LOG_PERIOD, [FOLLOWERS[name](warehouse, LOG_PERIOD)])
+    silver = IncrementalSilver(warehouse, LOG_PERIOD, follow=[name])
     silver.apply("log", shop.bronze)
     before = Table(spark, warehouse.state_path(f"{name}_before_feed"), table.schema).write_once(table.read)
     silver.apply_feed(shop.read("event_feed"), rewrite=False)

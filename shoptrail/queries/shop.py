@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import cleaning, entities, rfm, segments, star
-from shoptrail.operators.als import Factors, usable_vectors
+from shoptrail.operators.factors import Factors, usable_vectors
 from shoptrail.operators.interactions import interaction_scores
 from shoptrail.plans.models import buyer_features
 from shoptrail.session import materialize
@@ -51,12 +51,8 @@ class Shop:
         return self._spark.read.schema(schemas.ddl(INPUTS[name])).parquet(f"{self._data_dir}/{name}.parquet")
 
     def cleaned_once(self) -> Shop:
-        """Materialize the clean events, for an analysis that reads them several times.
-
-        Sessions and category ids, most of a row's bytes, are left behind.
-        """
-        kept = materialize(self.events.select(*schemas.EVENT).drop("user_session", "category_id"))
-        self.events = cleaning.add_derived_columns(kept.selectExpr("*", "CAST(NULL AS string) AS user_session"))
+        """Materialize the clean events, for an analysis that reads them several times."""
+        self.events = cleaning.add_derived_columns(materialize(self.events.select(*schemas.EVENT)))
         return self
 
     @cached_property

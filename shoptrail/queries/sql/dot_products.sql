@@ -1,4 +1,3 @@
 -- Every user with every product, by brute force, if both have a complete vector.
 SELECT user_id, product_id, list_dot_product(users.factors::DOUBLE[], products.factors::DOUBLE[]) AS dot
-FROM (FROM user_vectors WHERE len(factors) = 32 AND len(list_filter(factors, lambda x: isfinite(x))) = 32) AS users,
-     (FROM product_vectors WHERE len(factors) = 32 AND len(list_filter(factors, lambda x: isfinite(x))) = 32) AS products
+FROM $usable_user_vectors AS users, $usable_product_vectors AS products

@@ -20,7 +20,8 @@ purchases AS (
     WHERE event_type = 'purchase' AND rows_so_far <= 1000
     GROUP BY ALL
 )
-SELECT row_number() OVER (ORDER BY first_batch, event_time, user_id, product_id, price, user_session NULLS LAST) AS purchase_sk,
+SELECT row_number() OVER (ORDER BY first_batch, event_time, user_id, product_id, price, user_session NULLS LAST)
+           AS purchase_sk,
        user_id, product_id, replace(event_time::DATE::VARCHAR, '-', '')::INT AS date_id,
        price AS purchase_price, user_session, event_time AS purchased_at
 FROM purchases

@@ -12,7 +12,8 @@ panels(filter_id, panel, label, cnt, revenue, measure) AS (
     SELECT filter_id, 'categories', category_level1, sum(bought), NULL, sum(bought)::BIGINT
     FROM events WHERE category_level1 <> 'Unknown' GROUP BY 1, 3
 )
-SELECT filter_id, panel, (row_number() OVER (PARTITION BY filter_id, panel ORDER BY measure DESC, label))::INT AS position,
+SELECT filter_id, panel,
+       (row_number() OVER (PARTITION BY filter_id, panel ORDER BY measure DESC, label))::INT AS position,
        label, cnt::BIGINT AS cnt, revenue::DOUBLE AS revenue
 FROM panels
 QUALIFY panel = 'daily' OR position <= 10

@@ -4,11 +4,10 @@ WITH listed AS (
 evaluated AS (
     SELECT count(*) AS relevant, count(dot) AS hits
     FROM $interaction_scores LEFT JOIN listed USING (user_id, product_id)
-    WHERE user_id IN (
-        SELECT user_id FROM user_vectors WHERE len(factors) = 32 AND len(list_filter(factors, lambda x: isfinite(x))) = 32
-    )
+    SEMI JOIN $usable_user_vectors USING (user_id)
     GROUP BY user_id
     HAVING relevant >= 2
 )
-SELECT count(*) AS users, coalesce(avg(hits) / 10, 0) AS precision_at_k, coalesce(avg(hits / relevant), 0) AS recall_at_k
+SELECT count(*) AS users, coalesce(avg(hits) / 10, 0) AS precision_at_k,
+       coalesce(avg(hits / relevant), 0) AS recall_at_k
 FROM evaluated

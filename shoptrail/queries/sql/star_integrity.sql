@@ -20,7 +20,8 @@ checks AS (
 keys AS (
     SELECT fact_table, dimension, n, is_member
     FROM used
-    FULL JOIN (SELECT *, true AS is_member FROM checks JOIN members USING (dimension)) USING (fact_table, dimension, key)
+    FULL JOIN (SELECT *, true AS is_member FROM checks JOIN members USING (dimension))
+        USING (fact_table, dimension, key)
 )
 SELECT fact_table, dimension,
        coalesce(sum(n), 0)::BIGINT AS fact_rows,

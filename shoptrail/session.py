@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Batch after batch runs the same plans; the default of 100 would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -37,11 +37,18 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like ``read_lines``, as a stream of the files that arrive in a folder."""
+    """Like ``read_lines``, as a stream of the files that arrive in a folder.
+
+    Spark's file stream reads other files twice when one name looks like a glob pattern,
+    so such a name fails the stream instead.
+    """
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _describe_lines(reader.text(folder, lineSep="\n"))
+    name = F.col("file_name")
+    refusal = F.raise_error(F.concat(F.lit("a streamed file must not be named like a glob pattern: "), name))
+    checked_name = F.when(F.col("is_header") & name.rlike(files.GLOB_CHARACTERS), refusal).otherwise(name)
+    return _describe_lines(reader.text(folder, lineSep="\n")).withColumn("file_name", checked_name)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+GLOB_CHARACTERS = r"[*?\[\]{}\\]"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,7 +44,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+    return re.sub(GLOB_CHARACTERS, r"\\\g<0>", path)
 
 
 def plain_name(name: str) -> str:

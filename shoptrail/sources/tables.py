@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.hashing import bucket
+from shoptrail.session import run_together
 from shoptrail.sources import files
 from shoptrail.sources.schemas import Schema, ddl
 
@@ -99,6 +100,11 @@ class Table:
         """Add ``rows``, creating the table if it is absent."""
         self._writer(rows, presorted=False).mode("append").parquet(self.path)
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` belong in, and leave the files of the others alone."""
+        writer = self._writer(rows, presorted=False).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+
     def merge(self, step: object, partitions: Sequence, *, remove: DataFrame, add: DataFrame) -> None:
         """Rewrite some partitions: drop the rows that match ``remove`` on its columns, add ``add``.
 
@@ -114,22 +120,15 @@ class Table:
             kept = self.read(partitions).join(remove, remove.columns, "left_anti")
             staged.replace(kept.unionByName(add.select(*self.schema)))
             files.touch(self.spark, marker)
-        self._replace_partitions(staged.read(), partitions)
+        rows = staged.read()
+        _, filled = run_together(self.spark, lambda: self.replace_partitions(rows), lambda: self.partitions_of(rows))
+        for emptied in map(self.partition, set(partitions) - set(filled)):
+            emptied.replace(no_rows(self.spark, emptied.schema))
 
     def upsert(self, step: object, rows: DataFrame, keys: Sequence[str]) -> None:
         """Merge in stored or materialized ``rows``, replacing the rows that have the same keys."""
         self.merge(step, self.partitions_of(rows), remove=rows.select(*keys), add=rows)
 
-    def _replace_partitions(self, rows: DataFrame, partitions: Sequence) -> None:
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(self.partitioning.value()).alias("filled"))
-        writer = self._writer(observed, presorted=False).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        # A dynamic overwrite passes over partitions that get no rows.
-        for value in set(partitions) - set(written.get["filled"]):
-            emptied = self.partition(value)
-            emptied.replace(no_rows(self.spark, emptied.schema))
-
     def _writer(self, rows: DataFrame, presorted: bool) -> DataFrameWriter:
         rows = rows.selectExpr(
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items())

@@ -85,8 +85,11 @@ class Warehouse:
         return f"{self.root}/state/{name}"
 
     def read(self, name: str) -> DataFrame:
-        """The stored rows of a table."""
-        return self.table(name).read()
+        """The stored rows of a table, which must have been written."""
+        table = self.table(name)
+        if not table.exists():
+            raise FileNotFoundError(f"the warehouse at {self.root} has no table {name} yet")
+        return table.read()
 
     def publish(self, name: str, rows: DataFrame, *, presorted: bool = False) -> DataFrame:
         """Replace a table as a whole and return the stored rows."""

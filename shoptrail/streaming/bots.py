@@ -44,12 +44,13 @@ def bot_alerts(
     def count_arrivals(step: Step, valid: DataFrame) -> None:
         arrivals = materialize(_first_arrivals(valid, max_events + 1))
         arrived = counts.add(step.number, arrivals.groupBy("user_id").agg(F.sum("count").alias("valid_events")))
-        before = counts.totals(step.number - 1, among=arrived.select("user_id"))
+        before = counts.totals(step.number - 1).join(arrived, "user_id", "left_semi")
         raise_alerts(step, _crossings(arrivals, before, max_events))
 
     def handle(valid: DataFrame, batch: int) -> None:
         journal.run_once(f"stream_{batch}", lambda step: count_arrivals(step, valid))
 
+    journal.require_setup(f"max_events={max_events}")
     journal.run_once("history", count_history)
     valid = filter_valid_events(deliveries).select("user_id", "arrived_at")
     return for_each_batch(valid, warehouse, "bot_alerts", handle, interval)

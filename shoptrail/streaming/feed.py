@@ -5,8 +5,10 @@
 bounds the state. Bots are not removed here.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,14 +19,26 @@ from shoptrail.operators import cleaning
 from shoptrail.operators.combining import stack
 from shoptrail.operators.entities import purchase_price
 from shoptrail.operators.segments import with_label_or_default
+from shoptrail.session import materialize
 from shoptrail.settings import EVENT_TYPES
-from shoptrail.sources.schemas import EVENT
+from shoptrail.sources.schemas import EVENT, ddl
+from shoptrail.sources.tables import Table
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.runner import append_to, upsert_into
+from shoptrail.streaming.runner import append_to, for_each_batch, upsert_into
 
 MAX_DELAY = timedelta(hours=24)
 ARRIVAL_DISORDER = timedelta(hours=1)
 
+_END_OF_TIME = 2**43
+_BUYER_DAY = {
+    "event_date": "date",
+    "cluster_label": "string",
+    "user_id": "bigint",
+    "batch": "bigint",
+    "orders": "bigint",
+    "revenue": "double",
+}
+
 
 def is_late() -> Column:
     """Whether a delivery arrived more than ``MAX_DELAY`` after its event."""
@@ -47,9 +61,12 @@ def distinct_events(deliveries: DataFrame, only: Column | None = None) -> DataFr
     """
     horizon = _duration(MAX_DELAY + ARRIVAL_DISORDER)
     usable = deliveries.where(is_usable() if only is None else is_usable() & only)
-    events = cleaning.normalize_attributes(usable.select(*EVENT)).withWatermark("event_time", horizon)
+    events = cleaning.normalize_attributes(usable.select(*EVENT))
+    events = events.mapInArrow(_drop_nearby_copies, ddl(EVENT)).withWatermark("event_time", horizon)
     clock = deliveries.select(F.col("arrived_at").alias("event_time")).withWatermark("event_time", horizon)
-    return stack([events, clock.where(F.col("event_time") > F.timestamp_micros(F.lit(2**63 - 1)))]).dropDuplicates()
+    # A condition on the watermark column itself is neither folded away nor moved below it.
+    never = F.col("event_time") > F.timestamp_seconds(F.lit(_END_OF_TIME))
+    return stack([events, clock.where(never)]).dropDuplicates()
 
 
 def clean_feed(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
@@ -78,23 +95,27 @@ def cluster_revenue(
 ) -> StreamingQuery:
     """Keep orders, exact distinct buyers and revenue per day and cluster in cluster_revenue.
 
-    Streams have no distinct count. A second deduplication emits one row without a price
-    for each buyer's first purchase of a day, and those rows are counted instead.
+    A stream has no exact distinct count. So each batch of new purchases is stored as one
+    row per buyer and day, and the days that it touches are counted again from those rows.
     """
-    purchases = distinct_events(deliveries, only=F.col("event_type") == "purchase")
-    purchases = purchases.select(F.window("event_time", "1 day"), "user_id", "price")
-    buyers = purchases.select("window", "user_id").dropDuplicates()
-    days = (
-        with_label_or_default(stack([purchases, buyers]), labels)
-        .groupBy("window", "cluster_label")
-        .agg(
-            F.count("price").alias("orders"),
-            F.count_if(F.col("price").isNull()).alias("buyers"),
-            exact_sum("price").alias("revenue"),
+    table = warehouse.table("cluster_revenue")
+    buyer_days = Table(warehouse.spark, warehouse.state_path("buyer_days"), _BUYER_DAY, table.partitioning)
+
+    def recount(purchases: DataFrame, batch: int) -> None:
+        per_buyer = purchases.groupBy(utc_date("event_time").alias("event_date"), "user_id")
+        new = materialize(per_buyer.agg(F.count("*").alias("orders"), exact_sum("price").alias("revenue")))
+        buyer_days.append(with_label_or_default(new, labels).withColumn("batch", F.lit(batch)))
+        # A batch that is repeated after a stop appends the same rows again.
+        stored = buyer_days.read(buyer_days.partitions_of(new)).distinct()
+        days = stored.groupBy("event_date", "cluster_label").agg(
+            F.sum("orders").alias("orders"),
+            F.count_distinct("user_id").alias("buyers"),
+            exact_sum("revenue").alias("revenue"),
         )
-        .withColumn("event_date", utc_date("window.start"))
-    )
-    return upsert_into(days, warehouse, "cluster_revenue", ["event_date", "cluster_label"], interval)
+        table.replace_partitions(days)
+
+    purchases = distinct_events(deliveries, only=F.col("event_type") == "purchase")
+    return for_each_batch(purchases, warehouse, "cluster_revenue", recount, interval)
 
 
 def quality_monitor(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -114,6 +135,12 @@ def quality_monitor(deliveries: DataFrame, warehouse: Warehouse, interval: str |
     return upsert_into(_with_window_start(hours), warehouse, "feed_quality", ["window_start"], interval)
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication has no step before its shuffle, so a flood of copies would swamp one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _with_window_start(windows: DataFrame) -> DataFrame:
     return windows.withColumn("window_start", F.col("window.start"))
 

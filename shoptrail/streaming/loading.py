@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.plans.incremental import Follower, IncrementalSilver
+from shoptrail.plans.incremental import IncrementalSilver
 from shoptrail.plans.ingest import store_lines
 from shoptrail.session import cached
 from shoptrail.settings import Settings
@@ -30,20 +30,20 @@ def maintain_tables(
     raw_events: DataFrame,
     warehouse: Warehouse,
     settings: Settings,
-    followers: Sequence[Follower],
+    follow: Sequence[str],
     interval: str | None = None,
     rewrite_every: int = 100,
 ) -> StreamingQuery:
-    """Keep silver_events and its followers equal to a full build on everything seen so far.
+    """Keep silver_events and the gold tables in ``follow`` equal to a full build on everything seen so far.
 
     Events may come in any order and at any age, and a new bot's events are taken back.
     No watermark could bound that, so the stored clean events serve as the state.
 
     Args:
         rewrite_every: Every so many batches, withdrawn events are erased from the files
-            of silver_events. The followers are exact after every batch.
+            of silver_events. The gold tables are exact after every batch.
     """
-    silver = IncrementalSilver(warehouse, settings, followers)
+    silver = IncrementalSilver(warehouse, settings, follow)
 
     def apply(raw: DataFrame, batch: int) -> None:
         with cached(raw):

@@ -51,6 +51,17 @@ def upsert_into(
     return for_each_batch(aggregate, warehouse, name, upsert, interval, mode="update")
 
 
+def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait for a job's queries to end. If one fails, stop the others and raise its error."""
+    queries = running = [started] if isinstance(started, StreamingQuery) else started
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _start(writer: DataStreamWriter, warehouse: Warehouse, job: str, interval: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", warehouse.state_path(f"streams/{job}")).start()
