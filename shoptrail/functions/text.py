@@ -20,4 +20,6 @@ def stripped_or(text: Column | str, default: str) -> Column:
 
 def path_level(path: Column | str, level: int) -> Column:
     """The ``level``-th piece of a dotted path, from 1; empty if the path is shorter."""
-    return F.split_part(path, F.lit("."), F.lit(level))
+    # Several times faster than split_part, which compiles a pattern for every row.
+    padded = F.concat(path, F.lit("." * (level - 1))) if level > 1 else path
+    return F.substring_index(F.substring_index(padded, ".", level), ".", -1)

@@ -101,8 +101,7 @@ def dashboard_cube(events: DataFrame, customers: DataFrame) -> DataFrame:
     Here each user is first counted once per setting of the product filters. A user
     is in only one segment, so from there on the user counts simply add up.
     """
-    columns = ["user_id", *PRODUCT_FILTERS, "is_purchase", "price"]
-    segmented = slicing.with_segments(events.select(*columns), customers)
+    segmented = slicing.with_segments(reports.roll_up(events, ["user_id", *PRODUCT_FILTERS]), customers)
     filters = [*PRODUCT_FILTERS, *CUSTOMER_FILTERS]
     per_user = reports.roll_up(slicing.expand_settings(segmented, PRODUCT_FILTERS), ["user_id", *filters])
     measures = reports.additive_measures(per_user)

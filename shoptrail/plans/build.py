@@ -18,6 +18,7 @@ from shoptrail.operators.reports import additive_measures, roll_up
 from shoptrail.session import materialize, run_together
 from shoptrail.settings import EVENT_TYPES, Settings
 from shoptrail.sources import files
+from shoptrail.sources.schemas import EVENT
 from shoptrail.sources.warehouse import TABLES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,15 +66,14 @@ def build_tables(warehouse: Warehouse, bronze: DataFrame, settings: Settings) ->
     """Write the three silver and six gold tables. Returns them, and the input, by name."""
     if files.exists(warehouse.spark, warehouse.state_path("silver_events")):
         raise ValueError(f"the warehouse at {warehouse.root} is kept batch by batch; rebuild in another location")
-    tables = {"bronze_events_raw": bronze}
+    events = build_silver_events(warehouse, bronze, settings)
+    tables = {"bronze_events_raw": bronze, "silver_events": events}
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
         tables[name] = warehouse.publish(name, rows, presorted=name in FACTS)
         log.info("built %s", name)
         return tables[name]
 
-    events = publish("silver_events", cleaning.clean_events(bronze, settings.max_events))
-
     def build_products() -> None:
         products = publish("silver_products", entities.product_summary(events))
         publish("dim_product", star.dim_product(products))
@@ -94,6 +94,14 @@ def build_tables(warehouse: Warehouse, bronze: DataFrame, settings: Settings) ->
     return {name: tables[name] for name in TABLES if name in tables}
 
 
+def build_silver_events(warehouse: Warehouse, bronze: DataFrame, settings: Settings) -> DataFrame:
+    """Replace the silver_events table with the clean events, and return the stored rows."""
+    events = cleaning.clean_events(bronze, settings.max_events)
+    # The derived columns are cheaper to compute after the shuffle than to carry through it.
+    by_day = events.select(*EVENT, "event_date").hint("rebalance", "event_date")
+    return warehouse.publish("silver_events", cleaning.add_derived_columns(by_day), presorted=True)
+
+
 def check_tables(
     warehouse: Warehouse, tables: Mapping[str, DataFrame], rules: Sequence[Rule] = RULES
 ) -> DataFrame:

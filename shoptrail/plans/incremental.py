@@ -22,6 +22,7 @@ from shoptrail.operators import cleaning
 from shoptrail.operators.combining import not_in, stack
 from shoptrail.operators.reports import roll_up
 from shoptrail.plans.bookkeeping import BY_STEP, Journal, Step, Tally
+from shoptrail.plans.build import build_silver_events
 from shoptrail.plans.followers import FOLLOWERS
 from shoptrail.session import materialize, run_together
 from shoptrail.settings import Settings
@@ -46,7 +47,7 @@ class IncrementalSilver:
     """
 
     def __init__(self, warehouse: Warehouse, settings: Settings, follow: Sequence[str] = ()) -> None:
-        self._spark, self._settings = warehouse.spark, settings
+        self._spark, self._warehouse, self._settings = warehouse.spark, warehouse, settings
         self._followers = [FOLLOWERS[name](warehouse, settings) for name in follow]
         self._table = warehouse.table("silver_events")
         self._state = state = warehouse.state_path("silver_events")
@@ -109,12 +110,11 @@ class IncrementalSilver:
         log.info("applied step %d", step.number)
 
     def _start(self, raw: DataFrame) -> None:
-        run_together(
+        events, _ = run_together(
             self._spark,
-            lambda: self._table.replace(cleaning.clean_events(raw, self._settings.max_events)),
+            lambda: build_silver_events(self._warehouse, raw, self._settings),
             lambda: self._counts.add(0, cleaning.count_by_user(cleaning.filter_valid_events(raw))),
         )
-        events = self._table.read()
         run_together(self._spark, *(partial(one.start, events) for one in self._followers))
 
     def _find_changes(self, step: int, valid: DataFrame) -> DataFrame:
@@ -139,8 +139,9 @@ class IncrementalSilver:
 
     def _stored_like(self, events: DataFrame) -> DataFrame:
         """The stored events that could be copies of the given ones. Only their days are read."""
-        days = self._table.partitions_of(events.withColumn("event_date", utc_date("event_time")))
-        moments = events.select("user_id", "event_time").distinct()
+        dated, stored_days = events.withColumn("event_date", utc_date("event_time")), self._table.partition_names()
+        days = [day for day in self._table.partitions_of(dated) if str(day) in stored_days]
+        moments = dated.where(F.col("event_date").isin(days)).select("user_id", "event_time").distinct()
         return self._table.read(days).join(moments, moments.columns, "left_semi")
 
     def _rewrite_days(self, step: int, added: DataFrame) -> None:

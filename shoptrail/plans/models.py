@@ -32,7 +32,7 @@ class Publication:
 
 def buyer_features(features: DataFrame) -> DataFrame:
     """The buyers' ids and six model features, materialized for the many scans of a fit."""
-    return materialize(entities.buyers(features).select("user_id", *FEATURES))
+    return materialize(entities.buyers(features).select("user_id", *FEATURES).hint("rebalance", "user_id"))
 
 
 def segment_customers(warehouse: Warehouse, features: DataFrame, seed: int = SEED) -> Publication:

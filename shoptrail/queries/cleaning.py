@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import cleaning, quality
 from shoptrail.operators.combining import stack
-from shoptrail.queries.shop import Shop, open_warehouse
+from shoptrail.plans.build import build_silver_events
+from shoptrail.queries.shop import LOG_PERIOD, Shop, open_warehouse
 from shoptrail.settings import EVENT_TYPES
 from shoptrail.sources.schemas import EVENT
 
 
 def silver_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Clean the event log and store it as the silver event table, partitioned by date."""
-    return open_warehouse(spark, location).publish("silver_events", Shop(spark, data_dir).events)
+    return build_silver_events(open_warehouse(spark, location), Shop(spark, data_dir).bronze, LOG_PERIOD)
 
 
 def normalized_events(spark: SparkSession, data_dir: str) -> DataFrame:
