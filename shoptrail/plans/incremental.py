@@ -10,8 +10,10 @@ applied again after a stop makes the very same changes.
 """
 
 import logging
+from bisect import bisect_right
 from collections.abc import Sequence
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from shoptrail.operators.reports import roll_up
 from shoptrail.plans.bookkeeping import BY_STEP, Journal, Step, Tally
 from shoptrail.plans.build import build_silver_events
 from shoptrail.plans.followers import FOLLOWERS
-from shoptrail.session import materialize, run_together
+from shoptrail.session import run_together
 from shoptrail.settings import Settings
 from shoptrail.sources import files, schemas
 from shoptrail.sources.tables import Partitioning, Table
@@ -32,6 +34,10 @@ from shoptrail.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# At most this many pairs of user and time are broadcast.
+MAX_BROADCAST_MOMENTS = 1_000_000
+
+_BOT = {"user_id": "bigint", "valid_events": "bigint", "is_new": "boolean"}
 _CHANGE = {**schemas.EVENT, "sign": "int"}
 _DAY_FIGURES = {"event_date": "date", "events": "bigint", "revenue": "double"}
 
@@ -53,6 +59,7 @@ class IncrementalSilver:
         self._state = state = warehouse.state_path("silver_events")
         self._journal = Journal(self._spark, f"{state}/journal")
         self._counts = Tally(self._spark, f"{state}/user_counts", {"user_id": "bigint"}, ["valid_events"])
+        self._bots = Table(self._spark, f"{state}/bots", _BOT, BY_STEP)
         self._changes = Table(self._spark, f"{state}/changes", _CHANGE, BY_STEP)
         self._journal.require_setup(
             f"max_events={settings.max_events},buckets={settings.buckets},"
@@ -87,7 +94,7 @@ class IncrementalSilver:
     def events(self) -> DataFrame:
         """The clean events: the stored rows, less those that were withdrawn since the last rewrite."""
         last_step = max(map(int, self._changes.partition_names()), default=0)
-        withdrawn = self._awaiting_rewrite(last_step).select("user_id").distinct()
+        withdrawn = self._new_bots(self._steps_since_rewrite(last_step))
         return self._table.read_or_empty().join(withdrawn, "user_id", "left_anti").select(*schemas.CLEAN_EVENT)
 
     def _take(self, step: Step, raw: DataFrame, rewrite: bool) -> None:
@@ -104,9 +111,7 @@ class IncrementalSilver:
             self._rewrite_days(step.number, added)
         else:
             self._table.append(added)
-        if self._followers:
-            events = self.events()
-            run_together(self._spark, *(partial(one.update, step.number, changes, events) for one in self._followers))
+        run_together(self._spark, *(partial(one.update, step.number, changes, self.events) for one in self._followers))
         log.info("applied step %d", step.number)
 
     def _start(self, raw: DataFrame) -> None:
@@ -118,45 +123,61 @@ class IncrementalSilver:
         run_together(self._spark, *(partial(one.start, events) for one in self._followers))
 
     def _find_changes(self, step: int, valid: DataFrame) -> DataFrame:
-        (bots, new_bots), similar = run_together(
-            self._spark, lambda: self._count_bots(step, valid), lambda: self._stored_like(valid)
+        bots, similar = run_together(
+            self._spark,
+            lambda: self._bots.partition(step).write_once(lambda: self._count_bots(step, valid)),
+            lambda: self._stored_like(valid),
         )
         accepted = cleaning.dedup_events(cleaning.normalize_attributes(cleaning.remove_bots(valid, bots)))
         added = not_in(accepted, similar, list(schemas.EVENT)).withColumn("sign", F.lit(1))
-        if new_bots is None:
+        new_bots = self._new_bots([step])
+        if new_bots.isEmpty():
             return added
         withdrawn = self._table.read().join(new_bots, "user_id", "left_semi")
         return added.unionByName(withdrawn.select(*schemas.EVENT, F.lit(-1).alias("sign")))
 
-    def _count_bots(self, step: int, valid: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """Add a batch to the counts. Returns its bots, and those of them that it made bots, if any."""
+    def _count_bots(self, step: int, valid: DataFrame) -> DataFrame:
+        """Add a batch to the users' counts, and return the bots that it has rows of."""
         limit = self._settings.max_events
         arrived = self._counts.add(step, cleaning.count_by_user(valid)).withColumnRenamed("valid_events", "arrived")
-        totals = self._counts.totals(step).join(arrived, "user_id", "left_semi")
-        bots = materialize(totals.where(F.col("valid_events") > limit).join(arrived, "user_id"))
-        new_bots = bots.where(F.col("valid_events") - F.col("arrived") <= limit)
-        return bots, None if new_bots.isEmpty() else new_bots
+        return (
+            self._counts.totals(step)
+            .join(arrived, "user_id", "left_semi")
+            .where(F.col("valid_events") > limit)
+            .join(arrived, "user_id")
+            .withColumn("is_new", F.col("valid_events") - F.col("arrived") <= limit)
+        )
 
     def _stored_like(self, events: DataFrame) -> DataFrame:
-        """The stored events that could be copies of the given ones. Only their days are read."""
-        dated, stored_days = events.withColumn("event_date", utc_date("event_time")), self._table.partition_names()
-        days = [day for day in self._table.partitions_of(dated) if str(day) in stored_days]
-        moments = dated.where(F.col("event_date").isin(days)).select("user_id", "event_time").distinct()
-        return self._table.read(days).join(moments, moments.columns, "left_semi")
+        """The stored events that could be copies of the given ones.
+
+        Only the given events' days are read. Most of those are old days with a few late
+        events, and are sifted during the scan, so that a straggler does not cause a whole
+        day to be shuffled. The other days are returned whole.
+        """
+        moments = events.select("user_id", "event_time", utc_date("event_time").alias("event_date"))
+        sizes = sorted((size, day) for day, size in moments.groupBy("event_date").count().collect())
+        days = [day for _, day in sizes]
+        sparse = bisect_right(list(accumulate(size for size, _ in sizes)), MAX_BROADCAST_MOMENTS)
+        stragglers = F.broadcast(moments.where(F.col("event_date").isin(days[:sparse])))
+        sifted = self._table.read(days[:sparse]).join(stragglers, ["user_id", "event_time"], "left_semi")
+        return sifted.unionByName(self._table.read(days[sparse:]))
 
     def _rewrite_days(self, step: int, added: DataFrame) -> None:
         files.touch(self._spark, f"{self._state}/rewrites/{step}")
-        withdrawn = self._awaiting_rewrite(step)
-        days = self._table.partitions_of(withdrawn.union(added))
-        self._table.merge(step, days, remove=withdrawn.select("user_id").distinct(), add=added)
+        steps = self._steps_since_rewrite(step)
+        days = self._table.partitions_of(self._read_changes(steps).where("sign < 0").union(added))
+        self._table.merge(step, days, remove=self._new_bots(steps), add=added)
 
     def _rewrites(self) -> list[int]:
         return [int(name) for name in files.list_names(self._spark, f"{self._state}/rewrites")]
 
-    def _awaiting_rewrite(self, step: int) -> DataFrame:
-        """The events withdrawn up to a step that no earlier step has erased."""
-        erased = max((number for number in self._rewrites() if number < step), default=0)
-        return self._read_changes(range(erased + 1, step + 1)).where(F.col("sign") < 0)
+    def _steps_since_rewrite(self, step: int) -> range:
+        """The steps up to ``step`` whose withdrawn events no earlier step has erased."""
+        return range(max((number for number in self._rewrites() if number < step), default=0) + 1, step + 1)
+
+    def _new_bots(self, steps: Sequence[int]) -> DataFrame:
+        return self._bots.read(steps).where("is_new").select("user_id")
 
     def _read_changes(self, steps: Sequence[int]) -> DataFrame:
         return cleaning.add_derived_columns(self._changes.read(steps))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
@@ -13,6 +14,10 @@ from shoptrail.session import run_together
 from shoptrail.sources import files
 from shoptrail.sources.schemas import Schema, ddl
 
+# Options of Hadoop's output committer.
+_WORK_FOLDER = "mapreduce.job.application.attempt.id"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -88,7 +93,7 @@ class Table:
     def replace(self, rows: DataFrame, *, presorted: bool = False) -> None:
         """Make ``rows`` the whole table. ``presorted`` rows already come grouped by partition."""
         writer = self._writer(rows, presorted).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        writer.option(_MARK_SUCCESS, True).mode("overwrite").parquet(self.path)
 
     def write_once(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Store the result of ``build`` unless an earlier run did, and return the stored rows."""
@@ -98,7 +103,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if it is absent."""
-        self._writer(rows, presorted=False).mode("append").parquet(self.path)
+        # Appends share a work folder by default, and would publish what a crashed one left in it.
+        writer = self._writer(rows, presorted=False).option(_WORK_FOLDER, secrets.randbelow(2**31))
+        writer.mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` belong in, and leave the files of the others alone."""
@@ -110,7 +117,8 @@ class Table:
 
         Spark swaps partitions one by one, and a stop in between could lose one. Their
         new content is therefore staged in a hidden folder first. Calling again with the
-        same ``step`` publishes what was staged and applies nothing twice.
+        same ``step`` publishes what was staged and applies nothing twice. A partition
+        that loses all its rows keeps a folder without any.
         """
         if not partitions:
             return
@@ -130,9 +138,7 @@ class Table:
         self.merge(step, self.partitions_of(rows), remove=rows.select(*keys), add=rows)
 
     def _writer(self, rows: DataFrame, presorted: bool) -> DataFrameWriter:
-        rows = rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items())
-        )
+        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()))
         layout = self.partitioning
         if layout is None:
             return rows.write

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -62,6 +63,9 @@ TABLES = {
     "feed_quality": TableSpec("live", schemas.FEED_QUALITY, by_day_of("window_start")),
 }
 
+# All warehouses of a session share the names of its views.
+_VIEW_NAMES = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -108,5 +112,6 @@ class Warehouse:
 
     def sql(self, question: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Answer SQL over the stored tables. ``:name`` markers are bound, never pasted in."""
-        self.register_views()
-        return self.spark.sql(question, args=dict(parameters or {}))
+        with _VIEW_NAMES:
+            self.register_views()
+            return self.spark.sql(question, args=dict(parameters or {}))

@@ -30,14 +30,7 @@ MAX_DELAY = timedelta(hours=24)
 ARRIVAL_DISORDER = timedelta(hours=1)
 
 _END_OF_TIME = 2**43
-_BUYER_DAY = {
-    "event_date": "date",
-    "cluster_label": "string",
-    "user_id": "bigint",
-    "batch": "bigint",
-    "orders": "bigint",
-    "revenue": "double",
-}
+_BUYER_DAY = {"event_date": "date", "user_id": "bigint", "batch": "bigint", "orders": "bigint", "revenue": "double"}
 
 
 def is_late() -> Column:
@@ -104,10 +97,11 @@ def cluster_revenue(
     def recount(purchases: DataFrame, batch: int) -> None:
         per_buyer = purchases.groupBy(utc_date("event_time").alias("event_date"), "user_id")
         new = materialize(per_buyer.agg(F.count("*").alias("orders"), exact_sum("price").alias("revenue")))
-        buyer_days.append(with_label_or_default(new, labels).withColumn("batch", F.lit(batch)))
+        buyer_days.append(new.withColumn("batch", F.lit(batch)))
         # A batch that is repeated after a stop appends the same rows again.
         stored = buyer_days.read(buyer_days.partitions_of(new)).distinct()
-        days = stored.groupBy("event_date", "cluster_label").agg(
+        by_cluster = with_label_or_default(stored, labels).groupBy("event_date", "cluster_label")
+        days = by_cluster.agg(
             F.sum("orders").alias("orders"),
             F.count_distinct("user_id").alias("buyers"),
             exact_sum("revenue").alias("revenue"),

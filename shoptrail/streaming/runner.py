@@ -1,5 +1,6 @@
 """Sources and sinks shared by the streaming jobs."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from shoptrail.session import materialize
 from shoptrail.sources.schemas import Schema, ddl
 from shoptrail.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def watch_folder(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first, as a stream."""
@@ -52,16 +55,32 @@ def upsert_into(
 
 
 def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait for a job's queries to end. If one fails, stop the others and raise its error."""
+    """Wait for a job's queries to end. If one fails, stop the others and raise its error.
+
+    Spark drops rows that come after their watermark without a word, so that is logged here.
+    """
     queries = running = [started] if isinstance(started, StreamingQuery) else started
+    checked = {query.id: -1 for query in queries}
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
+            running = [query for query in running if not query.awaitTermination(timeout=5)]
+            for query in queries:
+                checked[query.id] = _report_dropped_rows(query, after_batch=checked[query.id])
     finally:
         for query in queries:
             query.stop()
 
 
+def _report_dropped_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Warn of the rows dropped in later batches, and return the last batch that had input."""
+    for progress in query.recentProgress:
+        if progress.batchId > after_batch and progress.numInputRows:
+            after_batch = progress.batchId
+            if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                log.warning("batch %d dropped %d rows that came out of arrival order", after_batch, dropped)
+    return after_batch
+
+
 def _start(writer: DataStreamWriter, warehouse: Warehouse, job: str, interval: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", warehouse.state_path(f"streams/{job}")).start()

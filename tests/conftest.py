@@ -19,7 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return build_session(
         "shoptrail tests",
         {
-            "spark.master": "local[4,2]",
+            "spark.master": "local[6,2]",
             "spark.log.level": "OFF",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "3",

@@ -72,7 +72,10 @@ def test_empty_batches_are_harmless(spark, warehouse):
     assert_equals_a_full_build(warehouse, silver, FIRST + LATER + LAST)
 
 
-def test_backfill_leaves_unchanged_days_alone_and_reports_the_same_again(spark, warehouse):
+@pytest.mark.parametrize("broadcast_moments", [0, 2], ids=["all days shuffled", "some days sifted"])
+def test_backfill_leaves_unchanged_days_alone_and_can_be_repeated(spark, warehouse, monkeypatch, broadcast_moments):
+    monkeypatch.setattr("shoptrail.plans.incremental.MAX_BROADCAST_MOMENTS", broadcast_moments)
+
     def files_of(*days):
         folders = (Path(warehouse.table("silver_events").partition(day).path) for day in days)
         return {path: path.stat().st_mtime_ns for folder in folders for path in folder.iterdir()}

@@ -9,7 +9,7 @@ from shoptrail import session
 from shoptrail.plans.bookkeeping import Journal, Step, Tally
 from shoptrail.sources import schemas
 from shoptrail.sources.tables import Partitioning, Table, no_rows
-from tests.builders import frame, rows_of
+from tests.builders import frame, rows_of, write_parquet
 from tests.faults import Stop
 
 STOCK = {"shelf": "int", "item": "string"}
@@ -39,6 +39,13 @@ def test_replacing_keeps_no_old_partition_whatever_the_session_default(spark, st
     assert (stock.read().dtypes, stock.read().count()) == (list(STOCK.items()), 0)
 
 
+def test_appending_ignores_what_a_crashed_append_left_behind(spark, stock):
+    finished_task = Path(stock.path, "_temporary", "0", "task_made_up_0001", "shelf=5")
+    write_parquet(finished_task / "part-0.parquet", [("x",)], {"item": "string"})
+    stock.append(frame(spark, [(5, "x")], STOCK))
+    assert rows_of(stock.read([5])) == [(5, "x")]
+
+
 def test_merging_rewrites_only_its_partitions_and_only_once(stock):
     untouched = files_of(stock.partition(3))
     for _ in range(2):

@@ -62,6 +62,13 @@ def test_events_are_forgotten_once_no_copy_can_be_on_time(deliver):
     assert [cleaning.lastProgress.stateOperators[0].numRowsTotal for cleaning, _ in queries] == [20, 1]
 
 
+def test_deliveries_far_out_of_order_are_reported(deliver, caplog):
+    deliver(feed.clean_feed, delivery(NOON))
+    assert not caplog.records
+    deliver(feed.clean_feed, delivery(NOON - 3 * DAY))
+    assert "dropped 1 rows" in caplog.text
+
+
 def test_hourly_funnel_updates_open_hours(deliver, warehouse):
     bought = {"event_type": "purchase", "price": 0.1}
     deliver(feed.hourly_funnel, delivery(NOON, **bought), delivery(NOON - TICK, category_code=None))
