@@ -1,7 +1,6 @@
 """Gold tables that follow the change sets of ``IncrementalSilver``."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +12,6 @@ from shoptrail.settings import Settings
 from shoptrail.sources import schemas
 from shoptrail.sources.warehouse import Warehouse
 
-ReadEvents = Callable[[], DataFrame]
-
 
 class Follower(ABC):
     """A table that is kept in step with the clean events."""
@@ -26,8 +23,8 @@ class Follower(ABC):
         """Build the table from the clean events of the first batch."""
 
     @abstractmethod
-    def update(self, step: int, changes: DataFrame, read_events: ReadEvents) -> None:
-        """Apply a change set, which the clean events already reflect. Repeating a step is harmless."""
+    def update(self, step: int, changes: DataFrame, events: DataFrame) -> None:
+        """Apply a change set, which the clean ``events`` already reflect. Repeating a step is harmless."""
 
 
 class _PerUser(Follower):
@@ -40,9 +37,9 @@ class _PerUser(Follower):
     def start(self, events: DataFrame) -> None:
         self._table.replace(self._describe(entities.user_summary(events)))
 
-    def update(self, step: int, changes: DataFrame, read_events: ReadEvents) -> None:
+    def update(self, step: int, changes: DataFrame, events: DataFrame) -> None:
         users = changes.select("user_id")
-        rows = self._describe(entities.user_summary(read_events().join(users, "user_id", "left_semi")))
+        rows = self._describe(entities.user_summary(events.join(users, "user_id", "left_semi")))
         self._table.merge(step, self._table.partitions_of(users), remove=users, add=rows)
 
     @abstractmethod
@@ -85,7 +82,7 @@ class ProductDimension(Follower):
     def start(self, events: DataFrame) -> None:
         self._table.replace(self._describe(self._offers.add(0, entities.offer_counts(events))))
 
-    def update(self, step: int, changes: DataFrame, read_events: ReadEvents) -> None:
+    def update(self, step: int, changes: DataFrame, events: DataFrame) -> None:
         changed = self._offers.add(step, entities.offer_counts(changes, F.col("sign")))
         products = changed.select("product_id").distinct()
         offers = self._offers.totals(step).where(F.greatest(*entities.TYPE_TOTALS) > 0)
@@ -113,7 +110,7 @@ class PurchaseFacts(Follower):
         self._count_keys(0, events)
         self._table.replace(star.fact_purchases(events), presorted=True)
 
-    def update(self, step: int, changes: DataFrame, read_events: ReadEvents) -> None:
+    def update(self, step: int, changes: DataFrame, events: DataFrame) -> None:
         purchases = changes.where(F.col("event_type") == "purchase")
         added, withdrawn = purchases.where(F.col("sign") > 0), purchases.where(F.col("sign") < 0)
         self._count_keys(step, added)
@@ -142,7 +139,7 @@ class DailyRevenue(Follower):
     def start(self, events: DataFrame) -> None:
         self._table.replace(self._describe(self._count(0, events.withColumn("sign", F.lit(1)))))
 
-    def update(self, step: int, changes: DataFrame, read_events: ReadEvents) -> None:
+    def update(self, step: int, changes: DataFrame, events: DataFrame) -> None:
         days = self._count(step, changes).select("event_date").distinct()
         rows = self._describe(self._events.totals(step)).join(days, "event_date", "left_semi")
         self._table.merge(step, self._table.partitions_of(days), remove=days, add=rows)

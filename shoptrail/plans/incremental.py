@@ -11,7 +11,7 @@ applied again after a stop makes the very same changes.
 
 import logging
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import accumulate
 
@@ -107,11 +107,13 @@ class IncrementalSilver:
         added = changes.where("sign > 0")
         if step.resumed:
             added = not_in(added, self._stored_like(added), list(schemas.EVENT))
+        # Followers read the files that the table has now, so they can run beside an append.
+        updates = self._follower_updates(step.number, changes, added)
         if rewrite or step.number in self._rewrites():
+            run_together(self._spark, *updates)
             self._rewrite_days(step.number, added)
         else:
-            self._table.append(added)
-        run_together(self._spark, *(partial(one.update, step.number, changes, self.events) for one in self._followers))
+            run_together(self._spark, lambda: self._table.append(added), *updates)
         log.info("applied step %d", step.number)
 
     def _start(self, raw: DataFrame) -> None:
@@ -120,7 +122,13 @@ class IncrementalSilver:
             lambda: build_silver_events(self._warehouse, raw, self._settings),
             lambda: self._counts.add(0, cleaning.count_by_user(cleaning.filter_valid_events(raw))),
         )
-        run_together(self._spark, *(partial(one.start, events) for one in self._followers))
+        run_together(self._spark, *(partial(follower.start, events) for follower in self._followers))
+
+    def _follower_updates(self, step: int, changes: DataFrame, added: DataFrame) -> list[Callable[[], None]]:
+        if not self._followers:
+            return []
+        events = self.events().unionByName(added.drop("sign"))
+        return [partial(follower.update, step, changes, events) for follower in self._followers]
 
     def _find_changes(self, step: int, valid: DataFrame) -> DataFrame:
         bots, similar = run_together(
