@@ -8,24 +8,23 @@ result for any order and any partitioning.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_AMOUNT = "decimal(24,10)"
-_AMOUNT_LIMIT = 1e14
-_MULTIPLIER = "decimal(13,0)"
 _MILLION = 1e6
 
 
 def exact_sum(amount: Column | str, times: Column | None = None) -> Column:
     """Aggregate: the decimal sum of ``amount`` as a double, 0 if there is nothing to add.
 
-    Each amount counts ``times`` times, if given. An absurd amount that no decimal
-    holds is added in floating point, so one bad price cannot fail a job.
+    Each amount counts ``times`` times, if given. Whole millionths are added as integers,
+    which is exact up to nine trillion and several times faster than Spark's wide decimals.
+    Finer digits and absurd amounts are added in floating point, so no price can fail a job.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
-    ordinary = amount.try_cast(_AMOUNT)
-    oversized = F.when(F.abs(amount) >= _AMOUNT_LIMIT, amount)
+    millionths = F.rint(amount * _MILLION)
+    whole, rest = millionths.try_cast("long"), amount - millionths / _MILLION
     if times is not None:
-        ordinary, oversized = ordinary * times.cast(_MULTIPLIER), oversized * times
-    return or_zero(F.sum(ordinary).cast("double")) + or_zero(F.sum(oversized))
+        amount, whole, rest = amount * times, F.try_multiply(whole, times), rest * times
+    exact = F.try_sum(whole) / _MILLION + F.sum(F.when(whole.isNull(), amount).otherwise(rest))
+    return F.coalesce(exact, F.sum(amount), F.lit(0.0))
 
 
 def exact_ratio(total: Column, count: Column) -> Column:

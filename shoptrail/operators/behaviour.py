@@ -32,22 +32,23 @@ def session_funnel(events: DataFrame) -> DataFrame:
 
     A session has such a chain exactly if the one built from its first view and the
     first cart from then on can be completed, so no events are paired. Sessions are
-    keyed by user too, which bounds them however many users share a junk session id.
+    keyed by user too, so the bot limit bounds them however many users share a junk id.
     """
 
     def time_of(kind: str) -> Column:
         return F.when(F.col("event_type") == kind, F.col("event_time"))
 
-    session = ("user_id", "user_session")
+    next_cart = F.array_min(F.filter("carts", lambda carted: carted >= F.col("first_view")))
     sessions = (
         events.where(F.col("user_session").isNotNull())
-        .withColumn("first_view", F.min(time_of("view")).over(Window.partitionBy(*session)))
-        .groupBy(*session, "first_view")
+        .groupBy("user_id", "user_session")
         .agg(
             F.min("event_date").alias("session_date"),
-            F.min(F.when(F.col("event_time") >= F.col("first_view"), time_of("cart"))).alias("next_cart"),
+            F.min(time_of("view")).alias("first_view"),
+            F.collect_set(time_of("cart")).alias("carts"),
             F.max(time_of("purchase")).alias("last_purchase"),
         )
+        .withColumn("next_cart", next_cart)
     )
     purchased = F.count_if(F.col("last_purchase") >= F.col("next_cart"))
     return sessions.groupBy("session_date").agg(
@@ -93,9 +94,10 @@ def cart_outcomes(events: DataFrame, patience_seconds: int = SECONDS_PER_HOUR) -
     )
 
 
-def view_only_share(users: DataFrame) -> DataFrame:
+def view_only_share(events: DataFrame) -> DataFrame:
     """The share of users who viewed a product but never put one in the cart."""
-    view_only = F.count_if((F.col("total_views") > 0) & (F.col("total_carts") == 0))
+    users = events.groupBy("user_id").agg(F.max("is_view").alias("viewed"), F.max("is_cart").alias("carted"))
+    view_only = F.count_if((F.col("viewed") == 1) & (F.col("carted") == 0))
     return users.agg(
         F.count("*").alias("users"),
         view_only.alias("view_only"),

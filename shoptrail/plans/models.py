@@ -1,6 +1,7 @@
 """The jobs that fit the customer and product models and publish their results."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -30,9 +31,9 @@ class Publication:
     reports: dict[str, list[Row]]
 
 
-def buyer_features(features: DataFrame) -> DataFrame:
-    """The buyers' ids and six model features, materialized for the many scans of a fit."""
-    return materialize(entities.buyers(features).select("user_id", *FEATURES).hint("rebalance", "user_id"))
+def buyer_features(features: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """The buyers' ids and some of their features, materialized for the many scans of a fit."""
+    return materialize(entities.buyers(features).select("user_id", *columns).hint("rebalance", "user_id"))
 
 
 def segment_customers(warehouse: Warehouse, features: DataFrame, seed: int = SEED) -> Publication:
@@ -63,9 +64,8 @@ def explain_segments(warehouse: Warehouse, features: DataFrame, labels: DataFram
     return _report("segment_explanation", stored, labels=segments.distribution(forest.buyers, "cluster_label"))
 
 
-def rescore_buyers(warehouse: Warehouse, features: DataFrame) -> DataFrame:
-    """Replace the rfm_segments table, and return how users moved between segments."""
-    scores = rfm.score_buyers(buyer_features(features))
+def replace_scores(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
+    """Replace the rfm_segments table with newly scored buyers, and return the moves between segments."""
     previous = materialize(warehouse.table("rfm_segments").read_or_empty().select("user_id", "rfm_segment"))
     return segments.migration(previous, warehouse.publish("rfm_segments", scores))
 

@@ -23,7 +23,7 @@ def cart_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_only_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of users who view products but never put one in the cart."""
-    return behaviour.view_only_share(entities.user_summary(Shop(spark, data_dir).events))
+    return behaviour.view_only_share(Shop(spark, data_dir).events)
 
 
 def traffic_by_time(spark: SparkSession, data_dir: str) -> DataFrame:

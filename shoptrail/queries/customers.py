@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import cleaning, clusters, entities, rfm, scaling, segments, shapley
-from shoptrail.operators.combining import stack
+from shoptrail.operators import clusters, rfm, scaling, segments, shapley
 from shoptrail.operators.forest import fit_forest
 from shoptrail.plans import models
-from shoptrail.queries.shop import FEED_PERIOD, Shop, open_warehouse
+from shoptrail.queries.shop import Shop, open_warehouse
+from shoptrail.session import run_together
 from shoptrail.sources.schemas import RFM_SEGMENT
 
 
@@ -17,7 +17,7 @@ def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores from sketched quintile boundaries, without sorting the buyers."""
-    buyers = Shop(spark, data_dir).buyers
+    buyers = Shop(spark, data_dir).buyer_spending
     return rfm.score_buyers(buyers, rfm.approximate_cuts(buyers)).select(*RFM_SEGMENT)
 
 
@@ -28,11 +28,13 @@ def rfm_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_migration(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the RFM scores, replace them after the later deliveries, and count the moves."""
-    shop, warehouse = Shop(spark, data_dir), open_warehouse(spark, location)
-    warehouse.publish("rfm_segments", shop.scored_buyers)
-    events = cleaning.clean_events(stack([shop.bronze, shop.read("event_feed")]), FEED_PERIOD.max_events)
-    features = entities.customer_features(entities.user_summary(events), FEED_PERIOD.last_day)
-    return models.rescore_buyers(warehouse, features)
+    warehouse = open_warehouse(spark, location)
+    _, rescored = run_together(
+        spark,
+        lambda: warehouse.publish("rfm_segments", Shop(spark, data_dir).scored_buyers),
+        lambda: Shop(spark, data_dir, with_feed=True).scored_buyers,
+    )
+    return models.replace_scores(warehouse, rescored)
 
 
 def segment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import pages, reports, segments, slicing
 from shoptrail.queries.shop import Shop, open_warehouse
+from shoptrail.session import materialize
 from shoptrail.sources.schemas import EVENT
 
 
@@ -14,12 +15,12 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, users, orders and average order value."""
-    return reports.summary_kpis(Shop(spark, data_dir).events)
+    return reports.summary_kpis(Shop(spark, data_dir).sales("user_id"))
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders per day."""
-    return reports.daily_revenue(Shop(spark, data_dir).events)
+    return reports.daily_revenue(Shop(spark, data_dir).sales("event_date"))
 
 
 def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +30,12 @@ def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten brands that earn most."""
-    return reports.top_brands(Shop(spark, data_dir).events)
+    return reports.top_brands(Shop(spark, data_dir).sales("brand"))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with most purchases."""
-    return reports.top_categories(Shop(spark, data_dir).events)
+    return reports.top_categories(Shop(spark, data_dir).sales("category_level1"))
 
 
 def category_options_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +45,16 @@ def category_options_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked choices of the four filters."""
-    shop = Shop(spark, data_dir).cleaned_once()
+    shop = Shop(spark, data_dir)
     return pages.filter_options(shop.events, shop.customers)
 
 
 def business_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key figures, top brands, top categories and cluster sizes in one table."""
-    shop = Shop(spark, data_dir).cleaned_once()
-    return pages.business_summary(shop.events, shop.labeled_buyers)
+    shop = Shop(spark, data_dir)
+    shown = ("user_id", *slicing.PRODUCT_FILTERS)
+    sales = materialize(shop.sales(*shown).select(*shown, "is_purchase", "price"))
+    return pages.business_summary(sales, shop.labels.join(sales.where("is_purchase = 1"), "user_id", "left_semi"))
 
 
 def slice_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,22 +78,22 @@ def customer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four panels of the overview page for every saved selection."""
-    shop = Shop(spark, data_dir).cleaned_once()
+    shop = Shop(spark, data_dir)
     return pages.overview_page(shop.events, shop.customers, shop.read("report_filters"))
 
 
 def segments_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two panels of the segments page for every saved selection."""
-    shop = Shop(spark, data_dir).cleaned_once()
-    return pages.segments_page(shop.customers, shop.events, shop.read("report_filters"))
+    shop = Shop(spark, data_dir)
+    return pages.segments_page(shop.customers, shop.interests, shop.read("report_filters"))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the key figures of every combination of the four filters."""
-    shop = Shop(spark, data_dir).cleaned_once()
+    shop = Shop(spark, data_dir)
     return open_warehouse(spark, location).publish("dashboard_cube", pages.dashboard_cube(shop.events, shop.customers))
 
 
 def _selected_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    shop = Shop(spark, data_dir).cleaned_once()
-    return slicing.customers_by_selection(shop.customers, shop.events, shop.read("report_filters"))
+    shop = Shop(spark, data_dir)
+    return slicing.customers_by_selection(shop.customers, shop.interests, shop.read("report_filters"))

@@ -1,7 +1,5 @@
 """A shop's input tables in one folder, and the results that many analyses start from."""
 
-from __future__ import annotations
-
 from dataclasses import replace
 from datetime import date
 from functools import cached_property
@@ -9,10 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import cleaning, entities, rfm, segments, star
+from shoptrail.operators.combining import stack
 from shoptrail.operators.factors import Factors, usable_vectors
 from shoptrail.operators.interactions import interaction_scores
 from shoptrail.plans.models import buyer_features
-from shoptrail.session import materialize
 from shoptrail.settings import Settings
 from shoptrail.sources import schemas
 from shoptrail.sources.warehouse import Warehouse
@@ -41,24 +39,33 @@ def open_warehouse(spark: SparkSession, location: str | None) -> Warehouse:
 
 
 class Shop:
-    """Reads ``<data_dir>/<name>.parquet``. Each derived result is built at most once."""
+    """Reads ``<data_dir>/<name>.parquet``. Each derived result is built at most once.
+
+    Args:
+        with_feed: Take the later deliveries as part of the event log.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, *, with_feed: bool = False) -> None:
         self._spark, self._data_dir = spark, data_dir
+        self._logs = ["bronze_events_raw", "event_feed"] if with_feed else ["bronze_events_raw"]
+        self._period = FEED_PERIOD if with_feed else LOG_PERIOD
 
     def read(self, name: str) -> DataFrame:
         """An input table, with its declared schema."""
         return self._spark.read.schema(schemas.ddl(INPUTS[name])).parquet(f"{self._data_dir}/{name}.parquet")
 
-    def cleaned_once(self) -> Shop:
-        """Materialize the clean events, for an analysis that reads them several times."""
-        self.events = cleaning.add_derived_columns(materialize(self.events.select(*schemas.EVENT)))
-        return self
+    def sales(self, *columns: str) -> DataFrame:
+        """The clean purchases, plus an otherwise blank row for each value of ``columns`` that any event has.
+
+        That is enough for figures that count only purchases. Views are most of the log, and
+        this way they are neither deduplicated nor shuffled with all their columns.
+        """
+        return stack([self.events.where("event_type = 'purchase'"), self.events.select(*columns).distinct()])
 
     @cached_property
     def bronze(self) -> DataFrame:
         """The raw event log."""
-        return self.read("bronze_events_raw")
+        return stack(self.read(name).select(*schemas.EVENT) for name in self._logs)
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -68,7 +75,7 @@ class Shop:
     @cached_property
     def events(self) -> DataFrame:
         """The clean events."""
-        return cleaning.clean_events(self.bronze, LOG_PERIOD.max_events)
+        return cleaning.clean_events(self.bronze, self._period.max_events)
 
     @cached_property
     def products(self) -> DataFrame:
@@ -78,7 +85,7 @@ class Shop:
     @cached_property
     def features(self) -> DataFrame:
         """The features of all users."""
-        return entities.customer_features(entities.user_summary(self.events), LOG_PERIOD.last_day)
+        return entities.customer_features(entities.user_summary(self.events), self._period.last_day)
 
     @cached_property
     def buyers(self) -> DataFrame:
@@ -90,10 +97,17 @@ class Shop:
         """The buyers who have a cluster label, with it."""
         return segments.with_labels(self.buyers, self.labels)
 
+    @cached_property
+    def buyer_spending(self) -> DataFrame:
+        """Recency, frequency, spend and order value of all buyers, materialized."""
+        users = entities.user_summary(self.sales("user_id", "event_date"))
+        features = entities.customer_features(users, self._period.last_day)
+        return buyer_features(features, [*rfm.MEASURES, "avg_order_value"])
+
     @cached_property
     def scored_buyers(self) -> DataFrame:
-        """All buyers with their RFM scores and segment."""
-        return rfm.score_buyers(self.buyers)
+        """``buyer_spending`` with the RFM scores and segment."""
+        return rfm.score_buyers(self.buyer_spending)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -105,6 +119,16 @@ class Shop:
         """The interaction score of every user and product that met."""
         return interaction_scores(self.events)
 
+    @cached_property
+    def touched(self) -> DataFrame:
+        """The pairs of ``interactions`` without their scores, for which copies need not be found."""
+        return self.events.select("user_id", "product_id").distinct()
+
+    @cached_property
+    def interests(self) -> DataFrame:
+        """Each user's distinct combinations of brand and top-level category."""
+        return self.events.select("user_id", "brand", "category_level1").distinct()
+
     @cached_property
     def vectors(self) -> Factors:
         """The supplied taste vectors that are complete."""

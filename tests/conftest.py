@@ -89,4 +89,4 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def shop(spark: SparkSession, medium_dir: str) -> Shop:
     """Enough real-looking buyers and interactions to measure a model by."""
-    return Shop(spark, medium_dir).cleaned_once()
+    return Shop(spark, medium_dir)

@@ -17,12 +17,12 @@ from tests.compare import assert_same_rows, run_sql
 
 
 def test_one_selection_gives_the_rows_of_the_same_saved_selection(spark, odd_dir):
-    odd = Shop(spark, odd_dir).cleaned_once()
-    customers = materialize(odd.customers)
+    odd = Shop(spark, odd_dir)
+    events, customers = materialize(odd.events), materialize(odd.customers)
     saved = {number: slicing.Selection(*filters) for number, *filters in rows_of(odd.read("report_filters"))[2::5]}
     slicers = {
-        "slice_events": lambda selection: slicing.slice_events(odd.events, customers, selection),
-        "slice_customers": lambda selection: slicing.slice_customers(customers, odd.events, selection),
+        "slice_events": lambda selection: slicing.slice_events(events, customers, selection),
+        "slice_customers": lambda selection: slicing.slice_customers(customers, events, selection),
     }
     for name, cut in slicers.items():
         expected = run_sql(f"FROM ({definition(name)}) WHERE filter_id IN {tuple(saved)}", odd_dir)

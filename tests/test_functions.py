@@ -31,7 +31,17 @@ def test_sum_is_the_decimal_sum_in_any_order(spark):
 
 
 @pytest.mark.parametrize(
-    ("amounts", "total"), [([], 0.0), ([None], 0.0), ([0.1, 0.2], 0.3), ([1e300, 1.5], 1e300), ([9e13, 9e13], 18e13)]
+    ("amounts", "total"),
+    [
+        ([], 0),
+        ([None], 0),
+        ([0.1, 0.2], 0.3),
+        ([1e-12], 1e-12),
+        ([9e12, 9e12], 18e12),
+        ([9e13, 9e13], 18e13),
+        ([1e300, 1.5], 1e300),
+        ([1e308, 1.5], 1e308),
+    ],
 )
 def test_sum_of_nothing_and_of_absurd_amounts(spark, amounts, total):
     assert frame(spark, zip(amounts), {"amount": "double"}).agg(exact_sum("amount")).first()[0] == total
