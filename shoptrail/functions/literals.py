@@ -1,17 +1,23 @@
 """Small Python collections as column expressions."""
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_literal(numbers: Iterable[float], element_type: str) -> Column:
-    """A constant array of numbers, sent to the JVM in one call however long it is."""
-    text = ",".join(map(str, numbers))
+def array_literal(values: Iterable[float | date], element_type: str) -> Column:
+    """A constant array of numbers or dates, sent to the JVM in one call however long it is."""
+    text = ",".join(map(str, values))
     return (F.split(F.lit(text), ",") if text else F.array()).cast(f"array<{element_type}>")
 
 
+def is_one_of(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date is among ``days``. Unlike ``isin``, this takes years before 1000 too."""
+    return F.array_contains(array_literal(days, "date"), day)
+
+
 def translate(key: str, values: Mapping[int, object], kind: str) -> Column:
     """What ``values`` holds for the integer in column ``key``, or null."""
     matches = (F.when(F.col(key) == number, F.lit(value)) for number, value in values.items())

@@ -79,10 +79,6 @@ class Tally:
             self._subtotals.partition(step).write_once(lambda: self.totals(step - 1))
         return self._differences.partition(step).write_once(lambda: difference)
 
-    def difference(self, step: int) -> DataFrame:
-        """What one step added."""
-        return self._differences.partition(step).read()
-
     def totals(self, step: int) -> DataFrame:
         """The counts up to and including a step. Spark pushes a semi join with few keys into the scan."""
         first = step - step % self._subtotal_every

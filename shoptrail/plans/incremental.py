@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import utc_date
 from shoptrail.functions.exact import exact_sum, or_zero
+from shoptrail.functions.literals import is_one_of
 from shoptrail.operators import cleaning
 from shoptrail.operators.combining import not_in, stack
 from shoptrail.operators.reports import roll_up
-from shoptrail.plans.bookkeeping import BY_STEP, Journal, Step, Tally
+from shoptrail.plans.bookkeeping import BY_STEP, Journal, Step
+from shoptrail.plans.bot_counts import BotCounts
 from shoptrail.plans.build import build_silver_events
 from shoptrail.plans.followers import FOLLOWERS
 from shoptrail.session import run_together
@@ -37,7 +39,6 @@ log = logging.getLogger(__name__)
 # At most this many pairs of user and time are broadcast.
 MAX_BROADCAST_MOMENTS = 1_000_000
 
-_BOT = {"user_id": "bigint", "valid_events": "bigint", "is_new": "boolean"}
 _CHANGE = {**schemas.EVENT, "sign": "int"}
 _DAY_FIGURES = {"event_date": "date", "events": "bigint", "revenue": "double"}
 
@@ -58,8 +59,7 @@ class IncrementalSilver:
         self._table = warehouse.table("silver_events")
         self._state = state = warehouse.state_path("silver_events")
         self._journal = Journal(self._spark, f"{state}/journal")
-        self._counts = Tally(self._spark, f"{state}/user_counts", {"user_id": "bigint"}, ["valid_events"])
-        self._bots = Table(self._spark, f"{state}/bots", _BOT, BY_STEP)
+        self._counts = BotCounts(self._spark, state, settings.max_events)
         self._changes = Table(self._spark, f"{state}/changes", _CHANGE, BY_STEP)
         self._journal.require_setup(
             f"max_events={settings.max_events},buckets={settings.buckets},"
@@ -120,7 +120,7 @@ class IncrementalSilver:
         events, _ = run_together(
             self._spark,
             lambda: build_silver_events(self._warehouse, raw, self._settings),
-            lambda: self._counts.add(0, cleaning.count_by_user(cleaning.filter_valid_events(raw))),
+            lambda: self._counts.add(0, cleaning.filter_valid_events(raw)),
         )
         run_together(self._spark, *(partial(follower.start, events) for follower in self._followers))
 
@@ -132,9 +132,7 @@ class IncrementalSilver:
 
     def _find_changes(self, step: int, valid: DataFrame) -> DataFrame:
         bots, similar = run_together(
-            self._spark,
-            lambda: self._bots.partition(step).write_once(lambda: self._count_bots(step, valid)),
-            lambda: self._stored_like(valid),
+            self._spark, lambda: self._counts.add(step, valid), lambda: self._stored_like(valid)
         )
         accepted = cleaning.dedup_events(cleaning.normalize_attributes(cleaning.remove_bots(valid, bots)))
         added = not_in(accepted, similar, list(schemas.EVENT)).withColumn("sign", F.lit(1))
@@ -144,18 +142,6 @@ class IncrementalSilver:
         withdrawn = self._table.read().join(new_bots, "user_id", "left_semi")
         return added.unionByName(withdrawn.select(*schemas.EVENT, F.lit(-1).alias("sign")))
 
-    def _count_bots(self, step: int, valid: DataFrame) -> DataFrame:
-        """Add a batch to the users' counts, and return the bots that it has rows of."""
-        limit = self._settings.max_events
-        arrived = self._counts.add(step, cleaning.count_by_user(valid)).withColumnRenamed("valid_events", "arrived")
-        return (
-            self._counts.totals(step)
-            .join(arrived, "user_id", "left_semi")
-            .where(F.col("valid_events") > limit)
-            .join(arrived, "user_id")
-            .withColumn("is_new", F.col("valid_events") - F.col("arrived") <= limit)
-        )
-
     def _stored_like(self, events: DataFrame) -> DataFrame:
         """The stored events that could be copies of the given ones.
 
@@ -167,7 +153,7 @@ class IncrementalSilver:
         sizes = sorted((size, day) for day, size in moments.groupBy("event_date").count().collect())
         days = [day for _, day in sizes]
         sparse = bisect_right(list(accumulate(size for size, _ in sizes)), MAX_BROADCAST_MOMENTS)
-        stragglers = F.broadcast(moments.where(F.col("event_date").isin(days[:sparse])))
+        stragglers = F.broadcast(moments.where(is_one_of(F.col("event_date"), days[:sparse])))
         sifted = self._table.read(days[:sparse]).join(stragglers, ["user_id", "event_time"], "left_semi")
         return sifted.unionByName(self._table.read(days[sparse:]))
 
@@ -185,7 +171,7 @@ class IncrementalSilver:
         return range(max((number for number in self._rewrites() if number < step), default=0) + 1, step + 1)
 
     def _new_bots(self, steps: Sequence[int]) -> DataFrame:
-        return self._bots.read(steps).where("is_new").select("user_id")
+        return self._counts.new_bots(steps).select("user_id")
 
     def _read_changes(self, steps: Sequence[int]) -> DataFrame:
         return cleaning.add_derived_columns(self._changes.read(steps))

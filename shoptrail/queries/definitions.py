@@ -4,14 +4,17 @@ The files are in DuckDB's dialect and read the input tables by name. ``$other``
 stands for the definition in ``other.sql``, as a subquery.
 """
 
+from collections.abc import Sequence
 from pathlib import Path
 from string import Template
 
 SQL_FOLDER = Path(__file__).parent / "sql"
 
 
-def definition(name: str, folder: Path = SQL_FOLDER) -> str:
-    """The complete statement of ``<name>.sql``, looked up in ``folder`` first and then here."""
-    own = folder / f"{name}.sql"
-    template = Template((own if own.exists() else SQL_FOLDER / own.name).read_text(encoding="utf-8"))
-    return template.substitute({other: f"(\n{definition(other, folder)})" for other in template.get_identifiers()})
+def definition(name: str, more_folders: Sequence[Path] = ()) -> str:
+    """The complete statement of ``<name>.sql``, which may also lie in one of ``more_folders``."""
+    elsewhere = (folder / f"{name}.sql" for folder in more_folders)
+    path = next(filter(Path.exists, elsewhere), SQL_FOLDER / f"{name}.sql")
+    template = Template(path.read_text(encoding="utf-8"))
+    parts = {other: f"(\n{definition(other, more_folders)})" for other in template.get_identifiers()}
+    return template.substitute(parts)

@@ -1,13 +1,14 @@
 """Raising one alert for each account as it passes the bot limit."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.operators.cleaning import count_by_user, filter_valid_events
+from shoptrail.operators.cleaning import filter_valid_events
+from shoptrail.operators.combining import look_up
 from shoptrail.operators.ordering import top_rows
-from shoptrail.plans.bookkeeping import Journal, Step, Tally
-from shoptrail.session import materialize
+from shoptrail.plans.bookkeeping import Journal, Step
+from shoptrail.plans.bot_counts import BotCounts
 from shoptrail.settings import MAX_EVENTS_PER_USER
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.runner import for_each_batch
@@ -23,55 +24,37 @@ def bot_alerts(
     """Append each bot to bot_alerts once, with the arrival time of the delivery that gave it away.
 
     On the first start, the raw events of ``history`` set every user's initial count.
-    Those who are bots by then are listed without a time. Counts never expire, so they
-    are kept as tables rather than in executor memory.
+    Those who are bots by then are listed without a time.
     """
     state = warehouse.state_path("bot_alerts")
     journal = Journal(warehouse.spark, f"{state}/journal")
-    counts = Tally(warehouse.spark, f"{state}/user_counts", {"user_id": "bigint"}, ["valid_events"])
-    alerts = warehouse.table("bot_alerts")
+    counts = BotCounts(warehouse.spark, state, max_events)
 
     def raise_alerts(step: Step, flagged: DataFrame) -> None:
-        initial = counts.difference(0).withColumnRenamed("valid_events", "initial_events")
-        rows = flagged.join(initial, "user_id", "left").fillna({"initial_events": 0})
-        alerts.partition(step.number).replace(rows)
+        initial = counts.initial().join(counts.new_bots([step.number]), "user_id", "left_semi")
+        alerts = flagged.join(initial, "user_id", "left").fillna({"initial_events": 0})
+        warehouse.table("bot_alerts").partition(step.number).replace(alerts)
 
     def count_history(step: Step) -> None:
-        initial = counts.add(step.number, count_by_user(filter_valid_events(history)))
-        known = initial.where(F.col("valid_events") > max_events)
-        raise_alerts(step, known.select("user_id", F.lit(None).alias("flagged_at")))
+        bots = counts.add(step.number, filter_valid_events(history))
+        raise_alerts(step, bots.select("user_id", F.lit(None).alias("flagged_at")))
 
     def count_arrivals(step: Step, valid: DataFrame) -> None:
-        arrivals = materialize(_first_arrivals(valid, max_events + 1))
-        arrived = counts.add(step.number, arrivals.groupBy("user_id").agg(F.sum("count").alias("valid_events")))
-        before = counts.totals(step.number - 1).join(arrived, "user_id", "left_semi")
-        raise_alerts(step, _crossings(arrivals, before, max_events))
+        counts.add(step.number, valid)
+        raise_alerts(step, _deciding_deliveries(valid, counts.new_bots([step.number]), max_events))
 
     def handle(valid: DataFrame, batch: int) -> None:
         journal.run_once(f"stream_{batch}", lambda step: count_arrivals(step, valid))
 
     journal.require_setup(f"max_events={max_events}")
     journal.run_once("history", count_history)
-    valid = filter_valid_events(deliveries).select("user_id", "arrived_at")
+    valid = filter_valid_events(deliveries).select("delivery_id", "user_id", "arrived_at")
     return for_each_batch(valid, warehouse, "bot_alerts", handle, interval)
 
 
-def _first_arrivals(valid: DataFrame, instants: int) -> DataFrame:
-    """Deliveries per user and arrival time, at each user's earliest ``instants`` times.
-
-    By then any user is past the limit for good, so a crawler's later rows cannot matter.
-    """
-    per_instant = valid.groupBy("user_id", "arrived_at").count()
-    return top_rows(per_instant, ["arrived_at"], instants, by=["user_id"]).drop("rank")
-
-
-def _crossings(arrivals: DataFrame, before: DataFrame, max_events: int) -> DataFrame:
-    """user_id and flagged_at of the arrivals that take a user's count past the limit."""
-    so_far = F.col("valid_events") + F.sum("count").over(Window.partitionBy("user_id").orderBy("arrived_at"))
-    return (
-        arrivals.join(before, "user_id", "left")
-        .fillna({"valid_events": 0})
-        .withColumn("so_far", so_far)
-        .where((F.col("so_far") > max_events) & (F.col("so_far") - F.col("count") <= max_events))
-        .select("user_id", F.col("arrived_at").alias("flagged_at"))
-    )
+def _deciding_deliveries(valid: DataFrame, new_bots: DataFrame, max_events: int) -> DataFrame:
+    """user_id and flagged_at of the delivery that takes each new bot past the limit."""
+    theirs = look_up(valid, new_bots, "user_id", spread_by="delivery_id")
+    earliest = top_rows(theirs, ["arrived_at"], max_events + 1, by=["user_id"])
+    deciding = earliest.where(F.col("earlier_events") + F.col("rank") == max_events + 1)
+    return deciding.select("user_id", F.col("arrived_at").alias("flagged_at"))

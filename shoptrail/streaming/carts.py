@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.dates import utc_date
+from shoptrail.functions.literals import is_one_of
 from shoptrail.operators.behaviour import cart_outcomes
 from shoptrail.session import materialize
 from shoptrail.sources.schemas import EVENT
@@ -36,7 +37,7 @@ def cart_conversion(deliveries: DataFrame, warehouse: Warehouse, interval: str |
         cart_days = _with_neighbours(activity.partitions_of(arrived), -1)
         nearby = activity.read(_with_neighbours(cart_days, 1))
         involved = nearby.join(arrived.select(*_PAIR).distinct(), _PAIR, "left_semi")
-        settled = cart_outcomes(involved).where(utc_date("carted_at").isin(cart_days))
+        settled = cart_outcomes(involved).where(is_one_of(utc_date("carted_at"), cart_days))
         outcomes.upsert(batch, materialize(settled), [*_PAIR, "carted_at"])
 
     relevant = deliveries.where(is_usable() & (F.col("event_type") != "view")).select(*_ACTIVITY)
@@ -44,4 +45,5 @@ def cart_conversion(deliveries: DataFrame, warehouse: Warehouse, interval: str |
 
 
 def _with_neighbours(days: list[date], offset: int) -> list[date]:
-    return sorted({*days, *(day + timedelta(days=offset) for day in days)})
+    edge = date.max if offset > 0 else date.min
+    return sorted({*days, *(day + timedelta(days=offset) for day in days if day != edge)})

@@ -26,6 +26,8 @@ CATEGORIES = [
 PRICES = [0.01, 0.5, 1.005, 2.5, 2.675, 10.0, 10.01, 10.01, 19.99, 0.1 + 0.2, 1e-4, 123456789.25]
 SESSIONS = ["s1", "s1", "s2", "s3", "S1", "s1 ", "", None]
 ODD_TIMES = [
+    datetime(1, 1, 1, tzinfo=UTC),
+    datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC),
     datetime(1970, 1, 1, tzinfo=UTC),
     datetime(1969, 12, 31, 23, 59, 59, 500000, tzinfo=UTC),
     at("10-31 23:59:59"),
@@ -50,6 +52,7 @@ def write_odd_shop(folder: Path, seed: int = 7) -> None:
     draw = random.Random(seed)
     log = [_event(draw, _log_time(draw)) for _ in range(900)]
     log += [_event(draw, _log_time(draw)) | fault for fault in FAULTS * 2]
+    log += [_event(draw, time) for time in ODD_TIMES]
     log += draw.choices(log, k=80)
     for user, (count, _) in BUSY_USERS.items():
         own = [_event(draw, _log_time(draw)) | {"user_id": user} for _ in range(20)]
@@ -107,6 +110,7 @@ def _feed(draw: random.Random, log: list[dict]) -> list[dict]:
         arrivals = [at("12-01 22:00") + place * day + timedelta(minutes=30 * step) for step in range(8)]
         batch = [_event(draw, arrival - draw.choice(delays)) | {"arrived_at": arrival} for arrival in arrivals * 20]
         extras = [draw.choice(batch) | fault for fault in FAULTS] + draw.choices(log + feed + batch, k=60)
+        extras += [_event(draw, time) | {"event_type": kind} for time in ODD_TIMES for kind in ("cart", "purchase")]
         for user, (_, count) in BUSY_USERS.items():
             extras += draw.choices([_event(draw, arrivals[0]) | {"user_id": user} for _ in range(10)], k=count)
         extras = [row | {"arrived_at": draw.choice(arrivals)} for row in extras if row["user_id"] != 901]

@@ -1,15 +1,19 @@
-"""Streams are fed one file at a time and started anew for each, so every test covers a restart."""
+"""Streams are fed one file at a time and started anew for each, so nearly every test covers a restart."""
 
+import os
 from datetime import date, timedelta
-from itertools import count
+from itertools import batched, count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail.operators.cleaning import dedup_events, normalize_attributes
+from shoptrail.queries.shop import Shop
 from shoptrail.sources import schemas
 from shoptrail.streaming import bots, carts, feed, loading
 from shoptrail.streaming.runner import await_all, watch_folder
 from tests.builders import SMALL_LIMIT, at, csv_line, delivery, event, frame, rows_of, write_export, write_parquet
+from tests.compare import assert_same_rows
 from tests.faults import run_with_a_stop_after_every_write
 
 NOON, HOUR, DAY, TICK = at("12-01 12:00"), timedelta(hours=1), timedelta(days=1), timedelta(microseconds=1)
@@ -50,6 +54,20 @@ def test_each_punctual_event_is_kept_once_even_after_one_from_the_future(deliver
     assert rows_of(warehouse.read("set_aside_deliveries"), "user_id", "reason") == [(3, "late"), (4, "bad_price")]
 
 
+def test_a_running_stream_of_many_batches_keeps_what_one_batch_would(spark, warehouse, odd_dir, tmp_path):
+    deliveries = Shop(spark, odd_dir).read("event_feed")
+    for number, rows in enumerate(batched(deliveries.orderBy("arrived_at").toArrow().to_pylist(), 350)):
+        write_parquet(path := tmp_path / "landing" / f"{number}.parquet", rows, schemas.DELIVERY)
+        os.utime(path, (number + 1, number + 1))
+    stream = watch_folder(spark, str(tmp_path / "landing"), schemas.DELIVERY, files_per_batch=1)
+    for query in feed.clean_feed(stream, warehouse, interval="100 milliseconds"):
+        query.processAllAvailable()
+        query.stop()
+    usable = deliveries.where(feed.is_usable())
+    assert_same_rows(warehouse.read("live_events"), dedup_events(normalize_attributes(usable)))
+    assert warehouse.read("set_aside_deliveries").count() == deliveries.count() - usable.count()
+
+
 def test_events_are_forgotten_once_no_copy_can_be_on_time(deliver):
     queries = []
 
