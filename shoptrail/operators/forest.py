@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.literals import array_literal
@@ -21,6 +22,18 @@ MAX_DEPTH = 10
 _BINS = 32
 
 
+class Node(NamedTuple):
+    """A node of a tree. Values up to ``threshold`` go left; a leaf has negative children."""
+
+    tree: int
+    id: int
+    left: int
+    right: int
+    feature: int
+    threshold: float | None
+    class_weights: list[float]
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest with the buyers it was trained on.
@@ -54,7 +67,7 @@ class Forest:
             highest.alias("probability"),
         )
 
-    def nodes(self) -> list[Row]:
+    def nodes(self) -> list[Node]:
         """Every node of every tree; their number is bounded by the depth limit.
 
         The Python API does not expose nodes, but a saved model lists them in Parquet. A
@@ -74,7 +87,8 @@ class Forest:
             "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
             f"slice(nodeData.impurityStats, 1, {len(self.clusters)}) AS class_weights",
         )
-        return nodes.where(F.array_max("class_weights") > 0).collect()
+        voting = nodes.where(F.array_max("class_weights") > 0).toArrow()
+        return [Node(**fields) for fields in voting.to_pylist()]
 
 
 def fit_forest(labeled: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> Forest:

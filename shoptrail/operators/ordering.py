@@ -55,13 +55,13 @@ def top_rows(
     For a small ``n`` Spark trims each group before the shuffle by itself. Beyond its
     threshold, groups are first cut into salted slices that are trimmed in parallel.
     """
-    if not by:
-        return rank_rows(rows.orderBy(*order).limit(n), order, name=name)
     conf = rows.sparkSession.conf
     if n > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         salts = min(int(conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
         salted = rows.withColumn("salt", bucket(salts, *rows.columns))
         rows = rank_rows(salted, order, [*by, "salt"], name).where(F.col(name) <= n).drop("salt")
+    if not by:
+        return rank_rows(rows.orderBy(*order).limit(n), order, name=name)
     return rank_rows(rows, order, by, name).where(F.col(name) <= n)
 
 

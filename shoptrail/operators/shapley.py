@@ -15,13 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.literals import array_literal
 from shoptrail.functions.matrices import from_matrix, slices, to_matrix
 from shoptrail.operators.combining import look_up
-from shoptrail.operators.forest import Forest
+from shoptrail.operators.forest import Forest, Node
 from shoptrail.operators.scaling import FEATURES
 from shoptrail.session import materialize
 
@@ -81,7 +81,7 @@ def _attribute(forest: Forest, buyers: DataFrame) -> tuple[DataFrame, list[float
     """The buyers with ``shap``, listed class by class, and the base value of each class."""
     nodes = forest.nodes()
     grid = [sorted({node.threshold for node in nodes if node.feature == axis}) for axis in range(len(FEATURES))]
-    by_tree: dict[int, dict[int, Row]] = defaultdict(dict)
+    by_tree: dict[int, dict[int, Node]] = defaultdict(dict)
     for node in nodes:
         by_tree[node.tree][node.id] = node
     trees = [_leaves(by_tree[number], grid, len(by_tree)) for number in sorted(by_tree)]
@@ -106,25 +106,27 @@ def _grid_step(axis: int, thresholds: Sequence[float]) -> Column:
     return F.size(F.filter(array_literal(thresholds, "double"), lambda threshold: threshold < value))
 
 
-def _leaves(nodes: Mapping[int, Row], grid: Sequence[list[float]], trees: int) -> Leaves:
+def _leaves(nodes: Mapping[int, Node], grid: Sequence[list[float]], trees: int) -> Leaves:
     found = []
 
-    def descend(node: Row, first: list[int], last: list[int], share: list[float]) -> None:
+    def descend(node: Node, first: list[int], last: list[int], share: list[float]) -> None:
         weight = sum(node.class_weights)
         if node.left < 0:
-            found.append((first, last, share, np.divide(node.class_weights, weight * trees)))
+            found.append((first, last, share, [own / (weight * trees) for own in node.class_weights]))
             return
         axis, step = node.feature, grid[node.feature].index(node.threshold)
-        for child, low, high in ((node.left, first[axis], step), (node.right, step + 1, last[axis])):
-            bounds = first.copy(), last.copy(), share.copy()
-            bounds[0][axis], bounds[1][axis] = low, high
-            bounds[2][axis] *= sum(nodes[child].class_weights) / weight
-            descend(nodes[child], *bounds)
+        for child, low, high in ((nodes[node.left], first[axis], step), (nodes[node.right], step + 1, last[axis])):
+            part = share[axis] * sum(child.class_weights) / weight
+            descend(child, _changed(first, axis, low), _changed(last, axis, high), _changed(share, axis, part))
 
     descend(nodes[0], [0] * len(grid), [len(cuts) for cuts in grid], [1.0] * len(grid))
     return Leaves(*map(np.array, zip(*found)))
 
 
+def _changed(values: list, place: int, value: float) -> list:
+    return [*values[:place], value, *values[place + 1 :]]
+
+
 def _tree_values(tree: Leaves, cells: np.ndarray) -> np.ndarray:
     """One tree's Shapley values, by cell, class and feature.
 

@@ -97,9 +97,11 @@ def cluster_revenue(
     def recount(purchases: DataFrame, batch: int) -> None:
         per_buyer = purchases.groupBy(utc_date("event_time").alias("event_date"), "user_id")
         new = materialize(per_buyer.agg(F.count("*").alias("orders"), exact_sum("price").alias("revenue")))
+        if not (dates := buyer_days.partitions_of(new)):
+            return
         buyer_days.append(new.withColumn("batch", F.lit(batch)))
         # A batch that is repeated after a stop appends the same rows again.
-        stored = buyer_days.read(buyer_days.partitions_of(new)).distinct()
+        stored = buyer_days.read(dates).distinct()
         by_cluster = with_label_or_default(stored, labels).groupBy("event_date", "cluster_label")
         days = by_cluster.agg(
             F.sum("orders").alias("orders"),

@@ -4,8 +4,12 @@ from datetime import date
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
 
 from shoptrail.functions.least_squares import Equations
+from shoptrail.functions.vector_search import CellSearch, FullSearch
 from shoptrail.operators import evaluation, scoring
 from shoptrail.operators.als import fit_als
 from shoptrail.operators.factors import Factors
@@ -20,6 +24,9 @@ from tests.compare import assert_same_rows
 PAIR = {"user_id": "bigint", "product_id": "bigint"}
 SCORED_PAIR = {**PAIR, "interaction_score": "bigint"}
 
+# So few distinct values that ties, copies and zero vectors are common.
+SMALL_VECTORS = arrays(np.float32, st.tuples(st.integers(1, 40), st.just(3)), elements=st.sampled_from([-1, 0, 2]))
+
 
 def best_vectors(scores, partners):
     """For each row of a dense score matrix, the vector with the least weighted squared error."""
@@ -136,6 +143,17 @@ def test_top_n_equals_brute_force(spark, monkeypatch, shard_size):
     assert rows_of(found, "user_id", "rank", "product_id", "score") == expected
 
 
+@settings(deadline=None)
+@given(users=SMALL_VECTORS, products=SMALL_VECTORS, n=st.integers(1, 12), data=st.data())
+def test_shortlists_are_never_too_short_and_hold_nothing_seen(users, products, n, data):
+    seen = data.draw(arrays(bool, (len(users), len(products))))
+    for search in (FullSearch(products, n), CellSearch(products, n, trial_users=users[:2], recall=0.5)):
+        rows, columns = search.shortlist(users, np.nonzero(seen))
+        assert len(set(zip(rows, columns))) == len(rows)
+        assert not seen[rows, columns].any()
+        assert (np.bincount(rows, minlength=len(users)) >= np.minimum(n, (~seen).sum(axis=1))).all()
+
+
 def assert_nearly_the_best(factors, seen, **options):
     exact = scoring.recommend_top_n(factors, seen).toPandas()
     found = scoring.approx_recommend_top_n(factors, seen, **options).toPandas().sort_values(["user_id", "rank"])
