@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions import dates
 from shoptrail.functions.exact import or_zero
 from shoptrail.functions.text import path_level, stripped_or
+from shoptrail.operators.combining import look_up
+from shoptrail.session import materialize
 from shoptrail.settings import EVENT_TYPES, MAX_EVENTS_PER_USER, UNKNOWN
 from shoptrail.sources.schemas import EVENT
 
@@ -131,9 +133,11 @@ def clean_events(raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER) -> DataF
 
 
 def bot_evidence(raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER) -> DataFrame:
-    """One row per bot, with what it did and when."""
+    """One row per bot, with what it did and when. Only the bots' products are ever shuffled."""
+    valid = filter_valid_events(raw)
+    bots = materialize(detect_bots(valid, max_events))
     return (
-        filter_valid_events(raw)
+        look_up(valid, bots, "user_id", spread_by="event_time", how="left_semi")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("valid_events"),
@@ -142,7 +146,6 @@ def bot_evidence(raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER) -> DataF
             F.min("event_time").alias("first_event_time"),
             F.max("event_time").alias("last_event_time"),
         )
-        .where(F.col("valid_events") > max_events)
     )
 
 
