@@ -5,9 +5,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-# A lookup table is broadcast up to this many rows.
+# A lookup table is broadcast up to this many rows and bytes.
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 # Beyond that, a key is salted so that no task gets many more of its rows than this.
 ROWS_PER_SALT = 1_000_000
@@ -29,17 +31,24 @@ def not_in(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFr
     return rows.join(others, F.expr(" AND ".join(f"`{name}` <=> `other_{name}`" for name in columns)), "left_anti")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored or materialized table, and tell whether every executor may be given a copy."""
+    width = sum(map(_bytes_of, table.schema), F.lit(0).cast("bigint"))
+    count, size = table.agg(F.count("*"), F.sum(width)).first()
+    return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, of which one key may hold most, to a stored or materialized ``table``.
 
-    The table is counted, and broadcast if it is small. Otherwise ``rows`` are read twice:
+    The table is measured, and broadcast if it is small. Otherwise ``rows`` are read twice:
     each crowded key is split by a hash of ``spread_by`` into as many parts as its size
     calls for, and the table's rows for it are copied to each part.
 
     Args:
         how: 'inner', 'left' or 'left_semi'.
     """
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
     crowded = F.broadcast(sizes.where(F.col("salts") > 1).orderBy(F.desc("salts"), key).limit(_MAX_SALTED_KEYS))
@@ -47,3 +56,13 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: st
     split = rows.join(crowded, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = table.join(crowded, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return split.drop("salts").join(copied.drop("salts").hint("merge"), [key, "salt"], how).drop("salt")
+
+
+def _bytes_of(field: StructField) -> Column:
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(field.dataType, AtomicType):
+        return F.lit(8)
+    # No element of a nested value prints shorter than a quarter of the room it takes.
+    return 8 + 4 * F.coalesce(F.octet_length(value.cast("string")), F.lit(0))

@@ -63,6 +63,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for large results that are counted or read by column."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give stored or materialized rows one partition per core ahead of CPU-heavy work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -79,6 +86,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a job's shuffle files when it ends, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
