@@ -22,7 +22,9 @@ from shoptrail.llm.sampling import bounded_sample
 from shoptrail.session import materialize
 
 # Texts are compressed in chunks. In one piece, a long text would soon be its own best dictionary.
-CHUNK_BYTES = 4096
+CHUNK_BYTES = 1024
+
+EXAMPLE_CHARS = 4096
 
 _LEVEL = 5
 _SEGMENT_BYTES, _MATCH_BYTES = 64, 8
@@ -33,7 +35,9 @@ _EXAMPLE_BYTES_PER_DICTIONARY_BYTE = 3
 # A text of this size is judged half by its own bytes and half by what is usual for tiny texts.
 _TINY_TEXT_BYTES = 64
 
-_RIDGE, _NEWTON_STEPS = 1e-5, 50
+# Penalties on the three coefficients. Tininess needs a firm one, for the examples may all be of one size.
+_RIDGE = np.array([1e-5, 0.03, 1e-5])
+_NEWTON_STEPS = 50
 
 _SCORES = pa.schema({"score": pa.float64(), "margin": pa.float64()})
 
@@ -58,7 +62,7 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from the documents that ``labels`` (doc_id, quality) marks 1 for good or 0 for bad.
 
-    At most ``examples_per_label`` documents of each label, and of each the middle ``CHUNK_BYTES`` characters,
+    At most ``examples_per_label`` documents of each label, and of each the middle ``EXAMPLE_CHARS`` characters,
     reach the driver; they are weighted back to the true share of each label. Labels that are null, that
     contradict each other or that have no document are ignored, and a repeated id gives one example.
     """
@@ -70,7 +74,7 @@ def fit_quality(
     )
     usable = materialize(docs.select("doc_id").distinct().join(agreed, "doc_id").select("doc_id", "quality"))
     bad, good = (bounded_sample(usable.where(F.col("quality") == label), examples_per_label) for label in (0, 1))
-    middle = F.substring("text", F.greatest(F.expr(f"(length(text) - {CHUNK_BYTES}) DIV 2"), F.lit(1)), CHUNK_BYTES)
+    middle = F.substring("text", F.expr(f"greatest((length(text) - {EXAMPLE_CHARS}) DIV 2, 1)"), EXAMPLE_CHARS)
     sample = (
         docs.select("doc_id", whole_text())
         .join(F.broadcast(bad.union(good)), "doc_id")
@@ -167,7 +171,7 @@ def _calibrate(evidence: np.ndarray, quality: np.ndarray, weights: np.ndarray) -
     fitted = np.zeros(evidence.shape[1])
     for _ in range(_NEWTON_STEPS):
         predicted = _probability(evidence, fitted)
-        curvature = evidence.T * (weights * predicted * (1 - predicted)) @ evidence + _RIDGE * np.eye(len(fitted))
+        curvature = evidence.T * (weights * predicted * (1 - predicted)) @ evidence + np.diag(_RIDGE)
         step = np.linalg.solve(curvature, evidence.T @ (weights * (targets - predicted)) - _RIDGE * fitted)
         fitted = min((fitted + step / 4**shortened for shortened in range(4)), key=loss)
     return tuple(fitted.tolist())
