@@ -48,7 +48,10 @@ _ASSIGNMENTS = (
 # Places where only a secret stands.
 _SECRET_PLACES = (
     "Authorization: Bearer {value}",
+    "Authorization: Basic {value}",
     "postgres://admin:{value}@db.example.com/shop",
+    "amqp://guest:{value}@queue:5672",
+    "https://deploy:{value}@git.example.org/team.git",
     "https://api.example.com/v1/orders?key={value}&page=2",
 )
 

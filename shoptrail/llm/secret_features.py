@@ -42,6 +42,9 @@ class TokenChain:
         self.real = self._ids < len(words.vocabulary)
         self.bounds = words.bounds + _MARGIN * np.arange(len(words.bounds))
         self.starts, self.ends = np.insert(words.starts, margins, -1), np.insert(words.ends, margins, -1)
+        following = np.searchsorted(words.starts, np.flatnonzero(ragged.flat_bytes(texts)[0] == ord("\n")))
+        following = following[~np.isin(following, words.bounds)]
+        self._after_line_break = following + np.searchsorted(margins, following, "right")
 
     def features(self) -> np.ndarray:
         """One row of feature numbers for each token."""
@@ -71,15 +74,17 @@ class TokenChain:
             yield _numbers(name, np.arange(index.max() + 1))[None], index
 
     def _run_traits(self) -> Iterator[tuple[str, np.ndarray]]:
-        """Of the run without white space that a token is part of."""
+        """Of the run without white space that a token is part of, and of what lies on either side of the token."""
         apart = np.r_[True, self.starts[1:] != self.ends[:-1], True]
         runs = np.flatnonzero(apart)
         length = _size_class(self.ends[runs[1:] - 1] - self.starts[runs[:-1]])
         switches = _size_class(ragged.sums(self._traits["switches"][self._ids], runs))
-        run, edges = np.cumsum(apart[:-1]) - 1, 2 * apart[:-1] + apart[1:]
+        gaps = apart.astype(np.uint8)
+        gaps[self._after_line_break] = 2
+        run, edges = np.cumsum(apart[:-1]) - 1, gaps[:-1] << 2 | gaps[1:]
         yield "run", (switches << 4 | length)[run]
-        yield "edges of run", switches[run] << 2 | edges
-        yield "edges of mark", self._traits["mark"][self._ids] << 2 | edges
+        yield "edges of run", switches[run] << 4 | edges
+        yield "edges of mark", self._traits["mark"][self._ids] << 4 | edges
 
     def _file_traits(self) -> Iterator[tuple[str, np.ndarray]]:
         """Whether a token's text looks like settings, like code, or holds a key file."""
