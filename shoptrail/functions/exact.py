@@ -5,6 +5,8 @@ could go up in one run and down in the next. These expressions give the same
 result for any order and any partitioning.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,17 +16,21 @@ _MILLION = 1e6
 def exact_sum(amount: Column | str, times: Column | None = None) -> Column:
     """Aggregate: the decimal sum of ``amount`` as a double, 0 if there is nothing to add.
 
-    Each amount counts ``times`` times, if given. Whole millionths are added as integers,
-    which is exact up to nine trillion and several times faster than Spark's wide decimals.
-    Finer digits and absurd amounts are added in floating point, so no price can fail a job.
+    Each amount counts ``times`` times, if given. Whole cents and the millionths beyond them are
+    added as two integers, which is exact up to 9e16 and several times faster than Spark's wide
+    decimals. Finer digits and absurd amounts are added in floating point, so no price can fail a job.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
-    millionths = F.rint(amount * _MILLION)
-    whole, rest = millionths.try_cast("long"), amount - millionths / _MILLION
+    in_cents = F.rint(amount * 100)
+    beyond = amount - in_cents / 100
+    cents, millionths = in_cents.try_cast("long"), F.rint(beyond * _MILLION).try_cast("long")
+    rest = F.when(beyond != 0, amount - F.rint(amount * _MILLION) / _MILLION).otherwise(0.0)
     if times is not None:
-        amount, whole, rest = amount * times, F.try_multiply(whole, times), rest * times
-    exact = F.try_sum(whole) / _MILLION + F.sum(F.when(whole.isNull(), amount).otherwise(rest))
-    return F.coalesce(exact, F.sum(amount), F.lit(0.0))
+        cents, millionths = F.try_multiply(cents, times), F.try_multiply(millionths, times)
+        amount, rest = amount * times, rest * times
+    total_millionths = F.try_sum(cents).cast("decimal(19)") * 10_000 + F.try_sum(F.when(cents.isNotNull(), millionths))
+    whole = (total_millionths * F.lit(Decimal("0.000001"))).cast("double")
+    return F.coalesce(whole + F.sum(F.when(cents.isNull(), amount).otherwise(rest)), F.sum(amount), F.lit(0.0))
 
 
 def exact_ratio(total: Column, count: Column) -> Column:
