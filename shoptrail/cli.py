@@ -5,22 +5,27 @@ import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.operators import clusters, forest, kmeans
+from shoptrail.operators.als import AlsSettings
 from shoptrail.operators.slicing import CUSTOMER_FILTERS, PRODUCT_FILTERS, Selection
 from shoptrail.plans import build, ingest, models, refresh
 from shoptrail.plans.dashboard import Dashboard
 from shoptrail.plans.followers import FOLLOWERS
 from shoptrail.plans.incremental import IncrementalSilver
+from shoptrail.plans.inferred_load import InferredTable
+from shoptrail.plans.questions import ask
 from shoptrail.queries.catalog import ANALYSES
 from shoptrail.session import build_session
-from shoptrail.settings import MAX_EVENTS_PER_USER, Settings
+from shoptrail.settings import MAX_EVENTS_PER_USER, SEED, Settings
 from shoptrail.sources import csv_exports, schemas
-from shoptrail.sources.warehouse import Warehouse
+from shoptrail.sources.warehouse import TABLES, Warehouse
 from shoptrail.streaming import bots, carts, feed, loading
-from shoptrail.streaming.runner import await_all, watch_folder
+from shoptrail.streaming.runner import watch_folder
 
 Args = argparse.Namespace
 Result = DataFrame | Mapping[str, DataFrame] | str
@@ -28,7 +33,7 @@ Result = DataFrame | Mapping[str, DataFrame] | str
 _FILTERS = PRODUCT_FILTERS + CUSTOMER_FILTERS
 
 # The jobs on the live feed, by the table that each keeps.
-_FEED_JOBS: dict[str, Callable[[DataFrame, Warehouse, str | None], StreamingQuery | list[StreamingQuery]]] = {
+_FEED_JOBS: dict[str, Callable[[DataFrame, Warehouse, str | None], StreamingQuery]] = {
     "live_events": feed.clean_feed,
     "hourly_funnel": feed.hourly_funnel,
     "feed_quality": feed.quality_monitor,
@@ -67,6 +72,11 @@ def _load_new(args: Args) -> Result:
     return f"loaded {len(ingest.load_new_files(_warehouse(args), args.folder))} new files"
 
 
+def _load_inferred(args: Args) -> Result:
+    """Append CSV files to a table whose columns and types the first file fixes."""
+    return f"{args.table} holds {InferredTable(_warehouse(args), args.table).load(args.files)} rows"
+
+
 def _check_csv(args: Args) -> Result:
     """List the columns of CSV exports whose values do not fit the declared type."""
     return csv_exports.infer_schemas(csv_exports.read_lines(args.spark, args.files)).where("NOT fits")
@@ -87,26 +97,53 @@ def _from_csv(args: Args) -> Result:
 def _segment(args: Args) -> Result:
     """Score and cluster the buyers."""
     warehouse = _warehouse(args)
-    return models.segment_customers(warehouse, warehouse.read("customer_features")).rows
+    features = warehouse.read("customer_features")
+    return models.segment_customers(warehouse, features, k=args.clusters, starts=args.starts, seed=args.seed).rows
+
+
+def _study(args: Args) -> Result:
+    """Try several numbers of clusters, then publish and explain the best."""
+    warehouse = _warehouse(args)
+    options = {"ks": args.clusters, "starts": args.starts, "trees": args.trees, "seed": args.seed}
+    models.study_segments(warehouse, warehouse.read("customer_features"), **options)
+    return {name: warehouse.read(name) for name in ("cluster_count_sweep", "segment_explanation")}
 
 
 def _explain(args: Args) -> Result:
     """Measure how much each feature matters to each cluster."""
     warehouse = _warehouse(args)
     labels = models.as_labels(warehouse.read("customer_segmentation"))
-    return models.explain_segments(warehouse, warehouse.read("customer_features"), labels).rows
+    features = warehouse.read("customer_features")
+    return models.explain_segments(warehouse, features, labels, trees=args.trees, seed=args.seed).rows
 
 
 def _recommend(args: Args) -> Result:
     """Train the recommender and publish ten unseen products per user."""
     warehouse = _warehouse(args)
     events, products = warehouse.read("silver_events"), warehouse.read("dim_product")
-    return models.recommend_products(warehouse, events, products, users=args.users, evaluated_users=args.evaluate).rows
+    samples = {"users": args.users, "evaluated_users": args.evaluate}
+    return models.recommend_products(warehouse, events, products, _als_settings(args), **samples).rows
+
+
+def _tune(args: Args) -> Result:
+    """Test every combination of the given recommender settings on the last days, and publish the best."""
+    warehouse = _warehouse(args)
+    events, products = warehouse.read("silver_events"), warehouse.read("dim_product")
+    grid = [AlsSettings(*values, args.seed) for values in product(args.factors, args.regularization, args.iterations)]
+    return models.tune_recommender(warehouse, events, products, args.first_test_day, grid).rows.orderBy("setting_no")
 
 
 def _refresh(args: Args) -> Result:
     """Append new events, rebuild and test all tables, and refit segments and recommendations."""
-    return refresh.refresh(_warehouse(args), _settings(args), {name: _events(args, path) for name, path in args.events})
+    loads = {name: _events(args, path) for name, path in args.events}
+    return refresh.refresh(_warehouse(args), _settings(args), loads, k=args.clusters, als=_als_settings(args))
+
+
+def _compact(args: Args) -> Result:
+    """Rewrite the partitions of a table that merges have changed, and list the folders that are still in use."""
+    table = _warehouse(args).table(args.table)
+    table.compact()
+    return "\n".join(table.folders())
 
 
 def _merge(args: Args) -> Result:
@@ -117,22 +154,19 @@ def _merge(args: Args) -> Result:
 
 def _watch_csv(args: Args) -> Result:
     """Stream the CSV exports that land in a folder into the bronze table."""
-    await_all(loading.ingest_csv(args.folder, _warehouse(args), args.interval, args.files_per_batch))
-    return "caught up"
+    return _await(loading.ingest_csv(args.folder, _warehouse(args), args.interval, args.files_per_batch))
 
 
 def _watch_events(args: Args) -> Result:
     """Stream Parquet files of raw events into an incrementally kept warehouse."""
     events = watch_folder(args.spark, args.folder, schemas.EVENT, args.files_per_batch)
-    await_all(loading.maintain_tables(events, _warehouse(args), _settings(args), args.follow, args.interval))
-    return "caught up"
+    return _await(loading.maintain_tables(events, _warehouse(args), _settings(args), args.follow, args.interval))
 
 
 def _watch_feed(args: Args) -> Result:
     """Keep a table current from Parquet files of the live feed."""
     deliveries = watch_folder(args.spark, args.folder, schemas.DELIVERY, args.files_per_batch)
-    await_all(_FEED_JOBS[args.table](deliveries, _warehouse(args), args.interval))
-    return "caught up"
+    return _await(_FEED_JOBS[args.table](deliveries, _warehouse(args), args.interval))
 
 
 def _page(args: Args) -> Result:
@@ -149,7 +183,7 @@ def _user(args: Args) -> Result:
 
 def _sql(args: Args) -> Result:
     """Answer a Spark SQL question on the stored tables."""
-    return _warehouse(args).sql(args.question, dict(args.set))
+    return ask(_warehouse(args), args.question, dict(args.set))
 
 
 def _analyse(args: Args) -> Result:
@@ -166,7 +200,16 @@ def _warehouse(args: Args) -> Warehouse:
 
 
 def _settings(args: Args) -> Settings:
-    return Settings(args.first_day, args.last_day, args.max_events, args.buckets)
+    return Settings(args.first_day, args.last_day, args.max_events)
+
+
+def _als_settings(args: Args) -> AlsSettings:
+    return AlsSettings(args.factors, args.regularization, args.iterations, args.seed)
+
+
+def _await(query: StreamingQuery) -> Result:
+    query.awaitTermination()
+    return "caught up"
 
 
 def _events(args: Args, path: str) -> DataFrame:
@@ -191,13 +234,24 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _add_als_options(command: argparse.ArgumentParser, *, several: bool = False) -> None:
+    defaults = AlsSettings()
+    for name, default, meaning in (
+        ("--factors", defaults.rank, "length of the taste vectors"),
+        ("--regularization", defaults.regularization, "weight of their squared length"),
+        ("--iterations", defaults.iterations, "of alternating least squares"),
+    ):
+        values = {"nargs": "+", "default": [default]} if several else {"default": default}
+        command.add_argument(name, type=type(default), help=meaning, **values)
+
+
 def _parser() -> argparse.ArgumentParser:
-    stored, period, following, watching = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, period, following, watching, seeded = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("warehouse", help="location of the warehouse")
     period.add_argument("--first-day", type=date.fromisoformat, required=True, help="start of the calendar")
     period.add_argument("--last-day", type=date.fromisoformat, required=True, help="its end; recency is measured to it")
     period.add_argument("--max-events", type=int, default=MAX_EVENTS_PER_USER, help="the bot limit")
-    period.add_argument("--buckets", type=int, default=Settings.buckets, help="partitions of tables updated by key")
+    seeded.add_argument("--seed", type=int, default=SEED)
     following.add_argument("--follow", nargs="+", choices=FOLLOWERS, default=[], help="gold tables to keep in step")
     watching.add_argument("folder", help="folder in which files arrive")
     watching.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
@@ -218,14 +272,33 @@ def _parser() -> argparse.ArgumentParser:
     command(_check_csv).add_argument("files", nargs="+", help="files or folders")
     command(_build, stored, period).add_argument("--bronze", help="Parquet events to use instead of the bronze table")
     command(_from_csv, stored, period).add_argument("folder")
-    command(_segment, stored)
-    command(_explain, stored)
-
-    recommend = command(_recommend, stored)
+    command(_compact, stored).add_argument("table", choices=TABLES, metavar="table")
+
+    inferred = command(_load_inferred, stored)
+    inferred.add_argument("table", help="name of the table, which is created if absent")
+    inferred.add_argument("files", nargs="+", help="files or folders")
+
+    segment, study, explain = (command(run, stored, seeded) for run in (_segment, _study, _explain))
+    full_refresh = command(_refresh, stored, period, seeded)
+    for clustering in (segment, full_refresh):
+        clustering.add_argument("--clusters", type=int, default=len(clusters.CLUSTER_NAMES))
+    study.add_argument("--clusters", type=int, nargs="+", default=clusters.SWEPT_COUNTS, help="the numbers to try")
+    for clustering in (segment, study):
+        clustering.add_argument("--starts", type=int, default=kmeans.STARTS, help="of k-means; the best is kept")
+    for explaining in (explain, study):
+        explaining.add_argument("--trees", type=int, default=forest.TREES, help="in the explaining forest")
+
+    tune = command(_tune, stored, seeded)
+    tune.add_argument("--first-test-day", type=date.fromisoformat, required=True, help="earlier days are trained on")
+    _add_als_options(tune, several=True)
+
+    recommend = command(_recommend, stored, seeded)
+    _add_als_options(recommend)
     recommend.add_argument("--users", type=int, help="publish for a random sample of this size only")
     recommend.add_argument("--evaluate", type=int, help="measure the fit on a random sample of this size only")
 
-    command(_refresh, stored, period).add_argument(
+    _add_als_options(full_refresh)
+    full_refresh.add_argument(
         "--events", nargs="+", type=_assignment, default=[], metavar="NAME=PATH", help="Parquet events to append once"
     )
 

@@ -17,6 +17,11 @@ def utc_hour(instant: Column | str) -> Column:
     return (F.pmod(F.unix_seconds(instant), SECONDS_PER_DAY) / SECONDS_PER_HOUR).cast("int")
 
 
+def hour_start(instant: Column | str) -> Column:
+    """The first instant of a timestamp's UTC hour."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
+
+
 def month_start(day: Column | str) -> Column:
     """The first UTC instant of a date's month."""
     return F.timestamp_seconds(F.unix_date(F.trunc(day, "month")).cast("long") * SECONDS_PER_DAY)

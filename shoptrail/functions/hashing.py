@@ -3,6 +3,7 @@
 ``F.rand`` gives other values when a task is retried on reordered input; these do not.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +18,20 @@ def uniform(seed: int | str, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(random_order(seed, *keys), 11) / float(2**53)
 
 
+def uniform_matrix(seed: int, keys: np.ndarray, columns: int) -> np.ndarray:
+    """Inside a task: a row of independent numbers in [0, 1) for each 64-bit key."""
+    rows = _scramble(keys.astype(np.uint64) ^ _scramble(np.array([seed % 2**64], np.uint64)))
+    return (_scramble(rows[:, None] + np.arange(columns, dtype=np.uint64)) >> 11) / 2.0**53
+
+
 def bucket(buckets: int, *keys: Column | str) -> Column:
     """A number from 0 to ``buckets`` - 1."""
     return F.pmod(F.xxhash64(*keys), buckets).cast("int")
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """One step of SplitMix64 (Steele, Lea and Flood, 2014)."""
+    values = values + 0x9E3779B97F4A7C15
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31

@@ -44,24 +44,13 @@ def from_binary(column: pa.Array | pa.ChunkedArray, item: np.dtype) -> tuple[np.
     """The items and counts that ``to_binary`` was given."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
+    if not len(column):
+        return np.empty(0, item), np.empty(0, int)
     _, offsets, content = column.buffers()
     offsets = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
     return np.frombuffer(content[offsets[0] : offsets[-1]], item), np.diff(offsets) // item.itemsize
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Cut batches that are sorted by ``key`` anew, so that no key spans two pieces."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        keys = batch[key].to_numpy()
-        if last_begins := int(np.searchsorted(keys, keys[-1])):
-            yield pa.Table.from_batches([*waiting, batch[:last_begins]])
-            waiting = []
-        waiting.append(batch[last_begins:])
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def slices(length: int, size: int) -> Iterator[slice]:
     """Consecutive slices of at most ``size`` items that cover ``length`` items."""
     size = max(size, 1)

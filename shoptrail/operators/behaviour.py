@@ -4,7 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import SECONDS_PER_HOUR
+from shoptrail.functions.exact import exact_sum
+from shoptrail.operators.combining import look_up
 from shoptrail.operators.ordering import top_rows
+from shoptrail.operators.reports import roll_up
+from shoptrail.session import materialize
 from shoptrail.settings import EVENT_TYPES, UNKNOWN
 
 
@@ -60,6 +64,52 @@ def session_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(events: DataFrame) -> DataFrame:
+    """For the users first seen on each date, and each later day with an event: how many came back, bought and spent."""
+    first_day = F.min("event_date").over(Window.partitionBy("user_id"))
+    # Everyone is active on their first day, and a cohort has one row per day of the calendar at most.
+    cohort_users = F.max("active_users").over(Window.partitionBy("cohort_date"))
+    return (
+        roll_up(events, ["user_id", "event_date"])
+        .withColumn("cohort_date", first_day)
+        .groupBy("cohort_date", F.datediff("event_date", "cohort_date").alias("days_since"))
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if(F.col("purchases") > 0).alias("buyers"),
+            exact_sum("revenue").alias("revenue"),
+        )
+        .select("cohort_date", "days_since", cohort_users.alias("cohort_users"), "active_users", "buyers", "revenue")
+        .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
+    )
+
+
+def related_products(events: DataFrame, n: int = 10) -> DataFrame:
+    """For each product the ``n`` others that share most sessions with it, with confidence and lift.
+
+    The bot limit bounds a session's products. Their pairs are counted where the session lies, in one
+    direction only, so a best seller's sessions never meet and no pair is shuffled uncounted.
+    """
+    by_session = events.where(F.col("user_session").isNotNull()).groupBy("user_id", "user_session")
+    sessions = materialize(by_session.agg(F.sort_array(F.collect_set("product_id")).alias("held")).select("held"))
+    audiences = materialize(sessions.select(F.explode("held").alias("product_id")).groupBy("product_id").count())
+    pairs = (
+        sessions.select("held", F.posexplode("held").alias("place", "first"))
+        .select("first", F.explode(F.slice("held", F.col("place") + 2, F.size("held"))).alias("second"))
+        .groupBy("first", "second")
+        .agg(F.count("*").alias("shared_sessions"))
+        .selectExpr("stack(2, first, second, second, first) AS (product_id, related_product_id)", "shared_sessions")
+    )
+    listed = materialize(top_rows(pairs, [F.desc("shared_sessions"), "related_product_id"], n, by=["product_id"]))
+    related = audiences.toDF("related_product_id", "related_count")
+    confidence = F.col("shared_sessions") / F.col("count")
+    return (
+        look_up(listed, related, "related_product_id", spread_by="product_id")
+        .join(audiences, "product_id")
+        .withColumns({"confidence": confidence, "lift": confidence * sessions.count() / F.col("related_count")})
+        .select("product_id", "rank", "related_product_id", "shared_sessions", "confidence", "lift")
+    )
+
+
 def cart_outcomes(events: DataFrame, patience_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
     """Each distinct cart with the user's next purchase of that product, if it came in time.
 

@@ -7,6 +7,7 @@ further down.
 """
 
 import operator
+from collections.abc import Sequence
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -132,6 +133,20 @@ def clean_events(raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER) -> DataF
     )
 
 
+def clean_sales(raw: DataFrame, columns: Sequence[str], max_events: int = MAX_EVENTS_PER_USER) -> DataFrame:
+    """``columns``, is_purchase and price of the clean purchases, and one row per value that other clean events have.
+
+    That is enough for figures that count only purchases. Views are most of the log. Here they lose
+    their bots during the scan and collapse to their distinct values before anything is shuffled.
+    """
+    valid = filter_valid_events(raw.select(*EVENT))
+    bots = materialize(detect_bots(valid, max_events))
+    humans = look_up(valid, bots, "user_id", spread_by="event_time", how="left_anti")
+    identity = (F.when(F.col("is_purchase") == 1, F.col(name)).alias(name) for name in EVENT if name not in columns)
+    events = add_derived_columns(normalize_attributes(humans)).select(*columns, "is_purchase", *identity)
+    return events.distinct().select(*columns, "is_purchase", "price")
+
+
 def bot_evidence(raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER) -> DataFrame:
     """One row per bot, with what it did and when. Only the bots' products are ever shuffled."""
     valid = filter_valid_events(raw)

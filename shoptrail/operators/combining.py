@@ -46,7 +46,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: st
     calls for, and the table's rows for it are copied to each part.
 
     Args:
-        how: 'inner', 'left' or 'left_semi'.
+        how: 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.exact import exact_ratio, exact_sum, or_zero, rounded_ratio
@@ -86,22 +86,73 @@ def product_metrics(events: DataFrame) -> DataFrame:
     )
 
 
-def user_summary(events: DataFrame) -> DataFrame:
-    """Each user's span of activity, sessions, event counts and spend.
+def product_history(events: DataFrame) -> DataFrame:
+    """One row for each run of a product's days that have the same usual category and brand.
 
-    The bot limit bounds a user's days and sessions, so they are counted as small
-    sets. Two distinct counts would triple the rows and shuffle them again.
+    A day's usual combination is chosen as in ``product_summary``. valid_to is exclusive, and null for the
+    current version. Events are reduced to days first, so a best seller has no more rows than the calendar.
     """
-    users = events.groupBy("user_id").agg(
-        F.min("event_date").alias("first_seen_date"),
-        F.max("event_date").alias("last_seen_date"),
-        F.size(F.collect_set("event_date")).cast("long").alias("active_days"),
-        F.size(F.collect_set("user_session")).cast("long").alias("total_sessions"),
+
+    def figures(events: Column, low: str, high: str) -> list[Column]:
+        return [events.alias("events"), F.min(low).alias("min_price"), F.max(high).alias("max_price")]
+
+    added_up = figures(F.sum("events"), "min_price", "max_price")
+    in_time, by_version = (Window.partitionBy("product_id").orderBy(order) for order in ("event_date", "version"))
+    changes = ~F.col("usual").eqNullSafe(F.lag("usual").over(in_time))
+    return (
+        events.groupBy("product_id", "event_date", F.struct("category_code", "brand").alias("variant"))
+        .agg(*figures(F.count("*"), "price", "price"))
+        .groupBy("product_id", "event_date")
+        .agg(F.min_by("variant", F.struct(-F.col("events"), "variant")).alias("usual"), *added_up)
+        .withColumn("version", F.count_if(changes).over(in_time).cast("int"))
+        .groupBy("product_id", "version", "usual.category_code", "usual.brand")
+        .agg(F.min("event_date").alias("valid_from"), *added_up)
+        .withColumn("valid_to", F.lead("valid_from").over(by_version))
+        .withColumn("is_current", F.isnull("valid_to"))
+        .select(*schemas.PRODUCT_VERSION)
+    )
+
+
+def user_activity(events: DataFrame) -> DataFrame:
+    """Each user's sets of days and sessions, event counts and spend.
+
+    The bot limit bounds the sets. Two distinct counts would triple the rows and shuffle them again.
+    """
+    return events.groupBy("user_id").agg(
+        F.collect_set("event_date").alias("days"),
+        F.collect_set("user_session").alias("sessions"),
         F.count("*").alias("total_events"),
         *(F.sum(flag).alias(total) for total, flag in TYPE_TOTALS.items()),
         exact_sum(purchase_price()).alias("total_spent"),
     )
-    return users.withColumn("avg_order_value", _ratio_or_zero("total_spent", "total_purchases", 2))
+
+
+def add_up_activity(parts: DataFrame) -> DataFrame:
+    """Combine rows of ``user_activity`` that come from different events."""
+    return parts.groupBy("user_id").agg(
+        *(F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("days", "sessions")),
+        *(F.sum(total).alias(total) for total in ("total_events", *TYPE_TOTALS)),
+        exact_sum("total_spent").alias("total_spent"),
+    )
+
+
+def summarize_activity(activity: DataFrame) -> DataFrame:
+    """The rows of ``user_summary``, from those of ``user_activity``."""
+    described = activity.withColumns(
+        {
+            "first_seen_date": F.array_min("days"),
+            "last_seen_date": F.array_max("days"),
+            "active_days": F.size("days").cast("long"),
+            "total_sessions": F.size("sessions").cast("long"),
+            "avg_order_value": _ratio_or_zero("total_spent", "total_purchases", 2),
+        }
+    )
+    return described.select(*schemas.USER)
+
+
+def user_summary(events: DataFrame) -> DataFrame:
+    """Each user's span of activity, sessions, event counts and spend."""
+    return summarize_activity(user_activity(events))
 
 
 def customer_features(users: DataFrame, as_of: date) -> DataFrame:
@@ -132,5 +183,16 @@ def buyers(features: DataFrame) -> DataFrame:
     return features.where(F.col("total_purchases") > 0)
 
 
+def buyer_spending(users: DataFrame, as_of: date) -> DataFrame:
+    """The buyers' four features that need no views or carts, from last_seen_date, purchases and revenue per user."""
+    return users.where(F.col("purchases") > 0).select(
+        "user_id",
+        F.datediff(F.lit(as_of), "last_seen_date").alias("recency_days"),
+        F.col("purchases").alias("frequency"),
+        F.round("revenue", 2).alias("monetary"),
+        _ratio_or_zero("revenue", "purchases", 2).alias("avg_order_value"),
+    )
+
+
 def _ratio_or_zero(total: str, count: str, places: int) -> Column:
     return or_zero(rounded_ratio(F.col(total), F.col(count), places))

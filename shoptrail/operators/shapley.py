@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,9 @@ from shoptrail.session import materialize
 
 _CELLS_AT_ONCE = 64
 
+# Building a tree's table costs as much as attributing a thousand cells, so many Arrow batches share one.
+_BATCHES_PER_TABLE = 32
+
 
 class Leaves(NamedTuple):
     """The leaves of one tree, one row each.
@@ -43,62 +47,85 @@ class Leaves(NamedTuple):
     value: np.ndarray
 
 
+class Attribution:
+    """The Shapley values of a forest's buyers, computed once for each distinct cell."""
+
+    def __init__(self, forest: Forest) -> None:
+        nodes = forest.nodes()
+        grid = [sorted({node.threshold for node in nodes if node.feature == axis}) for axis in range(len(FEATURES))]
+        by_tree: dict[int, dict[int, Node]] = defaultdict(dict)
+        for node in nodes:
+            by_tree[node.tree][node.id] = node
+        trees = [_leaves(by_tree[number], grid, len(by_tree)) for number in sorted(by_tree)]
+        base_values = sum((tree.share.prod(axis=1) @ tree.value for tree in trees), np.zeros(len(forest.clusters)))
+        self._forest, self._base_values = forest, array_literal(base_values.tolist(), "double")
+        self._cell = F.array(*(_grid_step(axis, cuts) for axis, cuts in enumerate(grid))).alias("cell")
+
+        def attribute_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in map(pa.concat_batches, batched(batches, _BATCHES_PER_TABLE)):
+                cells = to_matrix(batch["cell"])
+                values = sum(_tree_values(tree, cells) for tree in trees)
+                yield batch.append_column("shap", from_matrix(values.reshape(len(cells), -1)))
+
+        # Cells are few bytes but much work, so they are spread over all cores explicitly.
+        cores = forest.buyers.sparkSession.sparkContext.defaultParallelism
+        cells = forest.buyers.groupBy(self._cell).count().repartition(cores)
+        self._cells = materialize(cells.mapInArrow(attribute_cells, "cell array<int>, count long, shap array<double>"))
+
+    def values(self) -> DataFrame:
+        """One row per buyer, cluster and feature. base_value and a buyer's six values add up to probability."""
+        values = F.array(*(F.col(name).cast("double") for name in FEATURES))
+        rows = self._buyers().select(
+            "user_id", "probabilities", values.alias("values"), F.posexplode("shap").alias("place", "shap")
+        )
+        return rows.select(
+            "user_id",
+            *_cluster_and_feature(self._forest),
+            F.col("values")[_feature_index()].alias("feature_value"),
+            "shap",
+            self._base_values[_class_index()].alias("base_value"),
+            F.col("probabilities")[_class_index()].alias("probability"),
+        )
+
+    def for_own_cluster(self) -> DataFrame:
+        """The buyers with the probability, base_value and six values (shap) of the cluster they are in."""
+        own = F.array_position(array_literal(self._forest.clusters, "int"), F.col("cluster_no")).cast("int") - 1
+        explanation = {
+            "probability": F.col("probabilities")[own],
+            "base_value": self._base_values[own],
+            "shap": F.slice("shap", own * len(FEATURES) + 1, len(FEATURES)),
+        }
+        return self._buyers().withColumns(explanation).drop("probabilities")
+
+    def importance(self) -> DataFrame:
+        """Per cluster and feature, the mean absolute Shapley value over all buyers."""
+        importance = (
+            self._cells.select("count", F.posexplode("shap").alias("place", "shap"))
+            .groupBy("place")
+            .agg((F.sum(F.abs("shap") * F.col("count")) / F.sum("count")).alias("mean_abs_shap"))
+            .select(*_cluster_and_feature(self._forest), "mean_abs_shap")
+        )
+        clusters = self._forest.buyers.groupBy("cluster_no").agg(
+            F.min("cluster_label").alias("cluster_label"), F.count("*").alias("customers")
+        )
+        return importance.join(clusters, "cluster_no").select(
+            "cluster_no", "feature", "cluster_label", "customers", "mean_abs_shap"
+        )
+
+    def _buyers(self) -> DataFrame:
+        """The scored buyers with ``shap``, listed class by class."""
+        placed = self._forest.scored().select("*", self._cell)
+        return look_up(placed, self._cells.drop("count"), "cell", spread_by="user_id").drop("cell")
+
+
 def shap_values(forest: Forest) -> DataFrame:
-    """One row per buyer, cluster and feature. base_value and a buyer's six values add up to probability."""
-    attributed, base_values = _attribute(forest, forest.scored())
-    values = F.array(*(F.col(name).cast("double") for name in FEATURES))
-    rows = attributed.select(
-        "user_id", "probabilities", values.alias("values"), F.posexplode("shap").alias("place", "shap")
-    )
-    return rows.select(
-        "user_id",
-        *_cluster_and_feature(forest),
-        F.col("values")[_feature_index()].alias("feature_value"),
-        "shap",
-        array_literal(base_values, "double")[_class_index()].alias("base_value"),
-        F.col("probabilities")[_class_index()].alias("probability"),
-    )
+    """See ``Attribution.values``."""
+    return Attribution(forest).values()
 
 
 def feature_importance(forest: Forest) -> DataFrame:
-    """Per cluster and feature, the mean absolute Shapley value over all buyers."""
-    attributed, _ = _attribute(forest, forest.buyers)
-    importance = (
-        attributed.select(F.posexplode("shap").alias("place", "shap"))
-        .groupBy("place")
-        .agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
-        .select(*_cluster_and_feature(forest), "mean_abs_shap")
-    )
-    clusters = forest.buyers.groupBy("cluster_no").agg(
-        F.min("cluster_label").alias("cluster_label"), F.count("*").alias("customers")
-    )
-    return importance.join(clusters, "cluster_no").select(
-        "cluster_no", "feature", "cluster_label", "customers", "mean_abs_shap"
-    )
-
-
-def _attribute(forest: Forest, buyers: DataFrame) -> tuple[DataFrame, list[float]]:
-    """The buyers with ``shap``, listed class by class, and the base value of each class."""
-    nodes = forest.nodes()
-    grid = [sorted({node.threshold for node in nodes if node.feature == axis}) for axis in range(len(FEATURES))]
-    by_tree: dict[int, dict[int, Node]] = defaultdict(dict)
-    for node in nodes:
-        by_tree[node.tree][node.id] = node
-    trees = [_leaves(by_tree[number], grid, len(by_tree)) for number in sorted(by_tree)]
-    base_values = sum((tree.share.prod(axis=1) @ tree.value for tree in trees), np.zeros(len(forest.clusters)))
-
-    def attribute_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = to_matrix(batch["cell"])
-            values = sum(_tree_values(tree, cells) for tree in trees)
-            yield batch.append_column("shap", from_matrix(values.reshape(len(cells), -1)))
-
-    placed = buyers.withColumn("cell", F.array(*(_grid_step(axis, cuts) for axis, cuts in enumerate(grid))))
-    # Cells are few bytes but much work, so they are spread over all cores explicitly.
-    cores = buyers.sparkSession.sparkContext.defaultParallelism
-    cells = placed.select("cell").distinct().repartition(cores)
-    attributed = materialize(cells.mapInArrow(attribute_cells, "cell array<int>, shap array<double>"))
-    return look_up(placed, attributed, "cell", spread_by="user_id"), base_values.tolist()
+    """See ``Attribution.importance``."""
+    return Attribution(forest).importance()
 
 
 def _grid_step(axis: int, thresholds: Sequence[float]) -> Column:

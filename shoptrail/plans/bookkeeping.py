@@ -1,7 +1,6 @@
 """What lets a job take batches one at a time and count each exactly once."""
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +12,6 @@ from shoptrail.sources.tables import Partitioning, Table
 BY_STEP = Partitioning("step", "int")
 
 
-class Step(NamedTuple):
-    """A batch's place in the order of arrival, from 0, and whether it was begun before."""
-
-    number: int
-    resumed: bool
-
-
 class Journal:
     """Marker files that say which batches are done and which one is under way."""
 
@@ -34,8 +26,8 @@ class Journal:
         elif recorded != [setup]:
             raise ValueError(f"this job was started with {recorded[0]} and cannot go on with {setup}")
 
-    def run_once(self, batch: str, work: Callable[[Step], None]) -> int:
-        """Do ``work`` for a batch unless it is done already, and return its step number.
+    def run_once(self, batch: str, work: Callable[[int], None]) -> int:
+        """Do ``work`` for a batch unless it is done already, and return its step number, counted from 0.
 
         An interrupted batch gets the same number again, so ``work`` can find and reuse
         whatever it stored under that number.
@@ -50,7 +42,7 @@ class Journal:
                 raise RuntimeError(f"batch {last!r} was interrupted; apply it again before {batch!r}")
             number += 1
         files.touch(self._spark, f"{self._folder}/begun/{number}/{batch}")
-        work(Step(number, resumed=last == batch))
+        work(number)
         files.touch(self._spark, f"{done}/{number}")
         return number
 

@@ -1,7 +1,7 @@
 """The full rebuild of the silver and gold layers, and the checks on them.
 
-Every table is replaced as a whole from the stored tables before it, so a build that
-stopped anywhere is repaired by running it again.
+Every table is built from the stored tables before it, and all are released together.
+A build that fails anywhere leaves readers with the last complete one.
 """
 
 import logging
@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.dates import utc_date
 from shoptrail.functions.exact import or_zero
 from shoptrail.operators import cleaning, entities, quality, star
 from shoptrail.operators.combining import stack
@@ -43,18 +44,19 @@ FACTS = ("fact_events", "fact_purchases")
 # Each dimension, with the key by which both facts point to it.
 DIMENSIONS = {"dim_user": "user_id", "dim_product": "product_id", "dim_date": "date_id"}
 
+BUILT_TABLES = ("silver_events", "silver_products", "silver_users", *DIMENSIONS, *FACTS, "customer_features")
+
 
 def build_warehouse(warehouse: Warehouse, bronze: DataFrame, settings: Settings) -> DataFrame:
     """Rebuild and test all tables. Returns table_name, layer, row_count and rules_failed.
 
     Failing rules are logged and kept in the quality_report table, and stop nothing.
     """
-    tables = build_tables(warehouse, bronze, settings)
-    report, sizes = run_together(
-        warehouse.spark,
-        lambda: check_tables(warehouse, tables),
-        lambda: materialize(quality.table_row_counts(tables)),
-    )
+    with warehouse.release() as draft:
+        tables = build_tables(draft, bronze, settings)
+        report, sizes = run_together(
+            draft.spark, lambda: check_tables(draft, tables), lambda: materialize(quality.table_row_counts(tables))
+        )
     failed = report.groupBy("table_name").agg(F.count_if(~F.col("passed")).cast("int").alias("failed"))
     layer = F.coalesce(*(F.when(F.col("table_name") == name, TABLES[name].layer) for name in tables))
     return sizes.join(failed, "table_name", "left").select(
@@ -63,9 +65,14 @@ def build_warehouse(warehouse: Warehouse, bronze: DataFrame, settings: Settings)
 
 
 def build_tables(warehouse: Warehouse, bronze: DataFrame, settings: Settings) -> dict[str, DataFrame]:
-    """Write the three silver and six gold tables. Returns them, and the input, by name."""
+    """Publish the three silver and six gold tables at once. Returns them, and the input, by name."""
     if files.exists(warehouse.spark, warehouse.state_path("silver_events")):
         raise ValueError(f"the warehouse at {warehouse.root} is kept batch by batch; rebuild in another location")
+    with warehouse.release() as draft:
+        return _write_tables(draft, bronze, settings)
+
+
+def _write_tables(warehouse: Warehouse, bronze: DataFrame, settings: Settings) -> dict[str, DataFrame]:
     events = build_silver_events(warehouse, bronze, settings)
     tables = {"bronze_events_raw": bronze, "silver_events": events}
 
@@ -102,6 +109,17 @@ def build_silver_events(warehouse: Warehouse, bronze: DataFrame, settings: Setti
     return warehouse.publish("silver_events", cleaning.add_derived_columns(by_day), presorted=True)
 
 
+def publish_calendar(warehouse: Warehouse, bronze: DataFrame, settings: Settings) -> DataFrame:
+    """Replace dim_date and check its key. Valid events that the period leaves out are counted in a warning."""
+    with warehouse.release() as draft:
+        calendar = draft.publish("dim_date", star.dim_date(draft.spark, settings.first_day, settings.last_day))
+        quality.require_key(calendar, "date_id")
+    covered = utc_date("event_time").between(settings.first_day, settings.last_day)
+    if outside := cleaning.filter_valid_events(bronze).where(~covered).count():
+        log.warning("%d valid events lie outside the calendar and will find no day in dim_date", outside)
+    return calendar
+
+
 def check_tables(
     warehouse: Warehouse, tables: Mapping[str, DataFrame], rules: Sequence[Rule] = RULES
 ) -> DataFrame:

@@ -75,4 +75,4 @@ class Dashboard:
 
     @cached_property
     def _customers(self) -> DataFrame:
-        return self._warehouse.table("customer_segmentation").read_or_empty()
+        return self._warehouse.table("customer_segmentation").read()

@@ -1,4 +1,7 @@
-"""Gold tables that follow the change sets of ``IncrementalSilver``."""
+"""Gold tables that follow the change sets of ``IncrementalSilver``.
+
+None of them reads the stored events, and each writes only the rows that a batch changes.
+"""
 
 from abc import ABC, abstractmethod
 
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.exact import exact_sum, or_zero
 from shoptrail.operators import entities, star
 from shoptrail.plans.bookkeeping import Tally
+from shoptrail.session import materialize, run_together
 from shoptrail.settings import Settings
 from shoptrail.sources import schemas
 from shoptrail.sources.warehouse import Warehouse
@@ -18,29 +22,40 @@ class Follower(ABC):
 
     name: str
 
+    def __init__(self, warehouse: Warehouse, settings: Settings) -> None:
+        self._spark, self._settings, self._table = warehouse.spark, settings, warehouse.table(self.name)
+
     @abstractmethod
     def start(self, events: DataFrame) -> None:
         """Build the table from the clean events of the first batch."""
 
     @abstractmethod
-    def update(self, step: int, changes: DataFrame, events: DataFrame) -> None:
-        """Apply a change set, which the clean ``events`` already reflect. Repeating a step is harmless."""
+    def update(self, step: int, changes: DataFrame) -> None:
+        """Apply a stored change set. Repeating the last step is harmless."""
 
 
 class _PerUser(Follower):
-    """One row per user. Distinct days and sessions do not add up, so changed users are recomputed."""
+    """One row per user. Distinct days and sessions do not add up, so their sets are kept beside the table."""
 
     def __init__(self, warehouse: Warehouse, settings: Settings) -> None:
-        self._settings = settings
-        self._table = warehouse.table(self.name).bucketed("user_id", settings.buckets)
+        super().__init__(warehouse, settings)
+        self._activity = warehouse.state_table(self.name, schemas.USER_ACTIVITY)
 
     def start(self, events: DataFrame) -> None:
-        self._table.replace(self._describe(entities.user_summary(events)))
-
-    def update(self, step: int, changes: DataFrame, events: DataFrame) -> None:
-        users = changes.select("user_id")
-        rows = self._describe(entities.user_summary(events.join(users, "user_id", "left_semi")))
-        self._table.merge(step, self._table.partitions_of(users), remove=users, add=rows)
+        self._activity.replace(entities.user_activity(events))
+        self._table.replace(self._describe(entities.summarize_activity(self._activity.read())))
+
+    def update(self, step: int, changes: DataFrame) -> None:
+        # A user either gains events or, as a new bot, loses them all.
+        added = changes.where("sign > 0")
+        earlier = self._activity.read().join(added, "user_id", "left_semi")
+        activity = materialize(entities.add_up_activity(earlier.unionByName(entities.user_activity(added))))
+        rows = self._describe(entities.summarize_activity(activity))
+        run_together(
+            self._spark,
+            lambda: self._activity.merge(str(step), ["user_id"], remove=changes, add=activity),
+            lambda: self._table.merge(str(step), ["user_id"], remove=changes, add=rows),
+        )
 
     @abstractmethod
     def _describe(self, users: DataFrame) -> DataFrame:
@@ -75,19 +90,19 @@ class ProductDimension(Follower):
     name = "dim_product"
 
     def __init__(self, warehouse: Warehouse, settings: Settings) -> None:
-        self._table = warehouse.table(self.name).bucketed("product_id", settings.buckets)
+        super().__init__(warehouse, settings)
         offer = {column: schemas.EVENT[column] for column in entities.OFFER}
-        self._offers = Tally(warehouse.spark, warehouse.state_path(self.name), offer, list(entities.TYPE_TOTALS))
+        self._offers = Tally(self._spark, warehouse.state_path(self.name), offer, list(entities.TYPE_TOTALS))
 
     def start(self, events: DataFrame) -> None:
         self._table.replace(self._describe(self._offers.add(0, entities.offer_counts(events))))
 
-    def update(self, step: int, changes: DataFrame, events: DataFrame) -> None:
+    def update(self, step: int, changes: DataFrame) -> None:
         changed = self._offers.add(step, entities.offer_counts(changes, F.col("sign")))
         products = changed.select("product_id").distinct()
         offers = self._offers.totals(step).where(F.greatest(*entities.TYPE_TOTALS) > 0)
         rows = self._describe(offers).join(products, "product_id", "left_semi")
-        self._table.merge(step, self._table.partitions_of(changed), remove=products, add=rows)
+        self._table.merge(str(step), ["product_id"], remove=changed, add=rows)
 
     @staticmethod
     def _describe(offers: DataFrame) -> DataFrame:
@@ -103,23 +118,19 @@ class PurchaseFacts(Follower):
     name = "fact_purchases"
 
     def __init__(self, warehouse: Warehouse, settings: Settings) -> None:
-        self._table = warehouse.table(self.name)
-        self._given = Tally(warehouse.spark, warehouse.state_path(self.name), {}, ["keys_given"])
+        super().__init__(warehouse, settings)
+        self._given = Tally(self._spark, warehouse.state_path(self.name), {}, ["keys_given"])
 
     def start(self, events: DataFrame) -> None:
         self._count_keys(0, events)
         self._table.replace(star.fact_purchases(events), presorted=True)
 
-    def update(self, step: int, changes: DataFrame, events: DataFrame) -> None:
+    def update(self, step: int, changes: DataFrame) -> None:
         purchases = changes.where(F.col("event_type") == "purchase")
         added, withdrawn = purchases.where(F.col("sign") > 0), purchases.where(F.col("sign") < 0)
         self._count_keys(step, added)
-        self._table.merge(
-            step,
-            self._table.partitions_of(star.with_date_key(purchases)),
-            remove=withdrawn.select("user_id"),
-            add=star.fact_purchases(added, first_key=self._given.totals(step - 1).first().keys_given + 1),
-        )
+        rows = star.fact_purchases(added, first_key=self._given.totals(step - 1).first().keys_given + 1)
+        self._table.merge(str(step), ["user_id"], remove=star.with_date_key(withdrawn), add=rows)
 
     def _count_keys(self, step: int, events: DataFrame) -> None:
         self._given.add(step, events.agg(F.count_if(F.col("event_type") == "purchase").alias("keys_given")))
@@ -131,18 +142,18 @@ class DailyRevenue(Follower):
     name = "daily_revenue"
 
     def __init__(self, warehouse: Warehouse, settings: Settings) -> None:
-        self._table = warehouse.table(self.name).bucketed("event_date", 1)
+        super().__init__(warehouse, settings)
         # Counting events per price paid keeps the running totals whole numbers.
         keys = {"event_date": "date", "paid": "double"}
-        self._events = Tally(warehouse.spark, warehouse.state_path(self.name), keys, ["events"])
+        self._events = Tally(self._spark, warehouse.state_path(self.name), keys, ["events"])
 
     def start(self, events: DataFrame) -> None:
         self._table.replace(self._describe(self._count(0, events.withColumn("sign", F.lit(1)))))
 
-    def update(self, step: int, changes: DataFrame, events: DataFrame) -> None:
+    def update(self, step: int, changes: DataFrame) -> None:
         days = self._count(step, changes).select("event_date").distinct()
         rows = self._describe(self._events.totals(step)).join(days, "event_date", "left_semi")
-        self._table.merge(step, self._table.partitions_of(days), remove=days, add=rows)
+        self._table.merge(str(step), ["event_date"], remove=days, add=rows)
 
     def _count(self, step: int, changes: DataFrame) -> DataFrame:
         by_price = changes.groupBy("event_date", entities.purchase_price().alias("paid"))

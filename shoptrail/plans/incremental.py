@@ -5,29 +5,26 @@ of them would leave it. A batch can add events, however late, and can withdraw t
 user whose valid rows pass the bot limit loses what was stored for them before.
 
 Each batch is first turned into a stored change set: clean events with a ``sign`` of 1
-or -1. The event table and its followers are then updated from that, so a batch that is
-applied again after a stop makes the very same changes.
+or -1. The event table and its followers are then updated from that in one release, so
+readers always find them in agreement.
 """
 
 import logging
-from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.dates import utc_date
 from shoptrail.functions.exact import exact_sum, or_zero
-from shoptrail.functions.literals import is_one_of
 from shoptrail.operators import cleaning
 from shoptrail.operators.combining import not_in, stack
 from shoptrail.operators.reports import roll_up
-from shoptrail.plans.bookkeeping import BY_STEP, Journal, Step
+from shoptrail.plans.bookkeeping import BY_STEP, Journal
 from shoptrail.plans.bot_counts import BotCounts
 from shoptrail.plans.build import build_silver_events
-from shoptrail.plans.followers import FOLLOWERS
+from shoptrail.plans.followers import FOLLOWERS, Follower
+from shoptrail.plans.updates import stored_like
 from shoptrail.session import run_together
 from shoptrail.settings import Settings
 from shoptrail.sources import files, schemas
@@ -36,9 +33,7 @@ from shoptrail.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# At most this many pairs of user and time are broadcast.
-MAX_BROADCAST_MOMENTS = 1_000_000
-
+_SILVER = "silver_events"
 _CHANGE = {**schemas.EVENT, "sign": "int"}
 _DAY_FIGURES = {"event_date": "date", "events": "bigint", "revenue": "double"}
 
@@ -55,126 +50,78 @@ class IncrementalSilver:
 
     def __init__(self, warehouse: Warehouse, settings: Settings, follow: Sequence[str] = ()) -> None:
         self._spark, self._warehouse, self._settings = warehouse.spark, warehouse, settings
-        self._followers = [FOLLOWERS[name](warehouse, settings) for name in follow]
-        self._table = warehouse.table("silver_events")
-        self._state = state = warehouse.state_path("silver_events")
+        self._follow = [FOLLOWERS[name] for name in follow]
+        self._table = warehouse.table(_SILVER)
+        self._state = state = warehouse.state_path(_SILVER)
         self._journal = Journal(self._spark, f"{state}/journal")
         self._counts = BotCounts(self._spark, state, settings.max_events)
         self._changes = Table(self._spark, f"{state}/changes", _CHANGE, BY_STEP)
         self._journal.require_setup(
-            f"max_events={settings.max_events},buckets={settings.buckets},"
-            f"last_day={settings.last_day},follow={'+'.join(sorted(follow))}"
+            f"max_events={settings.max_events},last_day={settings.last_day},follow={'+'.join(sorted(follow))}"
         )
 
-    def apply(self, batch: str, raw: DataFrame, *, rewrite: bool = True) -> int:
+    def apply(self, batch: str, raw: DataFrame) -> int:
         """Take in a named batch of raw events, once, and return its step number.
 
-        Args:
-            rewrite: Replace the files of every changed day. New bots have events on
-                most days, which makes this the costly part. Without it, new events are
-                appended and withdrawn ones wait, hidden by ``events``, for the next rewrite.
+        New events are appended and new bots are noted as removed; no stored file is rewritten for that.
         """
-        return self._journal.run_once(batch, lambda step: self._take(step, raw, rewrite))
+        return self._journal.run_once(batch, lambda step: self._take(step, raw) if step else self._start(raw))
 
-    def apply_feed(self, feed: DataFrame, *, rewrite: bool = True) -> None:
-        """Apply a feed's batches by ascending batch_no. Days are rewritten once, with the last."""
-        numbers = sorted(row.batch_no for row in feed.select("batch_no").distinct().collect())
-        for number in numbers:
-            batch = feed.where(F.col("batch_no") == number)
-            self.apply(f"batch_{number}", batch, rewrite=rewrite and number == numbers[-1])
+    def apply_feed(self, feed: DataFrame) -> None:
+        """Apply a feed's batches by ascending batch_no."""
+        for number in sorted(row.batch_no for row in feed.select("batch_no").distinct().collect()):
+            self.apply(f"batch_{number}", feed.where(F.col("batch_no") == number))
 
     def backfill(self, batch: str, raw: DataFrame) -> DataFrame:
         """Rewrite only the days that a batch of late events changes, and report every day's figures."""
         figures = Table(self._spark, f"{self._state}/before_backfill", _DAY_FIGURES, Partitioning("batch", "string"))
         before = figures.partition(files.plain_name(batch)).write_once(lambda: roll_up(self.events(), ["event_date"]))
-        step, events = self.apply(batch, raw), self.events()
-        changes = self._read_changes([step]) if step else events.withColumn("sign", F.lit(1))
+        step = self.apply(batch, raw)
+        self._table.compact()
+        events = self.events()
+        changes = self._read_changes(step) if step else events.withColumn("sign", F.lit(1))
         return _restated_days(before, roll_up(events, ["event_date"]), changes)
 
     def events(self) -> DataFrame:
-        """The clean events: the stored rows, less those that were withdrawn since the last rewrite."""
-        last_step = max(map(int, self._changes.partition_names()), default=0)
-        withdrawn = self._new_bots(self._steps_since_rewrite(last_step))
-        return self._table.read_or_empty().join(withdrawn, "user_id", "left_anti").select(*schemas.CLEAN_EVENT)
-
-    def _take(self, step: Step, raw: DataFrame, rewrite: bool) -> None:
-        if step.number == 0:
-            self._start(raw)
-            return
-        valid = cleaning.filter_valid_events(raw.select(*schemas.EVENT))
-        self._changes.partition(step.number).write_once(lambda: self._find_changes(step.number, valid))
-        changes = self._read_changes([step.number])
-        added = changes.where("sign > 0")
-        if step.resumed:
-            added = not_in(added, self._stored_like(added), list(schemas.EVENT))
-        # Followers read the files that the table has now, so they can run beside an append.
-        updates = self._follower_updates(step.number, changes, added)
-        if rewrite or step.number in self._rewrites():
-            run_together(self._spark, *updates)
-            self._rewrite_days(step.number, added)
-        else:
-            run_together(self._spark, lambda: self._table.append(added), *updates)
-        log.info("applied step %d", step.number)
+        """The clean events; none before the first batch."""
+        return self._table.read()
 
     def _start(self, raw: DataFrame) -> None:
-        events, _ = run_together(
-            self._spark,
-            lambda: build_silver_events(self._warehouse, raw, self._settings),
-            lambda: self._counts.add(0, cleaning.filter_valid_events(raw)),
-        )
-        run_together(self._spark, *(partial(follower.start, events) for follower in self._followers))
+        with self._warehouse.release() as draft:
+            events, _ = run_together(
+                self._spark,
+                lambda: build_silver_events(draft, raw, self._settings),
+                lambda: self._counts.add(0, cleaning.filter_valid_events(raw)),
+            )
+            run_together(self._spark, *(partial(follower.start, events) for follower in self._followers(draft)))
+
+    def _take(self, step: int, raw: DataFrame) -> None:
+        valid = cleaning.filter_valid_events(raw.select(*schemas.EVENT))
+        self._changes.partition(step).write_once(lambda: self._find_changes(step, valid))
+        changes = self._read_changes(step)
+        with self._warehouse.release() as draft:
+            merge = partial(draft.table(_SILVER).merge, remove=changes.where("sign < 0"), add=changes.where("sign > 0"))
+            updates = (partial(follower.update, step, changes) for follower in self._followers(draft))
+            run_together(self._spark, lambda: merge(str(step), ["user_id"]), *updates)
+        log.info("applied step %d", step)
 
-    def _follower_updates(self, step: int, changes: DataFrame, added: DataFrame) -> list[Callable[[], None]]:
-        if not self._followers:
-            return []
-        events = self.events().unionByName(added.drop("sign"))
-        return [partial(follower.update, step, changes, events) for follower in self._followers]
+    def _followers(self, draft: Warehouse) -> list[Follower]:
+        return [follower(draft, self._settings) for follower in self._follow]
 
     def _find_changes(self, step: int, valid: DataFrame) -> DataFrame:
         bots, similar = run_together(
-            self._spark, lambda: self._counts.add(step, valid), lambda: self._stored_like(valid)
+            self._spark, lambda: self._counts.add(step, valid), lambda: stored_like(self._table, valid)
         )
         accepted = cleaning.dedup_events(cleaning.normalize_attributes(cleaning.remove_bots(valid, bots)))
         added = not_in(accepted, similar, list(schemas.EVENT)).withColumn("sign", F.lit(1))
-        new_bots = self._new_bots([step])
+        new_bots = self._counts.new_bots([step]).select("user_id")
         if new_bots.isEmpty():
             return added
         withdrawn = self._table.read().join(new_bots, "user_id", "left_semi")
         return added.unionByName(withdrawn.select(*schemas.EVENT, F.lit(-1).alias("sign")))
 
-    def _stored_like(self, events: DataFrame) -> DataFrame:
-        """The stored events that could be copies of the given ones.
-
-        Only the given events' days are read. Most of those are old days with a few late
-        events, and are sifted during the scan, so that a straggler does not cause a whole
-        day to be shuffled. The other days are returned whole.
-        """
-        moments = events.select("user_id", "event_time", utc_date("event_time").alias("event_date"))
-        sizes = sorted((size, day) for day, size in moments.groupBy("event_date").count().collect())
-        days = [day for _, day in sizes]
-        sparse = bisect_right(list(accumulate(size for size, _ in sizes)), MAX_BROADCAST_MOMENTS)
-        stragglers = F.broadcast(moments.where(is_one_of(F.col("event_date"), days[:sparse])))
-        sifted = self._table.read(days[:sparse]).join(stragglers, ["user_id", "event_time"], "left_semi")
-        return sifted.unionByName(self._table.read(days[sparse:]))
-
-    def _rewrite_days(self, step: int, added: DataFrame) -> None:
-        files.touch(self._spark, f"{self._state}/rewrites/{step}")
-        steps = self._steps_since_rewrite(step)
-        days = self._table.partitions_of(self._read_changes(steps).where("sign < 0").union(added))
-        self._table.merge(step, days, remove=self._new_bots(steps), add=added)
-
-    def _rewrites(self) -> list[int]:
-        return [int(name) for name in files.list_names(self._spark, f"{self._state}/rewrites")]
-
-    def _steps_since_rewrite(self, step: int) -> range:
-        """The steps up to ``step`` whose withdrawn events no earlier step has erased."""
-        return range(max((number for number in self._rewrites() if number < step), default=0) + 1, step + 1)
-
-    def _new_bots(self, steps: Sequence[int]) -> DataFrame:
-        return self._counts.new_bots(steps).select("user_id")
-
-    def _read_changes(self, steps: Sequence[int]) -> DataFrame:
-        return cleaning.add_derived_columns(self._changes.read(steps))
+    def _read_changes(self, step: int) -> DataFrame:
+        return cleaning.add_derived_columns(self._changes.read([step]))
 
 
 def _restated_days(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:

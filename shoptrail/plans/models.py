@@ -1,20 +1,18 @@
 """The jobs that fit the customer and product models and publish their results."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Row
 
-from shoptrail.operators import clusters, entities, lookups, rfm, segments
-from shoptrail.operators.als import fit_als
-from shoptrail.operators.evaluation import training_fit
-from shoptrail.operators.factors import Factors
-from shoptrail.operators.forest import fit_forest
+from shoptrail.operators import clusters, entities, evaluation, kmeans, lookups, rfm, scoring, segments, shapley
+from shoptrail.operators.als import AlsSettings, fit_als
+from shoptrail.operators.combining import stack
+from shoptrail.operators.forest import TREES, fit_forest
 from shoptrail.operators.interactions import interaction_scores, sample_users
 from shoptrail.operators.scaling import FEATURES
-from shoptrail.operators.scoring import recommend_top_n
-from shoptrail.operators.shapley import feature_importance
 from shoptrail.session import materialize, run_together
 from shoptrail.settings import SEED
 from shoptrail.sources.warehouse import Warehouse
@@ -24,31 +22,32 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Publication:
-    """What a model job stored, with the few summary rows a person checks it by."""
+    """What a model job produced, the size of its table, and the few summary rows a person checks it by."""
 
     rows: DataFrame
     row_count: int
     reports: dict[str, list[Row]]
 
 
-def buyer_features(features: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """The buyers' ids and some of their features, materialized for the many scans of a fit."""
-    return materialize(entities.buyers(features).select("user_id", *columns).hint("rebalance", "user_id"))
+def buyer_features(features: DataFrame) -> DataFrame:
+    """The buyers' ids and six features, materialized for the many scans of a fit."""
+    return materialize(entities.buyers(features).select("user_id", *FEATURES).hint("rebalance", "user_id"))
 
 
-def segment_customers(warehouse: Warehouse, features: DataFrame, seed: int = SEED) -> Publication:
-    """Score and cluster all buyers, and replace the customer_segmentation table."""
+def segment_customers(
+    warehouse: Warehouse,
+    features: DataFrame,
+    *,
+    k: int = len(clusters.CLUSTER_NAMES),
+    starts: int = kmeans.STARTS,
+    seed: int = SEED,
+) -> Publication:
+    """Score all buyers, divide them into ``k`` clusters, and replace the customer_segmentation table."""
     buyers = buyer_features(features)
     cuts, clustered = run_together(
-        warehouse.spark, lambda: rfm.exact_cuts(buyers), lambda: clusters.kmeans_clusters(buyers, seed=seed)
-    )
-    stored = warehouse.publish("customer_segmentation", rfm.score_buyers(clustered, cuts))
-    return _report(
-        "customer_segmentation",
-        stored,
-        clusters=clusters.cluster_profile(segments.with_labels(buyers, as_labels(stored))).orderBy("cluster_no"),
-        rfm_segments=segments.distribution(stored, "rfm_segment"),
+        warehouse.spark, lambda: rfm.exact_cuts(buyers), lambda: clusters.kmeans_clusters(buyers, k, starts, seed)
     )
+    return _publish_segments(warehouse, rfm.score_buyers(clustered, cuts), clusters.names_for(k))
 
 
 def as_labels(segmentation: DataFrame) -> DataFrame:
@@ -56,17 +55,50 @@ def as_labels(segmentation: DataFrame) -> DataFrame:
     return segmentation.selectExpr("user_id", "cluster AS cluster_no", "cluster_label")
 
 
-def explain_segments(warehouse: Warehouse, features: DataFrame, labels: DataFrame, seed: int = SEED) -> Publication:
+def explain_segments(
+    warehouse: Warehouse, features: DataFrame, labels: DataFrame, *, trees: int = TREES, seed: int = SEED
+) -> Publication:
     """Measure how much each feature matters to each cluster, and replace segment_explanation."""
     labeled = segments.with_labels(entities.buyers(features).select("user_id", *FEATURES), labels)
-    forest = fit_forest(labeled, seed=seed)
-    stored = warehouse.publish("segment_explanation", feature_importance(forest))
+    forest = fit_forest(labeled, trees, seed=seed)
+    stored = warehouse.publish("segment_explanation", shapley.feature_importance(forest))
     return _report("segment_explanation", stored, labels=segments.distribution(forest.buyers, "cluster_label"))
 
 
+def study_segments(
+    warehouse: Warehouse,
+    features: DataFrame,
+    *,
+    ks: Iterable[int] = clusters.SWEPT_COUNTS,
+    starts: int = kmeans.STARTS,
+    trees: int = 100,
+    seed: int = SEED,
+) -> Publication:
+    """Try several numbers of clusters, adopt the one with the best silhouette, and explain its clusters.
+
+    cluster_count_sweep, customer_segmentation and segment_explanation are replaced together. If no count
+    is below the number of distinct buyers, they are left empty.
+
+    Returns:
+        As rows, each buyer's k, silhouette and cluster, with the probability, base_value and six
+        attributions (shap) of that cluster.
+    """
+    buyers = buyer_features(features)
+    sweep, clustered = clusters.adopt_best(buyers, ks, starts, seed)
+    attribution = shapley.Attribution(fit_forest(clustered.withColumnRenamed("cluster", "cluster_no"), trees, seed=seed))
+    with warehouse.release() as draft:
+        counts = draft.publish("cluster_count_sweep", sweep).orderBy("k").collect()
+        draft.publish("segment_explanation", attribution.importance())
+        names = clusters.numbered_names(max((row.k for row in counts), default=0))
+        published = _publish_segments(draft, rfm.score_buyers(clustered, rfm.exact_cuts(buyers)), names)
+    explained = attribution.for_own_cluster().withColumnRenamed("cluster_no", "cluster")
+    rows = explained.select("user_id", "k", "silhouette", "cluster", "probability", "base_value", "shap")
+    return Publication(rows, published.row_count, published.reports | {"sweep": counts})
+
+
 def replace_scores(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
     """Replace the rfm_segments table with newly scored buyers, and return the moves between segments."""
-    previous = materialize(warehouse.table("rfm_segments").read_or_empty().select("user_id", "rfm_segment"))
+    previous = warehouse.table("rfm_segments").read()
     return segments.migration(previous, warehouse.publish("rfm_segments", scores))
 
 
@@ -74,10 +106,10 @@ def recommend_products(
     warehouse: Warehouse,
     events: DataFrame,
     products: DataFrame,
+    settings: AlsSettings = AlsSettings(),
     *,
     users: int | None = None,
     evaluated_users: int | None = None,
-    seed: int = SEED,
 ) -> Publication:
     """Train on all clean events, and replace product_recommendations with ten unseen products per user.
 
@@ -87,21 +119,53 @@ def recommend_products(
         evaluated_users: Measure the fit on a random sample of this size; by default all.
     """
     interactions = materialize(interaction_scores(events))
-    factors = fit_als(interactions, seed=seed)
-
-    def for_sample(size: int | None, purpose: str) -> Factors:
-        return factors if size is None else factors.of_users(sample_users(interactions, size, f"{purpose}:{seed}"))
-
-    lists = recommend_top_n(for_sample(users, "recommend"), exclude=interactions)
-    stored = warehouse.publish("product_recommendations", lists)
+    factors = fit_als(interactions, settings)
+    listed, evaluated = samples = [
+        None if size is None else materialize(sample_users(interactions, size, f"{purpose}:{settings.seed}"))
+        for purpose, size in (("recommend", users), ("evaluate", evaluated_users))
+    ]
+    if all(sample is not None for sample in samples):
+        factors = factors.of_users(stack(samples))
+
+    def among(sample: DataFrame | None, rows: DataFrame) -> DataFrame:
+        return rows if sample is None else rows.join(sample, "user_id", "left_semi")
+
+    ranked = materialize(scoring.rank_products(factors, interactions))
+    stored = warehouse.publish("product_recommendations", among(listed, scoring.unseen_lists(ranked)))
     return _report(
         "product_recommendations",
         stored,
-        training_fit=training_fit(for_sample(evaluated_users, "evaluate"), interactions),
+        training_fit=evaluation.fit_of_ranking(ranked, among(evaluated, interactions)),
         preview=lookups.recommendation_preview(stored, products),
     )
 
 
+def tune_recommender(
+    warehouse: Warehouse, events: DataFrame, products: DataFrame, first_test_day: date, candidates: Sequence[AlsSettings]
+) -> Publication:
+    """Compare settings on the days from ``first_test_day``, then refit the best on all events and publish its lists.
+
+    recommender_tuning and product_recommendations are replaced together, or not at all.
+
+    Returns:
+        As rows the comparison, and as row_count the number of recommendations.
+    """
+    with warehouse.release() as draft:
+        trials = draft.publish("recommender_tuning", evaluation.compare_settings(events, first_test_day, candidates))
+        best = candidates[trials.where("is_best").first().setting_no - 1]
+        log.info("chose %s", best)
+        published = recommend_products(draft, events, products, best)
+    return Publication(trials, published.row_count, published.reports)
+
+
+def _publish_segments(warehouse: Warehouse, scored: DataFrame, names: Mapping[int, str]) -> Publication:
+    stored = warehouse.publish("customer_segmentation", scored)
+    profile = clusters.cluster_profile(scored.withColumnRenamed("cluster", "cluster_no"), names).orderBy("cluster_no")
+    return _report(
+        "customer_segmentation", stored, clusters=profile, rfm_segments=segments.distribution(stored, "rfm_segment")
+    )
+
+
 def _report(table: str, stored: DataFrame, **summaries: DataFrame) -> Publication:
     actions = (summary.collect for summary in summaries.values())
     row_count, *collected = run_together(stored.sparkSession, stored.count, *actions)

@@ -16,6 +16,16 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.session_funnel(Shop(spark, data_dir).events)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's new users over time: how many come back, how many buy and what they spend."""
+    return behaviour.cohort_retention(Shop(spark, data_dir).events)
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the ten that shoppers most often touch in the same visit."""
+    return behaviour.related_products(Shop(spark, data_dir).events)
+
+
 def cart_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart of the event log, bought within the hour or abandoned."""
     return behaviour.cart_outcomes(Shop(spark, data_dir).events)

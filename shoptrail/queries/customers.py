@@ -79,6 +79,11 @@ def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_count_sweep(Shop(spark, data_dir).buyers)
 
 
+def segmentation_study(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Adopt the best of two to eight clusters, publish them, and explain each buyer's place in theirs."""
+    return models.study_segments(open_warehouse(spark, location), Shop(spark, data_dir).features).rows
+
+
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the labelled clusters stand apart."""
     shop = Shop(spark, data_dir)

@@ -52,8 +52,7 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key figures, top brands, top categories and cluster sizes in one table."""
     shop = Shop(spark, data_dir)
-    shown = ("user_id", *slicing.PRODUCT_FILTERS)
-    sales = materialize(shop.sales(*shown).select(*shown, "is_purchase", "price"))
+    sales = materialize(shop.sales("user_id", *slicing.PRODUCT_FILTERS))
     return pages.business_summary(sales, shop.labels.join(sales.where("is_purchase = 1"), "user_id", "left_semi"))
 
 
@@ -79,13 +78,16 @@ def customer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def overview_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four panels of the overview page for every saved selection."""
     shop = Shop(spark, data_dir)
-    return pages.overview_page(shop.events, shop.customers, shop.read("report_filters"))
+    shown = ["user_id", "event_date", "event_type", *slicing.PRODUCT_FILTERS]
+    activity = materialize(reports.roll_up(shop.events, shown))
+    return pages.overview_page(activity, shop.customers_in(activity), shop.read("report_filters"))
 
 
 def segments_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two panels of the segments page for every saved selection."""
     shop = Shop(spark, data_dir)
-    return pages.segments_page(shop.customers, shop.interests, shop.read("report_filters"))
+    sales = materialize(shop.sales("user_id", "event_date", *slicing.PRODUCT_FILTERS))
+    return pages.segments_page(shop.customers_in(sales), sales, shop.read("report_filters"))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import star
 from shoptrail.plans.incremental import IncrementalSilver
 from shoptrail.queries.shop import LOG_PERIOD, Shop, open_warehouse
-from shoptrail.sources.tables import Table
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -40,7 +39,7 @@ def fact_purchases_append(spark: SparkSession, data_dir: str, location: str | No
     shop, warehouse = Shop(spark, data_dir), open_warehouse(spark, location)
     silver = IncrementalSilver(warehouse, LOG_PERIOD, follow=["fact_purchases"])
     silver.apply("log", shop.bronze)
-    silver.apply_feed(shop.read("event_feed"), rewrite=False)
+    silver.apply_feed(shop.read("event_feed"))
     return warehouse.read("fact_purchases")
 
 
@@ -50,6 +49,6 @@ def _follow_feed(spark: SparkSession, data_dir: str, location: str | None, name:
     table = warehouse.table(name)
     silver = IncrementalSilver(warehouse, LOG_PERIOD, follow=[name])
     silver.apply("log", shop.bronze)
-    before = Table(spark, warehouse.state_path(f"{name}_before_feed"), table.schema).write_once(table.read)
-    silver.apply_feed(shop.read("event_feed"), rewrite=False)
+    before = table.read()
+    silver.apply_feed(shop.read("event_feed"))
     return before, table.read()

@@ -5,12 +5,14 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail.operators import cleaning, entities, rfm, segments, star
+from shoptrail.operators import cleaning, entities, reports, rfm, segments, star
 from shoptrail.operators.combining import stack
 from shoptrail.operators.factors import Factors, usable_vectors
 from shoptrail.operators.interactions import interaction_scores
 from shoptrail.plans.models import buyer_features
+from shoptrail.session import materialize
 from shoptrail.settings import Settings
 from shoptrail.sources import schemas
 from shoptrail.sources.warehouse import Warehouse
@@ -55,12 +57,18 @@ class Shop:
         return self._spark.read.schema(schemas.ddl(INPUTS[name])).parquet(f"{self._data_dir}/{name}.parquet")
 
     def sales(self, *columns: str) -> DataFrame:
-        """The clean purchases, plus an otherwise blank row for each value of ``columns`` that any event has.
+        """The clean purchases, plus a row without a price for each value of ``columns`` that other events have."""
+        return cleaning.clean_sales(self.bronze, columns, self._period.max_events)
 
-        That is enough for figures that count only purchases. Views are most of the log, and
-        this way they are neither deduplicated nor shuffled with all their columns.
-        """
-        return stack([self.events.where("event_type = 'purchase'"), self.events.select(*columns).distinct()])
+    def spending_in(self, activity: DataFrame) -> DataFrame:
+        """Recency, frequency, spend and order value of the buyers in sales or a roll-up by user and date."""
+        last_seen = F.max("event_date").alias("last_seen_date")
+        users = activity.groupBy("user_id").agg(last_seen, *reports.additive_measures(activity))
+        return materialize(entities.buyer_spending(users, self._period.last_day))
+
+    def customers_in(self, activity: DataFrame) -> DataFrame:
+        """``customers``, from rows that a page has at hand instead of from another pass over the log."""
+        return segments.with_labels(rfm.score_buyers(self.spending_in(activity)), self.labels)
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -100,9 +108,7 @@ class Shop:
     @cached_property
     def buyer_spending(self) -> DataFrame:
         """Recency, frequency, spend and order value of all buyers, materialized."""
-        users = entities.user_summary(self.sales("user_id", "event_date"))
-        features = entities.customer_features(users, self._period.last_day)
-        return buyer_features(features, [*rfm.MEASURES, "avg_order_value"])
+        return self.spending_in(self.sales("user_id", "event_date"))
 
     @cached_property
     def scored_buyers(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import entities, quality, star
 from shoptrail.plans import build
+from shoptrail.plans.questions import ask
 from shoptrail.plans.refresh import refresh
 from shoptrail.queries.shop import FEED_PERIOD, INPUTS, LOG_PERIOD, Shop, open_warehouse
 from shoptrail.sources.warehouse import Warehouse
@@ -13,9 +14,8 @@ PURCHASES_BY_WEEKEND_CATEGORY_AND_TIER = """
            count(*) AS purchases,
            count(DISTINCT user_id) AS buyers,
            sum(purchase_price) AS revenue
-    FROM fact_purchases
+    FROM product_purchases
     JOIN dim_date USING (date_id)
-    JOIN dim_product USING (product_id)
     JOIN dim_user USING (user_id)
     WHERE date_day BETWEEN :first_day AND :last_day
     GROUP BY is_weekend, category_level1, buyer_segment
@@ -32,6 +32,16 @@ def silver_users(spark: SparkSession, data_dir: str, location: str | None = None
     return _publish(location, "silver_users", entities.user_summary(Shop(spark, data_dir).events))
 
 
+def dim_date(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store the calendar dimension of the log's period, check its key, and warn of events outside it."""
+    return build.publish_calendar(open_warehouse(spark, location), Shop(spark, data_dir).bronze, LOG_PERIOD)
+
+
+def product_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store the versioned product dimension: which category and brand each product had when."""
+    return _publish(location, "product_history", entities.product_history(Shop(spark, data_dir).events))
+
+
 def dim_product(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the product dimension, and check its key."""
     return _publish(location, "dim_product", Shop(spark, data_dir).products, key="product_id")
@@ -88,7 +98,7 @@ def star_integrity(spark: SparkSession, data_dir: str, location: str | None = No
 def warehouse_sql(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the warehouse and ask it, in SQL, for purchases by weekend, category and buyer tier."""
     period = {"first_day": LOG_PERIOD.first_day, "last_day": LOG_PERIOD.last_day}
-    return _built(spark, data_dir, location).sql(PURCHASES_BY_WEEKEND_CATEGORY_AND_TIER, period)
+    return ask(_built(spark, data_dir, location), PURCHASES_BY_WEEKEND_CATEGORY_AND_TIER, period)
 
 
 def refresh_after_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -99,9 +109,10 @@ def refresh_after_load(spark: SparkSession, data_dir: str, location: str | None
 
 
 def _publish(location: str | None, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
-    stored = open_warehouse(rows.sparkSession, location).publish(name, rows, presorted=name in build.FACTS)
-    if key is not None:
-        quality.require_key(stored, key)
+    with open_warehouse(rows.sparkSession, location).release() as draft:
+        stored = draft.publish(name, rows, presorted=name in build.FACTS)
+        if key is not None:
+            quality.require_key(stored, key)
     return stored
 
 

@@ -24,17 +24,14 @@ class Settings:
         first_day: First day of the calendar dimension.
         last_day: Last day of the calendar, and the day that recency is measured to.
         max_events: The bot limit.
-        buckets: Hash partitions of each table that is updated by key. An update
-            rewrites only the buckets it touches, so raise this with the table size.
     """
 
     first_day: date
     last_day: date
     max_events: int = MAX_EVENTS_PER_USER
-    buckets: int = 8
 
     def __post_init__(self) -> None:
         if self.last_day < self.first_day:
             raise ValueError(f"last_day {self.last_day} is before first_day {self.first_day}")
-        if self.max_events < 1 or self.buckets < 1:
-            raise ValueError("max_events and buckets must be positive")
+        if self.max_events < 1:
+            raise ValueError("max_events must be positive")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.session import new_folder
 from shoptrail.sources import files
 from shoptrail.sources.schemas import EVENT
 
@@ -29,11 +30,40 @@ SPELLINGS = {
 # A field is enclosed in double quotes, with inner quotes doubled, or runs to the next comma.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
 
+# Put before the name of a copy, to make a file readable that Spark would pass over.
+_VISIBLE_COPY = "shoptrail-visible-copy-of-"
+
+
+def export_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The given files, and the exports in the given folders.
+
+    In a folder, names that start with '_' or '.' are markers or unfinished uploads, unless they end in '.csv'.
+
+    Raises:
+        FileNotFoundError: One of the paths does not exist.
+    """
+    if missing := [path for path in paths if not files.exists(spark, path)]:
+        raise FileNotFoundError(f"nothing was read; missing: {', '.join(missing)}")
+    found = []
+    for path in paths:
+        if not files.is_folder(spark, path):
+            found.append(path)
+            continue
+        names = files.list_names(spark, path, hidden_too=True)
+        found += [f"{path}/{name}" for name in names if not files.is_hidden(name) or name.lower().endswith(".csv")]
+    return found
+
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of the given files or folders: file_name, line_text, is_header."""
-    text = spark.read.text([files.literal_path(path) for path in paths], lineSep="\n")
-    return _describe_lines(text)
+
+    def readable(path: str) -> str:
+        if files.is_hidden(path):
+            original, path = path, f"{new_folder(spark, 'hidden-export')}/{_VISIBLE_COPY}{files.name_of(path)}"
+            files.copy(spark, original, path)
+        return files.literal_path(path)
+
+    return _describe_lines(spark.read.text(list(map(readable, export_paths(spark, paths))), lineSep="\n"))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,9 +72,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     Spark's file stream reads other files twice when one name looks like a glob pattern,
     so such a name fails the stream instead.
     """
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(**files.stream_options(files_per_batch))
     name = F.col("file_name")
     refusal = F.raise_error(F.concat(F.lit("a streamed file must not be named like a glob pattern: "), name))
     checked_name = F.when(F.col("is_header") & name.rlike(files.GLOB_CHARACTERS), refusal).otherwise(name)
@@ -56,12 +84,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The reason is ``field_count``, or the name of the leftmost unreadable column.
     """
-    split = _split_lines(lines)
-    typed = split.withColumns({name: _read_as(_raw(name), kind) for name, kind in EVENT.items()})
+    columns = list(enumerate(EVENT.items(), start=1))
+    typed = split_lines(lines).withColumns({name: read_field(position, kind) for position, (name, kind) in columns})
+    typed = typed.withColumn("price", F.when(F.abs("price") < float("inf"), F.col("price")))
     reason = F.when(~F.col("is_complete"), "field_count")
-    for name, kind in EVENT.items():
+    for position, (name, kind) in columns:
         if kind in SPELLINGS:
-            reason = reason.when(_raw(name).isNotNull() & F.col(name).isNull(), name)
+            reason = reason.when(field_text(position).isNotNull() & F.col(name).isNull(), name)
     status = (
         F.when(F.col("is_skipped"), "skipped")
         .when(F.col("reason").isNotNull(), "malformed")
@@ -82,7 +111,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
     All lines of nine fields count, so a single stray value shows up as drift.
     """
-    split = _split_lines(lines)
+    split = split_lines(lines)
     profiles = [
         _column_profile(position, name, declared)
         for position, (name, declared) in enumerate(EVENT.items(), start=1)
@@ -101,11 +130,49 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def infer_columns(lines: DataFrame) -> DataFrame:
+    """position, column_name and column_type of one file's columns, from its header and all its lines."""
+    header = lines.where("is_header").select(_fields(F.col("line_text"))).first()
+    if header is None or header[0] is None:
+        raise ValueError("the file that is to fix the columns has no readable header")
+    profiles = (_column_profile(position, name, "string") for position, name in enumerate(header[0], start=1))
+    profiled = split_lines(lines, len(header[0])).agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
+    return profiled.select("position", "column_name", F.col("inferred_type").alias("column_type"))
+
+
+def split_lines(lines: DataFrame, width: int = len(EVENT)) -> DataFrame:
+    """Add is_skipped, is_complete (the line has ``width`` fields) and the columns that ``field_text`` names."""
+    line = F.col("line_text")
+    texts = (F.when(F.col("is_complete"), F.nullif(F.get("fields", place), F.lit(""))) for place in range(width))
+    # Passing the fields through a generator keeps later filters from being pushed
+    # below this point, where they would split the line again for every field they use.
+    return (
+        lines.withColumn("is_skipped", F.col("is_header") | (line == ""))
+        .withColumn("fields", F.explode_outer(F.array(F.when(~F.col("is_skipped"), _fields(line)))))
+        .withColumn("is_complete", F.array_size("fields").eqNullSafe(width))
+        .withColumns({f"field_{position}": text for position, text in enumerate(texts, start=1)})
+        .drop("fields")
+    )
+
+
+def field_text(position: int) -> Column:
+    """The text of a field, counted from 1, of ``split_lines``; null if it is empty or the line is not usable."""
+    return F.col(f"field_{position}")
+
+
+def read_field(position: int, kind: str) -> Column:
+    """The value of a field, or null if it is not a ``kind``."""
+    field = field_text(position)
+    if kind not in SPELLINGS:
+        return field
+    return F.when(field.rlike(rf"\A{SPELLINGS[kind]}\z"), field.try_cast(kind))
+
+
 def _column_profile(position: int, name: str, declared: str) -> Column:
-    filled = F.count(_raw(name))
+    filled = F.count(field_text(position))
     inferred = F.when(filled == 0, "string")
     for kind in SPELLINGS:
-        inferred = inferred.when(F.count(_read_as(_raw(name), kind)) == filled, kind)
+        inferred = inferred.when(F.count(read_field(position, kind)) == filled, kind)
     return F.struct(
         F.lit(position).alias("position"),
         F.lit(name).alias("column_name"),
@@ -120,7 +187,8 @@ def _describe_lines(text: DataFrame) -> DataFrame:
     # split that starts at byte 0 begins. No line numbers, and no shuffle, are needed.
     starts_split = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()
     offset = F.col("_metadata.file_block_start")
-    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    original_name = F.replace(F.col("_metadata.file_name"), F.lit(_VISIBLE_COPY))
+    escaped_name = F.replace(original_name, F.lit("+"), F.lit("%2B"))
     line = F.col("value")
     return text.select(
         F.url_decode(escaped_name).alias("file_name"),
@@ -139,43 +207,13 @@ def _differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(differs)
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
-    """Add is_skipped, is_complete and the text of each field, null unless the line is usable."""
-    line = F.col("line_text")
-    quoted_fields = F.transform(
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1), _unquote
-    )
-    fields = (
-        F.when(F.col("is_skipped"), None)
-        .when(~line.contains('"'), F.split(line, ","))
-        .when(line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(EVENT) - 1}}}\z"), quoted_fields)
-    )
-    # Passing the fields through a generator keeps later filters from being pushed
-    # below this point, where they would split the line again for every field they use.
-    return (
-        lines.withColumn("is_skipped", F.col("is_header") | (line == ""))
-        .withColumn("fields", F.explode_outer(F.array(fields)))
-        .withColumn("is_complete", F.array_size("fields").eqNullSafe(len(EVENT)))
-        .withColumns(
-            {
-                f"raw_{name}": F.when(F.col("is_complete"), F.nullif(F.get("fields", index), F.lit("")))
-                for index, name in enumerate(EVENT)
-            }
-        )
-    )
+def _fields(line: Column) -> Column:
+    """A line's fields, or null if a quote is not closed where its field ends."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    well_quoted = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, F.transform(quoted, _unquote))
 
 
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _raw(name: str) -> Column:
-    return F.col(f"raw_{name}")
-
-
-def _read_as(field: Column, kind: str) -> Column:
-    """The value of a field, or null if it is not a ``kind``."""
-    if kind not in SPELLINGS:
-        return field
-    return F.when(field.rlike(rf"\A{SPELLINGS[kind]}\z"), field.try_cast(kind))

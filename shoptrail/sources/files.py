@@ -1,17 +1,22 @@
-"""Listings and marker files on any file system that Spark can reach.
+"""Listings and small files on any file system that Spark can reach.
 
-Nothing here deletes or moves a file.
+Nothing here deletes, moves or overwrites a file.
 """
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 GLOB_CHARACTERS = r"[*?\[\]{}\\]"
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,13 +26,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, less those that Spark hides; none if it is absent."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def name_of(path: str) -> str:
+    """The last level of a path."""
+    return path.rpartition("/")[2]
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over a file because of its name."""
+    return name_of(path).startswith(("_", "."))
+
+
+def stream_options(files_per_batch: int | None) -> dict[str, object]:
+    """Options of a file stream, which by default ignores a file that is a week older than the newest."""
+    options: dict[str, object] = {"maxFileAge": "36500d"}
+    return options if files_per_batch is None else options | {"maxFilesPerTrigger": files_per_batch}
+
+
+def list_names(spark: SparkSession, folder: str, *, hidden_too: bool = False) -> list[str]:
+    """The sorted names in a folder; none if it is absent."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    # One call to the JVM, instead of three for every file.
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(name for name in map(name_of, joined.split("\0")) if name and (hidden_too or not is_hidden(name)))
 
 
 def count_entries(spark: SparkSession, folder: str) -> int:
@@ -42,6 +71,28 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that must not exist yet."""
+    ends = (*_locate(spark, source), *_locate(spark, target))
+    delete_source = overwrite = False
+    utilities = _java_class(spark, "org.apache.hadoop.fs.FileUtil")
+    utilities.copy(*ends, delete_source, overwrite, spark._jsc.hadoopConfiguration())
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(GLOB_CHARACTERS, r"\\\g<0>", path)

@@ -81,6 +81,14 @@ USER = {
     **_TYPE_TOTALS,
     **_typed("double", "total_spent", "avg_order_value"),
 }
+USER_ACTIVITY = {
+    "user_id": "bigint",
+    "days": "array<date>",
+    "sessions": "array<string>",
+    "total_events": "bigint",
+    **_TYPE_TOTALS,
+    "total_spent": "double",
+}
 
 # Gold layer
 
@@ -92,6 +100,15 @@ DIM_DATE = {
     "is_weekend": "boolean",
 }
 DIM_PRODUCT = {"product_id": "bigint", **_ATTRIBUTES, **_PRICES, **_TYPE_TOTALS}
+PRODUCT_VERSION = {
+    "product_id": "bigint",
+    "version": "int",
+    **_typed("string", "category_code", "brand"),
+    **_typed("date", "valid_from", "valid_to"),
+    "is_current": "boolean",
+    "events": "bigint",
+    **_typed("double", "min_price", "max_price"),
+}
 DIM_USER = {**USER, "buyer_segment": "string"}
 FACT_EVENT = {
     **_typed("bigint", "event_sk", "user_id", "product_id"),
@@ -136,6 +153,7 @@ RFM_SEGMENT = {
     **_RFM_SCORES,
 }
 SEGMENTATION = {"user_id": "bigint", "cluster": "int", "cluster_label": "string", **_RFM_SCORES}
+CLUSTER_COUNT = {"k": "int", "inertia": "double", "silhouette": "double", "is_best": "boolean"}
 FEATURE_IMPORTANCE = {
     "cluster_no": "int",
     **_typed("string", "feature", "cluster_label"),
@@ -143,6 +161,14 @@ FEATURE_IMPORTANCE = {
     "mean_abs_shap": "double",
 }
 RECOMMENDATION = {"user_id": "bigint", "product_id": "bigint", "rank": "int", "score": "double"}
+RECOMMENDER_TRIAL = {
+    **_typed("int", "setting_no", "factors"),
+    "regularisation": "double",
+    "rounds": "int",
+    **_typed("bigint", "seed", "users"),
+    **_typed("double", "precision_at_k", "recall_at_k"),
+    "is_best": "boolean",
+}
 RULE_RESULT = {
     **_typed("string", "table_name", "column_name", "rule"),
     "failures": "bigint",

@@ -1,21 +1,17 @@
-"""A table stored as a plain Parquet folder, with the write modes the jobs need."""
+"""A plain Parquet folder with a declared schema."""
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.hashing import bucket
-from shoptrail.session import run_together
 from shoptrail.sources import files
 from shoptrail.sources.schemas import Schema, ddl
 
-# Options of Hadoop's output committer.
-_WORK_FOLDER = "mapreduce.job.application.attempt.id"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -40,26 +36,13 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder with a declared schema. One writer at a time is assumed."""
+    """A folder that is written whole: a job's own bookkeeping, or one part of a ``VersionedTable``."""
 
     spark: SparkSession
     path: str
     schema: Schema
     partitioning: Partitioning | None = None
 
-    def exists(self) -> bool:
-        """Whether anything was ever written here."""
-        return files.exists(self.spark, self.path)
-
-    def is_complete(self) -> bool:
-        """Whether the last ``replace`` ran to its end."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
-
-    def bucketed(self, key: str, buckets: int) -> Table:
-        """The same table, laid out in hash partitions of ``key`` so that it can be merged into."""
-        layout = Partitioning("bucket", "int", lambda: bucket(buckets, key))
-        return replace(self, partitioning=layout)
-
     def partition(self, value: object) -> Table:
         """One partition, as a table of its own."""
         column = self.partitioning.column
@@ -70,83 +53,42 @@ class Table:
         """The values, as text, of the partitions that have a folder."""
         return [name.partition("=")[2] for name in files.list_names(self.spark, self.path)]
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` belong in."""
-        return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
-
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The stored rows. If partitions are named, no other folder is even listed."""
         paths = [self.path]
         if partitions is not None:
-            paths = [part.path for part in map(self.partition, partitions) if part.exists()]
-        if not paths:
-            return no_rows(self.spark, self.schema)
+            paths = [part.path for part in map(self.partition, partitions) if files.exists(self.spark, part.path)]
         layout = self.partitioning
         on_disk = {**self.schema, layout.column: layout.kind} if layout else self.schema
-        reader = self.spark.read.schema(ddl(on_disk)).option("basePath", self.path)
-        return reader.parquet(*map(files.literal_path, paths)).select(*self.schema)
+        return read_folders(self.spark, self.path, paths, on_disk).select(*self.schema)
 
-    def read_or_empty(self) -> DataFrame:
-        """Like ``read``, but a table that was never written has no rows."""
-        return self.read() if self.exists() else no_rows(self.spark, self.schema)
-
-    def replace(self, rows: DataFrame, *, presorted: bool = False) -> None:
-        """Make ``rows`` the whole table. ``presorted`` rows already come grouped by partition."""
-        writer = self._writer(rows, presorted).option("partitionOverwriteMode", "static")
-        writer.option(_MARK_SUCCESS, True).mode("overwrite").parquet(self.path)
+    def write(self, rows: DataFrame, *, presorted: bool = False) -> None:
+        """Make ``rows`` the whole folder. ``presorted`` rows already come grouped by partition."""
+        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()))
+        writer = rows.write
+        if layout := self.partitioning:
+            rows = rows.withColumn(layout.column, layout.value())
+            # Unlike a repartition, this splits a crowded partition over many tasks.
+            writer = (rows if presorted else rows.hint("rebalance", layout.column)).write.partitionBy(layout.column)
+        writer.option("partitionOverwriteMode", "static").option(_MARK_SUCCESS, True).parquet(self.path, "overwrite")
 
     def write_once(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """Store the result of ``build`` unless an earlier run did, and return the stored rows."""
-        if not self.is_complete():
-            self.replace(build())
+        """Store the result of ``build`` unless an earlier run finished doing so, and return the stored rows."""
+        if not files.exists(self.spark, f"{self.path}/_SUCCESS"):
+            self.write(build())
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, creating the table if it is absent."""
-        # Appends share a work folder by default, and would publish what a crashed one left in it.
-        writer = self._writer(rows, presorted=False).option(_WORK_FOLDER, secrets.randbelow(2**31))
-        writer.mode("append").parquet(self.path)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` belong in, and leave the files of the others alone."""
-        writer = self._writer(rows, presorted=False).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-
-    def merge(self, step: object, partitions: Sequence, *, remove: DataFrame, add: DataFrame) -> None:
-        """Rewrite some partitions: drop the rows that match ``remove`` on its columns, add ``add``.
-
-        Spark swaps partitions one by one, and a stop in between could lose one. Their
-        new content is therefore staged in a hidden folder first. Calling again with the
-        same ``step`` publishes what was staged and applies nothing twice. A partition
-        that loses all its rows keeps a folder without any.
-        """
-        if not partitions:
-            return
-        staged = Table(self.spark, f"{self.path}/_staging/rows", self.schema)
-        marker = f"{staged.path}/_STAGED_{step}"
-        if not files.exists(self.spark, marker):
-            kept = self.read(partitions).join(remove, remove.columns, "left_anti")
-            staged.replace(kept.unionByName(add.select(*self.schema)))
-            files.touch(self.spark, marker)
-        rows = staged.read()
-        _, filled = run_together(self.spark, lambda: self.replace_partitions(rows), lambda: self.partitions_of(rows))
-        for emptied in map(self.partition, set(partitions) - set(filled)):
-            emptied.replace(no_rows(self.spark, emptied.schema))
-
-    def upsert(self, step: object, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Merge in stored or materialized ``rows``, replacing the rows that have the same keys."""
-        self.merge(step, self.partitions_of(rows), remove=rows.select(*keys), add=rows)
-
-    def _writer(self, rows: DataFrame, presorted: bool) -> DataFrameWriter:
-        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()))
-        layout = self.partitioning
-        if layout is None:
-            return rows.write
-        rows = rows.withColumn(layout.column, layout.value())
-        if not presorted:
-            # Unlike a repartition, this splits a crowded partition over many tasks.
-            rows = rows.hint("rebalance", layout.column)
-        return rows.write.partitionBy(layout.column)
+
+def read_folders(spark: SparkSession, base: str, paths: Sequence[str], schema: Schema) -> DataFrame:
+    """Parquet folders below ``base``, whose ``column=value`` levels fill columns of ``schema``."""
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(ddl(schema)).option("basePath", base).parquet(*map(files.literal_path, paths))
+
+
+def text_rows(spark: SparkSession, column: str, texts: Sequence[str]) -> DataFrame:
+    """A frame of one string column."""
+    return spark.createDataFrame(pa.table({column: pa.array(texts, pa.string())}))
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.dates import utc_date
 from shoptrail.session import new_folder
-from shoptrail.sources import schemas
-from shoptrail.sources.tables import Partitioning, Table
+from shoptrail.sources import files, schemas
+from shoptrail.sources.tables import Partitioning
+from shoptrail.sources.versions import VersionedTable
 
 
 class TableSpec(NamedTuple):
@@ -28,61 +30,86 @@ def by_day_of(instant: str) -> Partitioning:
     return Partitioning("day", "date", lambda: utc_date(instant))
 
 
-_BY_LOAD = Partitioning("load_id", "string")
 _BY_DATE = Partitioning("event_date", "date")
 _BY_DATE_KEY = Partitioning("date_id", "int")
 
 TABLES = {
-    "bronze_events_raw": TableSpec("bronze", schemas.BRONZE_EVENT, _BY_LOAD),
-    "csv_quarantine": TableSpec("bronze", schemas.QUARANTINED_LINE, _BY_LOAD),
-    "loaded_files": TableSpec("bronze", schemas.LOADED_FILE, _BY_LOAD),
+    "bronze_events_raw": TableSpec("bronze", schemas.BRONZE_EVENT),
+    "csv_quarantine": TableSpec("bronze", schemas.QUARANTINED_LINE),
+    "loaded_files": TableSpec("bronze", schemas.LOADED_FILE),
     "silver_events": TableSpec("silver", schemas.CLEAN_EVENT, _BY_DATE),
     "rejected_events": TableSpec("silver", schemas.REJECTED_EVENT),
     "silver_products": TableSpec("silver", schemas.PRODUCT),
     "silver_users": TableSpec("silver", schemas.USER),
     "dim_date": TableSpec("gold", schemas.DIM_DATE),
     "dim_product": TableSpec("gold", schemas.DIM_PRODUCT),
+    "product_history": TableSpec("gold", schemas.PRODUCT_VERSION),
     "dim_user": TableSpec("gold", schemas.DIM_USER),
     "fact_events": TableSpec("gold", schemas.FACT_EVENT, _BY_DATE_KEY),
     "fact_purchases": TableSpec("gold", schemas.FACT_PURCHASE, _BY_DATE_KEY),
     "customer_features": TableSpec("gold", schemas.CUSTOMER_FEATURES),
     "rfm_segments": TableSpec("gold", schemas.RFM_SEGMENT),
     "customer_segmentation": TableSpec("gold", schemas.SEGMENTATION),
+    "cluster_count_sweep": TableSpec("gold", schemas.CLUSTER_COUNT),
     "segment_explanation": TableSpec("gold", schemas.FEATURE_IMPORTANCE),
     "product_recommendations": TableSpec("gold", schemas.RECOMMENDATION),
+    "recommender_tuning": TableSpec("gold", schemas.RECOMMENDER_TRIAL),
     "quality_report": TableSpec("gold", schemas.RULE_RESULT),
     "dashboard_cube": TableSpec("gold", schemas.CUBE_CELL),
     "active_user_sketches": TableSpec("gold", schemas.USER_SKETCH),
     "daily_revenue": TableSpec("gold", schemas.DAILY_REVENUE),
     "live_events": TableSpec("live", schemas.EVENT, by_day_of("event_time")),
     "set_aside_deliveries": TableSpec("live", schemas.SET_ASIDE_DELIVERY, by_day_of("arrived_at")),
-    "bot_alerts": TableSpec("live", schemas.BOT_ALERT, Partitioning("step", "int")),
+    "bot_alerts": TableSpec("live", schemas.BOT_ALERT),
     "hourly_funnel": TableSpec("live", schemas.HOURLY_FUNNEL, by_day_of("window_start")),
     "cart_outcomes": TableSpec("live", schemas.CART_OUTCOME, by_day_of("carted_at")),
     "cluster_revenue": TableSpec("live", schemas.CLUSTER_REVENUE, _BY_DATE),
     "feed_quality": TableSpec("live", schemas.FEED_QUALITY, by_day_of("window_start")),
 }
 
-# All warehouses of a session share the names of its views.
-_VIEW_NAMES = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables at ``<root>/<layer>/<name>``, and the jobs' own bookkeeping at ``<root>/state``."""
+    """Tables at ``<root>/<layer>/<name>``, and the jobs' own bookkeeping at ``<root>/state``.
+
+    Attributes:
+        pending: Set on the draft that ``release`` yields.
+    """
 
     spark: SparkSession
     root: str
+    pending: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse inside the cluster's shared folder."""
         return cls(spark, new_folder(spark, "warehouse"))
 
-    def table(self, name: str) -> Table:
+    @contextmanager
+    def release(self) -> Iterator[Warehouse]:
+        """Yield a draft whose writes reach readers together when the block ends, or never if it fails.
+
+        A release inside a draft is part of that draft's.
+        """
+        if self.pending:
+            yield self
+            return
+        draft = replace(self, pending=uuid.uuid4().hex)
+        yield draft
+        files.touch(self.spark, f"{self._releases}/{draft.pending}")
+
+    def table(self, name: str) -> VersionedTable:
         """The table of that name, whether or not it has been written."""
         spec = TABLES[name]
-        return Table(self.spark, f"{self.root}/{spec.layer}/{name}", spec.schema, spec.partitioning)
+        return self.table_at(f"{spec.layer}/{name}", spec.schema, spec.partitioning)
+
+    def state_table(self, name: str, schema: schemas.Schema, layout: Partitioning | None = None) -> VersionedTable:
+        """A job's own table, for state that must change in the same release as its output."""
+        return self.table_at(f"state/{name}", schema, layout)
+
+    def table_at(self, folder: str, schema: schemas.Schema, layout: Partitioning | None = None) -> VersionedTable:
+        """The table in a folder below the root."""
+        return VersionedTable(self.spark, f"{self.root}/{folder}", schema, self._releases, layout, self.pending)
 
     def state_path(self, name: str) -> str:
         """Where a job keeps what it needs in order to go on after a stop."""
@@ -96,22 +123,11 @@ class Warehouse:
         return table.read()
 
     def publish(self, name: str, rows: DataFrame, *, presorted: bool = False) -> DataFrame:
-        """Replace a table as a whole and return the stored rows."""
+        """Replace a table as a whole and return the stored rows. If the write fails, the old rows stay."""
         table = self.table(name)
         table.replace(rows, presorted=presorted)
         return table.read()
 
-    def stored_names(self) -> list[str]:
-        """The names of the tables that exist."""
-        return [name for name in TABLES if self.table(name).exists()]
-
-    def register_views(self, names: Iterable[str] | None = None) -> None:
-        """Make tables, by default all that exist, reachable by name from Spark SQL."""
-        for name in self.stored_names() if names is None else names:
-            self.read(name).createOrReplaceTempView(name)
-
-    def sql(self, question: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Answer SQL over the stored tables. ``:name`` markers are bound, never pasted in."""
-        with _VIEW_NAMES:
-            self.register_views()
-            return self.spark.sql(question, args=dict(parameters or {}))
+    @property
+    def _releases(self) -> str:
+        return f"{self.root}/releases"

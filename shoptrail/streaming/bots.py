@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.operators.cleaning import filter_valid_events
 from shoptrail.operators.combining import look_up
 from shoptrail.operators.ordering import top_rows
-from shoptrail.plans.bookkeeping import Journal, Step
+from shoptrail.plans.bookkeeping import Journal
 from shoptrail.plans.bot_counts import BotCounts
 from shoptrail.settings import MAX_EVENTS_PER_USER
 from shoptrail.sources.warehouse import Warehouse
@@ -30,18 +30,18 @@ def bot_alerts(
     journal = Journal(warehouse.spark, f"{state}/journal")
     counts = BotCounts(warehouse.spark, state, max_events)
 
-    def raise_alerts(step: Step, flagged: DataFrame) -> None:
-        initial = counts.initial().join(counts.new_bots([step.number]), "user_id", "left_semi")
+    def raise_alerts(step: int, flagged: DataFrame) -> None:
+        initial = counts.initial().join(counts.new_bots([step]), "user_id", "left_semi")
         alerts = flagged.join(initial, "user_id", "left").fillna({"initial_events": 0})
-        warehouse.table("bot_alerts").partition(step.number).replace(alerts)
+        warehouse.table("bot_alerts").append(alerts, str(step))
 
-    def count_history(step: Step) -> None:
-        bots = counts.add(step.number, filter_valid_events(history))
+    def count_history(step: int) -> None:
+        bots = counts.add(step, filter_valid_events(history))
         raise_alerts(step, bots.select("user_id", F.lit(None).alias("flagged_at")))
 
-    def count_arrivals(step: Step, valid: DataFrame) -> None:
-        counts.add(step.number, valid)
-        raise_alerts(step, _deciding_deliveries(valid, counts.new_bots([step.number]), max_events))
+    def count_arrivals(step: int, valid: DataFrame) -> None:
+        counts.add(step, valid)
+        raise_alerts(step, _deciding_deliveries(valid, counts.new_bots([step]), max_events))
 
     def handle(valid: DataFrame, batch: int) -> None:
         journal.run_once(f"stream_{batch}", lambda step: count_arrivals(step, valid))

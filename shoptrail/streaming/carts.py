@@ -11,10 +11,9 @@ from shoptrail.functions.literals import is_one_of
 from shoptrail.operators.behaviour import cart_outcomes
 from shoptrail.session import materialize
 from shoptrail.sources.schemas import EVENT
-from shoptrail.sources.tables import Table
 from shoptrail.sources.warehouse import Warehouse, by_day_of
 from shoptrail.streaming.feed import is_usable
-from shoptrail.streaming.runner import for_each_batch
+from shoptrail.streaming.runner import release_each_batch
 
 _PAIR = ["user_id", "product_id"]
 _ACTIVITY = {name: EVENT[name] for name in (*_PAIR, "event_type", "event_time")}
@@ -27,21 +26,19 @@ def cart_conversion(deliveries: DataFrame, warehouse: Warehouse, interval: str |
     and purchases of a busy account. Instead a cart is stored as abandoned at once, and
     is settled anew whenever its user carts or buys that product again.
     """
-    activity = Table(warehouse.spark, warehouse.state_path("cart_activity"), _ACTIVITY, by_day_of("event_time"))
-    outcomes = warehouse.table("cart_outcomes")
 
-    def settle(arrived: DataFrame, batch: int) -> None:
+    def settle(arrived: DataFrame, draft: Warehouse, step: str) -> None:
+        activity = draft.state_table("cart_outcomes", _ACTIVITY, by_day_of("event_time"))
         arrived = materialize(arrived.distinct())
-        # A batch that is repeated after a stop only adds copies, which change no outcome.
-        activity.append(arrived)
+        activity.append(arrived, step)
         cart_days = _with_neighbours(activity.partitions_of(arrived), -1)
         nearby = activity.read(_with_neighbours(cart_days, 1))
         involved = nearby.join(arrived.select(*_PAIR).distinct(), _PAIR, "left_semi")
         settled = cart_outcomes(involved).where(is_one_of(utc_date("carted_at"), cart_days))
-        outcomes.upsert(batch, materialize(settled), [*_PAIR, "carted_at"])
+        draft.table("cart_outcomes").upsert(step, [*_PAIR, "carted_at"], materialize(settled))
 
     relevant = deliveries.where(is_usable() & (F.col("event_type") != "view")).select(*_ACTIVITY)
-    return for_each_batch(relevant, warehouse, "cart_outcomes", settle, interval)
+    return release_each_batch(relevant, warehouse, "cart_outcomes", settle, interval)
 
 
 def _with_neighbours(days: list[date], offset: int) -> list[date]:

@@ -1,36 +1,32 @@
-"""Cleaning the live feed, and the figures that are kept on it in Spark's state store.
+"""Cleaning the live feed, and the figures that are kept on it.
 
-``deliveries`` is a stream of ``schemas.DELIVERY`` rows in order of arrival, give or take
-``ARRIVAL_DISORDER``. Events more than ``MAX_DELAY`` late are set aside, which is what
-bounds the state. Bots are not removed here.
+``deliveries`` is a stream of ``schemas.DELIVERY`` rows in any order. Whether a delivery is late
+depends on its own two times alone. A watermark would also drop punctual rows whose file was held
+up, so there is none: copies are recognised by the stored events of the days that a batch touches.
+Bots are not removed here.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.dates import utc_date
+from shoptrail.functions.dates import hour_start, utc_date
 from shoptrail.functions.exact import exact_sum
 from shoptrail.operators import cleaning
-from shoptrail.operators.combining import stack
+from shoptrail.operators.combining import not_in
 from shoptrail.operators.entities import purchase_price
 from shoptrail.operators.segments import with_label_or_default
-from shoptrail.session import materialize
+from shoptrail.plans.updates import add_to_totals, stored_like
+from shoptrail.session import materialize, run_together
 from shoptrail.settings import EVENT_TYPES
-from shoptrail.sources.schemas import EVENT, ddl
-from shoptrail.sources.tables import Table
-from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.runner import append_to, for_each_batch, upsert_into
+from shoptrail.sources.schemas import EVENT
+from shoptrail.sources.versions import VersionedTable
+from shoptrail.sources.warehouse import Warehouse, by_day_of
+from shoptrail.streaming.runner import release_each_batch
 
 MAX_DELAY = timedelta(hours=24)
-ARRIVAL_DISORDER = timedelta(hours=1)
-
-_END_OF_TIME = 2**43
-_BUYER_DAY = {"event_date": "date", "user_id": "bigint", "batch": "bigint", "orders": "bigint", "revenue": "double"}
 
 
 def is_late() -> Column:
@@ -44,43 +40,33 @@ def is_usable() -> Column:
     return cleaning.is_valid() & ~is_late()
 
 
-def distinct_events(deliveries: DataFrame, only: Column | None = None) -> DataFrame:
-    """The stream of usable events, normalised, each once; ``only`` narrows it before any state.
-
-    An event can come again until ``MAX_DELAY`` after its time, and is remembered that
-    long. But a watermark on event_time alone would leap ahead at one event dated in the
-    future, and punctual events would then be dropped. So arrival times feed a second
-    watermark through a branch that yields no rows, and Spark heeds the slower of the two.
-    """
-    horizon = _duration(MAX_DELAY + ARRIVAL_DISORDER)
-    usable = deliveries.where(is_usable() if only is None else is_usable() & only)
-    events = cleaning.normalize_attributes(usable.select(*EVENT))
-    events = events.mapInArrow(_drop_nearby_copies, ddl(EVENT)).withWatermark("event_time", horizon)
-    clock = deliveries.select(F.col("arrived_at").alias("event_time")).withWatermark("event_time", horizon)
-    # A condition on the watermark column itself is neither folded away nor moved below it.
-    never = F.col("event_time") > F.timestamp_seconds(F.lit(_END_OF_TIME))
-    return stack([events, clock.where(never)]).dropDuplicates()
+def clean_feed(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Append each clean event to live_events once, and the rest to set_aside_deliveries with a reason."""
 
+    def sort_out(batch: DataFrame, draft: Warehouse, step: str) -> None:
+        reason = F.coalesce(cleaning.first_fault(), F.when(is_late(), "late"))
+        set_aside = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
+        run_together(
+            draft.spark,
+            lambda: _take_new_events(batch, draft.table("live_events")),
+            lambda: draft.table("set_aside_deliveries").append(set_aside, step),
+        )
 
-def clean_feed(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
-    """Append each clean event to live_events once, and the rest to set_aside_deliveries with a reason."""
-    reason = F.coalesce(cleaning.first_fault(), F.when(is_late(), "late"))
-    set_aside = deliveries.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return [
-        append_to(distinct_events(deliveries), warehouse, "live_events", interval),
-        append_to(set_aside, warehouse, "set_aside_deliveries", interval),
-    ]
+    return release_each_batch(deliveries, warehouse, "live_events", sort_out, interval)
 
 
 def hourly_funnel(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep views, carts, purchases and revenue per hour and category in hourly_funnel."""
-    events = distinct_events(deliveries).transform(cleaning.split_category).transform(cleaning.add_event_flags)
-    hours = events.groupBy(F.window("event_time", "1 hour"), "category_level1").agg(
-        *(F.sum(f"is_{kind}").alias(f"{kind}s") for kind in EVENT_TYPES),
-        exact_sum(purchase_price()).alias("revenue"),
-    )
-    keys = ["window_start", "category_level1"]
-    return upsert_into(_with_window_start(hours), warehouse, "hourly_funnel", keys, interval)
+
+    def update(batch: DataFrame, draft: Warehouse, step: str) -> None:
+        events = cleaning.add_derived_columns(_take_new_events(batch, _counted_events(draft, "hourly_funnel")))
+        hours = events.groupBy(hour_start("event_time").alias("window_start"), "category_level1").agg(
+            *(F.sum(f"is_{kind}").alias(f"{kind}s") for kind in EVENT_TYPES),
+            exact_sum(purchase_price()).alias("revenue"),
+        )
+        add_to_totals(draft.table("hourly_funnel"), step, ["window_start", "category_level1"], hours)
+
+    return release_each_batch(deliveries, warehouse, "hourly_funnel", update, interval)
 
 
 def cluster_revenue(
@@ -88,30 +74,30 @@ def cluster_revenue(
 ) -> StreamingQuery:
     """Keep orders, exact distinct buyers and revenue per day and cluster in cluster_revenue.
 
-    A stream has no exact distinct count. So each batch of new purchases is stored as one
-    row per buyer and day, and the days that it touches are counted again from those rows.
+    A buyer is counted with their first purchase of the day, which makes that figure add up too.
     """
-    table = warehouse.table("cluster_revenue")
-    buyer_days = Table(warehouse.spark, warehouse.state_path("buyer_days"), _BUYER_DAY, table.partitioning)
-
-    def recount(purchases: DataFrame, batch: int) -> None:
-        per_buyer = purchases.groupBy(utc_date("event_time").alias("event_date"), "user_id")
-        new = materialize(per_buyer.agg(F.count("*").alias("orders"), exact_sum("price").alias("revenue")))
-        if not (dates := buyer_days.partitions_of(new)):
-            return
-        buyer_days.append(new.withColumn("batch", F.lit(batch)))
-        # A batch that is repeated after a stop appends the same rows again.
-        stored = buyer_days.read(dates).distinct()
-        by_cluster = with_label_or_default(stored, labels).groupBy("event_date", "cluster_label")
+    buyer_day = [utc_date("event_time").alias("event_date"), "user_id"]
+
+    def update(batch: DataFrame, draft: Warehouse, step: str) -> None:
+        released = _counted_events(warehouse, "cluster_revenue")
+        purchases = _take_new_events(batch, _counted_events(draft, "cluster_revenue"))
+        known = released.read(released.partitions_of(purchases)).select(*buyer_day, F.lit(True).alias("known"))
+        buyers = (
+            purchases.groupBy(*buyer_day)
+            .agg(F.count("*").alias("orders"), exact_sum("price").alias("revenue"))
+            .join(known.distinct(), ["event_date", "user_id"], "left")
+        )
+        keys = ["event_date", "cluster_label"]
+        by_cluster = with_label_or_default(buyers, labels).groupBy(*keys)
         days = by_cluster.agg(
             F.sum("orders").alias("orders"),
-            F.count_distinct("user_id").alias("buyers"),
+            F.count_if(F.isnull("known")).alias("buyers"),
             exact_sum("revenue").alias("revenue"),
         )
-        table.replace_partitions(days)
+        add_to_totals(draft.table("cluster_revenue"), step, keys, days)
 
-    purchases = distinct_events(deliveries, only=F.col("event_type") == "purchase")
-    return for_each_batch(purchases, warehouse, "cluster_revenue", recount, interval)
+    only_purchases = deliveries.where(F.col("event_type") == "purchase")
+    return release_each_batch(only_purchases, warehouse, "cluster_revenue", update, interval)
 
 
 def quality_monitor(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -123,23 +109,24 @@ def quality_monitor(deliveries: DataFrame, warehouse: Warehouse, interval: str |
         "invalid": ~cleaning.is_valid(),
         "late": is_late(),
     }
-    hours = (
-        deliveries.withWatermark("arrived_at", _duration(MAX_DELAY))
-        .groupBy(F.window("arrived_at", "1 hour"))
-        .agg(F.count("*").alias("deliveries"), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
-    )
-    return upsert_into(_with_window_start(hours), warehouse, "feed_quality", ["window_start"], interval)
 
+    def update(batch: DataFrame, draft: Warehouse, step: str) -> None:
+        hours = batch.groupBy(hour_start("arrived_at").alias("window_start")).agg(
+            F.count("*").alias("deliveries"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
+        )
+        add_to_totals(draft.table("feed_quality"), step, ["window_start"], hours)
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication has no step before its shuffle, so a flood of copies would swamp one task."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+    return release_each_batch(deliveries, warehouse, "feed_quality", update, interval)
 
 
-def _with_window_start(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("window_start", F.col("window.start"))
+def _counted_events(warehouse: Warehouse, job: str) -> VersionedTable:
+    return warehouse.state_table(job, EVENT, by_day_of("event_time"))
 
 
-def _duration(span: timedelta) -> str:
-    return f"{span.total_seconds():.0f} seconds"
+def _take_new_events(batch: DataFrame, table: VersionedTable) -> DataFrame:
+    """Append the batch's usable events that ``table`` lacks, normalised and each once, and return them."""
+    usable = batch.where(is_usable())
+    distinct = cleaning.dedup_events(cleaning.normalize_attributes(usable))
+    new = materialize(not_in(distinct, stored_like(table, usable), list(EVENT)))
+    table.append(new)
+    return new

@@ -5,25 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.operators.combining import look_up
 from shoptrail.plans.incremental import IncrementalSilver
-from shoptrail.plans.ingest import store_lines
+from shoptrail.plans.ingest import load_hidden_files, store_lines
 from shoptrail.session import cached
 from shoptrail.settings import Settings
 from shoptrail.sources import csv_exports
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.runner import for_each_batch
+from shoptrail.streaming.runner import for_each_batch, release_each_batch
 
 
 def ingest_csv(
     folder: str, warehouse: Warehouse, interval: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Append each CSV export that lands in a folder to bronze once, and its bad lines to quarantine."""
+    """Append each CSV export that lands in a folder to bronze once, and its bad lines to quarantine.
 
-    def store(lines: DataFrame, batch: int) -> None:
-        store_lines(warehouse, f"stream-{batch:06d}", lines)
+    A file that any other load has put on record is passed over. Exports whose names hide them from
+    the stream are looked for at the start and with every batch.
+    """
+
+    def store(lines: DataFrame, draft: Warehouse, step: str) -> None:
+        on_record = draft.table("loaded_files").read().select("file_name")
+        store_lines(draft, look_up(lines, on_record, "file_name", spread_by="line_text", how="left_anti"))
+        load_hidden_files(draft, folder)
 
+    load_hidden_files(warehouse, folder)
     lines = csv_exports.stream_lines(warehouse.spark, folder, files_per_batch)
-    return for_each_batch(lines, warehouse, "csv_exports", store, interval)
+    return release_each_batch(lines, warehouse, "csv_exports", store, interval)
 
 
 def maintain_tables(
@@ -32,21 +40,16 @@ def maintain_tables(
     settings: Settings,
     follow: Sequence[str],
     interval: str | None = None,
-    rewrite_every: int = 100,
 ) -> StreamingQuery:
     """Keep silver_events and the gold tables in ``follow`` equal to a full build on everything seen so far.
 
     Events may come in any order and at any age, and a new bot's events are taken back.
     No watermark could bound that, so the stored clean events serve as the state.
-
-    Args:
-        rewrite_every: Every so many batches, withdrawn events are erased from the files
-            of silver_events. The gold tables are exact after every batch.
     """
     silver = IncrementalSilver(warehouse, settings, follow)
 
     def apply(raw: DataFrame, batch: int) -> None:
         with cached(raw):
-            silver.apply(f"stream_{batch}", raw, rewrite=batch % rewrite_every == 0)
+            silver.apply(f"stream_{batch}", raw)
 
     return for_each_batch(raw_events, warehouse, "silver_events", apply, interval)

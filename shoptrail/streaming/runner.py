@@ -1,86 +1,43 @@
 """Sources and sinks shared by the streaming jobs."""
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.session import materialize
+from shoptrail.sources import files
 from shoptrail.sources.schemas import Schema, ddl
 from shoptrail.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def watch_folder(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, oldest first, as a stream."""
-    reader = spark.readStream.schema(ddl(schema))
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that arrive in a folder, as a stream. None is passed over for being old."""
+    return spark.readStream.schema(ddl(schema)).options(**files.stream_options(files_per_batch)).parquet(folder)
 
 
 def for_each_batch(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    job: str,
-    handle: Callable[[DataFrame, int], object],
-    interval: str | None,
-    mode: str = "append",
-) -> StreamingQuery:
-    """Hand each micro-batch and its number to ``handle``, which sees it again after a stop."""
-    return _start(stream.writeStream.outputMode(mode).foreachBatch(handle), warehouse, job, interval)
-
-
-def append_to(stream: DataFrame, warehouse: Warehouse, name: str, interval: str | None) -> StreamingQuery:
-    """Append a stream to a table through Spark's file sink, which commits each row once."""
-    table = warehouse.table(name)
-    layout = table.partitioning
-    rows = stream.select(*table.schema).withColumn(layout.column, layout.value())
-    writer = rows.writeStream.format("parquet").partitionBy(layout.column).option("path", table.path)
-    return _start(writer, warehouse, name, interval)
-
-
-def upsert_into(
-    aggregate: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str], interval: str | None
+    stream: DataFrame, warehouse: Warehouse, job: str, handle: Callable[[DataFrame, int], object], interval: str | None
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate. Open windows are in it from their first row."""
-    table = warehouse.table(name)
-
-    def upsert(changed: DataFrame, batch: int) -> None:
-        table.upsert(batch, materialize(changed), keys)
-
-    return for_each_batch(aggregate, warehouse, name, upsert, interval, mode="update")
+    """Hand each micro-batch and its number to ``handle``, which sees it again after a stop.
 
-
-def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait for a job's queries to end. If one fails, stop the others and raise its error.
-
-    Spark drops rows that come after their watermark without a word, so that is logged here.
+    Without an ``interval`` the stream ends once it has caught up.
     """
-    queries = running = [started] if isinstance(started, StreamingQuery) else started
-    checked = {query.id: -1 for query in queries}
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=5)]
-            for query in queries:
-                checked[query.id] = _report_dropped_rows(query, after_batch=checked[query.id])
-    finally:
-        for query in queries:
-            query.stop()
+    writer = stream.writeStream.foreachBatch(handle)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", warehouse.state_path(f"streams/{job}")).start()
 
 
-def _report_dropped_rows(query: StreamingQuery, after_batch: int) -> int:
-    """Warn of the rows dropped in later batches, and return the last batch that had input."""
-    for progress in query.recentProgress:
-        if progress.batchId > after_batch and progress.numInputRows:
-            after_batch = progress.batchId
-            if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                log.warning("batch %d dropped %d rows that came out of arrival order", after_batch, dropped)
-    return after_batch
+def release_each_batch(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    job: str,
+    update: Callable[[DataFrame, Warehouse, str], object],
+    interval: str | None,
+) -> StreamingQuery:
+    """Hand ``update`` each micro-batch, a draft whose writes are released together, and the batch's step name."""
 
+    def handle(batch: DataFrame, number: int) -> None:
+        with warehouse.release() as draft:
+            update(batch, draft, f"{job}-{number}")
 
-def _start(writer: DataStreamWriter, warehouse: Warehouse, job: str, interval: str | None) -> StreamingQuery:
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", warehouse.state_path(f"streams/{job}")).start()
+    return for_each_batch(stream, warehouse, job, handle, interval)

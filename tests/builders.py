@@ -13,9 +13,10 @@ from shoptrail.operators.cleaning import add_derived_columns
 from shoptrail.operators.scaling import FEATURES
 from shoptrail.settings import Settings
 from shoptrail.sources import schemas
+from shoptrail.sources.versions import VersionedTable
 
 # November 2019 with a bot limit that a handful of rows can reach.
-SMALL_LIMIT = Settings(date(2019, 11, 1), date(2019, 11, 30), max_events=5, buckets=2)
+SMALL_LIMIT = Settings(date(2019, 11, 1), date(2019, 11, 30), max_events=5)
 
 HEADER = ",".join(schemas.EVENT)
 
@@ -97,6 +98,11 @@ def buyers_at(spark: SparkSession, points: np.ndarray) -> DataFrame:
     return frame(spark, ([user, *point] for user, point in enumerate(points.tolist())), schema)
 
 
+def data_files(table: VersionedTable) -> dict[Path, int]:
+    """The Parquet files of a table's current version, with the times they were written."""
+    return {path: path.stat().st_mtime_ns for folder in table.folders() for path in Path(folder).glob("*.parquet")}
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows, or some of their columns, as tuples in ascending order with nulls first."""
     table = (result.select(*columns) if columns else result).toArrow()

@@ -1,5 +1,6 @@
 """Stops made up for the tests, to show that jobs can go on after one."""
 
+import re
 from collections.abc import Callable
 
 import pytest
@@ -8,6 +9,9 @@ from pyspark.errors import StreamingQueryException
 from shoptrail.sources import files
 from shoptrail.sources.tables import Table
 
+# The parts of a path that are new each time a write is attempted.
+_ATTEMPT = r"(v\d+-|versions/\d+/)?[0-9a-f]{32}"
+
 
 class Stop(Exception):
     """The application ended here."""
@@ -16,24 +20,30 @@ class Stop(Exception):
 def run_with_a_stop_after_every_write(monkeypatch: pytest.MonkeyPatch, job: Callable[[], object]) -> int:
     """Run a job again and again, each time stopping it after a write that it had not done before.
 
-    Returns the number of stops it took to get through.
+    After a release, writes to the same tables count as new again.
+    Returns the number of writes that were stopped after.
     """
-    done: set[tuple[str, str]] = set()
+    done: set[str] = set()
+    stops: list[str] = []
 
     def stopping(write: Callable, path_of: Callable[..., str]) -> Callable:
         def write_then_stop(*args: object, **options: object) -> None:
             write(*args, **options)
-            if (place := (write.__name__, path_of(*args))) not in done:
+            place = re.sub(_ATTEMPT, "*", path_of(*args))
+            if place.endswith("/releases/*"):
+                done.difference_update({other for other in done if other.endswith("*") and other != place})
+            if place not in done:
                 done.add(place)
+                stops.append(place)
                 raise Stop(place)
 
         return write_then_stop
 
     with monkeypatch.context() as patch:
-        for name in ("replace", "append", "replace_partitions"):
-            patch.setattr(Table, name, stopping(getattr(Table, name), lambda table, rows: table.path))
+        patch.setattr(Table, "write", stopping(Table.write, lambda table, rows: table.path))
+        patch.setattr(files, "write_text", stopping(files.write_text, lambda spark, path, text: path))
         patch.setattr(files, "touch", stopping(files.touch, lambda spark, path: path))
-        for stops in range(100):
+        for _ in range(100):
             try:
                 job()
             except Stop:
@@ -42,5 +52,5 @@ def run_with_a_stop_after_every_write(monkeypatch: pytest.MonkeyPatch, job: Call
                 if "faults.Stop" not in str(error):
                     raise
             else:
-                return stops
+                return len(stops)
     raise AssertionError("the job never got through")

@@ -48,7 +48,11 @@ def test_from_exports_to_every_page(run, warehouse, tmp_path):
     assert "|3|" in run("sql", root, "SELECT total_purchases FROM dim_user WHERE user_id = :id", "--set", "id=3")
     assert "|recency_days|VIP|" in run("explain", root)
     assert "|5|0|VIP|5|5|5|555|Champions|" in run("segment", root)
-    run("recommend", root, "--users", 2, "--evaluate", 3)
+    assert "|5|0|Cluster0|" in run("segment", root, "--clusters", 2, "--starts", 2)
+    assert "|recency_days|Cluster2|" in run("study", root, "--clusters", 3, "--trees", 3)
+    assert "|2|3|0.1|1|42|" in run("tune", root, "--first-test-day", "2019-11-15", "--factors", 2, 3, "--iterations", 1)
+    assert "rawholds23rows" in run("load-inferred", root, "raw", landing)
+    run("recommend", root, "--users", 2, "--evaluate", 3, "--factors", 4, "--iterations", 2)
     assert len(set(rows_of(warehouse.read("product_recommendations"), "user_id"))) == 2
 
 
@@ -59,6 +63,7 @@ def test_merging_and_watching(run, warehouse, tmp_path):
         report = run("merge", root, name, tmp_path / "feed" / f"{name}.parquet", *PERIOD, "--follow", "dim_user")
         assert f"|2019-{day}|0|1|1|0|0.0|0.0|true|" in report
     assert rows_of(warehouse.read("dim_user"), "active_days") == [(2,)]
+    assert len(run("compact", root, "dim_user").splitlines()) == 1
     run("watch-feed", root, tmp_path / "feed", "feed_quality")
     assert rows_of(warehouse.read("feed_quality"), "deliveries") == [(1,), (1,)]
 

@@ -103,3 +103,12 @@ def test_heavy_products_are_found_in_a_tail_that_overflows_the_sketch(spark):
     assert rows_of(found) == [
         ("view", product, pytest.approx(counts[product], abs=0.0005 * total), total) for product in (2**62, 2**62 + 1)
     ]
+
+
+def test_heavy_products_of_the_shop_keep_their_error_bounds(spark, medium_dir, shop):
+    counts = shop.events.select("event_type", "product_id").toPandas().value_counts()
+    shares = counts / (totals := counts.groupby("event_type").transform("sum"))
+    found = behaviour_queries.approx_top_products(spark, medium_dir).toPandas().set_index(counts.index.names)
+    assert set(shares[shares > 0.002].index) <= set(found.index) <= set(shares[shares >= 0.001].index)
+    assert (found.type_events == totals[found.index]).all()
+    assert ((found.approx_events - counts[found.index]).abs() <= 0.001 * found.type_events).all()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.forest import fit_forest
 from shoptrail.operators.scaling import FEATURES
 from shoptrail.operators.shapley import feature_importance, shap_values
+from shoptrail.queries.customers import segment_explanation
 from tests.builders import buyers_at, rows_of
 
 AXES = range(len(FEATURES))
@@ -77,6 +78,15 @@ def test_importance_is_the_mean_absolute_value_and_absence_marks_the_at_risk(for
     assert importance[importance.cluster_label == "At risk"].mean_abs_shap.idxmax() == (3, "recency_days")
 
 
+def test_the_published_explanation_is_consistent_and_counts_each_cluster(spark, medium_dir, shop):
+    table = segment_explanation(spark, medium_dir).toPandas()
+    importance = table.pivot(index="cluster_label", columns="feature", values="mean_abs_shap")
+    assert sorted(importance.columns) == sorted(FEATURES) and table.mean_abs_shap.between(0, 1).all()
+    assert (2 * importance.max() <= importance.sum() + 1e-12).all()
+    assert importance.loc["At risk"].idxmax() == "recency_days"
+    assert set(zip(table.cluster_no, table.customers)) == set(rows_of(shop.labeled_buyers.groupBy("cluster_no").count()))
+
+
 def test_unused_features_get_nothing_with_two_odd_cluster_numbers(spark):
     # Using an Observation makes the session unserializable, which two-class models trip over.
     spark.range(1).observe(Observation(), F.count("*")).collect()

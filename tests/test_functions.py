@@ -5,10 +5,8 @@ import sys
 import unicodedata
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
-from itertools import batched, groupby
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import dates, matrices
 from shoptrail.functions.exact import exact_sum, rounded_mean, rounded_ratio
-from shoptrail.functions.hashing import uniform
+from shoptrail.functions.hashing import uniform, uniform_matrix
 from shoptrail.functions.literals import array_literal, translate
 from shoptrail.functions.text import SPACE_SEPARATORS, path_level, stripped_or
 from tests.builders import at, frame, rows_of
@@ -30,6 +28,13 @@ def test_sum_is_the_decimal_sum_in_any_order(spark):
     assert totals == {sum(cents) / 100}
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_sum_stays_exact_beyond_ten_trillion(spark, parts):
+    amounts = spark.range(0, 20_000_001, numPartitions=parts).selectExpr("500000.01D AS amount", "3000 AS times")
+    totals = amounts.agg(exact_sum("amount"), exact_sum("amount", times=F.col("times"))).first()
+    assert tuple(totals) == (20_000_001 * 50_000_001 / 100, 3000 * 20_000_001 * 50_000_001 / 100)
+
+
 @pytest.mark.parametrize(
     ("amounts", "total"),
     [
@@ -116,12 +121,12 @@ def test_binary_columns_give_back_their_items(counts, data):
     assert found_counts.tolist() == counts[skipped:]
 
 
-@given(st.lists(st.integers(-3, 3)), st.integers(1, 4))
-def test_whole_groups_split_no_key(keys, batch_size):
-    batches = (pa.record_batch({"key": part}) for part in batched(sorted(keys), batch_size))
-    pieces = [piece["key"].to_pylist() for piece in matrices.whole_groups(batches, "key")]
-    assert sum(pieces, []) == sorted(keys)
-    assert [key for piece in pieces for key, _ in groupby(piece)] == sorted(set(keys))
+def test_draws_inside_tasks_are_even_independent_and_tied_to_their_keys():
+    keys = np.arange(-25_000, 25_000)
+    draws = np.hstack([uniform_matrix(seed, keys, 3) for seed in (0, 1)])
+    assert np.histogram(draws, bins=10, range=(0, 1))[0] == pytest.approx([30_000] * 10, rel=0.03)
+    assert np.corrcoef(draws.T) == pytest.approx(np.eye(6), abs=0.02)
+    assert np.array_equal(uniform_matrix(0, keys[::-7], 3), draws[::-7, :3])
 
 
 @pytest.mark.parametrize("rows", [0, 100])

@@ -1,16 +1,17 @@
 """Tables kept batch by batch must equal a full build, also after stops."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from shoptrail.operators import cleaning, entities, reports, star
 from shoptrail.plans.build import build_tables
+from shoptrail.plans.dashboard import Dashboard
 from shoptrail.plans.followers import FOLLOWERS
 from shoptrail.plans.incremental import IncrementalSilver
+from shoptrail.plans.questions import ask
 from shoptrail.session import materialize
-from tests.builders import SMALL_LIMIT, at, event, frame, rows_of
+from tests.builders import SMALL_LIMIT, at, data_files, event, frame, rows_of
 from tests.compare import assert_same_rows
 from tests.faults import run_with_a_stop_after_every_write
 
@@ -51,20 +52,32 @@ def test_all_tables_follow_through_a_stop_after_every_write(spark, warehouse, mo
     def opened():
         return IncrementalSilver(warehouse, SMALL_LIMIT, follow=list(FOLLOWERS))
 
-    def apply(name, rows, rewrite):
+    def apply(name, rows):
         batch = frame(spark, rows)
-        return run_with_a_stop_after_every_write(monkeypatch, lambda: opened().apply(name, batch, rewrite=rewrite))
+        return run_with_a_stop_after_every_write(monkeypatch, lambda: opened().apply(name, batch))
 
-    assert apply("first", FIRST, rewrite=False) >= 4
-    assert apply("later", LATER, rewrite=False) >= 8
+    assert apply("first", FIRST) >= 4
+    assert apply("later", LATER) >= 8
     assert_equals_a_full_build(warehouse, opened(), FIRST + LATER)
-    assert apply("last", LAST, rewrite=True) >= 10
-    assert apply("later", LATER, rewrite=True) == 0
+    assert apply("last", LAST) >= 10
+    assert apply("later", LATER) == 0
     assert_equals_a_full_build(warehouse, opened(), FIRST + LATER + LAST)
     assert_same_rows(warehouse.read("silver_events"), opened().events())
     assert rows_of(warehouse.read("fact_purchases"), "purchase_sk", "user_id") == [(1, 1), (3, 2), (4, 5)]
 
 
+def test_a_batch_touches_no_stored_file_and_every_reader_loses_a_new_bot_at_once(spark, warehouse):
+    silver = IncrementalSilver(warehouse, SMALL_LIMIT, follow=list(FOLLOWERS))
+    tables = [warehouse.table(name) for name in ("silver_events", *FOLLOWERS)]
+    silver.apply("first", frame(spark, FIRST))
+    before = list(map(data_files, tables))
+    silver.apply("later", frame(spark, LATER))
+    assert all(old and old.items() <= data_files(table).items() for old, table in zip(before, tables))
+    assert rows_of(Dashboard(warehouse).home()["kpis"], "total_users", "total_revenue") == [(3, 105.0)]
+    assert rows_of(ask(warehouse, "SELECT count(*), sum(total_spent) FROM dim_user")) == [(3, 105.0)]
+    assert ask(warehouse, "SELECT * FROM silver_events WHERE user_id = 3").isEmpty()
+
+
 def test_empty_batches_are_harmless(spark, warehouse):
     silver = IncrementalSilver(warehouse, SMALL_LIMIT, follow=list(FOLLOWERS))
     for name, rows in {"nothing": [], "all": LAST + LATER + FIRST, "invalid": [event(user_id=None)]}.items():
@@ -74,11 +87,11 @@ def test_empty_batches_are_harmless(spark, warehouse):
 
 @pytest.mark.parametrize("broadcast_moments", [0, 2], ids=["all days shuffled", "some days sifted"])
 def test_backfill_leaves_unchanged_days_alone_and_can_be_repeated(spark, warehouse, monkeypatch, broadcast_moments):
-    monkeypatch.setattr("shoptrail.plans.incremental.MAX_BROADCAST_MOMENTS", broadcast_moments)
+    monkeypatch.setattr("shoptrail.plans.updates.MAX_BROADCAST_MOMENTS", broadcast_moments)
 
     def files_of(*days):
-        folders = (Path(warehouse.table("silver_events").partition(day).path) for day in days)
-        return {path: path.stat().st_mtime_ns for folder in folders for path in folder.iterdir()}
+        stored = data_files(warehouse.table("silver_events"))
+        return {path: time for path, time in stored.items() if path.parent.name.endswith(days)}
 
     silver = IncrementalSilver(warehouse, SMALL_LIMIT)
     silver.apply("first", frame(spark, FIRST))
@@ -93,7 +106,9 @@ def test_backfill_leaves_unchanged_days_alone_and_can_be_repeated(spark, warehou
             (date(2019, 11, 9), 1, 0, 0, 1, 100.0, 0.0, True),
         ]
     assert files_of("2019-11-01", "2019-11-02") == untouched
-    assert warehouse.read("silver_events").where("user_id = 3").isEmpty()
+    table = warehouse.table("silver_events")
+    assert table.partition_names() == ["2019-10-20", "2019-11-01", "2019-11-02", "2019-11-04", "2019-11-05"]
+    assert spark.read.parquet(*map(str, data_files(table))).where("user_id = 3").isEmpty()
 
 
 def test_an_incremental_warehouse_refuses_another_setup_and_a_full_rebuild(spark, warehouse):

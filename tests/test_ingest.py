@@ -7,6 +7,7 @@ import random
 import pytest
 
 from shoptrail.plans import ingest
+from shoptrail.plans.inferred_load import InferredTable
 from shoptrail.sources import csv_exports
 from shoptrail.sources.schemas import EVENT
 from tests.builders import HEADER, at, csv_line, event, rows_of, write_export
@@ -25,6 +26,7 @@ REASONS = {
     csv_line(product_id=" 1"): "product_id",
     csv_line(category_id="1.1e18"): "category_id",
     csv_line(price="NaN"): "price",
+    csv_line(price="1e999"): "price",
     csv_line(price="1.5d"): "price",
     csv_line(user_id="7.0"): "user_id",
     " ": "field_count",
@@ -112,3 +114,29 @@ def test_each_file_is_loaded_once_wherever_the_run_stops(warehouse, exports, mon
     assert ingest.load_new_files(warehouse, str(exports)) == []
     write_export(exports / "0.csv", csv_line())
     assert ingest.load_new_files(warehouse, str(exports)) == ["0.csv"]
+
+
+def test_exports_that_spark_would_hide_are_loaded_and_markers_are_not(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    for name in ("_a.csv", ".b.csv", "c.csv", ".c.csv.part", "_SUCCESS"):
+        write_export(landing / name, csv_line(), csv_line())
+    assert ingest.load_files(warehouse, [str(landing / "_a.csv")]) == 2
+    assert ingest.load_new_files(warehouse, str(landing)) == [".b.csv", "c.csv"]
+    assert rows_of(warehouse.read("loaded_files"), "file_name", "loaded_rows") == [(".b.csv", 2), ("_a.csv", 2), ("c.csv", 2)]
+
+
+def test_the_first_file_fixes_the_columns_and_drifting_fields_are_rescued(warehouse, tmp_path):
+    contents = {"B.csv": 'id,"a,b",id\n1,x,0.0\n+1,,-0\n', "a.csv": 'other\nseven, x,n/a\n2,"open\n\n3\n', "c.csv": "x\n"}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    table = InferredTable(warehouse, "things")
+    assert table.load([str(tmp_path / "a.csv"), str(tmp_path / "B.csv")]) == table.load([str(tmp_path / "c.csv")]) == 3
+    assert table.read().dtypes[:3] == [("id", "bigint"), ("a,b", "string"), ("id", "double")]
+    drifted = table.read().where("file_name = 'a.csv'").first()
+    assert drifted[:4] == (None, " x", None, [(1, "id", "seven"), (3, "id", "n/a")])
+    assert rows_of(table.set_aside()) == [("a.csv", '2,"open'), ("a.csv", "3")]
+    assert rows_of(table.profile().where("position = 3").drop("position", "column_name")) == [
+        ("B.csv", "double", 2, 2, 1, 0),
+        ("a.csv", "double", 1, 0, 0, 1),
+        ("c.csv", "double", 0, 0, 0, 0),
+    ]

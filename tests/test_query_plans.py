@@ -48,6 +48,26 @@ def test_validation_reaches_the_scan_and_bots_are_counted_on_five_columns(spark,
     assert {columns.count(":") for columns in re.findall(r"ReadSchema: struct<(.*)>", plan)} == {5, 9}
 
 
+@pytest.mark.parametrize("report", [dashboard.top_brands, dashboard.daily_revenue, dashboard.top_categories])
+def test_once_bots_are_known_a_revenue_report_takes_one_scan_and_shuffles_only_aggregates(spark, small_dir, plan_of, report):
+    plan = plan_of(report(spark, small_dir))
+    assert plan.count("FileScan") == 1
+    assert re.findall(r"Exchange hashpartitioning.*\n.*?- (\w+)", plan) == ["HashAggregate"] * 2
+
+
+@pytest.mark.parametrize("page", [dashboard.overview_page, dashboard.segments_page])
+def test_a_page_cleans_the_log_once(spark, small_dir, monkeypatch, page):
+    frame_type, cleaning_plans = type(spark.range(0)), []
+
+    def checkpoint(rows, original=frame_type.checkpoint):
+        cleaning_plans.append("user_session" in rows._jdf.queryExecution().executedPlan().toString())
+        return original(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", checkpoint)
+    page(spark, small_dir).checkpoint()
+    assert sum(cleaning_plans) == 1
+
+
 def test_a_filter_on_stacked_batches_reaches_both_scans(spark, small_dir, plan_of):
     assert plan_of(cleaning.union_event_batches(spark, small_dir)).count("EqualTo(event_type,purchase)") == 2
 

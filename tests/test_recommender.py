@@ -3,23 +3,26 @@
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from shoptrail.functions.least_squares import Equations
-from shoptrail.functions.vector_search import CellSearch, FullSearch
-from shoptrail.operators import evaluation, scoring
-from shoptrail.operators.als import fit_als
+from shoptrail.functions.matrices import from_matrix
+from shoptrail.functions.vector_search import RANKED, Shard
+from shoptrail.operators import als, cell_index, entities, evaluation, scoring, star
+from shoptrail.operators.als import AlsSettings, fit_als
 from shoptrail.operators.factors import Factors
 from shoptrail.operators.interactions import index_interactions
-from shoptrail.plans.models import recommend_products
+from shoptrail.plans.models import recommend_products, tune_recommender
 from shoptrail.queries import recommendations
 from shoptrail.queries.shop import Shop
 from shoptrail.sources import schemas
-from tests.builders import frame, rows_of
+from tests.builders import at, clean, event, frame, rows_of
 from tests.compare import assert_same_rows
+from tests.faults import Stop
 
 PAIR = {"user_id": "bigint", "product_id": "bigint"}
 SCORED_PAIR = {**PAIR, "interaction_score": "bigint"}
@@ -73,7 +76,7 @@ def test_als_fits_as_well_as_a_dense_fit_with_a_best_seller_and_64_bit_ids(spark
     user_ids, product_ids = [2**63 - 150 + user for user in range(150)], [-(2**63) + 4 * item for item in range(40)]
     pairs = [(user_ids[user], product_ids[item], int(scores[user, item])) for user, item in np.argwhere(scores)]
 
-    fitted = fit_als(frame(spark, pairs, SCORED_PAIR), rank=5, iterations=7, pairs_per_block=300)
+    fitted = fit_als(frame(spark, pairs, SCORED_PAIR), AlsSettings(rank=5, iterations=7), pairs_per_block=300)
     (found_users, users), (found_products, products) = ids_and_matrix(fitted.users), ids_and_matrix(fitted.products)
     assert (found_users, found_products) == (user_ids, product_ids)
     assert users == pytest.approx(best_vectors(scores, products), abs=1e-3)
@@ -84,9 +87,40 @@ def test_als_fits_as_well_as_a_dense_fit_with_a_best_seller_and_64_bit_ids(spark
     assert loss(scores, users, products) <= 1.05 * loss(scores, dense_users, dense_products)
 
 
-def test_als_with_more_blocks_than_users(spark):
+def test_als_gives_the_same_vectors_in_one_block_and_over_several_hops(spark, monkeypatch):
+    monkeypatch.setattr(als, "MAX_PEERS", 2)
+    scores = np.random.default_rng(4).integers(-9, 5, (60, 12))
+    scores[:, 0] = 3
+    pairs = frame(spark, [(*pair, int(scores[*pair])) for pair in np.argwhere(scores > 0).tolist()], SCORED_PAIR)
+    whole, split = (fit_als(pairs, AlsSettings(rank=3, iterations=2), size).stacked() for size in (10_000, 40))
+    assert np.array([row[2] for row in rows_of(split)]) == pytest.approx(np.array([row[2] for row in rows_of(whole)]), abs=1e-3)
+
+
+def test_the_production_fit_is_within_a_tenth_of_an_independent_one(spark, small_dir):
+    pairs = Shop(spark, small_dir).interactions.toPandas()
+    scores = pairs.pivot(index="user_id", columns="product_id", values="interaction_score").fillna(0).to_numpy()
+    vectors = np.array([row[2] for row in rows_of(recommendations.als_factors(spark, small_dir))])
+    products, users = np.split(vectors, [scores.shape[1]])
+
+    def refit(scores, partners):
+        shared, solved = partners.T @ partners + 0.1 * np.eye(64), []
+        for row in scores:
+            own = partners[row > 0]
+            solved.append(np.linalg.solve(shared + own.T * (row[row > 0] - 1) @ own, row[row > 0] @ own))
+        return np.array(solved)
+
+    other_users = np.random.default_rng(0).normal(size=(len(scores), 64)) / 10
+    for _ in range(20):
+        other_products = refit(scores.T, other_users)
+        other_users = refit(scores, other_products)
+    assert loss(scores, users, products) <= 1.1 * loss(scores, other_users, other_products)
+
+
+@pytest.mark.parametrize("peers", [128, 2], ids=["one hop", "two hops"])
+def test_als_with_more_blocks_than_users(spark, monkeypatch, peers):
+    monkeypatch.setattr(als, "MAX_PEERS", peers)
     pairs = frame(spark, [(1, product, 3) for product in (0, 4, 8, 12)], SCORED_PAIR)
-    fitted = fit_als(pairs, rank=3, iterations=2, pairs_per_block=1)
+    fitted = fit_als(pairs, AlsSettings(rank=3, iterations=2), pairs_per_block=1)
     (_, users), (_, products) = ids_and_matrix(fitted.users), ids_and_matrix(fitted.products)
     assert users @ products.T == pytest.approx(np.ones((1, 4)), abs=0.1)
 
@@ -143,20 +177,47 @@ def test_top_n_equals_brute_force(spark, monkeypatch, shard_size):
     assert rows_of(found, "user_id", "rank", "product_id", "score") == expected
 
 
+@pytest.mark.parametrize("shard_size", [1000, 7], ids=["broadcast", "sharded"])
+def test_one_pass_also_ranks_the_seen_products_among_all(spark, shard_size):
+    draw = np.random.default_rng(5)
+    users, products, seen = draw.integers(-2, 3, (30, 3)), draw.integers(-2, 3, (40, 3)), draw.random((30, 40)) < 0.4
+    best = np.argsort(-users @ products.T, axis=1, kind="stable")[:, :5]
+    expected = [(user, place + 1, item) for (user, place), item in np.ndenumerate(best) if seen[user, item]]
+    touched = frame(spark, np.argwhere(seen).tolist(), PAIR)
+    ranked = scoring.rank_products(factors_of(spark, users, products), touched, 5, shard_size)
+    assert rows_of(ranked.where("is_seen"), "user_id", "rank", "product_id") == expected
+
+
+def test_nobody_visits_a_shard_whose_vectors_are_too_short_to_matter(spark, monkeypatch):
+    visited, search_shards = set(), scoring.search_shards
+
+    def watched(visits, *others):
+        visited.update(rows_of(visits, "shard"))
+        return search_shards(visits, *others)
+
+    monkeypatch.setattr(scoring, "search_shards", watched)
+    draw = np.random.default_rng(6)
+    users, products = draw.normal(size=(20, 4)), draw.normal(size=(200, 4)) * np.repeat([1, 0.001], 100)[:, None]
+    scoring.recommend_top_n(factors_of(spark, users, products), shard_size=50)
+    assert visited == {(1,)}
+
+
 @settings(deadline=None)
 @given(users=SMALL_VECTORS, products=SMALL_VECTORS, n=st.integers(1, 12), data=st.data())
-def test_shortlists_are_never_too_short_and_hold_nothing_seen(users, products, n, data):
-    seen = data.draw(arrays(bool, (len(users), len(products))))
-    for search in (FullSearch(products, n), CellSearch(products, n, trial_users=users[:2], recall=0.5)):
-        rows, columns = search.shortlist(users, np.nonzero(seen))
-        assert len(set(zip(rows, columns))) == len(rows)
-        assert not seen[rows, columns].any()
-        assert (np.bincount(rows, minlength=len(users)) >= np.minimum(n, (~seen).sum(axis=1))).all()
+def test_lists_are_never_too_short_and_hold_nothing_seen(users, products, n, data):
+    seen, ids = data.draw(arrays(bool, (len(users), len(products)))), np.arange(len(products))
+    shard = Shard(pa.table({"product_id": ids, "factors": from_matrix(products), "cell": ids % 3}), n)
+    asked = {"seen": [ids[own] for own in seen], "cells": [ids[:3:2]] * len(users)}
+    batch = pa.record_batch({"user_id": np.arange(len(users)), "factors": from_matrix(users), **asked})
+    for search, allowed in ((shard.best_for, ~seen), (shard.best_in_cells, ~seen & (ids % 3 != 1))):
+        listed = pa.Table.from_batches(search([batch]), RANKED).to_pandas().query("not is_seen")
+        assert not listed.duplicated(list(PAIR)).any() and allowed[listed.user_id, listed.product_id].all()
+        assert (np.bincount(listed.user_id, minlength=len(users)) == np.minimum(n, allowed.sum(axis=1))).all()
 
 
 def assert_nearly_the_best(factors, seen, **options):
     exact = scoring.recommend_top_n(factors, seen).toPandas()
-    found = scoring.approx_recommend_top_n(factors, seen, **options).toPandas().sort_values(["user_id", "rank"])
+    found = cell_index.approx_recommend_top_n(factors, seen, **options).toPandas().sort_values(["user_id", "rank"])
     assert sorted(zip(found.user_id, found["rank"])) == sorted(zip(exact.user_id, exact["rank"]))
     assert not found.duplicated(list(PAIR)).any()
     assert found.merge(seen.toPandas(), on=list(PAIR)).empty
@@ -165,19 +226,20 @@ def assert_nearly_the_best(factors, seen, **options):
     users, products = dict(rows_of(factors.users)), dict(rows_of(factors.products))
     true_scores = [np.dot(users[user], products[item]) for user, item in zip(found.user_id, found.product_id)]
     assert np.allclose(found.score, true_scores, rtol=0, atol=5.1e-5)
+    return list(found.product_id)
 
 
 def test_approximate_top_n_on_clustered_vectors(shop):
     assert_nearly_the_best(shop.vectors, shop.interactions)
 
 
-@pytest.mark.parametrize("shard_size", [1000, 250], ids=["broadcast", "sharded"])
-def test_approximate_top_n_on_shapeless_vectors_and_a_user_who_saw_nearly_everything(spark, shard_size):
+def test_approximate_top_n_in_any_shards_on_shapeless_vectors_and_a_user_who_saw_nearly_everything(spark):
     draw = np.random.default_rng(3)
     users, products = draw.normal(size=(200, 8)), draw.normal(size=(600, 8))
     users[0] = 0
     seen = frame(spark, [(1, product) for product in range(593)], PAIR)
-    assert_nearly_the_best(factors_of(spark, users, products), seen, shard_size=shard_size)
+    factors = factors_of(spark, users, products)
+    assert assert_nearly_the_best(factors, seen, shard_size=1000) == assert_nearly_the_best(factors, seen, shard_size=250)
 
 
 def test_precision_and_recall_by_hand(spark):
@@ -188,7 +250,7 @@ def test_precision_and_recall_by_hand(spark):
 
 
 def test_als_beats_the_popular_products_on_a_held_out_week(shop):
-    als, popular = rows_of(evaluation.holdout_evaluation(shop.events, date(2019, 11, 24)))
+    fitted, popular = rows_of(evaluation.holdout_evaluation(shop.events, date(2019, 11, 24)))
     events = shop.events.select(*PAIR, "event_date").toPandas()
     is_test = events.event_date >= date(2019, 11, 24)
     trained, tested = (events[side].groupby("user_id").product_id.agg(set) for side in (~is_test, is_test))
@@ -201,8 +263,8 @@ def test_als_beats_the_popular_products_on_a_held_out_week(shop):
             outcomes.append((hits / 10, hits / len(relevant)))
     assert popular[:2] == ("popular", len(outcomes))
     assert popular[2:] == pytest.approx(np.mean(outcomes, axis=0))
-    assert als[:2] == ("als", len(outcomes))
-    assert als[2] > popular[2] and als[3] > popular[3]
+    assert fitted[:2] == ("als", len(outcomes))
+    assert fitted[2] > popular[2] and fitted[3] > popular[3]
 
 
 def test_published_recommendations_are_unseen_ranked_and_to_the_users_taste(warehouse, shop):
@@ -217,3 +279,29 @@ def test_published_recommendations_are_unseen_ranked_and_to_the_users_taste(ware
     assert published.row_count == len(lists)
     assert published.reports["training_fit"][0].recall_at_k > 0.5
     assert [row.product_id for row in published.reports["preview"]] == list(lists.product_id[:10])
+
+
+def test_tuning_publishes_the_best_settings_or_nothing(spark, warehouse, monkeypatch):
+    # Four groups of users with a taste for eight products each; everybody meets one of theirs only later.
+    events = clean(
+        spark,
+        [
+            event(user_id=user, product_id=user % 4 * 8 + (user // 4 + n) % 8, event_time=at("11-01" if n else "11-28"))
+            for user in range(64)
+            for n in range(7)
+        ],
+    )
+    products, split = star.dim_product(entities.product_summary(events)), date(2019, 11, 24)
+    candidates = [AlsSettings(rank=1, iterations=3), *[AlsSettings(rank=4, iterations=3)] * 2]
+    tuned = tune_recommender(warehouse, events, products, split, candidates)
+    assert rows_of(tuned.rows, "setting_no", "users", "is_best") == [(1, 64, False), (2, 64, True), (3, 64, False)]
+    assert rows_of(tuned.rows.where("is_best"), "recall_at_k") == [(1.0,)]
+
+    def fail(*_):
+        raise Stop
+
+    monkeypatch.setattr("shoptrail.plans.models.fit_als", fail)
+    with pytest.raises(Stop):
+        tune_recommender(warehouse, events, products, split, candidates[:1])
+    assert warehouse.read("recommender_tuning").count() == 3
+    assert warehouse.read("product_recommendations").count() == tuned.row_count == 640

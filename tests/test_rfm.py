@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from shoptrail.operators import rfm
+from shoptrail.queries.customers import approx_rfm_scores
 from tests.builders import frame, rows_of
 
 BUYER = {"user_id": "bigint", "recency_days": "int", "frequency": "bigint", "monetary": "double"}
@@ -66,3 +67,13 @@ def test_sketched_cuts_lie_within_half_a_percent_even_inside_ties(spark, n):
     days = np.sort(buyers.recency_days)
     for cut, place in zip(cuts["recency_days"], places, strict=True):
         assert days[int(place - allowed)] <= cut.value <= days[int(place + allowed)]
+
+
+def test_sketched_scores_of_the_shop_differ_only_near_the_cuts(spark, medium_dir, shop):
+    exact = shop.scored_buyers.toPandas().set_index("user_id").sort_index()
+    sketched = approx_rfm_scores(spark, medium_dir).toPandas().set_index("user_id").sort_index()
+    assert sketched[list(rfm.MEASURES)].equals(exact[list(rfm.MEASURES)])
+    for score in ("f_score", "m_score"):
+        assert (sketched[score] - exact[score]).abs().sum() <= 4 * (np.ceil(0.005 * len(exact)) + 1)
+    assert sketched.sort_values(["recency_days", "r_score"]).r_score.is_monotonic_decreasing
+    assert (sketched.rfm_segment == exact.rfm_segment)[sketched.rfm_score == exact.rfm_score].all()

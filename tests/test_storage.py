@@ -4,79 +4,119 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from shoptrail import session
-from shoptrail.plans.bookkeeping import Journal, Step, Tally
-from shoptrail.sources import schemas
-from shoptrail.sources.tables import Partitioning, Table, no_rows
-from tests.builders import frame, rows_of, write_parquet
-from tests.faults import Stop
+from shoptrail.operators import star
+from shoptrail.plans import build
+from shoptrail.plans.bookkeeping import Journal, Tally
+from shoptrail.plans.questions import ask
+from shoptrail.sources import schemas, versions
+from shoptrail.sources.tables import Partitioning, no_rows
+from tests.builders import SMALL_LIMIT, data_files, event, frame, rows_of
+from tests.faults import Stop, run_with_a_stop_after_every_write
 
 STOCK = {"shelf": "int", "item": "string"}
+STOCKED = [(1, "a"), (1, "b"), (2, "c"), (3, "d")]
+RESTOCKED = [(1, "b"), (1, "e"), (3, "d"), (4, "a")]
 
 
-@pytest.fixture
-def stock(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "stock [a]"), STOCK, Partitioning("shelf", "int"))
-    table.replace(frame(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d")], STOCK))
-    return table
+def stock_of(warehouse):
+    return warehouse.table_at("stock [a]", STOCK, Partitioning("shelf", "int"))
 
 
-def files_of(table):
-    return {path: path.stat().st_mtime_ns for path in Path(table.path).rglob("*.parquet")}
+@pytest.fixture
+def stock(spark, warehouse):
+    stock_of(warehouse).replace(frame(spark, STOCKED, STOCK))
+    return stock_of(warehouse)
 
 
 def restock(table):
-    items = frame(table.spark, zip("ac"), {"item": "string"})
-    table.merge("first", [1, 2, 4], remove=items, add=frame(table.spark, [(1, "e"), (4, "f")], STOCK))
+    remove, add = frame(table.spark, [(1, "a"), (2, "c")], STOCK), frame(table.spark, [(1, "e"), (4, "a")], STOCK)
+    table.merge("first", ["item"], remove=remove, add=add)
 
 
 def test_replacing_keeps_no_old_partition_whatever_the_session_default(spark, stock, set_conf):
     set_conf("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    earlier_reader = stock.read()
     stock.replace(frame(spark, [(9, "z")], STOCK))
-    assert rows_of(stock.read()) == [(9, "z")]
+    assert (rows_of(stock.read()), rows_of(earlier_reader)) == ([(9, "z")], STOCKED)
     stock.replace(no_rows(spark, STOCK))
     assert (stock.read().dtypes, stock.read().count()) == (list(STOCK.items()), 0)
 
 
-def test_appending_ignores_what_a_crashed_append_left_behind(spark, stock):
-    finished_task = Path(stock.path, "_temporary", "0", "task_made_up_0001", "shelf=5")
-    write_parquet(finished_task / "part-0.parquet", [("x",)], {"item": "string"})
+@pytest.mark.parametrize("write", ["replace", "append"])
+def test_a_failing_write_leaves_the_old_rows_and_nothing_for_the_next_to_pick_up(spark, stock, write):
+    item = F.when(F.col("id") == 5, F.raise_error("a made-up fault")).otherwise("x")
+    with pytest.raises(PySparkException, match="made-up fault"):
+        getattr(stock, write)(spark.range(0, 6, numPartitions=3).select(F.col("id").alias("shelf"), item.alias("item")))
+    assert rows_of(stock.read()) == STOCKED
     stock.append(frame(spark, [(5, "x")], STOCK))
-    assert rows_of(stock.read([5])) == [(5, "x")]
+    assert rows_of(stock.read()) == [*STOCKED, (5, "x")]
+
+
+def test_merging_rewrites_no_file_and_applies_once_wherever_it_stops(stock, monkeypatch):
+    untouched = data_files(stock)
+    assert run_with_a_stop_after_every_write(monkeypatch, lambda: restock(stock)) >= 3
+    assert rows_of(stock.read()) == RESTOCKED
+    assert untouched.items() <= data_files(stock).items()
+
+
+def test_compacting_rewrites_only_changed_partitions_and_drops_emptied_ones(stock):
+    untouched = {path: time for path, time in data_files(stock).items() if path.parent.name == "shelf=3"}
+    restock(stock)
+    stock.compact()
+    restock(stock)
+    assert rows_of(stock.read()) == RESTOCKED
+    assert sorted(Path(folder).name for folder in stock.folders()) == ["shelf=1", "shelf=3", "shelf=4"]
+    assert untouched and untouched.items() <= data_files(stock).items()
+
 
+def test_merges_are_compacted_now_and_then(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(versions, "COMPACT_EVERY", 3)
+    table, folders = warehouse.table_at("shelves", STOCK), []
+    for step, item in enumerate("abcd"):
+        table.upsert(str(step), ["shelf"], frame(spark, [(step % 2, item)], STOCK))
+        folders.append(len(table.folders()))
+    assert (rows_of(table.read()), folders) == ([(0, "c"), (1, "d")], [2, 4, 1, 3])
 
-def test_merging_rewrites_only_its_partitions_and_only_once(stock):
-    untouched = files_of(stock.partition(3))
-    for _ in range(2):
-        restock(stock)
-        assert rows_of(stock.read()) == [(1, "b"), (1, "e"), (3, "d"), (4, "f")]
-    assert files_of(stock.partition(3)) == untouched
 
+def test_only_the_draft_sees_its_writes_until_they_are_released(spark, warehouse, stock):
+    with warehouse.release() as draft:
+        with draft.release() as inner:
+            restock(stock_of(inner))
+        assert (rows_of(stock_of(draft).read()), rows_of(stock.read())) == (RESTOCKED, STOCKED)
+    assert rows_of(stock.read()) == RESTOCKED
 
-def test_a_partition_lost_in_the_middle_of_a_swap_is_restored(spark, stock, monkeypatch):
-    def lose_a_partition(table, rows):
-        table.partition(1).replace(no_rows(spark, STOCK))
+
+def test_a_build_that_fails_halfway_leaves_every_table_of_the_last_one(spark, warehouse, monkeypatch):
+    def fail(events):
         raise Stop
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "replace_partitions", lose_a_partition)
-        restock(stock)
-    restock(stock)
-    assert rows_of(stock.read()) == [(1, "b"), (1, "e"), (3, "d"), (4, "f")]
+    build.build_tables(warehouse, frame(spark, [event()]), SMALL_LIMIT)
+    before = [warehouse.table(name).folders() for name in build.BUILT_TABLES]
+    monkeypatch.setattr(star, "fact_events", fail)
+    with pytest.raises(Stop):
+        build.build_tables(warehouse, frame(spark, [event(user_id=2)]), SMALL_LIMIT)
+    assert [warehouse.table(name).folders() for name in build.BUILT_TABLES] == before
+    assert rows_of(ask(warehouse, "SELECT user_id, brand FROM product_events")) == [(1, "acme")]
 
 
 def test_sql_parameters_are_values_and_never_code(spark, warehouse):
     rules = [("orders", "id", "unique", 0, True), ("o'rders", "id", "unique", 1, False)]
     warehouse.publish("quality_report", frame(spark, rules, schemas.RULE_RESULT))
     question = "SELECT failures FROM quality_report WHERE table_name = :name"
-    assert rows_of(warehouse.sql(question, {"name": "o'rders"})) == [(1,)]
-    assert rows_of(warehouse.sql(question, {"name": "x' OR 'a' = 'a"})) == []
+    assert rows_of(ask(warehouse, question, {"name": "o'rders"})) == [(1,)]
+    assert rows_of(ask(warehouse, question, {"name": "x' OR 'a' = 'a"})) == []
 
 
 def test_reading_a_table_before_it_is_built_says_so(warehouse):
     with pytest.raises(FileNotFoundError, match="no table dim_user"):
         warehouse.read("dim_user")
+    warehouse.spark.range(1).createOrReplaceTempView("dim_user")
+    with pytest.raises(AnalysisException, match="DIM_USER"):
+        ask(warehouse, "SELECT * FROM DIM_USER")
 
 
 def test_journal_runs_each_batch_once_and_insists_on_finishing_it(spark, tmp_path):
@@ -91,7 +131,7 @@ def test_journal_runs_each_batch_once_and_insists_on_finishing_it(spark, tmp_pat
     with pytest.raises(RuntimeError, match="'c' was interrupted"):
         journal.run_once("d", steps.append)
     assert [journal.run_once(batch, steps.append) for batch in ("c", "d")] == [2, 3]
-    assert steps == [Step(0, False), Step(1, False), Step(2, True), Step(3, False)]
+    assert steps == [0, 1, 2, 3]
     with pytest.raises(ValueError, match="must start with"):
         journal.run_once("../elsewhere", steps.append)
 

@@ -8,11 +8,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail.operators.cleaning import dedup_events, normalize_attributes
+from shoptrail.plans import ingest
 from shoptrail.queries.shop import Shop
 from shoptrail.sources import schemas
 from shoptrail.streaming import bots, carts, feed, loading
-from shoptrail.streaming.runner import await_all, watch_folder
-from tests.builders import SMALL_LIMIT, at, csv_line, delivery, event, frame, rows_of, write_export, write_parquet
+from shoptrail.streaming.runner import watch_folder
+from tests.builders import (
+    SMALL_LIMIT,
+    at,
+    csv_line,
+    data_files,
+    delivery,
+    event,
+    frame,
+    rows_of,
+    write_export,
+    write_parquet,
+)
 from tests.compare import assert_same_rows
 from tests.faults import run_with_a_stop_after_every_write
 
@@ -27,7 +39,7 @@ def deliver(spark, warehouse, tmp_path, monkeypatch):
     def run(job, *rows):
         write_parquet(tmp_path / "landing" / f"{next(numbers)}.parquet", rows, schemas.DELIVERY)
         stream = watch_folder(spark, str(tmp_path / "landing"), schemas.DELIVERY)
-        run_with_a_stop_after_every_write(monkeypatch, lambda: await_all(job(stream, warehouse)))
+        run_with_a_stop_after_every_write(monkeypatch, lambda: job(stream, warehouse).awaitTermination())
 
     return run
 
@@ -60,31 +72,29 @@ def test_a_running_stream_of_many_batches_keeps_what_one_batch_would(spark, ware
         write_parquet(path := tmp_path / "landing" / f"{number}.parquet", rows, schemas.DELIVERY)
         os.utime(path, (number + 1, number + 1))
     stream = watch_folder(spark, str(tmp_path / "landing"), schemas.DELIVERY, files_per_batch=1)
-    for query in feed.clean_feed(stream, warehouse, interval="100 milliseconds"):
-        query.processAllAvailable()
-        query.stop()
+    query = feed.clean_feed(stream, warehouse, interval="100 milliseconds")
+    query.processAllAvailable()
+    query.stop()
     usable = deliveries.where(feed.is_usable())
     assert_same_rows(warehouse.read("live_events"), dedup_events(normalize_attributes(usable)))
     assert warehouse.read("set_aside_deliveries").count() == deliveries.count() - usable.count()
 
 
-def test_events_are_forgotten_once_no_copy_can_be_on_time(deliver):
-    queries = []
-
-    def job(stream, warehouse):
-        queries.append(feed.clean_feed(stream, warehouse))
-        return queries[-1]
-
-    deliver(job, *(delivery(NOON, user_id=user) for user in range(20)))
-    deliver(job, delivery(NOON + 2 * DAY))
-    assert [cleaning.lastProgress.stateOperators[0].numRowsTotal for cleaning, _ in queries] == [20, 1]
-
-
-def test_deliveries_far_out_of_order_are_reported(deliver, caplog):
-    deliver(feed.clean_feed, delivery(NOON))
-    assert not caplog.records
-    deliver(feed.clean_feed, delivery(NOON - 3 * DAY))
-    assert "dropped 1 rows" in caplog.text
+def test_a_punctual_delivery_in_a_file_that_was_held_up_counts_once_in_every_job(spark, warehouse, tmp_path):
+    labels, landing = frame(spark, [(1, 0, "VIP")], schemas.BUYER_LABEL), tmp_path / "landing"
+    held_up = delivery(NOON + 23 * HOUR, event_time=NOON, event_type="purchase")
+    for number, rows in enumerate([[delivery(NOON + 30 * DAY)], [held_up], [held_up]]):
+        write_parquet(landing / f"{number}.parquet", rows, schemas.DELIVERY)
+        if number:
+            os.utime(landing / f"{number}.parquet", (number, number))
+        stream = watch_folder(spark, str(landing), schemas.DELIVERY)
+        running = [job(stream, warehouse) for job in (feed.clean_feed, feed.hourly_funnel, feed.quality_monitor)]
+        for query in [*running, feed.cluster_revenue(stream, labels, warehouse)]:
+            query.awaitTermination()
+    assert rows_of(warehouse.read("live_events"), "event_time") == [(NOON,), (NOON + 30 * DAY,)]
+    assert rows_of(warehouse.read("hourly_funnel"))[0] == (NOON, "home", 0, 0, 1, 100.0)
+    assert rows_of(warehouse.read("feed_quality"))[0] == (NOON + 23 * HOUR, 2, 0, 0, 0, 0, 0)
+    assert rows_of(warehouse.read("cluster_revenue")) == [(date(2019, 12, 1), "VIP", 1, 1, 100.0)]
 
 
 def test_hourly_funnel_updates_open_hours(deliver, warehouse):
@@ -138,7 +148,9 @@ def test_carts_and_purchases_meet_in_either_order_and_across_midnight(deliver, w
 
     deliver(carts.cart_conversion, cart(1), purchase(2), cart(3), cart(4), purchase(4))
     deliver(carts.cart_conversion, purchase(1), purchase(4, night - TICK))
+    untouched = data_files(warehouse.table("cart_outcomes"))
     deliver(carts.cart_conversion, cart(2), cart(3))
+    assert untouched.items() <= data_files(warehouse.table("cart_outcomes")).items()
     assert rows_of(warehouse.read("cart_outcomes"), "user_id", "purchased_at", "abandoned") == [
         (1, night, False),
         (2, night, False),
@@ -177,7 +189,7 @@ def test_a_new_bot_is_taken_out_of_revenue_and_features(deliver, warehouse):
 
 def test_csv_files_enter_bronze_once(warehouse, tmp_path, monkeypatch):
     def job():
-        await_all(loading.ingest_csv(str(tmp_path / "landing"), warehouse, files_per_batch=1))
+        loading.ingest_csv(str(tmp_path / "landing"), warehouse, files_per_batch=1).awaitTermination()
 
     for names in ("ab", "c"):
         for name in names:
@@ -187,8 +199,20 @@ def test_csv_files_enter_bronze_once(warehouse, tmp_path, monkeypatch):
         assert rows_of(warehouse.read(table), "file_name") == [("a.csv",), ("b.csv",), ("c.csv",)]
 
 
+def test_loading_and_watching_one_folder_take_each_file_once_between_them(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    write_export(landing / "a.csv", csv_line())
+    ingest.load_new_files(warehouse, str(landing))
+    for name in ("b.csv", "_c.csv"):
+        write_export(landing / name, csv_line())
+    loading.ingest_csv(str(landing), warehouse).awaitTermination()
+    assert ingest.load_new_files(warehouse, str(landing)) == []
+    for table in ("bronze_events_raw", "loaded_files"):
+        assert rows_of(warehouse.read(table), "file_name") == [("_c.csv",), ("a.csv",), ("b.csv",)]
+
+
 def test_a_file_named_like_a_pattern_fails_the_stream_instead_of_doubling_others(warehouse, tmp_path):
     for name in ("a.csv", "b[1].csv"):
         write_export(tmp_path / "landing" / name, csv_line())
     with pytest.raises(StreamingQueryException, match="glob pattern"):
-        await_all(loading.ingest_csv(str(tmp_path / "landing"), warehouse))
+        loading.ingest_csv(str(tmp_path / "landing"), warehouse).awaitTermination()
