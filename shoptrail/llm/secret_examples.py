@@ -45,13 +45,13 @@ _ASSIGNMENTS = (
     '"{name}": "{value}",', "export {name}={value}", "--{name} {value}", "the {name} is {value}",
 )
 
-# Places where only a secret stands.
+# Places where only a secret stands. Here and below, # is a digit, ~ a hexadecimal digit and ^ a letter.
 _SECRET_PLACES = (
     "Authorization: Bearer {value}",
     "Authorization: Basic {value}",
-    "postgres://admin:{value}@db.example.com/shop",
-    "amqp://guest:{value}@queue:5672",
-    "https://deploy:{value}@git.example.org/team.git",
+    "postgres://^^^^^:{value}@^^.example.com/shop",
+    "^^^^://^^^^:{value}@^^^^^^^^:####",
+    "https://^^^^^^:{value}@^^^.example.org/team.git",
     "https://api.example.com/v1/orders?key={value}&page=2",
 )
 
@@ -61,7 +61,7 @@ _PLACEHOLDERS = (
     "expired", "invalid", "missing", "required",
 )
 
-# Harmless values that look technical; # is a digit, ~ a hexadecimal digit and ^ a letter.
+# Harmless values that look technical.
 _DECOYS = (
     "20##-0#-1#T1#:4#:0#Z", "v#.##.#", "+# (###) ###-####", "##.##.###.###", "################", "####", "~~~~~~~",
     "^^^^^.##@^^^^#.example.com", "https://www.example.org/^^^^^^/####/^^^^^-^^^^.html?page=#",
@@ -96,7 +96,7 @@ def plant_examples(passages: Sequence[str], count: int, seed: int = 0) -> Iterat
 
 def _secret(draw: random.Random) -> tuple[str, str, str]:
     """The text before a secret, the secret, and the text after it."""
-    places = [draw.choice(_ASSIGNMENTS)] * 4 + [draw.choice(_SECRET_PLACES)]
+    places = [draw.choice(_ASSIGNMENTS)] * 4 + [_fill_in(draw, draw.choice(_SECRET_PLACES))]
     kind = draw.random()
     if kind < 0.03:
         lines = "\n".join("".join(draw.choices(_BASE64, k=64)) for _ in range(draw.randint(2, 4)))
@@ -117,7 +117,10 @@ def _decoy(draw: random.Random) -> str:
         return draw.choice(_ASSIGNMENTS).format(name=draw.choice(_SECRET_NAMES), value=draw.choice(_PLACEHOLDERS))
     if kind < 0.3:
         return draw.choice(_SECRET_NAMES)
-    alphabets = {"#": string.digits, "~": _HEX, "^": string.ascii_lowercase}
-    pattern = draw.choice([*_DECOYS, str(uuid.UUID(int=draw.getrandbits(128)))])
-    value = "".join(draw.choice(alphabets.get(character, character)) for character in pattern)
+    value = _fill_in(draw, draw.choice([*_DECOYS, str(uuid.UUID(int=draw.getrandbits(128)))]))
     return draw.choice(["{value}", draw.choice(_ASSIGNMENTS)]).format(name=draw.choice(_PLAIN_NAMES), value=value)
+
+
+def _fill_in(draw: random.Random, pattern: str) -> str:
+    alphabets = {"#": string.digits, "~": _HEX, "^": string.ascii_lowercase}
+    return "".join(draw.choice(alphabets.get(character, character)) for character in pattern)

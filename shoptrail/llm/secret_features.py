@@ -18,6 +18,9 @@ _PUNCTUATION = string.punctuation.encode()
 # Empty tokens before and after every text: as many as a token looks back, so that it never sees another text.
 _MARGIN = 2
 
+# Between two tokens lies nothing (0), white space (1) or this.
+_LINE_BREAK = 2
+
 # Bits of a token's shape, and the bytes that set them. The first three are the classes that a random key alternates.
 _SHAPE_CLASSES = (rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"[g-zG-Z]", rb"[\x80-\xFF]")
 _SIZE_CLASSES = np.array([1, 2, 3, 4, 6, 8, 10, 13, 16, 20, 24, 32, 48, 80])
@@ -42,9 +45,15 @@ class TokenChain:
         self.real = self._ids < len(words.vocabulary)
         self.bounds = words.bounds + _MARGIN * np.arange(len(words.bounds))
         self.starts, self.ends = np.insert(words.starts, margins, -1), np.insert(words.ends, margins, -1)
-        following = np.searchsorted(words.starts, np.flatnonzero(ragged.flat_bytes(texts)[0] == ord("\n")))
-        following = following[~np.isin(following, words.bounds)]
-        self._after_line_break = following + np.searchsorted(margins, following, "right")
+        self._gaps = np.r_[True, self.starts[1:] != self.ends[:-1], True].astype(np.uint8)
+        next_line = np.searchsorted(words.starts, np.flatnonzero(ragged.flat_bytes(texts)[0] == ord("\n")))
+        next_line = next_line[~np.isin(next_line, words.bounds)]
+        self._gaps[next_line + np.searchsorted(margins, next_line, "right")] = _LINE_BREAK
+        self._key_file = pc.match_substring_regex(texts, "PRIVATE KEY-----").to_numpy(zero_copy_only=False)
+
+    def can_continue(self) -> np.ndarray:
+        """The tokens that a secret may run on into. It holds no white space, but for line breaks in a key file."""
+        return (self._gaps[:-1] == 0) | ((self._gaps[:-1] == _LINE_BREAK) & self._per_token(self._key_file))
 
     def features(self) -> np.ndarray:
         """One row of feature numbers for each token."""
@@ -75,13 +84,11 @@ class TokenChain:
 
     def _run_traits(self) -> Iterator[tuple[str, np.ndarray]]:
         """Of the run without white space that a token is part of, and of what lies on either side of the token."""
-        apart = np.r_[True, self.starts[1:] != self.ends[:-1], True]
+        apart = self._gaps > 0
         runs = np.flatnonzero(apart)
         length = _size_class(self.ends[runs[1:] - 1] - self.starts[runs[:-1]])
         switches = _size_class(ragged.sums(self._traits["switches"][self._ids], runs))
-        gaps = apart.astype(np.uint8)
-        gaps[self._after_line_break] = 2
-        run, edges = np.cumsum(apart[:-1]) - 1, gaps[:-1] << 2 | gaps[1:]
+        run, edges = np.cumsum(apart[:-1]) - 1, self._gaps[:-1] << 2 | self._gaps[1:]
         yield "run", (switches << 4 | length)[run]
         yield "edges of run", switches[run] << 4 | edges
         yield "edges of mark", self._traits["mark"][self._ids] << 4 | edges
@@ -93,8 +100,10 @@ class TokenChain:
         assignments = ragged.sums((marks == ord("=")) | (marks == ord(":")), self.bounds)
         settings = (assignments >= 3) & (2 * assignments >= lines)
         code = 3 * ragged.sums(marks > 0, self.bounds) > sizes
-        key_file = pc.match_substring_regex(self._texts, "PRIVATE KEY-----").to_numpy(zero_copy_only=False)
-        yield "file", np.pad(np.repeat(settings + 2 * code + 4 * key_file, sizes), (0, _MARGIN))
+        yield "file", self._per_token(settings + 2 * code + 4 * self._key_file)
+
+    def _per_token(self, by_text: np.ndarray) -> np.ndarray:
+        return np.pad(np.repeat(by_text, np.diff(self.bounds)), (0, _MARGIN))
 
 
 def _traits(vocabulary: pa.BinaryArray) -> dict[str, np.ndarray]:

@@ -104,7 +104,7 @@ def tag_secrets(tagger: Crf, texts: pa.Array) -> list[list[Secret]]:
     """The secrets on the best path of labels through each text."""
     chain = TokenChain(texts)
     scores = chain.scores(tagger.weights)
-    scores[~chain.real] = -np.inf
+    scores[~chain.real] = scores[~chain.can_continue(), INSIDE - BEGIN] = -np.inf
     labels = viterbi(scores, tagger.transitions)
     first, last = np.flatnonzero(labels == BEGIN), np.flatnonzero((labels[:-1] != OUTSIDE) & (labels[1:] != INSIDE))
     owner = np.searchsorted(chain.bounds, first, "right") - 1
