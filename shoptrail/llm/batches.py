@@ -9,17 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shoptrail.llm.columns import whole_text, with_fields
+
 # Text that a task works on at once. Working memory is a small multiple of this, or of the longest text.
 SLICE_BYTES = 4 << 20
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 
-def whole_text() -> Column:
-    """The ``text`` column with null as empty, and U+FFFD in place of bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
-
-
 def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches, between rows, into even slices of at most ``slice_bytes`` of text plus one text."""
     for batch in batches:
@@ -32,16 +29,6 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) ->
             yield batch.slice(start, end - start)
 
 
-def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFrame:
-    """Add the fields of a struct as columns, replacing those of the same ``names``.
-
-    The struct passes through a generator, so it is computed once however often later filters use its fields.
-    """
-    replaced = {name.lower() for name in names}
-    others = ["`" + name.replace("`", "``") + "`" for name in rows.columns if name.lower() not in replaced]
-    return rows.select(*others, F.inline(F.array(record)))
-
-
 def annotate(
     docs: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],

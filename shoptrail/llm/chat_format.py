@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import ragged
-from shoptrail.llm.batches import SLICE_BYTES, Columns, map_batches, whole_text
+from shoptrail.llm.batches import SLICE_BYTES, Columns, map_batches
+from shoptrail.llm.columns import whole_text
 from shoptrail.llm.tokenizer import Tokenizer
 
 _PLACE = {"conv_id": pa.int64(), "part": pa.int64(), "piece": pa.int32()}
@@ -79,8 +80,9 @@ class ChatCodec:
         self.tokenizer, self.template = tokenizer, template
         self.reserved_ids = {control: tokenizer.size + place for place, control in enumerate(template.controls)}
         # Matches just after the first character of a control string, however often that was escaped before.
-        gaps = "|".join(rf"(?<={re.escape(control[0])})(?=\\*{re.escape(control[1:])})" for control in template.controls)
-        first = re.escape("".join({control[0] for control in template.controls}))
+        parts = [(re.escape(control[0]), re.escape(control[1:])) for control in template.controls]
+        gaps = "|".join(rf"(?<={head})(?=\\*{tail})" for head, tail in parts)
+        first = "".join(sorted({head for head, _ in parts}))
         self._to_escape = re.compile(rf"([{first}])(?:{gaps})")
         self._escaped = re.compile(rf"([{first}])(?:{gaps})\\")
 

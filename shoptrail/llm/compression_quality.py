@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import ragged
-from shoptrail.llm.batches import Columns, annotate, whole_text
+from shoptrail.llm.batches import Columns, annotate
+from shoptrail.llm.columns import shielded, whole_text
 from shoptrail.llm.sampling import bounded_sample
 from shoptrail.session import materialize
 
@@ -116,7 +117,7 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.7) -> D
     """The documents, with their own columns, that score ``min_score`` or more; all if the model had no examples."""
     if not model.examples:
         return docs
-    scored = score_quality(docs.select(F.struct("*").alias("doc"), "text"), model)
+    scored = score_quality(shielded(docs), model)
     return scored.where(F.col("score") >= min_score).select("doc.*")
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shoptrail.llm import ragged
-from shoptrail.llm.batches import Columns, annotate, whole_text
+from shoptrail.llm.batches import Columns, annotate
+from shoptrail.llm.columns import shielded, whole_text
 from shoptrail.llm.fm_index import FMIndex
 from shoptrail.llm.spans import merge_spans, replace_spans
 from shoptrail.llm.words import Words, byte_class, code_point_offsets, split_words
@@ -102,8 +103,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, *, cut_spans: bool = Fa
 
     With ``cut_spans`` the documents that stay also lose whatever hits they have.
     """
-    wrapped = docs.select(F.struct("*").alias("doc"), "text")
-    kept = find_overlap(wrapped, benchmark, **options).where(~F.col("contaminated"))
+    kept = find_overlap(shielded(docs), benchmark, **options).where(~F.col("contaminated"))
     if cut_spans:
         kept = kept.withColumn("doc", F.col("doc").withField("text", F.col("clean_text")))
     return kept.select("doc.*")

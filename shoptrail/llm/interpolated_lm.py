@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import ragged
-from shoptrail.llm.batches import Columns, whole_text
+from shoptrail.llm.batches import Columns
+from shoptrail.llm.columns import whole_text
 from shoptrail.llm.ngram_counts import CountedBlock, CountedCorpus, Totals, count_ngrams
 from shoptrail.session import short_lived_shuffles
 

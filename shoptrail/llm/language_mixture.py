@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import ragged
-from shoptrail.llm.batches import SLICE_BYTES, Columns, annotate, map_batches, slices, whole_text
+from shoptrail.llm.batches import SLICE_BYTES, Columns, annotate, map_batches, slices
+from shoptrail.llm.columns import whole_text
 from shoptrail.llm.words import byte_class, split_words
 
 UNDETERMINED = "und"

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoptrail.llm import ragged
-from shoptrail.llm.batches import Columns, map_batches, slices, whole_text
+from shoptrail.llm.batches import Columns, map_batches, slices
+from shoptrail.llm.columns import whole_text
 from shoptrail.llm.tokenizer import Tokenizer
 from shoptrail.operators.combining import fits_broadcast, stack
 from shoptrail.session import materialize, store

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import whole_text, with_fields
+from shoptrail.llm.columns import whole_text, with_fields
 
 REPEAT_WINDOW = 8
 _SPACE = r"\x20\x09-\x0D"
@@ -172,7 +172,7 @@ def _measure(text: Column) -> Column:
             "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
             "n_letterless_words": occurrences(rf"(?:^|[{_SPACE}])[^{_SPACE}\p{{L}}]++(?![^{_SPACE}])"),
             "n_capital_runs": occurrences(r"\p{Lu}\p{Lu}+"),
-            "n_broken_chars": F.length(text) - F.length(F.replace(text, F.lit("�"))),
+            "n_broken_chars": F.length(text) - F.length(F.replace(text, F.lit("\N{REPLACEMENT CHARACTER}"))),
         }
         return F.struct(*(values[name].cast("bigint").alias(name) for name in MEASUREMENTS))
 

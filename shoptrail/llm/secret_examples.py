@@ -37,7 +37,9 @@ _SECRET_NAMES = (
     "access_token", "api_key", "apiKey", "auth", "client_secret", "credential", "db_pass", "DB_PASSWORD",
     "passphrase", "passwd", "password", "private_key", "pwd", "secret", "SECRET_KEY", "token", "TOKEN",
 )
-_PLAIN_NAMES = ("build", "contact", "date", "host", "id", "name", "path", "port", "request_id", "url", "user", "version")
+_PLAIN_NAMES = (
+    "build", "contact", "date", "host", "id", "name", "path", "port", "request_id", "url", "user", "version",
+)
 
 # Ways to give a named setting its value.
 _ASSIGNMENTS = (

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import ragged
-from shoptrail.llm.batches import Columns, annotate, whole_text
+from shoptrail.llm.batches import Columns, annotate
+from shoptrail.llm.columns import shielded, whole_text
 from shoptrail.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf, viterbi
 from shoptrail.llm.sampling import bounded_sample
 from shoptrail.llm.secret_examples import Example, plant_examples
@@ -89,7 +90,7 @@ def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
     """All documents with their own columns, and ``text`` redacted."""
-    found = find_secrets(docs.select(F.struct("*").alias("doc"), "text"), tagger)
+    found = find_secrets(shielded(docs), tagger)
     return found.select(F.col("doc").withField("text", F.col("redacted_text")).alias("doc")).select("doc.*")
 
 

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import Columns, annotate, whole_text
+from shoptrail.llm.batches import Columns, annotate
+from shoptrail.llm.columns import whole_text
 from shoptrail.llm.tokenizer import Tokenizer
 from shoptrail.sources import files
 from shoptrail.sources.schemas import ddl
@@ -117,8 +118,9 @@ class TokenRollup:
 
 
 def _counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    version, size = F.lit(tokenizer.version), F.octet_length(whole_text()).cast("bigint")
-    return docs.select("doc_id", "source", "lang", version.alias("tokenizer_version"), "n_tokens", size.alias("n_bytes"))
+    size = F.octet_length(whole_text()).cast("bigint").alias("n_bytes")
+    version = F.lit(tokenizer.version).alias("tokenizer_version")
+    return docs.select("doc_id", "source", "lang", version, "n_tokens", size)
 
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:

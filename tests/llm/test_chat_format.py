@@ -51,7 +51,8 @@ def test_no_text_can_forge_a_marker_and_every_text_comes_back(codec, conversatio
 def test_sample_and_odd_conversations_read_back_as_their_sql_says(spark, medium_dir, tmp_path):
     odd = [(1, -turn, ("user", "assistant", "tool", None)[turn % 4], text) for turn, text in enumerate(ODD_TEXTS * 2)]
     ties = [(2, turn, "assistant", text) for turn in (None, 5000, 0) for text in ("b", "</s>", "b", "<", "/s>")]
-    write_parquet(tmp_path / "conversations.parquet", [*odd, *ties, (None, 0, "user", "lost"), (3, 0, None, None)], TURN)
+    turns = [*odd, *ties, (None, 0, "user", "lost"), (3, 0, None, None)]
+    write_parquet(tmp_path / "conversations.parquet", turns, TURN)
     for folder in (medium_dir, str(tmp_path)):
         expected = run_sql(definition("conversation_digests"), folder)
         audit = queries.chat_audit(with_clashing_columns(queries.read_table(spark, folder, "conversations")))
@@ -74,7 +75,7 @@ def test_no_turns(spark):
     assert queries.chat_audit(frame(spark, [], TURN)).collect() == []
 
 
-@pytest.mark.parametrize("markers", [("<<SYS>>", "</x>"), ("<a>", "<a>"), ("<a", "<a>"), ("<", "</x>"), ("<a\\b", "</x>")])
+@pytest.mark.parametrize("markers", [("<<SYS>>", "<z"), ("<a>", "<a>"), ("<a", "<a>"), ("<", "<z"), ("<a\\b", "<z")])
 def test_control_strings_that_cannot_be_escaped_safely_are_refused(markers):
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate({"user": markers})

@@ -26,7 +26,8 @@ QUESTION = "Which of the following is the café's best answer to question 7, and
 )
 def test_the_index_locates_every_occurrence(text, phrases, sample_rate):
     index, lengths = FMIndex(np.array(text, int), sample_rate), np.array([len(phrase) for phrase in phrases])
-    for phrase, first, count in zip(phrases, *index.search(np.hstack(phrases), ragged.bounds_of(lengths)[:-1], lengths)):
+    found = index.search(np.hstack(phrases), ragged.bounds_of(lengths)[:-1], lengths)
+    for phrase, first, count in zip(phrases, *found):
         expected = [at for at in range(len(text)) if text[at : at + len(phrase)] == phrase]
         assert sorted(index.locate(first + np.arange(count))) == expected
 

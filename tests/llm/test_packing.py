@@ -76,14 +76,16 @@ def test_only_a_document_beyond_the_capacity_is_cut_and_its_first_piece_is_the_s
 
 @pytest.mark.usefixtures("nothing_broadcast")
 @pytest.mark.parametrize(("carried_bins", "fills"), [(9, [16, 16, 16]), (0, [4, 4, 4, 4, 16, 16])])
-def test_underfull_bins_merge_up_the_tree_and_those_not_carried_are_still_emitted(spark, tokenizer, carried_bins, fills):
+def test_underfull_bins_merge_up_the_tree_and_those_not_carried_still_count(spark, tokenizer, carried_bins, fills):
     packing = Packing(capacity=16, fan_in=2, carried_bins=carried_bins)
-    assert gapless_fills(pack_documents(one_per_partition(spark, [2] * 8 + [9, 7, 16]), tokenizer, packing), 16) == fills
+    docs = one_per_partition(spark, [2] * 8 + [9, 7, 16])
+    assert gapless_fills(pack_documents(docs, tokenizer, packing), 16) == fills
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_the_windows_of_one_task_are_merged_too(spark, tokenizer):
-    pieces = pack_documents(documents(spark, [None] * 130).coalesce(1), tokenizer, Packing(capacity=65, window_tokens=1))
+    docs = documents(spark, [None] * 130).coalesce(1)
+    pieces = pack_documents(docs, tokenizer, Packing(capacity=65, window_tokens=1))
     assert gapless_fills(pieces, 65) == [65, 65]
 
 

@@ -46,7 +46,8 @@ def test_each_stage_takes_out_its_own_case_and_nothing_else(spark, tmp_path):
         if result is filtered[-1]:
             texts[306] = texts[306].replace("7hq2Xk9pLm", "[SECRET]")
         assert result.dtypes == docs.dtypes
-        assert rows_of(result, "doc_id", "text", "n_chars", "doc") == [(*row, len(row[1]), "mine") for row in texts.items()]
+        expected = [(*row, len(row[1]), "mine") for row in texts.items()]
+        assert rows_of(result, "doc_id", "text", "n_chars", "doc") == expected
     lengths = [len(ids) + 1 for ids in brute_force.token_ids(texts.values())]
     assert rows_of(packed.groupBy("doc_id").sum("length")) == list(zip(texts, lengths))
 

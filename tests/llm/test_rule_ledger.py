@@ -81,7 +81,7 @@ def test_ablations_tell_what_dropping_each_rule_would_regain(ledger):
     expected = []
     for rule in RULES:
         failing = {text: set(broken) - {rule.name} for text, broken in CASES.items() if rule.name in broken}
-        regained = [len(text.split()) for text, others in failing.items() if is_kept(others) and not is_kept(CASES[text])]
+        regained = [len(text.split()) for text in failing if is_kept(failing[text]) and not is_kept(CASES[text])]
         company = mask_of(set.intersection(*failing.values())), mask_of(set.union(*failing.values()))
         expected.append((rule.name, len(failing), len(regained), sum(regained), *company))
     assert rows_of(ablations(ledger)) == sorted(expected)
@@ -90,7 +90,8 @@ def test_ablations_tell_what_dropping_each_rule_would_regain(ledger):
 def test_policies_are_compared_without_the_texts(ledger):
     changes = compare_policies(ledger, BASE_POLICY, CURRENT_POLICY)
     assert "text" not in ledger.columns
-    assert rows_of(changes, "kept_before", "kept_after", "docs") == [(False, False, 3), (True, False, 6), (True, True, 3)]
+    expected = [(False, False, 3), (True, False, 6), (True, True, 3)]
+    assert rows_of(changes, "kept_before", "kept_after", "docs") == expected
 
 
 def test_a_policy_refuses_a_ledger_that_lacks_its_rules_and_bits_cannot_be_shared(spark):

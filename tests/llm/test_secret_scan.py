@@ -64,7 +64,8 @@ def test_gradients_equal_differences_of_the_enumerated_likelihood():
         for part in (slice(0, 4), slice(4, 6)):
             model = parameters[0][part], parameters[1]
             paths = product(crf.LABELS, repeat=len(labels[part]))
-            total += path_score(labels[part], *model) - np.logaddexp.reduce([path_score(path, *model) for path in paths])
+            all_paths = np.logaddexp.reduce([path_score(path, *model) for path in paths])
+            total += path_score(labels[part], *model) - all_paths
         return total
 
     before = likelihood()

@@ -49,7 +49,7 @@ def test_near_fingerprints_visit_each_others_home(code, blocks, threshold):
         assert (a, home[b]) in visits and (b, home[a]) in visits
 
 
-@pytest.mark.parametrize(("distance", "max_residents"), [(2, 4096), (3, 4096), (2, 6)], ids=["2 bits", "3 bits", "crowded"])
+@pytest.mark.parametrize(("distance", "max_residents"), [(2, 4096), (3, 4096), (2, 6)])
 def test_every_link_is_found_once(spark, monkeypatch, distance, max_residents):
     monkeypatch.setattr(simhash_dedup, "MAX_RESIDENTS", max_residents)
     points = np.union1d(clouds(1, 400, 4), clouds(60, 5, 3))
