@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import compression_quality, decontamination, packing, secret_scan, simhash_dedup
+from shoptrail.llm.columns import shielded
 from shoptrail.llm.queries import MIN_QUALITY, quality_model, read_table, with_checksums
 from shoptrail.llm.tokenizer import Tokenizer
 from shoptrail.session import spread, store
@@ -33,12 +34,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a placeholder, and correct ``n_chars`` by the change in length. Every row stays."""
-    wrapped = spread(docs).select(F.struct("*").alias("doc"), "text")
     doc = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         change = F.coalesce(F.length("text") - F.length("doc.text"), F.lit(0))
         doc = doc.withField("n_chars", F.col("doc.n_chars") + change)
-    redacted = secret_scan.redact_secrets(wrapped, secret_scan.bootstrap_tagger(docs))
+    redacted = secret_scan.redact_secrets(shielded(spread(docs)), secret_scan.bootstrap_tagger(docs))
     return redacted.select(doc.alias("doc")).select("doc.*")
 
 
