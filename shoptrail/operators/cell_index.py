@@ -60,8 +60,9 @@ class CellIndex:
 
     def probes_for(self, users: DataFrame, n: int, recall: float) -> int:
         """How many cells hold ``recall`` of the true best ``n`` products of a sample of ``users``."""
-        trial = materialize(sample_rows(users.where(F.exists("factors", lambda x: x != 0)), "user_id", TRIAL_USERS, SEED))
-        best = F.broadcast(scoring.recommend_top_n(Factors(trial, self.products), n=n))
+        with_taste = users.where(F.exists("factors", lambda value: value != 0))
+        trial = materialize(sample_rows(with_taste, "user_id", TRIAL_USERS, SEED))
+        best = F.broadcast(materialize(scoring.recommend_top_n(Factors(trial, self.products), n=n)))
         cells = self.products.join(best, "product_id").groupBy("user_id").agg(F.collect_list("cell").alias("cells"))
         if not (found := trial.join(cells, "user_id").toArrow()).num_rows:
             return 1

@@ -74,10 +74,14 @@ def detect_bots(valid: DataFrame, max_events: int = MAX_EVENTS_PER_USER) -> Data
     return count_by_user(valid).where(F.col("valid_events") > max_events)
 
 
-def remove_bots(
-    events: DataFrame, bots: DataFrame, max_broadcast: int = MAX_BROADCAST_BOTS
-) -> DataFrame:
-    """Drop every event of the given bots.
+def remove_bots(events: DataFrame, bots: DataFrame) -> DataFrame:
+    """Drop every event of the given bots: during the scan, unless they are too many to broadcast."""
+    humans = look_up(events, materialize(bots.select("user_id")), "user_id", spread_by="event_time", how="left_anti")
+    return humans.select(*events.columns)
+
+
+def remove_bots_by_user(events: DataFrame, bots: DataFrame, max_broadcast: int = MAX_BROADCAST_BOTS) -> DataFrame:
+    """Like ``remove_bots``, for events that are about to be grouped by user anyway.
 
     Bots are exactly the keys that would skew a shuffle by user, and their list grows
     with the log. So the busiest, a list of bounded length, are broadcast and dropped
@@ -126,7 +130,7 @@ def human_events(raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER) -> DataF
 def clean_events(raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER) -> DataFrame:
     """Validate, remove bots, normalise, drop copies and add the derived columns."""
     return (
-        human_events(raw, max_events)
+        _humans_by_user(raw, max_events)
         .transform(normalize_attributes)
         .transform(dedup_events)
         .transform(add_derived_columns)
@@ -139,9 +143,7 @@ def clean_sales(raw: DataFrame, columns: Sequence[str], max_events: int = MAX_EV
     That is enough for figures that count only purchases. Views are most of the log. Here they lose
     their bots during the scan and collapse to their distinct values before anything is shuffled.
     """
-    valid = filter_valid_events(raw.select(*EVENT))
-    bots = materialize(detect_bots(valid, max_events))
-    humans = look_up(valid, bots, "user_id", spread_by="event_time", how="left_anti")
+    humans = human_events(raw, max_events)
     identity = (F.when(F.col("is_purchase") == 1, F.col(name)).alias(name) for name in EVENT if name not in columns)
     events = add_derived_columns(normalize_attributes(humans)).select(*columns, "is_purchase", *identity)
     return events.distinct().select(*columns, "is_purchase", "price")
@@ -171,7 +173,7 @@ def cleaning_audit(raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER) -> Dat
         F.count("*").alias("raw_rows"), F.count_if(is_valid()).alias("valid_rows")
     )
     kept = (
-        normalize_attributes(human_events(raw, max_events))
+        normalize_attributes(_humans_by_user(raw, max_events))
         .groupBy(*EVENT)
         .agg(F.count("*").alias("copies"))
         .groupBy(day)
@@ -195,6 +197,11 @@ def cleaning_audit(raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER) -> Dat
     )
 
 
+def _humans_by_user(raw: DataFrame, max_events: int) -> DataFrame:
+    valid = filter_valid_events(raw.select(*EVENT))
+    return remove_bots_by_user(valid, detect_bots(valid, max_events))
+
+
 @cache
 def _time_parts() -> dict[str, Column]:
     day = dates.utc_date("event_time")

@@ -85,7 +85,8 @@ def study_segments(
     """
     buyers = buyer_features(features)
     sweep, clustered = clusters.adopt_best(buyers, ks, starts, seed)
-    attribution = shapley.Attribution(fit_forest(clustered.withColumnRenamed("cluster", "cluster_no"), trees, seed=seed))
+    forest = fit_forest(clustered.withColumnRenamed("cluster", "cluster_no"), trees, seed=seed)
+    attribution = shapley.Attribution(forest)
     with warehouse.release() as draft:
         counts = draft.publish("cluster_count_sweep", sweep).orderBy("k").collect()
         draft.publish("segment_explanation", attribution.importance())
@@ -141,7 +142,11 @@ def recommend_products(
 
 
 def tune_recommender(
-    warehouse: Warehouse, events: DataFrame, products: DataFrame, first_test_day: date, candidates: Sequence[AlsSettings]
+    warehouse: Warehouse,
+    events: DataFrame,
+    products: DataFrame,
+    first_test_day: date,
+    candidates: Sequence[AlsSettings],
 ) -> Publication:
     """Compare settings on the days from ``first_test_day``, then refit the best on all events and publish its lists.
 

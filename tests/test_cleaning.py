@@ -50,11 +50,13 @@ def test_copies_count_toward_the_bot_limit_and_reaching_it_is_allowed(raw):
     assert rows_of(cleaning.bot_evidence(raw, max_events=5)) == [(9, 6, 0, 1, at("11-05"), at("11-05"))]
 
 
-def test_bots_beyond_the_broadcast_list_are_removed_too(spark):
+def test_bots_beyond_the_broadcast_list_are_removed_too(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.operators.combining.MAX_BROADCAST_ROWS", 1)
     log = frame(spark, [event(user_id=user) for user in range(1, 9) for _ in range(user)])
-    humans = cleaning.remove_bots(log, cleaning.detect_bots(log, max_events=2), max_broadcast=1)
-    assert humans.columns == log.columns
-    assert rows_of(humans, "user_id") == [(1,), (2,), (2,)]
+    bots = cleaning.detect_bots(log, max_events=2)
+    for humans in (cleaning.remove_bots(log, bots), cleaning.remove_bots_by_user(log, bots, max_broadcast=1)):
+        assert humans.columns == log.columns
+        assert rows_of(humans, "user_id") == [(1,), (2,), (2,)]
 
 
 def test_copies_are_compared_after_normalising(events):

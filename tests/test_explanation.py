@@ -84,7 +84,8 @@ def test_the_published_explanation_is_consistent_and_counts_each_cluster(spark,
     assert sorted(importance.columns) == sorted(FEATURES) and table.mean_abs_shap.between(0, 1).all()
     assert (2 * importance.max() <= importance.sum() + 1e-12).all()
     assert importance.loc["At risk"].idxmax() == "recency_days"
-    assert set(zip(table.cluster_no, table.customers)) == set(rows_of(shop.labeled_buyers.groupBy("cluster_no").count()))
+    sizes = shop.labeled_buyers.groupBy("cluster_no").count()
+    assert set(zip(table.cluster_no, table.customers)) == set(rows_of(sizes))
 
 
 def test_unused_features_get_nothing_with_two_odd_cluster_numbers(spark):

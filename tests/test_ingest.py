@@ -122,11 +122,16 @@ def test_exports_that_spark_would_hide_are_loaded_and_markers_are_not(warehouse,
         write_export(landing / name, csv_line(), csv_line())
     assert ingest.load_files(warehouse, [str(landing / "_a.csv")]) == 2
     assert ingest.load_new_files(warehouse, str(landing)) == [".b.csv", "c.csv"]
-    assert rows_of(warehouse.read("loaded_files"), "file_name", "loaded_rows") == [(".b.csv", 2), ("_a.csv", 2), ("c.csv", 2)]
+    record = warehouse.read("loaded_files")
+    assert rows_of(record, "file_name", "loaded_rows") == [(".b.csv", 2), ("_a.csv", 2), ("c.csv", 2)]
 
 
 def test_the_first_file_fixes_the_columns_and_drifting_fields_are_rescued(warehouse, tmp_path):
-    contents = {"B.csv": 'id,"a,b",id\n1,x,0.0\n+1,,-0\n', "a.csv": 'other\nseven, x,n/a\n2,"open\n\n3\n', "c.csv": "x\n"}
+    contents = {
+        "B.csv": 'id,"a,b",id\n1,x,0.0\n+1,,-0\n',
+        "a.csv": 'other\nseven, x,n/a\n2,"open\n\n3\n',
+        "c.csv": "x\n",
+    }
     for name, content in contents.items():
         (tmp_path / name).write_text(content)
     table = InferredTable(warehouse, "things")

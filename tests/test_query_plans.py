@@ -49,7 +49,7 @@ def test_validation_reaches_the_scan_and_bots_are_counted_on_five_columns(spark,
 
 
 @pytest.mark.parametrize("report", [dashboard.top_brands, dashboard.daily_revenue, dashboard.top_categories])
-def test_once_bots_are_known_a_revenue_report_takes_one_scan_and_shuffles_only_aggregates(spark, small_dir, plan_of, report):
+def test_given_the_bots_a_revenue_report_scans_once_and_shuffles_only_aggregates(spark, small_dir, plan_of, report):
     plan = plan_of(report(spark, small_dir))
     assert plan.count("FileScan") == 1
     assert re.findall(r"Exchange hashpartitioning.*\n.*?- (\w+)", plan) == ["HashAggregate"] * 2

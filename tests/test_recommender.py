@@ -93,7 +93,8 @@ def test_als_gives_the_same_vectors_in_one_block_and_over_several_hops(spark, mo
     scores[:, 0] = 3
     pairs = frame(spark, [(*pair, int(scores[*pair])) for pair in np.argwhere(scores > 0).tolist()], SCORED_PAIR)
     whole, split = (fit_als(pairs, AlsSettings(rank=3, iterations=2), size).stacked() for size in (10_000, 40))
-    assert np.array([row[2] for row in rows_of(split)]) == pytest.approx(np.array([row[2] for row in rows_of(whole)]), abs=1e-3)
+    expected = np.array([row[2] for row in rows_of(whole)])
+    assert np.array([row[2] for row in rows_of(split)]) == pytest.approx(expected, abs=1e-3)
 
 
 def test_the_production_fit_is_within_a_tenth_of_an_independent_one(spark, small_dir):
@@ -239,7 +240,8 @@ def test_approximate_top_n_in_any_shards_on_shapeless_vectors_and_a_user_who_saw
     users[0] = 0
     seen = frame(spark, [(1, product) for product in range(593)], PAIR)
     factors = factors_of(spark, users, products)
-    assert assert_nearly_the_best(factors, seen, shard_size=1000) == assert_nearly_the_best(factors, seen, shard_size=250)
+    in_one_shard = assert_nearly_the_best(factors, seen, shard_size=1000)
+    assert in_one_shard == assert_nearly_the_best(factors, seen, shard_size=250)
 
 
 def test_precision_and_recall_by_hand(spark):
