@@ -53,11 +53,10 @@ class _Estimator:
     totals: Totals
     n_types: int
 
-    def components(self, block: CountedBlock, counts: list[np.ndarray], tokens: np.ndarray | slice = slice(None)):
-        """For the chosen tokens, the estimates from uniform up to the highest order, and the bucket."""
+    def components(self, block: CountedBlock, counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, the estimates from uniform up to the highest order, and the bucket."""
         contexts = [np.full(len(counts[0]), self.totals.tokens)]
         contexts += [block.previous(shorter, self.totals.docs) for shorter in counts[:-1]]
-        counts, contexts = [own[tokens] for own in counts], [own[tokens] for own in contexts]
         estimates, bucket = [np.full(len(counts[0]), 1 / (self.n_types + 1))], np.zeros(len(counts[0]), np.int32)
         for n, (count, context) in enumerate(zip(counts, contexts), start=1):
             estimates.append(count / np.maximum(context, 1))
@@ -100,7 +99,7 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
     A bucket that no deleted token falls in borrows from the nearest of its order, or else weighs equally.
     """
     estimator = _Estimator(corpus.order, corpus.retained, corpus.n_types)
-    cells = corpus.map_blocks(partial(_count_cells, estimator), _CELLS)
+    cells = corpus.map_blocks(partial(_count_cells, estimator), _CELLS, only_deleted=True)
     histograms = cells.groupBy("bucket", "cell").agg(F.sum("tokens").alias("tokens")).groupBy("bucket")
     with short_lived_shuffles(cells.sparkSession):
         fitted = dict(histograms.applyInArrow(_fit_bucket, "bucket int, weights array<double>").collect())
@@ -128,7 +127,7 @@ def mixture_weights(estimates: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 def _count_cells(estimator: _Estimator, block: CountedBlock) -> Columns:
     counts = [block.counts(n, without_deleted=True) for n in range(1, estimator.order + 1)]
-    estimates, bucket = estimator.components(block, counts, np.flatnonzero(block.tokens_of(block.deleted)))
+    estimates, bucket = estimator.components(block, counts)
     ratios = np.maximum(estimates / estimates.max(axis=0), 0.5 ** (2**_GRID_BITS - 1))
     steps = np.rint(-np.log2(ratios)).astype(np.int64)
     cell = (steps << _GRID_BITS * np.arange(len(steps))[:, None]).sum(axis=0)

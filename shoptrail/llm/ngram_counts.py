@@ -30,23 +30,23 @@ from shoptrail.session import short_lived_shuffles, store
 # Neither can be a word, as words are not empty and hold no space.
 _END, _START = b"", np.uint64(xxhash.xxh64_intdigest(b" "))
 
+# The documents of a block are either all deleted ones or none, so weights are fitted from those blocks alone.
 _BLOCK = pa.schema(
     {
         "block": pa.int64(),
+        "deleted": pa.bool_(),
         "n_tokens": pa.int64(),
         "training_tokens": pa.int64(),
-        "deleted_tokens": pa.int64(),
         "doc_id": pa.list_(pa.int64()),
         "training": pa.list_(pa.bool_()),
-        "deleted": pa.list_(pa.bool_()),
         "lengths": pa.binary(),
         "word_hashes": pa.binary(),
         "word_ids": pa.binary(),
     }
 )
-_MESSAGE = {"block": pa.int64(), "shard": pa.int64(), "training": pa.binary(), "deleted": pa.binary()}
+_MESSAGE = {"block": pa.int64(), "deleted": pa.bool_(), "shard": pa.int64(), "counts": pa.binary()}
 _QUESTION = pa.schema({**_MESSAGE, "keys": pa.binary()})
-_ANSWER = pa.schema({**_MESSAGE, "n_types": pa.int64()})
+_ANSWER = pa.schema({**_MESSAGE, "retained_counts": pa.binary(), "n_types": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -61,17 +61,13 @@ class Block:
     """Some whole documents as tokens: their words, then one end each."""
 
     def __init__(self, row: pa.Table | pa.RecordBatch) -> None:
-        self.number = row["block"][0].as_py()
-        self.doc_id, self.training, self.deleted = (row[name][0].values for name in ("doc_id", "training", "deleted"))
+        self.number, self.deleted = row["block"][0].as_py(), row["deleted"][0].as_py()
+        self.doc_id, self.training = row["doc_id"][0].values, row["training"][0].values
         self.lengths = varints.decode(row["lengths"])
         self.bounds = ragged.bounds_of(self.lengths)
         self._words = np.frombuffer(row["word_hashes"][0].as_buffer(), "<u8")
         self._ids = varints.decode(row["word_ids"])
 
-    def tokens_of(self, docs: pa.BooleanArray) -> np.ndarray:
-        """Which tokens belong to the marked documents."""
-        return np.repeat(docs.to_numpy(zero_copy_only=False), self.lengths)
-
     def previous(self, values: np.ndarray, at_start: object) -> np.ndarray:
         """For each token the value of the one before it, or ``at_start`` for a document's first."""
         shifted = np.roll(values, 1)
@@ -98,11 +94,12 @@ class CountedBlock(Block):
         self._answers = answers.sort_by("shard")
 
     def counts(self, n: int, *, without_deleted: bool = False) -> np.ndarray:
-        """For each token, how often the n-gram that ends there occurs in all training documents."""
-        answers = self._answers.filter(pc.equal(self._answers["n"], n))
-        totals = varints.decode(answers["training"])
-        if without_deleted:
-            totals -= varints.decode(answers["deleted"])
+        """For each token, how often the n-gram that ends there occurs in the training documents.
+
+        Only a deleted block is told the counts ``without_deleted``.
+        """
+        answers = self._answers["retained_counts" if without_deleted else "counts"]
+        totals = varints.decode(answers.filter(pc.equal(self._answers["n"], n)))
         return totals[self.ngrams(n)[1]]
 
 
@@ -123,9 +120,12 @@ class CountedCorpus:
     retained: Totals
     n_types: int
 
-    def map_blocks(self, compute: Callable[[CountedBlock], Columns], schema: pa.Schema) -> DataFrame:
+    def map_blocks(
+        self, compute: Callable[[CountedBlock], Columns], schema: pa.Schema, *, only_deleted: bool = False
+    ) -> DataFrame:
         """The rows that ``compute`` derives from each block and its counts."""
-        together = self.blocks.groupBy("block").cogroup(self.answers.groupBy("block"))
+        chosen = F.col("deleted") if only_deleted else F.lit(True)
+        together = self.blocks.where(chosen).groupBy("block").cogroup(self.answers.where(chosen).groupBy("block"))
         return together.applyInArrow(
             lambda block, answers: pa.table(compute(CountedBlock(block, answers)), schema), from_arrow_schema(schema)
         )
@@ -143,9 +143,9 @@ def count_ngrams(
     spark = docs.sparkSession
     # Answers refer to places in a block, so blocks are stored: a retried task must see the very same ones.
     blocks = store(map_batches(docs, partial(_make_blocks, block_bytes), _BLOCK), "token-blocks")
-    n_docs = (F.size(F.array_remove(flag, False)) for flag in ("training", "deleted"))
-    sizes = blocks.agg(*map(F.sum, ["n_tokens", "training_tokens", "deleted_tokens", *n_docs])).first()
-    n_tokens, training_tokens, deleted_tokens, training_docs, deleted_docs = (size or 0 for size in sizes)
+    sizes = F.size(F.array_remove("training", False)), F.col("training_tokens")
+    retained_sizes = (F.when(~F.col("deleted"), size) for size in sizes)
+    n_tokens, *totals = (total or 0 for total in blocks.agg(*map(F.sum, ["n_tokens", *sizes, *retained_sizes])).first())
     shards = max(-(-n_tokens // tokens_per_shard), 2 * spark.sparkContext.defaultParallelism)
 
     answers = {}
@@ -159,23 +159,24 @@ def count_ngrams(
         blocks,
         stack(answers.values()),
         order,
-        training=Totals(training_docs, training_tokens),
-        retained=Totals(training_docs - deleted_docs, training_tokens - deleted_tokens),
+        training=Totals(*totals[:2]),
+        retained=Totals(*totals[2:]),
         n_types=answers[1].agg(F.sum("n_types")).first()[0] or 0,
     )
 
 
 def _make_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for number, docs in enumerate(slices(batches, block_bytes), start=TaskContext.get().partitionId() << 32):
+    apart = (batch.filter(pc.equal(batch["deleted"], deleted)) for batch in batches for deleted in (False, True))
+    for number, docs in enumerate(slices(apart, block_bytes), start=TaskContext.get().partitionId() << 32):
         words = split_words(docs["text"], WHITESPACE)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, [_END, *words.vocabulary.to_numpy(False)]), "<u8")
         lengths = np.diff(words.bounds) + 1
         yield {
             "block": [number],
+            "deleted": docs["deleted"][:1],
             "n_tokens": [lengths.sum()],
             "training_tokens": [lengths[docs["training"].to_numpy(False)].sum()],
-            "deleted_tokens": [lengths[docs["deleted"].to_numpy(False)].sum()],
-            **{name: [docs[name].to_pylist()] for name in ("doc_id", "training", "deleted")},
+            **{name: [docs[name].to_pylist()] for name in ("doc_id", "training")},
             "lengths": varints.encode(lengths),
             "word_hashes": [hashes.tobytes()],
             "word_ids": varints.encode(np.insert(words.ids + 1, words.bounds[1:], 0)),
@@ -188,11 +189,12 @@ def _ask(n: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
         # Shards are ranges of keys, so the answers in the order of their shards line up with the sorted keys.
         shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
         bounds = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1], True])
+        counted = places[np.repeat(block.training.to_numpy(False), block.lengths)]
         yield {
             "block": np.full(len(bounds) - 1, block.number),
+            "deleted": np.full(len(bounds) - 1, block.deleted),
             "shard": shard[bounds[:-1]],
-            "training": varints.encode(np.bincount(places[block.tokens_of(block.training)], None, len(keys)), bounds),
-            "deleted": varints.encode(np.bincount(places[block.tokens_of(block.deleted)], None, len(keys)), bounds),
+            "counts": varints.encode(np.bincount(counted, minlength=len(keys)), bounds),
             "keys": ragged.binary_array(keys, bounds * keys.itemsize),
         }
 
@@ -200,10 +202,14 @@ def _ask(n: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
 def _answer(questions: pa.Table) -> pa.Table:
     data, bounds = ragged.flat_bytes(questions["keys"].combine_chunks())
     keys, places = np.unique(data.view("<u8"), return_inverse=True)
-    training, deleted = (
-        np.bincount(places, varints.decode(questions[name])).astype(np.int64) for name in ("training", "deleted")
-    )
-    n_types = np.zeros(questions.num_rows, np.int64)
-    n_types[0] = np.count_nonzero(training)
-    totals = (varints.encode(counts[places], bounds // keys.itemsize) for counts in (training, deleted))
-    return pa.table([questions["block"], questions["shard"], *totals, n_types], schema=_ANSWER)
+    sizes, deleted = np.diff(bounds) // keys.itemsize, questions["deleted"].to_numpy()
+    counts, from_deleted = varints.decode(questions["counts"]), np.repeat(deleted, sizes)
+    totals = np.bincount(places, counts)
+    retained = totals - np.bincount(places[from_deleted], counts[from_deleted], len(keys))
+    answers = {
+        **{name: questions[name] for name in ("block", "deleted", "shard")},
+        "counts": varints.encode(totals[places], ragged.bounds_of(sizes)),
+        "retained_counts": varints.encode(retained[places[from_deleted]], ragged.bounds_of(sizes * deleted)),
+        "n_types": np.pad([np.count_nonzero(totals)], (0, questions.num_rows - 1)),
+    }
+    return pa.table(answers, _ANSWER)
