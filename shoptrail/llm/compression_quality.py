@@ -64,7 +64,7 @@ def fit_quality(
     """Learn from the documents that ``labels`` (doc_id, quality) marks 1 for good or 0 for bad.
 
     At most ``examples_per_label`` documents of each label, and of each the middle ``EXAMPLE_CHARS`` characters,
-    reach the driver; they are weighted back to the true share of each label. Labels that are null, that
+    are collected; they are weighted back to the true share of each label. Labels that are null, that
     contradict each other or that have no document are ignored, and a repeated id gives one example.
     """
     agreed = (

@@ -21,7 +21,7 @@ from shoptrail.llm import (
     token_rollup,
 )
 from shoptrail.llm.tokenizer import Tokenizer
-from shoptrail.session import new_folder, spread
+from shoptrail.session import new_folder, spread, store
 
 MIN_QUALITY = 0.7
 
@@ -60,7 +60,8 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measurements and failure bits, and the verdicts of the base and the current policy."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return rule_ledger.apply_policy(rule_ledger.build_ledger(spread(docs))).select(
+    ledger = store(rule_ledger.build_ledger(spread(docs)), "rule-ledger")
+    return rule_ledger.apply_policy(ledger).select(
         "doc_id",
         "n_words",
         "word_chars",

@@ -1,4 +1,4 @@
-"""Bounded samples, for the classifiers that are fitted on the driver."""
+"""Bounded samples, for the classifiers that are fitted in one process."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

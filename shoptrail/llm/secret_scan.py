@@ -53,7 +53,7 @@ class Secret(NamedTuple):
 
 
 def fit_tagger(examples: Iterable[Example]) -> Crf:
-    """Fit the tagger, on the driver, to one or more texts whose secrets are marked."""
+    """Fit the tagger, in this process, to one or more texts whose secrets are marked."""
     examples = list(examples)
     texts = pa.array([example.text for example in examples])
     chain = TokenChain(texts)
