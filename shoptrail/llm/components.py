@@ -29,17 +29,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     tasks = max(-(-links.count() // LINKS_PER_TASK), 1)
     while True:
         stars = materialize(map_batches(links.repartition(tasks, "node"), _contract, _LINK))
-        if _are_disjoint(stars):
+        unsettled = materialize(_unsettled(stars))
+        if not unsettled.count():
             return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
-        above = materialize(stars.groupBy("node").agg(F.min("root")).toDF("root", "above"))
-        links = look_up(stars, above, "root", "node", "left").select("node", F.coalesce("above", "root").alias("root"))
+        moved = look_up(stars, unsettled, "root", spread_by="node", how="left")
+        links = moved.select("node", F.coalesce("above", "root").alias("root"))
 
 
-def _are_disjoint(stars: DataFrame) -> bool:
-    """Whether no node has two roots, and no root has a root."""
-    ends = stars.selectExpr("stack(2, node, 1, root, 0) AS (node, is_leaf)")
-    uses = ends.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("links"))
-    return uses.where("is_leaf = 1 AND links > 1").count() == 0
+def _unsettled(stars: DataFrame) -> DataFrame:
+    """As ``root``, the leaves that also belong to another star, with the smallest root ``above`` them."""
+    ends = stars.selectExpr("stack(2, node, root, root, NULL) AS (root, above)")
+    uses = ends.groupBy("root").agg(F.min("above").alias("above"), F.count("*").alias("links"))
+    return uses.where("above IS NOT NULL AND links > 1").drop("links")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
