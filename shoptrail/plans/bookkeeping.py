@@ -1,15 +1,15 @@
 """What lets a job take batches one at a time and count each exactly once."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sources import files
 from shoptrail.sources.schemas import Schema
-from shoptrail.sources.tables import Partitioning, Table
-
-BY_STEP = Partitioning("step", "int")
+from shoptrail.sources.tables import Table, read_folders
 
 
 class Journal:
@@ -50,6 +50,30 @@ class Journal:
         return next(iter(files.list_names(self._spark, f"{self._folder}/begun/{number}")), None)
 
 
+@dataclass(frozen=True)
+class StepResults:
+    """The rows that each step has worked out. A step that is done again finds them, and so decides the same."""
+
+    spark: SparkSession
+    path: str
+    schema: Schema
+
+    def write_once(self, step: int | str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Store the result of ``build`` unless an earlier attempt finished doing so, and return the stored rows."""
+        if not self._folder_of(step):
+            Table(self.spark, f"{self.path}/step={step}/attempt=a{uuid.uuid4().hex}", self.schema).write(build())
+        return self.read([step])
+
+    def read(self, steps: Iterable[int | str]) -> DataFrame:
+        """The rows of those of the steps that have stored any."""
+        return read_folders(self.spark, self.path, list(filter(None, map(self._folder_of, steps))), self.schema)
+
+    def _folder_of(self, step: int | str) -> str | None:
+        folder = f"{self.path}/step={step}"
+        attempts = (Table(self.spark, f"{folder}/{name}", self.schema) for name in files.list_names(self.spark, folder))
+        return next((attempt.path for attempt in attempts if attempt.is_complete()), None)
+
+
 class Tally:
     """Running counts per key, stored as one small table of differences per step.
 
@@ -61,20 +85,20 @@ class Tally:
         self, spark: SparkSession, folder: str, keys: Schema, counts: Sequence[str], subtotal_every: int = 32
     ) -> None:
         schema = {**keys, **dict.fromkeys(counts, "bigint")}
-        self._differences = Table(spark, f"{folder}/differences", schema, BY_STEP)
-        self._subtotals = Table(spark, f"{folder}/subtotals", schema, BY_STEP)
+        self._differences = StepResults(spark, f"{folder}/differences", schema)
+        self._subtotals = StepResults(spark, f"{folder}/subtotals", schema)
         self._keys, self._counts, self._subtotal_every = list(keys), counts, subtotal_every
 
     def add(self, step: int, difference: DataFrame) -> DataFrame:
         """Store a step's difference, once, and return it. Every step must add one."""
         if step and step % self._subtotal_every == 0:
-            self._subtotals.partition(step).write_once(lambda: self.totals(step - 1))
-        return self._differences.partition(step).write_once(lambda: difference)
+            self._subtotals.write_once(step, lambda: self.totals(step - 1))
+        return self._differences.write_once(step, lambda: difference)
 
     def totals(self, step: int) -> DataFrame:
         """The counts up to and including a step. Spark pushes a semi join with few keys into the scan."""
         first = step - step % self._subtotal_every
         rows = self._differences.read(range(first, step + 1))
         if first:
-            rows = rows.union(self._subtotals.partition(first).read())
+            rows = rows.union(self._subtotals.read([first]))
         return rows.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in self._counts))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.cleaning import count_by_user
-from shoptrail.plans.bookkeeping import BY_STEP, Tally
-from shoptrail.sources.tables import Table
+from shoptrail.plans.bookkeeping import StepResults, Tally
 
 _BOT = {"user_id": "bigint", "earlier_events": "bigint", "valid_events": "bigint"}
 
@@ -17,7 +16,7 @@ class BotCounts:
 
     def __init__(self, spark: SparkSession, folder: str, max_events: int) -> None:
         self._counts = Tally(spark, f"{folder}/user_counts", {"user_id": "bigint"}, ["valid_events"])
-        self._bots = Table(spark, f"{folder}/bots", _BOT, BY_STEP)
+        self._bots = StepResults(spark, f"{folder}/bots", _BOT)
         self._max_events = max_events
 
     def add(self, step: int, valid: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ class BotCounts:
             .join(arrived, "user_id")
             .withColumn("earlier_events", F.col("valid_events") - F.col("arrived"))
         )
-        return self._bots.partition(step).write_once(lambda: bots)
+        return self._bots.write_once(step, lambda: bots)
 
     def new_bots(self, steps: Iterable[int]) -> DataFrame:
         """user_id and earlier_events of the users who passed the limit in one of the steps."""

@@ -20,7 +20,7 @@ from shoptrail.functions.exact import exact_sum, or_zero
 from shoptrail.operators import cleaning
 from shoptrail.operators.combining import not_in, stack
 from shoptrail.operators.reports import roll_up
-from shoptrail.plans.bookkeeping import BY_STEP, Journal
+from shoptrail.plans.bookkeeping import Journal, StepResults
 from shoptrail.plans.bot_counts import BotCounts
 from shoptrail.plans.build import build_silver_events
 from shoptrail.plans.followers import FOLLOWERS, Follower
@@ -28,7 +28,6 @@ from shoptrail.plans.updates import stored_like
 from shoptrail.session import run_together
 from shoptrail.settings import Settings
 from shoptrail.sources import files, schemas
-from shoptrail.sources.tables import Partitioning, Table
 from shoptrail.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,7 +54,7 @@ class IncrementalSilver:
         self._state = state = warehouse.state_path(_SILVER)
         self._journal = Journal(self._spark, f"{state}/journal")
         self._counts = BotCounts(self._spark, state, settings.max_events)
-        self._changes = Table(self._spark, f"{state}/changes", _CHANGE, BY_STEP)
+        self._changes = StepResults(self._spark, f"{state}/changes", _CHANGE)
         self._journal.require_setup(
             f"max_events={settings.max_events},last_day={settings.last_day},follow={'+'.join(sorted(follow))}"
         )
@@ -74,8 +73,8 @@ class IncrementalSilver:
 
     def backfill(self, batch: str, raw: DataFrame) -> DataFrame:
         """Rewrite only the days that a batch of late events changes, and report every day's figures."""
-        figures = Table(self._spark, f"{self._state}/before_backfill", _DAY_FIGURES, Partitioning("batch", "string"))
-        before = figures.partition(files.plain_name(batch)).write_once(lambda: roll_up(self.events(), ["event_date"]))
+        figures = StepResults(self._spark, f"{self._state}/before_backfill", _DAY_FIGURES)
+        before = figures.write_once(files.plain_name(batch), lambda: roll_up(self.events(), ["event_date"]))
         step = self.apply(batch, raw)
         self._table.compact()
         events = self.events()
@@ -97,7 +96,7 @@ class IncrementalSilver:
 
     def _take(self, step: int, raw: DataFrame) -> None:
         valid = cleaning.filter_valid_events(raw.select(*schemas.EVENT))
-        self._changes.partition(step).write_once(lambda: self._find_changes(step, valid))
+        self._changes.write_once(step, lambda: self._find_changes(step, valid))
         changes = self._read_changes(step)
         with self._warehouse.release() as draft:
             merge = partial(draft.table(_SILVER).merge, remove=changes.where("sign < 0"), add=changes.where("sign > 0"))

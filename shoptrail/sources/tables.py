@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -36,47 +36,34 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder that is written whole: a job's own bookkeeping, or one part of a ``VersionedTable``."""
+    """A folder that is written once: one result of a step, or one segment of a ``VersionedTable``."""
 
     spark: SparkSession
     path: str
     schema: Schema
     partitioning: Partitioning | None = None
 
-    def partition(self, value: object) -> Table:
-        """One partition, as a table of its own."""
-        column = self.partitioning.column
-        schema = {name: kind for name, kind in self.schema.items() if name != column}
-        return Table(self.spark, f"{self.path}/{column}={value}", schema)
+    def partition_path(self, value: str) -> str:
+        """The folder of one partition, or the whole folder if there is no partitioning."""
+        return f"{self.path}/{self.partitioning.column}={value}" if self.partitioning else self.path
 
     def partition_names(self) -> list[str]:
         """The values, as text, of the partitions that have a folder."""
         return [name.partition("=")[2] for name in files.list_names(self.spark, self.path)]
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The stored rows. If partitions are named, no other folder is even listed."""
-        paths = [self.path]
-        if partitions is not None:
-            paths = [part.path for part in map(self.partition, partitions) if files.exists(self.spark, part.path)]
-        layout = self.partitioning
-        on_disk = {**self.schema, layout.column: layout.kind} if layout else self.schema
-        return read_folders(self.spark, self.path, paths, on_disk).select(*self.schema)
+    def is_complete(self) -> bool:
+        """Whether ``write`` ran to its end."""
+        return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
     def write(self, rows: DataFrame, *, presorted: bool = False) -> None:
-        """Make ``rows`` the whole folder. ``presorted`` rows already come grouped by partition."""
+        """Create the folder with ``rows``. ``presorted`` rows already come grouped by partition."""
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()))
         writer = rows.write
         if layout := self.partitioning:
             rows = rows.withColumn(layout.column, layout.value())
             # Unlike a repartition, this splits a crowded partition over many tasks.
             writer = (rows if presorted else rows.hint("rebalance", layout.column)).write.partitionBy(layout.column)
-        writer.option("partitionOverwriteMode", "static").option(_MARK_SUCCESS, True).parquet(self.path, "overwrite")
-
-    def write_once(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """Store the result of ``build`` unless an earlier run finished doing so, and return the stored rows."""
-        if not files.exists(self.spark, f"{self.path}/_SUCCESS"):
-            self.write(build())
-        return self.read()
+        writer.option(_MARK_SUCCESS, True).parquet(self.path)
 
 
 def read_folders(spark: SparkSession, base: str, paths: Sequence[str], schema: Schema) -> DataFrame:

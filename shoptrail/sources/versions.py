@@ -149,7 +149,7 @@ class VersionedTable:
     def _row_folders(self, version: _Version, partitions: Iterable | None = None) -> list[str]:
         wanted = None if partitions is None else set(map(str, partitions))
         return [
-            (self._segment(segment).partition(name) if self.partitioning else self._segment(segment)).path
+            self._segment(segment).partition_path(name)
             for segment, names in version.segments.items()
             for name in names
             if wanted is None or name in wanted
