@@ -33,17 +33,22 @@ def fit_crf(features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, n_feat
         features: A row of feature numbers for each token.
         bounds: Sequence ``i`` has the tokens ``bounds[i]:bounds[i + 1]``, and lies between outside labels.
     """
-    used, features = np.unique(features, return_inverse=True)
+    used, place = np.unique(features), np.zeros(n_features, np.intp)
+    place[used] = np.arange(len(used))
     parameters = weights, transitions = np.zeros((len(used), 2)), np.zeros((3, 3))
     transitions[OUTSIDE, INSIDE] = -np.inf
     squares = [np.ones_like(own) for own in parameters]
     random, sizes = np.random.default_rng(0), np.diff(bounds)
     for _ in range(epochs):
-        for batch in np.array_split(random.permutation(len(sizes)), -(-len(sizes) // _BATCH)):
+        # A batch takes as many steps as its longest sequence has tokens, so like lengths go together.
+        batches = np.array_split(np.argsort(sizes * random.uniform(1, 2, len(sizes))), -(-len(sizes) // _BATCH))
+        random.shuffle(batches)
+        for batch in batches:
             tokens = ragged.ranges(bounds[batch], sizes[batch])
-            active = features[tokens]
-            by_token, by_transition = gradients(weights[active].sum(axis=1), transitions, labels[tokens], sizes[batch])
-            by_weight = [np.bincount(active.ravel(), own.repeat(active.shape[1]), len(used)) for own in by_token.T]
+            active = place[features[tokens].T]
+            scores = weights.take(active, axis=0).sum(axis=0)
+            by_token, by_transition = gradients(scores, transitions, labels[tokens], sizes[batch])
+            by_weight = [np.bincount(active.ravel(), np.tile(own, len(active)), len(used)) for own in by_token.T]
             slopes = np.transpose(by_weight) - _DECAY * weights, by_transition
             for own, square, slope in zip(parameters, squares, slopes):
                 square += slope**2

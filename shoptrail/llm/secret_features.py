@@ -57,7 +57,7 @@ class TokenChain:
 
     def features(self) -> np.ndarray:
         """One row of feature numbers for each token."""
-        return np.vstack([table[:, index] for table, index in self._lookups()]).T
+        return np.vstack([table.astype(np.int32)[:, index] for table, index in self._lookups()]).T
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """``weights[features()].sum(axis=1)``, summed once for each distinct token."""
