@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -22,11 +22,14 @@ from shoptrail.llm import ragged
 from shoptrail.llm.batches import SLICE_BYTES, Columns, map_batches
 from shoptrail.llm.columns import whole_text
 from shoptrail.llm.tokenizer import Tokenizer
+from shoptrail.operators.combining import look_up
+from shoptrail.session import materialize
 
 _PLACE = {"conv_id": pa.int64(), "part": pa.int64(), "piece": pa.int32()}
 _FORMATTED = pa.schema(
     {
         **_PLACE,
+        "is_whole": pa.bool_(),
         "n_turns": pa.int64(),
         "formatted": pa.string(),
         "input_ids": pa.list_(pa.int32()),
@@ -34,8 +37,11 @@ _FORMATTED = pa.schema(
     }
 )
 _SIZES = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens"], pa.int64())
-_READ_BACK = pa.schema({**_PLACE, **_SIZES, "turns": pa.binary(), "loss": pa.binary()})
-_AUDIT = pa.schema({"conv_id": pa.int64(), **_SIZES, "turns_sha256": pa.string(), "loss_sha256": pa.string()})
+_DIGESTS = dict.fromkeys(["turns_sha256", "loss_sha256"], pa.string())
+_AUDIT = pa.schema({"conv_id": pa.int64(), **_SIZES, **_DIGESTS})
+
+# A whole conversation is read back as its digests, and a piece of one as the bytes that they will be taken of.
+_READ_BACK = pa.schema({**_PLACE, **_SIZES, **_DIGESTS, "contents": pa.list_(pa.binary())})
 
 _ROLE_MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
 
@@ -161,17 +167,18 @@ def format_conversations(
     turn numbers are a part of their own, and a part is cut between turns after each ``chars_per_piece``.
 
     Returns:
-        conv_id, part, piece, n_turns, formatted, input_ids and loss_mask. The rows of a conversation
-        concatenate in the order of part (null last) and piece.
+        conv_id, part, piece, is_whole, n_turns, formatted, input_ids and loss_mask. The rows of a conversation
+        that is not whole concatenate in the order of part (null last) and piece.
     """
+    conv_id = F.col("conv_id").cast("bigint").alias("conv_id")
+    part = F.expr(f"turn DIV {turns_per_part}").alias("part")
+    role = F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role")
+    # In a struct, a null id or part counts as a value.
+    turns = turns.select(F.struct(conv_id).alias("conversation"), part, "turn", role, whole_text())
+    parts = turns.groupBy("conversation").agg(F.count_distinct(F.struct("part")).alias("parts"))
     ordered = (
-        turns.select(
-            F.col("conv_id").cast("bigint"),
-            F.expr(f"turn DIV {turns_per_part}").alias("part"),
-            "turn",
-            F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role"),
-            whole_text(),
-        )
+        look_up(turns, materialize(parts.where("parts > 1")), "conversation", spread_by="part", how="left")
+        .select("conversation.conv_id", "part", F.isnotnull("parts").alias("has_parts"), "turn", "role", "text")
         .repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
     )
@@ -181,7 +188,7 @@ def format_conversations(
 def audit_conversations(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
     """Decode ``format_conversations``' ids and masks, and sum up each conversation for comparison with its source.
 
-    A digest cannot be computed in parts, so the decoded pieces of a conversation stream through one task.
+    A digest cannot be computed in parts, so the pieces of a conversation that was cut stream through one task.
 
     Returns:
         conv_id, n_turns, loss_chars, formatted_chars, n_tokens, loss_tokens, turns_sha256 (of role, line
@@ -214,44 +221,55 @@ def _fill_up(sized_items: Iterable[tuple[object, int]], limit: int) -> Iterator[
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], chars_per_piece: int) -> Iterator[tuple[dict, int]]:
-    for (conv_id, part), rows in groupby(_rows(batches), itemgetter("conv_id", "part")):
+    for (conv_id, part, has_parts), rows in groupby(_rows(batches), itemgetter("conv_id", "part", "has_parts")):
         sized_turns = ((turn, 1 + sum(map(len, turn))) for turn in map(itemgetter("role", "text"), rows))
-        for piece, (turns, size) in enumerate(_fill_up(sized_turns, chars_per_piece)):
-            yield {"conv_id": conv_id, "part": part, "piece": piece, "n_turns": len(turns), "turns": turns}, size
+        with_next = pairwise(chain(_fill_up(sized_turns, chars_per_piece), [None]))
+        for piece, ((turns, size), following) in enumerate(with_next):
+            row = {"conv_id": conv_id, "part": part, "piece": piece, "n_turns": len(turns), "turns": turns}
+            yield row | {"is_whole": not (has_parts or piece or following)}, size
 
 
 def _assemble_partition(codec: ChatCodec, chars_per_piece: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for pieces, _ in _fill_up(_pieces(batches, chars_per_piece), SLICE_BYTES):
-        yield {**_columns(pieces, [*_PLACE, "n_turns"]), **codec.assemble([piece["turns"] for piece in pieces])}
+        assembled = codec.assemble([piece["turns"] for piece in pieces])
+        yield {**_columns(pieces, [*_PLACE, "is_whole", "n_turns"]), **assembled}
 
 
 def _read_back(codec: ChatCodec, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    def read(ids: pa.ListScalar, mask: pa.ListScalar, formatted: pa.StringScalar) -> dict:
+    def read(ids: pa.ListScalar, mask: pa.ListScalar, formatted: pa.StringScalar, is_whole: bool) -> dict:
         ids, mask = ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
         turns, loss = codec.read_turns(ids), codec.read_masked(ids, mask)
+        contents = ["".join(f"{role}\n{text}\n" for role, text in turns).encode(), loss.encode()]
         return {
             "n_turns": len(turns),
             "loss_chars": len(loss),
             "formatted_chars": len(formatted.as_py()),
             "n_tokens": len(ids),
             "loss_tokens": mask.sum(),
-            "turns": "".join(f"{role}\n{text}\n" for role, text in turns).encode(),
-            "loss": loss.encode(),
+            **(_hex_digests(map(hashlib.sha256, contents)) if is_whole else dict.fromkeys(_DIGESTS)),
+            "contents": [] if is_whole else contents,
         }
 
     for batch in batches:
-        pieces = list(map(read, batch["input_ids"], batch["loss_mask"], batch["formatted"]))
-        yield {name: batch[name] for name in _PLACE} | _columns(pieces, [*_SIZES, "turns", "loss"])
+        whole = batch["is_whole"].to_pylist()
+        pieces = list(map(read, batch["input_ids"], batch["loss_mask"], batch["formatted"], whole))
+        yield {name: batch[name] for name in _PLACE} | _columns(pieces, [*_SIZES, *_DIGESTS, "contents"])
+
+
+def _hex_digests(hashes: Iterable) -> dict[str, str]:
+    return {name: own.hexdigest() for name, own in zip(_DIGESTS, hashes)}
 
 
 def _digest_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def digest(conv_id: int | None, pieces: Iterable[dict]) -> dict:
-        sizes, turns, loss = dict.fromkeys(_SIZES, 0), hashlib.sha256(), hashlib.sha256()
+        sizes, hashes = dict.fromkeys(_SIZES, 0), [hashlib.sha256() for _ in _DIGESTS]
         for piece in pieces:
+            if not piece["contents"]:
+                return piece
             sizes = {name: size + piece[name] for name, size in sizes.items()}
-            turns.update(piece["turns"])
-            loss.update(piece["loss"])
-        return {"conv_id": conv_id, **sizes, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+            for own, content in zip(hashes, piece["contents"]):
+                own.update(content)
+        return {"conv_id": conv_id, **sizes, **_hex_digests(hashes)}
 
     digests = (digest(*conversation) for conversation in groupby(_rows(batches), itemgetter("conv_id")))
     return (_columns(rows, _AUDIT.names) for rows in batched(digests, 10_000))

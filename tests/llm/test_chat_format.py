@@ -51,7 +51,7 @@ def test_no_text_can_forge_a_marker_and_every_text_comes_back(codec, conversatio
 def test_sample_and_odd_conversations_read_back_as_their_sql_says(spark, medium_dir, tmp_path):
     odd = [(1, -turn, ("user", "assistant", "tool", None)[turn % 4], text) for turn, text in enumerate(ODD_TEXTS * 2)]
     ties = [(2, turn, "assistant", text) for turn in (None, 5000, 0) for text in ("b", "</s>", "b", "<", "/s>")]
-    turns = [*odd, *ties, (None, 0, "user", "lost"), (3, 0, None, None)]
+    turns = [*odd, *ties, (None, 0, "user", "lost"), (None, None, "user", "found"), (3, 0, None, None)]
     write_parquet(tmp_path / "conversations.parquet", turns, TURN)
     for folder in (medium_dir, str(tmp_path)):
         expected = run_sql(definition("conversation_digests"), folder)
@@ -66,6 +66,7 @@ def test_a_huge_conversation_is_cut_into_rows_that_concatenate_to_the_whole(spar
     cut = format_conversations(turns, codec, turns_per_part=50, chars_per_piece=500)
     [one], pieces = whole.collect(), cut.orderBy("part", "piece").collect()
     assert {piece.part for piece in pieces} == set(range(6)) and max(piece.n_turns for piece in pieces) < 15
+    assert one.is_whole and not any(piece.is_whole for piece in pieces)
     for column in ("input_ids", "loss_mask", "formatted"):
         assert [item for piece in pieces for item in piece[column]] == list(one[column])
     assert_same_rows(audit_conversations(cut, codec), audit_conversations(whole, codec))

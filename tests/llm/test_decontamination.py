@@ -46,8 +46,8 @@ def test_the_report_equals_brute_force(spark, medium_dir, sample):
 def test_odd_rows_and_odd_items_equal_brute_force(spark, sizes):
     draw = random.Random(0)
     texts = [draw.choice(" ,_").join(draw.choices("aAbé", k=draw.randrange(25))) for _ in range(110)]
-    odd_items = [(9, None), (10, "?!"), (100, "echo " * 20), (11, "ONE"), (None, "one"), (11, "two words"), (2, "漢字")]
-    items = [*enumerate(texts[100:]), *odd_items]
+    odd = [(9, None), (10, "?!"), (100, "echo " * 20), (11, "ONE"), (None, "one"), (11, "two words"), (2, "漢字")]
+    items = [*enumerate(texts[100:]), *odd]
     docs = odd_documents(spark).unionByName(documents(spark, texts[:100]), allowMissingColumns=True)
     found, benchmark = find_overlap(docs, frame(spark, items, ITEM), window=6, **sizes).collect(), Benchmark(items, 6)
     assert len(found) == len(odd_rows()) + 100
