@@ -28,8 +28,7 @@ def exact_sum(amount: Column | str, times: Column | None = None) -> Column:
     if times is not None:
         cents, millionths = F.try_multiply(cents, times), F.try_multiply(millionths, times)
         amount, rest = amount * times, rest * times
-    total_millionths = F.try_sum(cents).cast("decimal(19)") * 10_000 + F.try_sum(F.when(cents.isNotNull(), millionths))
-    whole = (total_millionths * F.lit(Decimal("0.000001"))).cast("double")
+    whole = _nearest_double(F.try_sum(cents), F.try_sum(F.when(cents.isNotNull(), millionths)))
     return F.coalesce(whole + F.sum(F.when(cents.isNull(), amount).otherwise(rest)), F.sum(amount), F.lit(0.0))
 
 
@@ -58,3 +57,10 @@ def rounded_mean(value: str, places: int) -> Column:
 def or_zero(value: Column | str) -> Column:
     """``value``, with 0 in place of null."""
     return F.coalesce(value, F.lit(0))
+
+
+def _nearest_double(cents: Column, millionths: Column) -> Column:
+    """Both ways give the same double. The first is cheap, but needs a total that a double holds exactly."""
+    total = cents * 1e4 + millionths
+    wide = (cents.cast("decimal(19)") * 10_000 + millionths) * F.lit(Decimal("0.000001"))
+    return F.when(F.abs(total) < 2.0**52, total / _MILLION).otherwise(wide.cast("double"))
