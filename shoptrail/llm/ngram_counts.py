@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,6 +30,9 @@ from shoptrail.session import short_lived_shuffles, store
 # Neither can be a word, as words are not empty and hold no space.
 _END, _START = b"", np.uint64(xxhash.xxh64_intdigest(b" "))
 
+# A block's number holds the partition that it came from above this bit.
+_PARTITION_SHIFT = 32
+
 # The documents of a block are either all deleted ones or none, so weights are fitted from those blocks alone.
 _BLOCK = pa.schema(
     {
@@ -111,6 +114,8 @@ class CountedCorpus:
         training: The size of all training documents.
         retained: The size of those that are not marked as deleted.
         n_types: Distinct tokens in the training documents.
+        shards: How many ranges the keys are divided into.
+        stride: The most blocks that one partition of the documents gave.
     """
 
     blocks: DataFrame
@@ -119,15 +124,18 @@ class CountedCorpus:
     training: Totals
     retained: Totals
     n_types: int
+    shards: int
+    stride: int
 
     def map_blocks(
         self, compute: Callable[[CountedBlock], Columns], schema: pa.Schema, *, only_deleted: bool = False
     ) -> DataFrame:
         """The rows that ``compute`` derives from each block and its counts."""
         chosen = F.col("deleted") if only_deleted else F.lit(True)
-        together = self.blocks.where(chosen).groupBy("block").cogroup(self.answers.where(chosen).groupBy("block"))
-        return together.applyInArrow(
-            lambda block, answers: pa.table(compute(CountedBlock(block, answers)), schema), from_arrow_schema(schema)
+        number = F.shiftright("block", _PARTITION_SHIFT) * self.stride + _place_in_partition()
+        blocks, answers = (_deal(side.where(chosen), number, self.shards) for side in (self.blocks, self.answers))
+        return blocks.cogroup(answers).applyInArrow(
+            lambda block, own: pa.table(compute(CountedBlock(block, own)), schema), from_arrow_schema(schema)
         )
 
 
@@ -145,7 +153,8 @@ def count_ngrams(
     blocks = store(map_batches(docs, partial(_make_blocks, block_bytes), _BLOCK), "token-blocks")
     sizes = F.size(F.array_remove("training", False)), F.col("training_tokens")
     retained_sizes = (F.when(~F.col("deleted"), size) for size in sizes)
-    n_tokens, *totals = (total or 0 for total in blocks.agg(*map(F.sum, ["n_tokens", *sizes, *retained_sizes])).first())
+    measured = blocks.agg(F.max(_place_in_partition()) + 1, *map(F.sum, ["n_tokens", *sizes, *retained_sizes])).first()
+    stride, n_tokens, *totals = (value or 0 for value in measured)
     shards = max(-(-n_tokens // tokens_per_shard), 2 * spark.sparkContext.defaultParallelism)
 
     answers = {}
@@ -153,7 +162,7 @@ def count_ngrams(
     with short_lived_shuffles(spark):
         for n in range(order, 0, -1):
             questions = map_batches(blocks, partial(_ask, n, shards), _QUESTION)
-            answered = questions.groupBy("shard").applyInArrow(_answer, from_arrow_schema(_ANSWER))
+            answered = _deal(questions, F.col("shard"), shards).applyInArrow(_answer, from_arrow_schema(_ANSWER))
             answers[n] = store(answered.withColumn("n", F.lit(n)), f"{n}-gram-counts")
     return CountedCorpus(
         blocks,
@@ -162,12 +171,25 @@ def count_ngrams(
         training=Totals(*totals[:2]),
         retained=Totals(*totals[2:]),
         n_types=answers[1].agg(F.sum("n_types")).first()[0] or 0,
+        shards=shards,
+        stride=stride,
     )
 
 
+def _place_in_partition() -> Column:
+    return F.col("block") % (1 << _PARTITION_SHIFT)
+
+
+def _deal(rows: DataFrame, number: Column, most_tasks: int) -> GroupedData:
+    """Group rows by a number, and deal the groups out in turn. Hashing so few, large groups loads tasks unevenly."""
+    tasks = min(most_tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.withColumn("group", number.cast("int")).repartitionById(tasks, "group").groupBy("group")
+
+
 def _make_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     apart = (batch.filter(pc.equal(batch["deleted"], deleted)) for batch in batches for deleted in (False, True))
-    for number, docs in enumerate(slices(apart, block_bytes), start=TaskContext.get().partitionId() << 32):
+    first = TaskContext.get().partitionId() << _PARTITION_SHIFT
+    for number, docs in enumerate(slices(apart, block_bytes), start=first):
         words = split_words(docs["text"], WHITESPACE)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, [_END, *words.vocabulary.to_numpy(False)]), "<u8")
         lengths = np.diff(words.bounds) + 1
