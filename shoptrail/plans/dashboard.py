@@ -14,10 +14,13 @@ EVERYTHING = Selection()
 
 
 class Dashboard:
-    """Each method returns a page: its panels by name, as DataFrames that run when asked for rows."""
+    """Each method returns a page: its panels by name, as DataFrames that run when asked for rows.
+
+    All pages show the warehouse as it was when the dashboard was opened. Open a new one to see later releases.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
+        self._warehouse = warehouse.snapshot()
 
     def home(self) -> Page:
         """The headline figures."""

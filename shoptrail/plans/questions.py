@@ -17,7 +17,8 @@ _VIEW_NAMES = threading.Lock()
 
 
 def ask(warehouse: Warehouse, question: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-    """Answer SQL over the stored tables and ``PRODUCT_VIEWS``. ``:name`` markers are bound, never pasted in."""
+    """Answer SQL over one snapshot of the tables and ``PRODUCT_VIEWS``. ``:name`` markers are bound, not pasted in."""
+    warehouse = warehouse.snapshot()
     mentioned = set(re.findall(r"\w+", question.lower()))
     with _VIEW_NAMES:
         for name in mentioned & {*TABLES, *PRODUCT_VIEWS}:

@@ -52,6 +52,7 @@ class VersionedTable:
         releases: The folder of release markers.
         pending: A release that the caller will mark; until then only it sees the writes. Without one,
             each write is a release of its own.
+        visible: The only releases that count, for a reader of a snapshot. Such a table cannot be written.
     """
 
     spark: SparkSession
@@ -60,6 +61,7 @@ class VersionedTable:
     releases: str
     partitioning: Partitioning | None = None
     pending: str | None = None
+    visible: frozenset[str] | None = None
 
     def exists(self) -> bool:
         """Whether any version has been released."""
@@ -171,6 +173,8 @@ class VersionedTable:
         return files.count_entries(self.spark, f"{self.path}/versions")
 
     def _new_name(self) -> str:
+        if self.visible is not None:
+            raise RuntimeError(f"{self.path} cannot be written through a snapshot")
         return f"v{self._version_count():010}-{uuid.uuid4().hex}"
 
     def _commit(self, version: _Version) -> None:
@@ -180,11 +184,16 @@ class VersionedTable:
         if not self.pending:
             files.touch(self.spark, f"{self.releases}/{release}")
 
+    def _is_released(self, release: str) -> bool:
+        if self.visible is not None:
+            return release in self.visible
+        return files.exists(self.spark, f"{self.releases}/{release}")
+
     def _current(self) -> _Version | None:
         for number in reversed(range(self._version_count())):
             folder = f"{self.path}/versions/{number}"
             for release in files.list_names(self.spark, folder):
-                if release == self.pending or files.exists(self.spark, f"{self.releases}/{release}"):
+                if release == self.pending or self._is_released(release):
                     return _Version(**json.loads(files.read_text(self.spark, f"{folder}/{release}")))
         return None
 

@@ -74,11 +74,13 @@ class Warehouse:
 
     Attributes:
         pending: Set on the draft that ``release`` yields.
+        visible: Set on a ``snapshot``.
     """
 
     spark: SparkSession
     root: str
     pending: str | None = None
+    visible: frozenset[str] | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -98,6 +100,15 @@ class Warehouse:
         yield draft
         files.touch(self.spark, f"{self._releases}/{draft.pending}")
 
+    def snapshot(self) -> Warehouse:
+        """A read-only view of all tables as they are now, which no later release changes.
+
+        Tables opened one by one could otherwise come from either side of a release.
+        """
+        if self.visible is not None:
+            return self
+        return replace(self, visible=frozenset(files.list_names(self.spark, self._releases)))
+
     def table(self, name: str) -> VersionedTable:
         """The table of that name, whether or not it has been written."""
         spec = TABLES[name]
@@ -109,7 +120,8 @@ class Warehouse:
 
     def table_at(self, folder: str, schema: schemas.Schema, layout: Partitioning | None = None) -> VersionedTable:
         """The table in a folder below the root."""
-        return VersionedTable(self.spark, f"{self.root}/{folder}", schema, self._releases, layout, self.pending)
+        path = f"{self.root}/{folder}"
+        return VersionedTable(self.spark, path, schema, self._releases, layout, self.pending, self.visible)
 
     def state_path(self, name: str) -> str:
         """Where a job keeps what it needs in order to go on after a stop."""

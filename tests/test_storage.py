@@ -90,6 +90,39 @@ def test_only_the_draft_sees_its_writes_until_they_are_released(spark, warehouse
     assert rows_of(stock.read()) == RESTOCKED
 
 
+def test_a_snapshot_sees_no_later_release_and_cannot_be_written(spark, warehouse, stock):
+    snapshot = warehouse.snapshot()
+    with warehouse.release() as draft:
+        restock(stock_of(draft))
+        draft.table_at("shelves", STOCK).replace(frame(spark, STOCKED, STOCK))
+        assert rows_of(stock_of(draft.snapshot()).read()) == RESTOCKED
+    assert rows_of(stock_of(snapshot.snapshot()).read()) == STOCKED
+    assert not snapshot.table_at("shelves", STOCK).exists()
+    with pytest.raises(RuntimeError, match="through a snapshot"):
+        restock(stock_of(snapshot))
+    assert rows_of(stock_of(warehouse.snapshot()).read()) == RESTOCKED
+
+
+def test_a_question_reads_one_release_even_if_the_next_comes_while_it_opens_its_tables(spark, warehouse, monkeypatch):
+    def release(user_id):
+        with warehouse.release() as draft:
+            for name in ("bronze_events_raw", "live_events"):
+                table = draft.table(name)
+                missing = {column: F.lit(None) for column in table.schema.keys() - schemas.EVENT.keys()}
+                table.replace(frame(spark, [event(user_id=user_id)]).withColumns(missing))
+
+    def read_then_release(table):
+        monkeypatch.undo()
+        rows = table.read()
+        release(user_id=2)
+        return rows
+
+    release(user_id=1)
+    monkeypatch.setattr(versions.VersionedTable, "read", read_then_release)
+    question = "SELECT user_id FROM bronze_events_raw JOIN live_events USING (user_id)"
+    assert [rows_of(ask(warehouse, question)) for _ in range(2)] == [[(1,)], [(2,)]]
+
+
 def test_a_build_that_fails_halfway_leaves_every_table_of_the_last_one(spark, warehouse, monkeypatch):
     def fail(events):
         raise Stop
