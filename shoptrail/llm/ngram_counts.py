@@ -80,13 +80,13 @@ class Block:
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted keys of the distinct n-grams, and which of them ends at each token."""
         if n == 1:
-            keys, places = np.unique(self._words, return_inverse=True)
+            keys, places = distinct_keys(self._words)
             return keys, places[self._ids]
         keys = words = self._words[self._ids]
         for _ in range(1, n):
             context = self.previous(keys, _START)
             keys = (context ^ context >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + words
-        return np.unique(keys, return_inverse=True)
+        return distinct_keys(keys)
 
 
 class CountedBlock(Block):
@@ -103,7 +103,7 @@ class CountedBlock(Block):
         """
         answers = self._answers["retained_counts" if without_deleted else "counts"]
         totals = varints.decode(answers.filter(pc.equal(self._answers["n"], n)))
-        return totals[self.ngrams(n)[1]]
+        return totals.take(self.ngrams(n)[1])
 
 
 @dataclass(frozen=True)
@@ -176,6 +176,27 @@ def count_ngrams(
     )
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of 64-bit hashes, and which of them each hash is.
+
+    NumPy sorts values several times as fast as indices, so each hash carries its index in its low bits.
+    The few that only those bits tell apart are put in order afterwards.
+    """
+    index_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~index_bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & index_bits).view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order.take(ordered.argsort(kind="stable"))
+        ordered = keys.take(order)
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return ordered.compress(is_new), places
+
+
 def _place_in_partition() -> Column:
     return F.col("block") % (1 << _PARTITION_SHIFT)
 
@@ -223,7 +244,7 @@ def _ask(n: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
 
 def _answer(questions: pa.Table) -> pa.Table:
     data, bounds = ragged.flat_bytes(questions["keys"].combine_chunks())
-    keys, places = np.unique(data.view("<u8"), return_inverse=True)
+    keys, places = distinct_keys(data.view("<u8"))
     sizes, deleted = np.diff(bounds) // keys.itemsize, questions["deleted"].to_numpy()
     counts, from_deleted = varints.decode(questions["counts"]), np.repeat(deleted, sizes)
     totals = np.bincount(places, counts)

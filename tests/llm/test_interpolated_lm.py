@@ -7,11 +7,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoptrail.llm import interpolated_lm, queries
 from shoptrail.llm.interpolated_lm import fit_weights, mixture_weights, score_documents
-from shoptrail.llm.ngram_counts import count_ngrams
+from shoptrail.llm.ngram_counts import count_ngrams, distinct_keys
 from tests.builders import frame, rows_of
 from tests.llm.brute_force import NgramModel
 from tests.llm.corpora import DOCUMENT, documents, odd_rows, with_clashing_columns
@@ -85,3 +87,9 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
     untrained = score_documents(documents(spark, ["a b", None]), F.lit(False), order=2)
     assert rows_of(untrained) == [(0, False, 3, 0, 0, 0, 0, 1), (1, False, 1, 0, 0, 0, 0, 1)]
     assert score_documents(documents(spark, []), F.lit(True), order=2).collect() == []
+
+
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_keys_are_told_apart_even_by_their_lowest_bits(values):
+    keys, places = distinct_keys(np.array(values, np.uint64))
+    assert (keys.tolist(), keys[places].tolist()) == (sorted(set(values)), values)
