@@ -25,8 +25,6 @@ from shoptrail.session import materialize
 # Texts are compressed in chunks. In one piece, a long text would soon be its own best dictionary.
 CHUNK_BYTES = 1024
 
-EXAMPLE_CHARS = 4096
-
 _LEVEL = 5
 _SEGMENT_BYTES, _MATCH_BYTES = 64, 8
 
@@ -59,11 +57,16 @@ class QualityModel:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, *, examples_per_label: int = 4000, dictionary_bytes: int = 400_000
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    examples_per_label: int = 4000,
+    example_chars: int = 4096,
+    dictionary_bytes: int = 400_000,
 ) -> QualityModel:
     """Learn from the documents that ``labels`` (doc_id, quality) marks 1 for good or 0 for bad.
 
-    At most ``examples_per_label`` documents of each label, and of each the middle ``EXAMPLE_CHARS`` characters,
+    At most ``examples_per_label`` documents of each label, and of each the middle ``example_chars`` characters,
     are collected; they are weighted back to the true share of each label. Labels that are null, that
     contradict each other or that have no document are ignored, and a repeated id gives one example.
     """
@@ -75,7 +78,7 @@ def fit_quality(
     )
     usable = materialize(docs.select("doc_id").distinct().join(agreed, "doc_id").select("doc_id", "quality"))
     bad, good = (bounded_sample(usable.where(F.col("quality") == label), examples_per_label) for label in (0, 1))
-    middle = F.substring("text", F.expr(f"greatest((length(text) - {EXAMPLE_CHARS}) DIV 2, 1)"), EXAMPLE_CHARS)
+    middle = F.substring("text", F.expr(f"greatest((length(text) - {example_chars}) DIV 2, 1)"), example_chars)
     sample = (
         docs.select("doc_id", whole_text())
         .join(F.broadcast(bad.union(good)), "doc_id")

@@ -37,7 +37,6 @@ PATTERNS = {
 KINDS = (*PATTERNS, TAGGED)
 
 _SHORTEST_TAGGED = 8
-_PASSAGE_CHARS = 160
 
 _SECRET = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()})
 _FINDINGS = pa.schema({"secrets": pa.list_(_SECRET), "redacted_text": pa.string()})
@@ -66,13 +65,13 @@ def fit_tagger(examples: Iterable[Example]) -> Crf:
     return fit_crf(chain.features(), labels, chain.bounds, 1 << FEATURE_BITS)
 
 
-def bootstrap_tagger(docs: DataFrame, *, examples: int = 6000) -> Crf:
-    """Fit the tagger without labels, to made-up secrets planted in at most ``examples`` short passages of ``docs``.
+def bootstrap_tagger(docs: DataFrame, *, examples: int = 6000, passage_chars: int = 160) -> Crf:
+    """Fit the tagger without labels, to made-up secrets planted in at most ``examples`` passages of ``docs``.
 
-    The passages teach it what ordinary text looks like in this corpus.
+    The passages, of ``passage_chars`` characters at most, teach it what ordinary text looks like in this corpus.
     """
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
-    passages = docs.select(whole_text()).select(F.substring("text", start.cast("int"), _PASSAGE_CHARS).alias("passage"))
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - passage_chars, F.lit(1))) + 1
+    passages = docs.select(whole_text()).select(F.substring("text", start.cast("int"), passage_chars).alias("passage"))
     sample = bounded_sample(passages, examples).collect()
     return fit_tagger(plant_examples([passage for (passage,) in sample if not any(match_patterns(passage))], examples))
 
