@@ -48,6 +48,8 @@ class Packing:
         window_tokens: How many tokens a task holds and packs at once.
         fan_in: How many nodes of the tree meet in the next round.
         carried_bins: How many of its emptiest bins a node hands on; its other bins are final as they are.
+            Best fit leaves at most one bin of a node half empty, so a round can merge away no more than
+            ``fan_in`` bins, and whatever fits into a bin left behind fits into every carried one.
     """
 
     capacity: int = 2048
