@@ -15,7 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import ragged
@@ -23,6 +23,7 @@ from shoptrail.llm.batches import SLICE_BYTES, Columns, map_batches
 from shoptrail.llm.columns import whole_text
 from shoptrail.llm.tokenizer import Tokenizer
 from shoptrail.operators.combining import look_up
+from shoptrail.operators.ordering import number_rows
 from shoptrail.session import materialize
 
 _PLACE = {"conv_id": pa.int64(), "part": pa.int64(), "piece": pa.int32()}
@@ -164,23 +165,22 @@ def format_conversations(
     Turns are ordered by ``turn`` (null last), then role and text, and repeated rows are repeated turns. A
     null role or text is empty, rows without a conv_id form one conversation, and other columns are ignored.
     A conversation is normally one row. So that a huge one burdens no single task, every ``turns_per_part``
-    turn numbers are a part of their own, and a part is cut between turns after each ``chars_per_piece``.
+    turns are a part of their own, however they are numbered, and a part is cut between turns after each
+    ``chars_per_piece``.
 
     Returns:
         conv_id, part, piece, is_whole, n_turns, formatted, input_ids and loss_mask. The rows of a conversation
-        that is not whole concatenate in the order of part (null last) and piece.
+        that is not whole concatenate in the order of part and piece.
     """
     conv_id = F.col("conv_id").cast("bigint").alias("conv_id")
-    part = F.expr(f"turn DIV {turns_per_part}").alias("part")
     role = F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role")
-    # In a struct, a null id or part counts as a value.
-    turns = turns.select(F.struct(conv_id).alias("conversation"), part, "turn", role, whole_text())
-    parts = turns.groupBy("conversation").agg(F.count_distinct(F.struct("part")).alias("parts"))
+    # In a struct, a null id counts as a value.
+    turns = turns.select(F.struct(conv_id).alias("conversation"), "turn", role, whole_text())
     ordered = (
-        look_up(turns, materialize(parts.where("parts > 1")), "conversation", spread_by="part", how="left")
-        .select("conversation.conv_id", "part", F.isnotnull("parts").alias("has_parts"), "turn", "role", "text")
+        _in_parts(turns, turns_per_part)
+        .select("conversation.conv_id", "part", "has_parts", "turn", "role", "text")
         .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+        .sortWithinPartitions("conv_id", "part", *_turn_order())
     )
     return map_batches(ordered, partial(_assemble_partition, codec, chars_per_piece), _FORMATTED)
 
@@ -195,10 +195,34 @@ def audit_conversations(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
         break, text, line break for each turn) and loss_sha256 (of all text under the mask).
     """
     pieces = map_batches(formatted.select(*_FORMATTED.names), partial(_read_back, codec), _READ_BACK)
-    ordered = pieces.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "piece")
+    ordered = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
     return map_batches(ordered, _digest_partition, _AUDIT)
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``, and whether its conversation ``has_parts``.
+
+    Only the turns of long conversations are ranked, by a range sort. Its key ends in the partition that
+    a row came from, so even exact copies of one turn are spread over many tasks.
+    """
+    sizes = turns.groupBy("conversation").count()
+    long = materialize(sizes.where(F.col("count") > turns_per_part).drop("count"))
+    undivided = {"part": F.lit(0).cast("bigint"), "has_parts": F.lit(False)}
+    if not long.count():
+        return turns.withColumns(undivided)
+    turns = turns.withColumn("origin", F.spark_partition_id())
+    of_short, of_long = (look_up(turns, long, "conversation", "origin", how) for how in ("left_anti", "left_semi"))
+    ranked = number_rows(of_long, ["conversation", *_turn_order(), "origin"], "rank").rows
+    firsts = materialize(ranked.groupBy("conversation").agg(F.min("rank").alias("first_rank")))
+    divided = {"part": F.expr(f"(rank - first_rank) DIV {turns_per_part}"), "has_parts": F.lit(True)}
+    parts = look_up(ranked, firsts, "conversation", "rank").withColumns(divided).drop("rank", "first_rank")
+    return of_short.withColumns(undivided).unionByName(parts)
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from shoptrail.llm import queries
 from shoptrail.llm.chat_format import ChatCodec, ChatTemplate, audit_conversations, format_conversations
 from shoptrail.llm.tokenizer import Tokenizer
-from tests.builders import frame, write_parquet
+from tests.builders import frame, rows_of, write_parquet
 from tests.compare import assert_same_rows, run_sql
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, definition, prose, with_clashing_columns
@@ -65,13 +65,28 @@ def test_a_huge_conversation_is_cut_into_rows_that_concatenate_to_the_whole(spar
     whole = format_conversations(turns, codec)
     cut = format_conversations(turns, codec, turns_per_part=50, chars_per_piece=500)
     [one], pieces = whole.collect(), cut.orderBy("part", "piece").collect()
-    assert {piece.part for piece in pieces} == set(range(6)) and max(piece.n_turns for piece in pieces) < 15
+    assert {piece.part for piece in pieces} == set(range(12)) and max(piece.n_turns for piece in pieces) < 15
     assert one.is_whole and not any(piece.is_whole for piece in pieces)
     for column in ("input_ids", "loss_mask", "formatted"):
         assert [item for piece in pieces for item in piece[column]] == list(one[column])
     assert_same_rows(audit_conversations(cut, codec), audit_conversations(whole, codec))
 
 
+@pytest.mark.usefixtures("many_partitions", "nothing_broadcast")
+def test_parts_follow_the_count_of_turns_and_not_their_numbers(spark, codec):
+    copies = [(None, 0, "user", "hello")] * 120
+    tied = [(1, (None, 3)[row % 2], "assistant", prose(row, 3)) for row in range(51)]
+    sparse = [(2, turn, "user", str(turn)) for turn in (None, 10**12, -(10**12), 0)]
+    turns = frame(spark, [*copies, *tied, *sparse], TURN).repartition(4)
+    cut = format_conversations(turns, codec, turns_per_part=50)
+    assert set(rows_of(cut, "conv_id", "part", "n_turns", "is_whole")) == {
+        *((None, part, size, False) for part, size in enumerate([50, 50, 20])),
+        *((1, part, size, False) for part, size in enumerate([50, 1])),
+        (2, 0, 4, True),
+    }
+    assert_same_rows(audit_conversations(cut, codec), audit_conversations(format_conversations(turns, codec), codec))
+
+
 def test_no_turns(spark):
     assert queries.chat_audit(frame(spark, [], TURN)).collect() == []
 
