@@ -45,6 +45,8 @@ class Packing:
         capacity: Tokens in a sequence.
         end_id: Appended to every document.
         nearly_full: The share of the capacity at which a bin is final.
+        least_task_bytes: Small input partitions are joined until they average this size, as Spark estimates
+            it, since best fit needs many lengths to choose from.
         window_tokens: How many tokens a task holds and packs at once.
         fan_in: How many nodes of the tree meet in the next round.
         carried_bins: How many of its emptiest bins a node hands on; its other bins are final as they are.
@@ -55,13 +57,14 @@ class Packing:
     capacity: int = 2048
     end_id: int = 0
     nearly_full: float = 0.99
+    least_task_bytes: int = 1 << 20
     window_tokens: int = 16 << 20
     fan_in: int = 16
     carried_bins: int = 4096
 
     def __post_init__(self) -> None:
-        if self.capacity < 1 or self.fan_in < 2:
-            raise ValueError("the capacity must be positive, and at least two nodes must meet in a round")
+        if min(self.capacity, self.least_task_bytes) < 1 or self.fan_in < 2:
+            raise ValueError("sizes must be positive, and at least two nodes must meet in a round")
 
 
 def pack_documents(docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Packing()) -> DataFrame:
@@ -76,7 +79,7 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Pac
         doc_id, piece (from 0), start (the document's ids before it), length, token_ids (little-endian
         unsigned 32-bit), sequence_id and offset (gapless from 0 within the sequence).
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
+    texts = _join_small_partitions(docs.select(F.col("doc_id").cast("bigint"), whole_text()), packing.least_task_bytes)
     pieces = store(map_batches(texts, partial(_pack_partition, tokenizer, packing), _PLACED_PIECE), "pieces")
     underfull = F.col("fill") < packing.nearly_full * packing.capacity
     moves = _merge_leaves(pieces.where(underfull & (F.col("offset") == 0)), packing)
@@ -124,6 +127,13 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
     return bins, offsets, np.bincount(bins, sizes).astype(np.int64)[bins]
 
 
+def _join_small_partitions(rows: DataFrame, least_bytes: int) -> DataFrame:
+    """For stored rows this takes neither a scan nor a shuffle."""
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = max(estimated_bytes // least_bytes, 1)
+    return rows.coalesce(tasks) if tasks < rows.rdd.getNumPartitions() else rows
+
+
 def _pack_partition(tokenizer: Tokenizer, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     first_leaf = TaskContext.get().partitionId() << _PARTITION_SHIFT
     for window in _windows((_cut(tokenizer, packing, part) for part in slices(batches)), packing.window_tokens):

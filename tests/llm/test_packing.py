@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from shoptrail.llm import queries
 from shoptrail.llm.packing import Packing, assemble_sequences, best_fit_decreasing, pack_documents
+from shoptrail.session import store
 from tests.builders import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_documents, odd_rows
@@ -57,8 +58,16 @@ def test_the_report_holds_every_token_in_nearly_the_fewest_sequences(spark, medi
     assert len(fills) <= 1.005 * math.ceil(sum(fills) / 2048)
 
 
+def test_many_small_files_are_packed_as_tightly_as_one(spark, medium_dir, tokenizer, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "1m")
+    docs = store(queries.read_table(spark, medium_dir, "documents").repartition(20), "small-files")
+    fills = gapless_fills(pack_documents(docs, tokenizer), 2048)
+    assert len(fills) <= 1.005 * math.ceil(sum(fills) / 2048)
+
+
 def test_odd_rows_come_back_from_their_sequences(spark, tokenizer):
-    pieces = pack_documents(odd_documents(spark).repartition(5), tokenizer, Packing(capacity=512, fan_in=2))
+    packing = Packing(capacity=512, least_task_bytes=1, fan_in=2)
+    pieces = pack_documents(odd_documents(spark).repartition(5), tokenizer, packing)
     found = rows_of(pieces, "doc_id", "piece", "start", "length", "token_ids")
     assert Counter(found) == Counter(expected_pieces(odd_rows(), 512))
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces).collect()}
@@ -77,7 +86,7 @@ def test_only_a_document_beyond_the_capacity_is_cut_and_its_first_piece_is_the_s
 @pytest.mark.usefixtures("nothing_broadcast")
 @pytest.mark.parametrize(("carried_bins", "fills"), [(9, [16, 16, 16]), (0, [4, 4, 4, 4, 16, 16])])
 def test_underfull_bins_merge_up_the_tree_and_those_not_carried_still_count(spark, tokenizer, carried_bins, fills):
-    packing = Packing(capacity=16, fan_in=2, carried_bins=carried_bins)
+    packing = Packing(capacity=16, least_task_bytes=1, fan_in=2, carried_bins=carried_bins)
     docs = one_per_partition(spark, [2] * 8 + [9, 7, 16])
     assert gapless_fills(pack_documents(docs, tokenizer, packing), 16) == fills
 
