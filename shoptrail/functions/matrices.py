@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 Summarize = Callable[[pa.RecordBatch], np.ndarray]
 
-# No more partial sums than this are collected; beyond it, tasks add them up first.
+# No more partial sums, or numbers in them, than this are collected; beyond it, tasks add them up first.
 _MAX_PARTIALS = 256
+_MAX_COLLECTED_NUMBERS = 16 << 20
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -63,8 +64,9 @@ def sum_over_batches(rows: DataFrame, summarize: Summarize, shape: tuple[int, ..
     One scan, and no shuffle of the rows: each task hands on a single array of ``shape``.
     """
     partials = _partial_sums(rows, summarize)
-    if rows.rdd.getNumPartitions() > _MAX_PARTIALS:
-        regrouped = partials.repartition(_MAX_PARTIALS)
+    most = min(_MAX_PARTIALS, math.ceil(_MAX_COLLECTED_NUMBERS / max(math.prod(shape), 1)))
+    if rows.rdd.getNumPartitions() > most:
+        regrouped = partials.repartition(most)
         partials = _partial_sums(regrouped, lambda batch: to_matrix(batch["total"]).sum(axis=0))
     totals = to_matrix(partials.toArrow()["total"])
     return totals.sum(axis=0).reshape(shape) if len(totals) else np.zeros(shape)
