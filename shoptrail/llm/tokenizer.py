@@ -14,18 +14,24 @@ import tokenizers
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# How the byte-level pre-tokenizer splits a text before merging.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level pre-tokenizer splits a text before merging, but for the rule that follows.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 
-# Runs on which tiktoken takes quadratic time or overflows its regex stack.
-_LONG_RUN = r"\S{1000}|[\s\x0B\x80-\xFF]{1000}"
+# A run of white space leaves its last character to the word after it. A look-ahead for that would put the whole
+# pattern on a backtracking matcher, at twice the cost, so those places are marked with a noncharacter instead.
+_SPACE = r"\t-\r\x{85}\p{Z}"
+_RUN_END = rf"([{_SPACE}])([{_SPACE}][^{_SPACE}])"
+_MARK = "\uffff"
+
+# In UTF-8, what tiktoken is spared: runs that can take it quadratic time, and a text's own use of the mark.
+_AWKWARD = r"\S{1000}|[\s\x0B\x80-\xFF]{1000}|\xEF\xBF\xBF"
 
 
 class Tokenizer:
     """Gives the ids of ``tokenizers`` without added special tokens, whose strings count as ordinary text.
 
     The file is read where the job is started, so executors need no copy. A plain byte-level BPE is run
-    by tiktoken, which gives the same ids about four times as fast.
+    by tiktoken, which gives the same ids several times as fast.
 
     Attributes:
         version: The file's name and a digest of its content.
@@ -50,25 +56,34 @@ class Tokenizer:
     def encode(self, texts: pa.Array | Sequence[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
         texts = pa.array(texts, pa.large_string())
-        awkward = pc.match_substring_regex(texts.cast(pa.large_binary()), _LONG_RUN).to_pylist()
+        if not self.lossless:
+            return list(map(self._encode_any, texts.to_pylist()))
+        awkward = pc.match_substring_regex(texts.cast(pa.large_binary()), _AWKWARD).to_pylist()
+        marked = pc.replace_substring_regex(texts, _RUN_END, rf"\1{_MARK}\2")
         return [
-            self._engine(self._fast).encode_to_numpy(text, disallowed_special=())
-            if self.lossless and not long_run
-            else np.array(self._engine(self._general).encode(text, add_special_tokens=False).ids, np.uint32)
-            for text, long_run in zip(texts.to_pylist(), awkward)
+            self._encode_any(text.as_py()) if is_awkward else self._encode_marked(with_marks.as_py())
+            for text, with_marks, is_awkward in zip(texts, marked, awkward)
         ]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that a lossless tokenizer encodes as ``ids``."""
         return self._engine(self._fast).decode(ids.tolist(), errors="strict")
 
+    def _encode_any(self, text: str) -> np.ndarray:
+        return np.array(self._engine(self._general).encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _encode_marked(self, text: str) -> np.ndarray:
+        ids = self._engine(self._fast).encode_to_numpy(text, allowed_special={_MARK}, disallowed_special=())
+        return ids[ids != self.size]
+
     def _engine(self, build: Callable):
         if build.__name__ not in self._engines:
             self._engines[build.__name__] = build()
         return self._engines[build.__name__]
 
     def _fast(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding(self.version, pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+        marks = {_MARK: self.size}
+        return tiktoken.Encoding(self.version, pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens=marks)
 
     def _general(self) -> tokenizers.Tokenizer:
         engine = tokenizers.Tokenizer.from_str(self._definition)

@@ -1,6 +1,7 @@
 """The array helpers and the tokenizer, on generated input."""
 
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -64,3 +65,11 @@ def test_the_fast_tokenizer_gives_the_ids_of_the_general_one_and_loses_nothing(t
     encoded = tokenizer.encode(texts)
     assert [ids.tolist() for ids in encoded] == brute_force.token_ids(texts)
     assert list(map(tokenizer.decode, encoded)) == texts
+
+
+def test_the_fast_tokenizer_splits_every_short_run_of_white_space_like_the_general_one(tokenizer):
+    spaces = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e", "\u200b", "\ufeff"]
+    runs = [f"a{first}{second}b{second}{first}{first} .{first}{second}" for first, second in product(spaces, repeat=2)]
+    texts = [*runs, *map("".join, product(" \n\xa0s'1\uffff", repeat=5))]
+    assert [ids.tolist() for ids in tokenizer.encode(texts)] == brute_force.token_ids(texts)
+    assert tokenizer.encode([]) == []
