@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.hashing import bucket, random_order
 from shoptrail.functions.literals import array_literal
-from shoptrail.session import materialize
+from shoptrail.session import materialize, store
 
 Order = Sequence[Column | str]
 
@@ -25,15 +25,17 @@ class Numbered(NamedTuple):
     count: int
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> Numbered:
+def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1, *, wide: bool = False) -> Numbered:
     """Number all rows without gaps in the given order, starting at ``first``.
 
     The rows are range-partitioned on the whole sort key, so even a leading value that
     most rows share is spread out. A row's number is its place in its partition plus
     the sizes of the partitions before it. Range bounds come from a sample, so the
-    sorted rows are materialized to keep the two consistent.
+    sorted rows are materialized to keep the two consistent. ``wide`` rows are kept as
+    Parquet, so that measuring the partitions reads one column instead of all.
     """
-    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    placed = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    placed = store(placed, "numbered") if wide else materialize(placed)
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))

@@ -48,7 +48,7 @@ def dim_user(users: DataFrame) -> DataFrame:
 
 
 def fact_events(events: DataFrame) -> DataFrame:
-    """Every clean event with a gapless key in time order. The rows come sorted by that key."""
+    """Every clean event with a gapless key in time order. The rows come in long runs of consecutive keys."""
     return add_event_flags(_keyed(events, "event_sk", 1)).select(*schemas.FACT_EVENT)
 
 
@@ -95,7 +95,7 @@ def product_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _keyed(events: DataFrame, key: str, first_key: int) -> DataFrame:
     order = [F.asc_nulls_last(name) for name in FACT_ORDER]
-    return with_date_key(number_rows(events.select(*FACT_ORDER), order, key, first_key).rows)
+    return with_date_key(number_rows(events.select(*FACT_ORDER), order, key, first_key, wide=True).rows)
 
 
 def _describe_days(days: DataFrame) -> DataFrame:
