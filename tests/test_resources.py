@@ -6,7 +6,10 @@ from pathlib import Path
 import pytest
 
 from shoptrail.operators import als
+from shoptrail.plans.refresh import refresh
+from shoptrail.queries.shop import LOG_PERIOD
 from shoptrail.session import short_lived_shuffles
+from shoptrail.sources import schemas
 
 
 @pytest.fixture
@@ -28,6 +31,23 @@ def shuffle_files_left(spark):
     return left
 
 
+def made_up_log(spark, first, last):
+    """Distinct valid events of 40 users, an hour apart from 1 November 2019."""
+    values = {
+        "event_time": "timestamp_seconds(1572566400 + id * 3600)",
+        "event_type": "element_at(array('view', 'cart', 'purchase'), CAST(id % 3 AS int) + 1)",
+        "product_id": "id % 23",
+        "category_id": "id % 5",
+        "category_code": "concat('shelf', id % 5, '.item')",
+        "brand": "IF(id % 4 = 0, NULL, concat('brand', id % 4))",
+        "price": "1 + id % 23",
+        "user_id": "id % 40",
+        "user_session": "IF(id % 7 = 0, NULL, concat('visit', id % 80))",
+    }
+    columns = (f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in schemas.EVENT.items())
+    return spark.range(first, last, numPartitions=2).selectExpr(*columns)
+
+
 def test_a_fit_frees_the_shuffles_of_its_rounds(spark, shuffle_files_left):
     pairs = spark.range(60).selectExpr("id DIV 3 AS user_id", "id % 7 AS product_id", "1 + id % 4 AS interaction_score")
     fitted = als.fit_als(pairs, als.AlsSettings(rank=2, iterations=2), pairs_per_block=30)
@@ -44,3 +64,10 @@ def test_shuffles_stay_short_lived_until_the_last_of_overlapping_blocks_ends(spa
         first.__exit__(None, None, None)
         assert spark.conf.get(setting) == "true"
     assert spark.conf.get(setting) == "false"
+
+
+def test_a_refresh_frees_the_shuffles_of_its_steps(spark, warehouse, shuffle_files_left):
+    loads = {"log": made_up_log(spark, 0, 100)}
+    refresh(warehouse, LOG_PERIOD, loads, als=als.AlsSettings(rank=2, iterations=1))
+    assert shuffle_files_left() == set()
+    assert warehouse.read("product_recommendations").count() == 400
