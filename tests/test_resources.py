@@ -3,8 +3,11 @@
 import time
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from shoptrail.functions import matrices, vector_search
 from shoptrail.operators import als
 from shoptrail.plans.refresh import refresh
 from shoptrail.queries.shop import LOG_PERIOD
@@ -71,3 +74,40 @@ def test_a_refresh_frees_the_shuffles_of_its_steps(spark, warehouse, shuffle_fil
     refresh(warehouse, LOG_PERIOD, loads, als=als.AlsSettings(rank=2, iterations=1))
     assert shuffle_files_left() == set()
     assert warehouse.read("product_recommendations").count() == 400
+
+
+def assert_search_equals_brute_force(users, products, seen, n):
+    ids = np.arange(len(products))
+    shard = vector_search.Shard(pa.table({"product_id": ids, "factors": matrices.from_matrix(products)}), n)
+    asked = {"factors": matrices.from_matrix(users), "seen": [ids[own] for own in seen]}
+    batch = pa.record_batch({"user_id": np.arange(len(users)), **asked})
+    listed = pa.Table.from_batches(shard.best_for([batch])).to_pandas().query("not is_seen")
+    ranking = np.argsort(-users @ products.T, axis=1, kind="stable")
+    expected = [(user, item) for user, order in enumerate(ranking) for item in order[~seen[user, order]][:n]]
+    assert list(zip(listed.user_id, listed.product_id)) == expected
+
+
+def test_a_search_never_scores_the_products_that_are_too_short_to_be_listed(monkeypatch):
+    scored, unit_vectors = [], vector_search.unit_vectors
+
+    class Counting(np.ndarray):
+        def __matmul__(self, products):
+            scored.append(len(self) * products.shape[1])
+            return np.asarray(self) @ products
+
+    monkeypatch.setattr(vector_search, "unit_vectors", lambda vectors: unit_vectors(vectors).view(Counting))
+    draw = np.random.default_rng(0)
+    users, products = draw.normal(size=(50, 8)), draw.normal(size=(20_000, 8)) / (1 + draw.permutation(20_000))[:, None]
+    assert_search_equals_brute_force(users, products, draw.random((50, 20_000)) < 0.02, 10)
+    assert 0 < sum(scored) < len(users) * len(products) / 10
+
+
+@pytest.mark.parametrize("n", [1, 5, 200])
+def test_a_search_in_tiles_is_exact_with_ties_zero_vectors_and_users_who_saw_everything(monkeypatch, n):
+    monkeypatch.setattr(vector_search, "PRODUCTS_PER_TILE", 4)
+    monkeypatch.setattr(vector_search, "SCORES_AT_ONCE", 40)
+    draw = np.random.default_rng(1)
+    users, products = (draw.integers(-1, 3, (count, 2)).astype(np.float32) for count in (60, 150))
+    seen = draw.random((60, 150)) < 0.3
+    users[:2], seen[1:3], seen[3, 3:] = 0, True, True
+    assert_search_equals_brute_force(users, products, seen, n)
