@@ -7,7 +7,7 @@ further down.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -127,14 +127,21 @@ def human_events(raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER) -> DataF
     return remove_bots(valid, detect_bots(valid, max_events))
 
 
-def clean_events(raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER) -> DataFrame:
-    """Validate, remove bots, normalise, drop copies and add the derived columns."""
-    return (
-        _humans_by_user(raw, max_events)
-        .transform(normalize_attributes)
-        .transform(dedup_events)
-        .transform(add_derived_columns)
-    )
+def by_time(events: DataFrame) -> DataFrame:
+    """Give each task one stretch of time. Copies meet there, and a crowded instant is split by user."""
+    return events.repartitionByRange("event_time", "user_id")
+
+
+def clean_events(
+    raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER, arrange: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Validate, remove bots, normalise, drop copies and add the derived columns.
+
+    Args:
+        arrange: The one shuffle of the events, on their time or ids, which the result keeps. By default by user.
+    """
+    humans = arrange(human_events(raw, max_events)) if arrange else _humans_by_user(raw, max_events)
+    return humans.transform(normalize_attributes).transform(dedup_events).transform(add_derived_columns)
 
 
 def clean_sales(raw: DataFrame, columns: Sequence[str], max_events: int = MAX_EVENTS_PER_USER) -> DataFrame:

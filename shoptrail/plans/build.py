@@ -19,7 +19,6 @@ from shoptrail.operators.reports import additive_measures, roll_up
 from shoptrail.session import materialize, run_together, short_lived_shuffles
 from shoptrail.settings import EVENT_TYPES, Settings
 from shoptrail.sources import files
-from shoptrail.sources.schemas import EVENT
 from shoptrail.sources.warehouse import TABLES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -103,10 +102,9 @@ def _write_tables(warehouse: Warehouse, bronze: DataFrame, settings: Settings) -
 
 def build_silver_events(warehouse: Warehouse, bronze: DataFrame, settings: Settings) -> DataFrame:
     """Replace the silver_events table with the clean events, and return the stored rows."""
-    events = cleaning.clean_events(bronze, settings.max_events)
-    # The derived columns are cheaper to compute after the shuffle than to carry through it.
-    by_day = events.select(*EVENT, "event_date").hint("rebalance", "event_date")
-    return warehouse.publish("silver_events", cleaning.add_derived_columns(by_day), presorted=True)
+    # Stretches of time serve both to find the copies and to write each day from few tasks.
+    events = cleaning.clean_events(bronze, settings.max_events, cleaning.by_time)
+    return warehouse.publish("silver_events", events, presorted=True)
 
 
 def publish_calendar(warehouse: Warehouse, bronze: DataFrame, settings: Settings) -> DataFrame:

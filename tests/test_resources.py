@@ -1,18 +1,22 @@
 """What the large jobs keep on disk, hold in a task, shuffle and collect. All rows are made up."""
 
+import re
 import time
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shoptrail.functions import matrices, vector_search
-from shoptrail.operators import als
+from shoptrail.operators import als, cleaning
+from shoptrail.plans.build import build_silver_events
 from shoptrail.plans.refresh import refresh
 from shoptrail.queries.shop import LOG_PERIOD
 from shoptrail.session import short_lived_shuffles
 from shoptrail.sources import schemas
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -34,6 +38,19 @@ def shuffle_files_left(spark):
     return left
 
 
+@pytest.fixture
+def shuffles_to_write(monkeypatch, many_partitions):
+    """Gives the kinds of shuffle in the plan of the latest write to a path that contains some text."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        plans.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return lambda text: re.findall(r"\bExchange (\w+)", [plan for path, plan in plans if text in path][-1])
+
+
 def made_up_log(spark, first, last):
     """Distinct valid events of 40 users, an hour apart from 1 November 2019."""
     values = {
@@ -111,3 +128,10 @@ def test_a_search_in_tiles_is_exact_with_ties_zero_vectors_and_users_who_saw_eve
     seen = draw.random((60, 150)) < 0.3
     users[:2], seen[1:3], seen[3, 3:] = 0, True, True
     assert_search_equals_brute_force(users, products, seen, n)
+
+
+def test_a_build_shuffles_the_events_once_to_clean_and_store_them(spark, warehouse, shuffles_to_write):
+    raw = made_up_log(spark, 0, 100).union(made_up_log(spark, 50, 120))
+    stored = build_silver_events(warehouse, raw, LOG_PERIOD)
+    assert shuffles_to_write("silver/silver_events/rows") == ["rangepartitioning"]
+    assert_same_rows(stored, cleaning.clean_events(raw).select(*stored.columns))
