@@ -2,6 +2,7 @@
 
 import re
 import time
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -135,3 +136,31 @@ def test_a_build_shuffles_the_events_once_to_clean_and_store_them(spark, warehou
     stored = build_silver_events(warehouse, raw, LOG_PERIOD)
     assert shuffles_to_write("silver/silver_events/rows") == ["rangepartitioning"]
     assert_same_rows(stored, cleaning.clean_events(raw).select(*stored.columns))
+
+
+def one_round(users, products_each, rank):
+    """The user vectors after a round of a fit whose only block holds that many users."""
+    places = np.arange(users * products_each)
+    columns = {"user_id": places // products_each, "product_id": places % 199, "interaction_score": 1 + places % 7}
+    packed = als._pack(pa.table({"task": np.zeros(len(places), np.int32), **columns}))
+    steps = als._Steps(als.AlsSettings(rank), als._Network(peers=1, hops=1))
+    solved = steps.solve_products(steps.start(0.01, packed.to_pylist()[0]))
+    replies = solved.select(["product_id", "payload"]).append_column("task", [np.zeros(len(solved), np.int32)])
+    return steps.solve_users(lambda _, vectors: vectors, packed, replies)
+
+
+def test_a_task_of_a_fit_never_holds_a_vector_for_each_of_its_pairs():
+    tracemalloc.start()
+    try:
+        vectors = one_round(users=20_000, products_each=20, rank=64)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    one_per_pair = 20 * vectors.nbytes
+    assert peak < 0.6 * one_per_pair
+
+
+def test_a_round_gives_the_same_vectors_in_portions_of_any_size(monkeypatch):
+    whole = one_round(users=300, products_each=9, rank=4)
+    monkeypatch.setattr(als, "_VECTORS_AT_ONCE", 11)
+    assert one_round(users=300, products_each=9, rank=4) == pytest.approx(whole, abs=1e-5)
