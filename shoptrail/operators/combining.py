@@ -1,9 +1,9 @@
 """Stacking, subtracting and joining sets of rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -25,8 +25,19 @@ def stack(frames: Iterable[DataFrame], where: Column | None = None) -> DataFrame
     return rows if where is None else rows.where(where)
 
 
-def not_in(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that equal no row of ``others`` in ``columns``, nulls being equal."""
+def not_in(
+    rows: DataFrame, others: DataFrame, columns: Sequence[str], arrange: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The rows that equal no row of ``others`` in ``columns``, nulls being equal.
+
+    Args:
+        arrange: A shuffle on some of the columns, which both sides then share and the result keeps. Without
+            one they are hashed on all columns, which scatters similar rows so that they compress badly.
+    """
+    if arrange:
+        both = arrange(stack([rows, others.select(*columns, F.lit(True).alias("is_other"))]))
+        marked = both.withColumn("is_other", F.max("is_other").over(Window.partitionBy(*columns)))
+        return marked.where(F.isnull("is_other")).drop("is_other")
     others = others.selectExpr(*(f"`{name}` AS `other_{name}`" for name in columns))
     return rows.join(others, F.expr(" AND ".join(f"`{name}` <=> `other_{name}`" for name in columns)), "left_anti")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.exact import exact_sum, or_zero
 from shoptrail.operators import entities, star
 from shoptrail.plans.bookkeeping import Tally
-from shoptrail.session import materialize, run_together
+from shoptrail.session import run_together, store
 from shoptrail.settings import Settings
 from shoptrail.sources import schemas
 from shoptrail.sources.warehouse import Warehouse
@@ -48,8 +48,8 @@ class _PerUser(Follower):
     def update(self, step: int, changes: DataFrame) -> None:
         # A user either gains events or, as a new bot, loses them all.
         added = changes.where("sign > 0")
-        earlier = self._activity.read().join(added, "user_id", "left_semi")
-        activity = materialize(entities.add_up_activity(earlier.unionByName(entities.user_activity(added))))
+        earlier = self._activity.read().join(added.select("user_id").distinct(), "user_id", "left_semi")
+        activity = store(entities.add_up_activity(earlier.unionByName(entities.user_activity(added))), "activity")
         rows = self._describe(entities.summarize_activity(activity))
         run_together(
             self._spark,

@@ -111,8 +111,9 @@ class IncrementalSilver:
         bots, similar = run_together(
             self._spark, lambda: self._counts.add(step, valid), lambda: stored_like(self._table, valid)
         )
-        accepted = cleaning.dedup_events(cleaning.normalize_attributes(cleaning.remove_bots_by_user(valid, bots)))
-        added = not_in(accepted, similar, list(schemas.EVENT)).withColumn("sign", F.lit(1))
+        accepted = cleaning.normalize_attributes(cleaning.remove_bots(valid, bots))
+        unknown = not_in(accepted, similar, list(schemas.EVENT), cleaning.by_time)
+        added = cleaning.dedup_events(unknown).withColumn("sign", F.lit(1))
         new_bots = self._counts.new_bots([step]).select("user_id")
         if new_bots.isEmpty():
             return added

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from shoptrail.functions import matrices, vector_search
 from shoptrail.operators import als, cleaning
 from shoptrail.plans.build import build_silver_events
+from shoptrail.plans.incremental import IncrementalSilver
 from shoptrail.plans.refresh import refresh
 from shoptrail.queries.shop import LOG_PERIOD
 from shoptrail.session import short_lived_shuffles
@@ -164,3 +165,11 @@ def test_a_round_gives_the_same_vectors_in_portions_of_any_size(monkeypatch):
     whole = one_round(users=300, products_each=9, rank=4)
     monkeypatch.setattr(als, "_VECTORS_AT_ONCE", 11)
     assert one_round(users=300, products_each=9, rank=4) == pytest.approx(whole, abs=1e-5)
+
+
+def test_one_shuffle_finds_a_batchs_own_copies_and_those_of_stored_events(spark, warehouse, shuffles_to_write):
+    silver = IncrementalSilver(warehouse, LOG_PERIOD)
+    silver.apply("first", made_up_log(spark, 0, 60))
+    silver.apply("second", made_up_log(spark, 30, 90).union(made_up_log(spark, 50, 100)))
+    assert shuffles_to_write("changes/step=1") == ["rangepartitioning"]
+    assert_same_rows(silver.events(), cleaning.clean_events(made_up_log(spark, 0, 100)).select(*schemas.CLEAN_EVENT))
