@@ -6,6 +6,7 @@ therefore has at most ``max_events`` clean events, which bounds every per-user g
 further down.
 """
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from functools import cache, reduce
@@ -24,6 +25,9 @@ from shoptrail.sources.schemas import EVENT
 # At most this many bot ids are broadcast.
 MAX_BROADCAST_BOTS = 100_000
 
+# A task that chains several aggregates holds a hash table for each, about a kilobyte per event in all.
+EVENTS_PER_SMALL_TASK = 250_000
+
 
 def _requirements(event_types: tuple[str, ...]) -> dict[str, Column]:
     """What a valid row must satisfy, by the name of the fault, in order of precedence."""
@@ -132,6 +136,12 @@ def by_time(events: DataFrame) -> DataFrame:
     return events.repartitionByRange("event_time", "user_id")
 
 
+def in_small_tasks(count: int, events: DataFrame) -> DataFrame:
+    """Partition up to ``count`` events by user, into tasks whose size does not grow with the log."""
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    return events.repartition(max(cores, math.ceil(count / EVENTS_PER_SMALL_TASK)), "user_id")
+
+
 def clean_events(
     raw: DataFrame, max_events: int = MAX_EVENTS_PER_USER, arrange: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:

@@ -93,7 +93,8 @@ def segments_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_cube(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the key figures of every combination of the four filters."""
     shop = Shop(spark, data_dir)
-    return open_warehouse(spark, location).publish("dashboard_cube", pages.dashboard_cube(shop.events, shop.customers))
+    cube = pages.dashboard_cube(shop.events_in_small_tasks, shop.customers)
+    return open_warehouse(spark, location).publish("dashboard_cube", cube)
 
 
 def _selected_customers(spark: SparkSession, data_dir: str) -> DataFrame:

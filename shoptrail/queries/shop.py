@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +85,12 @@ class Shop:
         """The clean events."""
         return cleaning.clean_events(self.bronze, self._period.max_events)
 
+    @cached_property
+    def events_in_small_tasks(self) -> DataFrame:
+        """The clean events, for per-user work that takes much memory."""
+        arrange = partial(cleaning.in_small_tasks, self.bronze.count())
+        return cleaning.clean_events(self.bronze, self._period.max_events, arrange)
+
     @cached_property
     def products(self) -> DataFrame:
         """The product dimension."""

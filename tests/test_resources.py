@@ -9,15 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from shoptrail.functions import matrices, vector_search
-from shoptrail.operators import als, cleaning
+from shoptrail.operators import als, cleaning, pages
 from shoptrail.plans.build import build_silver_events
 from shoptrail.plans.incremental import IncrementalSilver
 from shoptrail.plans.refresh import refresh
+from shoptrail.queries import dashboard
 from shoptrail.queries.shop import LOG_PERIOD
 from shoptrail.session import short_lived_shuffles
 from shoptrail.sources import schemas
+from shoptrail.sources.tables import no_rows
 from tests.compare import assert_same_rows
 
 
@@ -173,3 +176,21 @@ def test_one_shuffle_finds_a_batchs_own_copies_and_those_of_stored_events(spark,
     silver.apply("second", made_up_log(spark, 30, 90).union(made_up_log(spark, 50, 100)))
     assert shuffles_to_write("changes/step=1") == ["rangepartitioning"]
     assert_same_rows(silver.events(), cleaning.clean_events(made_up_log(spark, 0, 100)).select(*schemas.CLEAN_EVENT))
+
+
+def test_the_cube_takes_more_tasks_for_more_events_rather_than_larger_ones(spark, tmp_path, monkeypatch):
+    made_up_log(spark, 0, 600).withColumn("user_id", F.unix_seconds("event_time")).write.parquet(
+        str(tmp_path / "bronze_events_raw.parquet")
+    )
+    no_rows(spark, schemas.BUYER_LABEL).write.parquet(str(tmp_path / "buyer_labels.parquet"))
+    sizes, cube = [], pages.dashboard_cube
+
+    def watched(events, customers):
+        sizes.extend(size for _, size in events.groupBy(F.spark_partition_id()).count().collect())
+        return cube(events, customers)
+
+    monkeypatch.setattr(pages, "dashboard_cube", watched)
+    monkeypatch.setattr(cleaning, "EVENTS_PER_SMALL_TASK", 50, raising=False)
+    cells = dashboard.dashboard_cube(spark, str(tmp_path))
+    assert max(sizes) < 80
+    assert cells.where("brand IS NULL AND category_level1 IS NULL").select("events", "users").collect() == [(600, 600)]
