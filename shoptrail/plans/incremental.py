@@ -101,7 +101,8 @@ class IncrementalSilver:
         with self._warehouse.release() as draft:
             merge = partial(draft.table(_SILVER).merge, remove=changes.where("sign < 0"), add=changes.where("sign > 0"))
             updates = (partial(follower.update, step, changes) for follower in self._followers(draft))
-            run_together(self._spark, lambda: merge(str(step), ["user_id"]), *updates)
+            # Each file of a change set holds the new events of one stretch of time.
+            run_together(self._spark, lambda: merge(str(step), ["user_id"], presorted=True), *updates)
         log.info("applied step %d", step)
 
     def _followers(self, draft: Warehouse) -> list[Follower]:

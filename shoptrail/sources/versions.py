@@ -97,11 +97,14 @@ class VersionedTable:
             segments = version.segments | self._write(self._new_name(), rows)
             self._commit(replace(version, segments=segments, last_step=step))
 
-    def merge(self, step: str, keys: Sequence[str], *, remove: DataFrame, add: DataFrame) -> None:
+    def merge(
+        self, step: str, keys: Sequence[str], *, remove: DataFrame, add: DataFrame, presorted: bool = False
+    ) -> None:
         """Drop the rows that match ``remove`` on ``keys`` and add ``add``, unless this was the last step.
 
         Only the new rows and the removed keys are written. ``remove`` must have the columns that tell its
-        partitions, and a table must always be merged on the same keys.
+        partitions, and a table must always be merged on the same keys. With ``presorted``, ``add`` already
+        comes grouped by partition.
         """
         version, name, keys = self._current_or_empty(), self._new_name(), list(keys)
         if step == version.last_step:
@@ -114,7 +117,7 @@ class VersionedTable:
                 self._removal(name, keys).write(remove.select(*keys).distinct())
             return list(map(str, partitions))
 
-        added, emptier = run_together(self.spark, lambda: self._write(name, add), write_removal)
+        added, emptier = run_together(self.spark, lambda: self._write(name, add, presorted), write_removal)
         removals = [*version.removals, name] if emptier else version.removals
         changed = [*version.changed, sorted({*emptier, *added.get(name, ())})]
         merged = _Version(version.segments | added, removals, keys, changed, step)

@@ -194,3 +194,11 @@ def test_the_cube_takes_more_tasks_for_more_events_rather_than_larger_ones(spark
     cells = dashboard.dashboard_cube(spark, str(tmp_path))
     assert max(sizes) < 80
     assert cells.where("brand IS NULL AND category_level1 IS NULL").select("events", "users").collect() == [(600, 600)]
+
+
+def test_new_events_go_from_their_change_set_to_their_days_without_a_shuffle(spark, warehouse, shuffles_to_write):
+    silver = IncrementalSilver(warehouse, LOG_PERIOD)
+    silver.apply("first", made_up_log(spark, 0, 30))
+    silver.apply("second", made_up_log(spark, 30, 96))
+    assert shuffles_to_write("silver/silver_events/rows") == []
+    assert [size for _, size in silver.events().groupBy("event_date").count().collect()] == [24] * 4
