@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame
 Summarize = Callable[[pa.RecordBatch], np.ndarray]
 
 # No more partial sums, or numbers in them, than this are collected; beyond it, tasks add them up first.
+# An iterative fit collects once per scan, so a large sum arrives as a single array.
 _MAX_PARTIALS = 256
-_MAX_COLLECTED_NUMBERS = 16 << 20
+_MAX_COLLECTED_NUMBERS = 1 << 16
+
+# A task adds up about this many partial sums; more of them take several levels.
+_PARTIALS_PER_TASK = 32
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -65,8 +69,10 @@ def sum_over_batches(rows: DataFrame, summarize: Summarize, shape: tuple[int, ..
     """
     partials = _partial_sums(rows, summarize)
     most = min(_MAX_PARTIALS, math.ceil(_MAX_COLLECTED_NUMBERS / max(math.prod(shape), 1)))
-    if rows.rdd.getNumPartitions() > most:
-        regrouped = partials.repartition(most)
+    tasks = rows.rdd.getNumPartitions()
+    while tasks > most:
+        tasks = math.ceil(tasks / _PARTIALS_PER_TASK)
+        regrouped = partials.repartition(tasks)
         partials = _partial_sums(regrouped, lambda batch: to_matrix(batch["total"]).sum(axis=0))
     totals = to_matrix(partials.toArrow()["total"])
     return totals.sum(axis=0).reshape(shape) if len(totals) else np.zeros(shape)

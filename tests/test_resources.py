@@ -202,3 +202,16 @@ def test_new_events_go_from_their_change_set_to_their_days_without_a_shuffle(spa
     silver.apply("second", made_up_log(spark, 30, 96))
     assert shuffles_to_write("silver/silver_events/rows") == []
     assert [size for _, size in silver.events().groupBy("event_date").count().collect()] == [24] * 4
+
+
+def test_a_large_sum_is_collected_once_however_many_tasks_took_part(spark, monkeypatch):
+    rows, collected = spark.range(70, numPartitions=35), []
+
+    def watched(frame, collect=type(rows).toArrow):
+        collected.append(collect(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", watched)
+    total = matrices.sum_over_batches(rows, lambda batch: np.full((100, 1000), float(len(batch))), (100, 1000))
+    assert (total == 70).all()
+    assert [table.num_rows for table in collected] == [1]
