@@ -3,6 +3,7 @@
 import re
 import time
 import tracemalloc
+from contextlib import nullcontext
 from pathlib import Path
 
 import numpy as np
@@ -80,6 +81,64 @@ def test_a_fit_frees_the_shuffles_of_its_rounds(spark, shuffle_files_left):
     assert (fitted.users.count(), fitted.products.count()) == (20, 7)
 
 
+def made_up_pairs(spark, users):
+    """Twenty pairs for each user: nineteen with products of 307 popular ones, and one with a rare product."""
+    product = "IF(id % 20 = 0, 1000 + id DIV 60, id % 307) AS product_id"
+    score = "1 + pmod(hash(id), 3) AS interaction_score"
+    return spark.range(20 * users).selectExpr("id DIV 20 AS user_id", product, score)
+
+
+def test_a_large_fit_shuffles_no_more_in_many_blocks_than_in_few(spark, monkeypatch):
+    folders, jobs = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()), []
+    monkeypatch.setattr(als, "MIN_PAIRS_TO_SHARE", 0, raising=False)
+    # Shuffle files stay as long as their plans are held.
+    monkeypatch.setattr(als, "short_lived_shuffles", nullcontext)
+    monkeypatch.setattr(als, "materialize", lambda rows, run=als.materialize: jobs.append(rows) or run(rows))
+
+    def files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def shuffled(pairs_per_block):
+        before = files()
+        als.fit_als(made_up_pairs(spark, 3000), als.AlsSettings(rank=16, iterations=2), pairs_per_block)
+        return sum(path.stat().st_size for path in files() - before)
+
+    assert 0 < shuffled(pairs_per_block=2500) < 1.1 * shuffled(pairs_per_block=10_000)
+
+
+@pytest.mark.parametrize("peers", [128, 2], ids=["one hop", "three hops"])
+def test_blocks_that_share_tasks_give_the_vectors_of_a_single_block(spark, monkeypatch, peers):
+    pairs, settings = made_up_pairs(spark, 60), als.AlsSettings(rank=3, iterations=2)
+    expected = sorted(als.fit_als(pairs, settings).stacked().collect())
+    monkeypatch.setattr(als, "MAX_PEERS", peers)
+    monkeypatch.setattr(als, "MIN_PAIRS_TO_SHARE", 0)
+    monkeypatch.setattr(als, "_MIN_PAIRS_PER_BLOCK", 1)
+    found = sorted(als.fit_als(pairs, settings, pairs_per_block=70).stacked().collect())
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert np.array([row[2] for row in found]) == pytest.approx(np.array([row[2] for row in expected]), abs=1e-4)
+
+
+def test_more_tasks_keep_the_blocks_when_these_or_their_summaries_would_not_fit(spark, monkeypatch):
+    monkeypatch.setattr(als, "MIN_PAIRS_TO_SHARE", 0)
+    pairs = made_up_pairs(spark, 3000)
+    assert als._lay_out(pairs, 60_000, 4, 1000) == als._Layout(als._Network(6, 1), blocks=60, keepers=2, threads=3)
+    assert als._lay_out(pairs, 60_000, 4, 250).keepers == 6
+    monkeypatch.setattr(als, "_SUMMARY_BYTES_PER_THREAD", 16_000)
+    assert als._lay_out(pairs, 60_000, 4, 1000).keepers == 4
+
+
+def test_mail_shrinks_in_parcels_and_comes_out_bit_for_bit(monkeypatch):
+    monkeypatch.setattr(als, "_BYTES_PER_PARCEL", 200_000)
+    vectors = np.random.default_rng(0).normal(size=(3000, 64)).astype(np.float32)
+    vectors[0, :5] = 0.0, -0.0, np.nan, np.inf, 1e-45
+    columns = {"product_id": [None, *range(2**63 - 2999, 2**63)], "payload": matrices.to_binary(vectors)}
+    mail = pa.table({"task": np.repeat(np.int32([0, 1]), 1500), **columns, "rows": pa.repeat(b"", 3000)})
+    parcels = als._sealed(mail)
+    assert parcels["task"].to_pylist() == [0, 0, 0, 1, 1, 1]
+    assert parcels.nbytes < 0.92 * vectors.nbytes
+    assert als._opened(parcels).equals(mail)
+
+
 def test_shuffles_stay_short_lived_until_the_last_of_overlapping_blocks_ends(spark, set_conf):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     set_conf(setting, False)
